@@ -1,0 +1,120 @@
+"""Exact distinct counts per hour and per local day that stay open to events of any lateness.
+
+The values counted so far are kept in a table by day rather than in Spark's state store, where
+they could never be released. A batch reads only the days that it touches, and adds the values
+that are new there to the figures.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tallyspan.functions.times import is_late
+from tallyspan.operators.local_time import local_time, with_local_date
+from tallyspan.schemas import DELIVERY
+from tallyspan.storage.scratch import staged
+from tallyspan.storage.tables import KeyedTable, Table
+from tallyspan.storage.warehouse import Warehouse
+from tallyspan.streaming.runner import Batch, batch_writer
+
+_HOUR = ("client", "module", "hour_start")
+_HOUR_SCHEMA = "client STRING, module STRING, hour_start TIMESTAMP_NTZ"
+_DAY = ("client", "local_date")
+_DAY_SCHEMA = "client STRING, local_date DATE"
+
+
+def hourly_usage(warehouse: Warehouse) -> KeyedTable:
+    """Distinct users and activities per module and UTC hour."""
+    table = warehouse.table("hourly_usage", f"{_HOUR_SCHEMA}, n_users BIGINT, n_activities BIGINT")
+    return KeyedTable(table, {"n_users": F.sum, "n_activities": F.sum})
+
+
+def count_hourly_usage(warehouse: Warehouse, deliveries: DataFrame) -> DataStreamWriter:
+    """Keep `hourly_usage` current; events without a `ts` belong to no hour."""
+    figures = hourly_usage(warehouse)
+    schema = f"{_HOUR_SCHEMA}, day DATE, user_id BIGINT, activity STRING"
+    counted = warehouse.table("hourly_usage_values", schema, ["day"])
+    day = F.col("ts").cast("date")
+    hour_start = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("ts"))
+    timed = deliveries.dropna(subset="ts").withColumns({"day": day, "hour_start": hour_start})
+
+    def increments(new: DataFrame) -> DataFrame:
+        return new.groupBy(*_HOUR).agg(
+            F.count("user_id").alias("n_users"), F.count("activity").alias("n_activities")
+        )
+
+    def update(batch: Batch) -> None:
+        sets = [[*_HOUR, "day", "user_id"], [*_HOUR, "day", "activity"]]
+        values = batch.rows.groupingSets(sets, *counted.columns).count().drop("count")
+        _count_new_values(batch, values, counted, figures, increments)
+
+    return batch_writer(warehouse, "count_hourly_usage", timed, update)
+
+
+def closed_days(warehouse: Warehouse) -> KeyedTable:
+    """Per client and local day: its users when it closed, its users by now, and its late rows."""
+    counts = ("n_users_at_close", "n_users_final", "n_late")
+    schema = ", ".join([_DAY_SCHEMA, *(f"{name} BIGINT" for name in counts)])
+    return KeyedTable(warehouse.table("closed_days", schema), dict.fromkeys(counts, F.sum))
+
+
+def late_deliveries(warehouse: Warehouse) -> Table:
+    """The rows that arrived after their client's local day had closed."""
+    schema = f"{DELIVERY}, local_date DATE"
+    return warehouse.table("late_deliveries", schema, sort_by=["local_date", "client"])
+
+
+def close_local_days(
+    warehouse: Warehouse, deliveries: DataFrame, tenants: DataFrame
+) -> DataStreamWriter:
+    """Keep `closed_days` current, and route late rows to `late_deliveries`."""
+    figures, side_table = closed_days(warehouse), late_deliveries(warehouse)
+    schema = f"{_DAY_SCHEMA}, user_id BIGINT, at_close BOOLEAN"
+    counted = warehouse.table("closed_days_users", schema, ["local_date"])
+    arrived_late = is_late(local_time(F.col("arrived_at")), F.col("local_date"))
+    figures_fed = F.when(arrived_late, F.lit([False])).otherwise(F.lit([False, True]))
+
+    def update(batch: Batch) -> None:
+        rows = with_local_date(batch.rows, tenants)
+        late = rows.where(arrived_late)
+        if batch.is_new_to(side_table):
+            side_table.append(late, batch.receipt)
+
+        def increments(new: DataFrame) -> DataFrame:
+            late_marks = late.select(*_DAY, F.lit(True).alias("is_late"))
+            at_close, user_id = F.col("at_close"), F.col("user_id")
+            return (
+                new.unionByName(late_marks, allowMissingColumns=True)
+                .groupBy(*_DAY)
+                .agg(
+                    F.count(F.when(at_close, user_id)).alias("n_users_at_close"),
+                    F.count(F.when(~at_close, user_id)).alias("n_users_final"),
+                    F.count("is_late").alias("n_late"),
+                )
+            )
+
+        users = rows.select(*_DAY, "user_id", F.explode(figures_fed).alias("at_close")).distinct()
+        _count_new_values(batch, users, counted, figures, increments)
+
+    return batch_writer(warehouse, "close_local_days", deliveries, update)
+
+
+def _count_new_values(
+    batch: Batch,
+    values: DataFrame,
+    counted: Table,
+    figures: KeyedTable,
+    increments: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Add the `values` not counted yet to the figures, and only then remember them.
+
+    In that order, a batch that is repeated after a stop finds the same values to be new.
+    """
+    if not batch.is_new_to(counted):
+        return
+    with staged(counted.missing(values)) as new:
+        if batch.is_new_to(figures.table):
+            figures.upsert(increments(new), batch.receipt)
+        counted.append(new, batch.receipt)
