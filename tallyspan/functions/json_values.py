@@ -2,8 +2,9 @@
 
 `from_json` is lenient in two ways that would lose or invent data. It ignores whatever follows
 the first value, so text is parsed inside an array that a sentinel has to follow. And it reads
-`5` and `"5"` as the same string, so string values are first tagged with a leading mark. A
-*token* is a value read that way: its first character tells its JSON type.
+`5` and `"5"` as the same string, so a space is first put after every quote: outside a string it
+means nothing, and inside it marks the string as one. A *token* is a value read that way, whose
+first character tells its JSON type.
 """
 
 from collections.abc import Sequence
@@ -15,55 +16,74 @@ from tallyspan.functions.evaluation import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SENTINEL = "end_5f1c9a7e"
-_STRING_MARK = "'"
-_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")({_REST_OF_STRING})'
+_MARK = " "
+_NUMERIC_ESCAPES = ((r"\\", r"\u005c"), (r"\"", r"\u0022"))
 
 
 def object_tokens(text: Column, fields: Sequence[str]) -> Column:
     """A struct of the tokens of top-level `fields`; null unless `text` is one JSON object."""
-    members = ", ".join(f"`{field}` STRING" for field in fields)
-    return _sole_value(_mark_strings(text), f"STRUCT<{members}>")
+
+    def struct_type(prefix: str) -> str:
+        return f"STRUCT<{', '.join(f'`{prefix}{field}` STRING' for field in fields)}>"
+
+    return _sole_value(_mark_strings(text), struct_type(_MARK)).cast(struct_type(""))
 
 
 def array_elements(text: Column) -> Column:
     """The JSON text of each element; null unless `text` is one JSON array."""
 
     def as_json(element: Column, token: Column) -> Column:
-        quoted_again = F.when(token.startswith(_STRING_MARK), F.to_json(element.cast("variant")))
+        quoted_again = F.when(token.startswith(_MARK), F.to_json(element.cast("variant")))
         return F.coalesce(quoted_again, element, F.lit("null"))
 
     tokens = F.from_json(_mark_strings(text), "ARRAY<STRING>", _STRICT)
     return F.zip_with(_sole_value(text, "ARRAY<STRING>"), tokens, as_json)
 
 
-def field_types(document: Column) -> Column:
-    """An array of (`field`, `json_type`), one for each top-level member of a JSON object."""
-    members = F.map_entries(F.from_json(_mark_strings(document), "MAP<STRING, STRING>", _STRICT))
-    return F.transform(
-        members,
-        lambda member: F.struct(
-            member["key"].alias("field"), _json_type(member["value"]).alias("json_type")
-        ),
-    )
+def members(document: Column) -> Column:
+    """The (`key`, `value`) tokens of a JSON object's members; of a repeated name, the last."""
+
+    def last_of_each_name(entries: Column) -> Column:
+        names = entries["key"]
+
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.array_size(names)), entry["key"])
+
+        has_repeats = F.array_size(F.array_distinct(names)) < F.array_size(entries)
+        return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+    parsed = F.from_json(_mark_strings(document), "MAP<STRING, STRING>", _STRICT)
+    return let(F.map_entries(parsed), last_of_each_name)
 
 
 def without_fields(document: Column, fields: Sequence[str]) -> Column:
     """A JSON object less the top-level `fields`; one that cannot be rewritten stays whole."""
-    members = F.from_json(document, "MAP<STRING, VARIANT>", _STRICT)
-    return F.coalesce(F.to_json(F.map_filter(members, lambda key, _: ~key.isin(*fields))), document)
+    parsed = F.from_json(document, "MAP<STRING, VARIANT>", _STRICT)
+    return F.coalesce(F.to_json(F.map_filter(parsed, lambda key, _: ~key.isin(*fields))), document)
+
+
+def token_type(token: Column) -> Column:
+    """The name of a token's JSON type."""
+    first = F.substring(token, 1, 1)
+    return (
+        F.when(token.isNull(), "null")
+        .when(first == _MARK, "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
 
 
 def token_text(token: Column) -> Column:
     """The text of a JSON string; null for any other value."""
-    return F.when(token.startswith(_STRING_MARK), F.substr(token, F.lit(2)))
+    return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
 
 
 def token_id(token: Column) -> Column:
     """A JSON integer or a string of digits as a 64-bit id; null for any other value."""
-    return F.when(token.startswith(_STRING_MARK), parse_id(token_text(token))).when(
-        token.rlike(r"^-?\d+\z"), token.try_cast("bigint")
-    )
+    is_string = token.startswith(_MARK)
+    return F.when(is_string, parse_id(token_text(token))).otherwise(token.try_cast("bigint"))
 
 
 def parse_id(text: Column) -> Column:
@@ -71,20 +91,11 @@ def parse_id(text: Column) -> Column:
     return F.when(text.rlike(r"^\d+\z"), text.try_cast("bigint"))
 
 
-def _json_type(token: Column) -> Column:
-    first = F.substring(token, 1, 1)
-    return (
-        F.when(token.isNull(), "null")
-        .when(first == _STRING_MARK, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
-
-
 def _mark_strings(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
+    """Put the mark after every quote, once escaped ones are respelled so as not to be hit."""
+    for escape, respelled in _NUMERIC_ESCAPES:
+        text = F.replace(text, F.lit(escape), F.lit(respelled))
+    return F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
 
 
 def _sole_value(text: Column, data_type: str) -> Column:

@@ -11,6 +11,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyspan.functions.times import day_column
+
 # The look-backs, in days, for which statistics are published.
 DEFAULT_WINDOWS = (1, 3, 7, 14, 30, 90, 180, 365)
 YEAR_DAYS = 365
@@ -41,7 +43,7 @@ def days_before(day: date, n_days: int) -> date:
 
 def dated(first: date | Column, end: date | Column) -> Column:
     """The predicate `first <= event_date < end`; with plain dates it reaches the scan."""
-    return (F.col("event_date") >= F.lit(first)) & (F.col("event_date") < F.lit(end))
+    return (F.col("event_date") >= day_column(first)) & (F.col("event_date") < day_column(end))
 
 
 def in_window(as_of: date | Column, days_back: int) -> Column:

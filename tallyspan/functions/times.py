@@ -1,6 +1,6 @@
 """Dates and zoneless UTC timestamps. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def utc_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), utc_literal(datetime(1970, 1, 1)))
 
 
+def day_column(day: date | Column) -> Column:
+    """`day` as a column; unlike `lit`, this also takes dates of years below 1000."""
+    return day if isinstance(day, Column) else F.lit(day.isoformat()).cast("date")
+
+
 def utc_literal(instant: datetime) -> Column:
     """`instant` as a zoneless UTC timestamp; a naive value is taken to be UTC already."""
     if instant.tzinfo is not None:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
-SALTS = 64
+MAX_REPLICATED_ROWS = 20_000_000
+MAX_SALTS = 64
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -26,10 +27,13 @@ def join_lookup(
     """Join many `rows` to a narrow `lookup` on keys that may be few or hot; null keys match.
 
     The lookup is counted first, so it should be cheap to read. A small one is broadcast. A
-    large one is replicated over salts, which spread each key's rows over as many tasks.
+    larger one is replicated over salts, which spread each key's rows over as many tasks. The
+    largest get fewer salts, and rely more on Spark's own splitting of skewed partitions.
     """
-    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    n_rows = lookup.count()
+    if n_rows <= max_broadcast_rows:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    n_salts = max(1, min(MAX_SALTS, MAX_REPLICATED_ROWS // n_rows))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))
+    replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     return join_null_safe(salted, replicated, [*keys, "salt"], how).drop("salt")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import dated, days_before
+from tallyspan.joins import join_lookup
 from tallyspan.models.outcome import Outcome
 from tallyspan.operators.trends import daily_account_users
 from tallyspan.storage.scratch import checkpointed
@@ -56,16 +57,20 @@ def _weekday_forecasts(history: DataFrame, cutoff: date) -> DataFrame:
             F.sum(F.when(offset == weekday - 7, F.col("n_users")).otherwise(0)).alias("last_count"),
         )
 
+    week = F.array(*map(on_weekday, range(7)))
     weekdays = (
         history.groupBy(*_ACCOUNT)
-        .agg(F.array(*map(on_weekday, range(7))).alias("week"), (F.sum(weighted) / 7).alias("level"))
+        .agg(week.alias("week"), (F.sum(weighted) / 7).alias("level"))
         .select(*_ACCOUNT, "level", F.inline("week"))
     )
-    rhythms = weekdays.groupBy("client", "weekday").agg((F.sum("own") / F.sum("level")).alias("rhythm"))
+    rhythms = weekdays.groupBy("client", "weekday").agg(
+        (F.sum("own") / F.sum("level")).alias("rhythm")
+    )
     level = F.col("level")
     trust = level / (level + 1)
     blended = trust * F.col("own") + (1 - trust) * level * F.col("rhythm")
-    return weekdays.join(rhythms, ["client", "weekday"]).withColumn("forecast", F.expm1(blended))
+    shaped = join_lookup(weekdays, rhythms, ["client", "weekday"])
+    return shaped.withColumn("forecast", F.expm1(blended))
 
 
 def _log_error(prediction: str) -> Column:

@@ -7,9 +7,8 @@ one. Events from the real cutoff on only say what happened, and never reach the
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import dated, days_before
@@ -28,11 +27,9 @@ _FEATURES = ("days_idle", "days_known", "days_7", "days_30", "days_90", "most_mo
 def predict_lapse(events: DataFrame, cutoff: date) -> Outcome:
     """Each user's `probability` of lapsing and whether they did, with a quality report."""
     examples = checkpointed(_examples(events, cutoff))
-    logs = examples.withColumns({f"log_{name}": F.log1p(name) for name in _FEATURES})
-    inputs = ["days_idle", *(f"log_{name}" for name in _FEATURES)]
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(logs)
     is_current = F.col("cutoff") == cutoff
-    scored = _scored(assembled.where(~is_current), assembled.where(is_current))
+    probability = _learned_probability(examples.where(~is_current))
+    scored = examples.where(is_current).withColumn("probability", probability)
     predictions = scored.select(*_USER, "days_idle", "lapsed", "probability")
     return Outcome(predictions, quality(predictions))
 
@@ -92,11 +89,16 @@ def _examples(events: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _scored(training: DataFrame, current: DataFrame) -> DataFrame:
-    """`current` with a `probability`: the smoothed base rate unless both outcomes were seen."""
+def _learned_probability(training: DataFrame) -> Column:
+    """The fitted model as a plain expression; the smoothed base rate if an outcome is missing."""
     n_examples, n_lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()
     if n_lapsed in (0, n_examples):
-        return current.withColumn("probability", F.lit((n_lapsed + 1) / (n_examples + 2)))
-    labelled = training.withColumn("label", F.col("lapsed").cast("double"))
+        return F.lit((n_lapsed + 1) / (n_examples + 2))
+    inputs = [F.col("days_idle").cast("double"), *map(F.log1p, _FEATURES)]
+    labelled = training.select(
+        array_to_vector(F.array(*inputs)).alias("features"),
+        F.col("lapsed").cast("double").alias("label"),
+    )
     model = LogisticRegression(regParam=1 / n_examples, maxIter=30, tol=1e-5).fit(labelled)
-    return model.transform(current).withColumn("probability", vector_to_array("probability")[1])
+    terms = (float(weight) * value for weight, value in zip(model.coefficients, inputs))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

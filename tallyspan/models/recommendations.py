@@ -16,7 +16,7 @@ from tallyspan.operators.baskets import module_uses, shared_users
 from tallyspan.operators.rankings import first_places
 from tallyspan.storage.scratch import checkpointed
 
-_USER = ("client", "user_id")
+_USER = ["client", "user_id"]
 _USE = ["client", "user_id", "module"]
 # Similarities are summed as integers, so that the order of summation cannot break a tie.
 _SIMILARITY_SCALE = 10**9
@@ -28,31 +28,35 @@ def recommend_modules(events: DataFrame, cutoff: date, as_of: date, places: int
     The report compares their hit rate with that of suggesting the most popular modules.
     """
     history = checkpointed(module_uses(events.where(F.col("event_date") < cutoff)))
-    later_uses = module_uses(events.where(dated(cutoff, as_of)))
     by_popularity = Window.partitionBy("client").orderBy(F.desc("n_users"), "module")
     modules = checkpointed(
         history.groupBy("client", "module")
         .agg(F.count("*").alias("n_users"))
         .withColumn("rank", F.row_number().over(by_popularity))
     )
+    adoptions = checkpointed(
+        module_uses(events.where(dated(cutoff, as_of)))
+        .join(history, _USE, "left_anti")
+        .join(history.select(*_USER).distinct(), _USER, "left_semi")
+        .transform(join_lookup, modules, ["client", "module"], "left_semi")
+        .withColumn("adopted", F.lit(True))
+    )
     popular = _popular_candidates(history, modules, places)
-
-    def suggested(candidates: DataFrame) -> DataFrame:
-        best = _best_unused(candidates, history, places)
-        marked = best.join(later_uses.withColumn("adopted", F.lit(True)), _USE, "left")
-        return marked.fillna({"adopted": False}).select(*_USER, "place", "module", "adopted")
-
-    suggestions = checkpointed(suggested(popular.unionByName(_similar_candidates(history, modules))))
-    adoptions = later_uses.join(modules, ["client", "module"]).join(history, _USE, "left_anti")
-    return Outcome(suggestions, _hit_rates(suggestions, suggested(popular), adoptions))
+    candidates = popular.unionByName(_similar_candidates(history, modules))
+    suggestions = checkpointed(_best_unused(candidates, history, places))
+    marked = suggestions.join(adoptions, _USE, "left").fillna({"adopted": False})
+    return Outcome(
+        marked.select(*_USER, "place", "module", "adopted"),
+        _hit_rates(adoptions, suggestions, _best_unused(popular, history, places)),
+    )
 
 
 def _popular_candidates(history: DataFrame, modules: DataFrame, places: int) -> DataFrame:
-    """For each user, just enough of the top modules that `places` remain once their own are out."""
-    last_rank = (F.col("count") + places).cast("int")
-    ranks = history.groupBy(*_USER).count().withColumn("rank", F.explode(F.sequence(F.lit(1), last_rank)))
-    ranked = join_lookup(ranks, modules, ["client", "rank"])
-    return ranked.select(*_USE, "rank", F.lit(0).cast("long").alias("score"))
+    """For each user, just enough top modules that `places` remain once their own are out."""
+    ranks = F.sequence(F.lit(1), F.col("count").cast("int") + places)
+    wanted = history.groupBy(*_USER).count().withColumn("rank", F.explode(ranks))
+    ranked = join_lookup(wanted, modules, ["client", "rank"])
+    return ranked.select(*_USE, "rank", F.lit(0).alias("score"))
 
 
 def _similar_candidates(history: DataFrame, modules: DataFrame) -> DataFrame:
@@ -61,43 +65,41 @@ def _similar_candidates(history: DataFrame, modules: DataFrame) -> DataFrame:
     cosine = F.col("n_both") / F.sqrt(F.col("n_users").cast("double") * F.col("n_own"))
     similarities = checkpointed(
         shared_users(history)
-        .where(F.col("module_a") != F.col("module_b"))
         .withColumn("pair", F.explode(F.array(pair, F.reverse(pair))))
         .withColumns({"own": F.col("pair")[0], "module": F.col("pair")[1]})
         .join(modules.drop("rank").toDF("client", "own", "n_own"), ["client", "own"])
         .join(modules, ["client", "module"])
-        .select("client", "own", "module", "rank", F.floor(cosine * _SIMILARITY_SCALE).alias("score"))
+        .withColumn("score", F.floor(cosine * _SIMILARITY_SCALE))
+        .select("client", "own", "module", "rank", "score")
     )
+    # With a user's modules in one task, their candidates are summed before the shuffle.
     own_modules = history.withColumnRenamed("module", "own").repartition(*_USER)
     return join_lookup(own_modules, similarities, ["client", "own"]).drop("own")
 
 
 def _best_unused(candidates: DataFrame, history: DataFrame, places: int) -> DataFrame:
-    scored = (
-        candidates.unionByName(history.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
+    unused = (
+        candidates.unionByName(history.withColumn("own", F.lit(1)), allowMissingColumns=True)
         .groupBy(*_USE)
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.count("is_own").alias("own"))
+        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.max("own").alias("own"))
+        .where(F.col("own").isNull())
     )
     ranking = Window.partitionBy(*_USER).orderBy(F.desc("score"), "rank")
-    return first_places(scored.where(F.col("own") == 0), ranking, places)
-
-
-def _hit_rates(suggestions: DataFrame, baseline: DataFrame, adoptions: DataFrame) -> DataFrame:
-    """Of the users who took up any candidate, the share with an adopted suggestion."""
+    return first_places(unused, ranking, places).select(*_USE, "place")
 
-    def users(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*_USER).distinct().select(F.lit(name).alias("group"))
 
-    groups = ("n_adopters", "n_hits", "n_popularity_hits")
-    tagged = (
-        users(adoptions, "n_adopters")
-        .union(users(suggestions.where("adopted"), "n_hits"))
-        .union(users(baseline.where("adopted"), "n_popularity_hits"))
+def _hit_rates(adoptions: DataFrame, suggestions: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Of the users who took up any candidate, the share to whom one of those was suggested."""
+    adopters = (
+        adoptions.join(suggestions, _USE, "left")
+        .join(baseline.withColumnRenamed("place", "baseline_place"), _USE, "left")
+        .groupBy(*_USER)
+        .agg(F.min("place").alias("place"), F.min("baseline_place").alias("baseline_place"))
     )
-    totals = tagged.agg(*(F.count_if(F.col("group") == name).alias(name) for name in groups))
-    return totals.withColumns(
-        {
-            "hit_rate": F.try_divide("n_hits", "n_adopters"),
-            "popularity_hit_rate": F.try_divide("n_popularity_hits", "n_adopters"),
-        }
+    return adopters.agg(
+        F.count("*").alias("n_adopters"),
+        F.count("place").alias("n_hits"),
+        F.count("baseline_place").alias("n_popularity_hits"),
+        F.try_divide(F.count("place"), F.count("*")).alias("hit_rate"),
+        F.try_divide(F.count("baseline_place"), F.count("*")).alias("popularity_hit_rate"),
     )

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import in_window
@@ -24,13 +24,13 @@ _COUNTED = {"n_days": "event_date", "n_modules": "module", "n_activities": "acti
 def segment_users(
     events: DataFrame, as_of: date, days_back: int = 90, n_segments: int = N_SEGMENTS
 ) -> Outcome:
-    """Each user's counts and `segment`, 0 being the lightest, with each segment's centre and size."""
+    """Each user's counts and `segment`, 0 being the lightest, and a report of centres and sizes."""
     users = checkpointed(
         events.where(in_window(as_of, days_back) & F.col("user_id").isNotNull())
         .groupBy("client", "user_id")
         .agg(*(F.count_distinct(column).alias(name) for name, column in _COUNTED.items()))
     )
-    segmented = _with_segment(users, n_segments)
+    segmented = users.withColumn("segment", _nearest(_learned_centres(users, n_segments)))
     centres = segmented.groupBy("segment").agg(
         F.count("*").alias("n_users"),
         *(F.avg(F.log1p(name)).alias(f"log_{name}") for name in _COUNTED),
@@ -38,14 +38,25 @@ def segment_users(
     return Outcome(segmented, centres)
 
 
-def _with_segment(users: DataFrame, n_segments: int) -> DataFrame:
-    point = array_to_vector(F.array(*map(F.log1p, _COUNTED)))
-    points = checkpointed(users.groupBy(*_COUNTED).count().withColumn("features", point))
-    if points.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-    fits = [KMeans(k=n_segments, weightCol="count", maxIter=100, tol=5e-3, seed=seed).fit(points) for seed in range(N_STARTS)]
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
-    heaviness = [(centre.sum(), index) for index, centre in enumerate(model.clusterCenters())]
-    labels = F.lit([sorted(heaviness).index(entry) for entry in heaviness])
-    clustered = model.transform(users.withColumn("features", point))
-    return clustered.select(*users.columns, labels[F.col("prediction")].alias("segment"))
+def _learned_centres(users: DataFrame, n_segments: int) -> list[list[float]]:
+    """The centres of the best of several k-means fits, from the lightest to the heaviest."""
+    point = F.array(*map(F.log1p, _COUNTED))
+    points = checkpointed(users.groupBy(*_COUNTED).count().withColumn("point", point))
+    n_points = points.count()
+    if n_points <= n_segments:
+        return sorted((row.point for row in points.collect()), key=sum)
+    # Among few points, k-means|| can come up with fewer starting centres than it needs.
+    start = "k-means||" if n_points > 20 * n_segments else "random"
+    kmeans = KMeans(k=n_segments, initMode=start, weightCol="count", maxIter=100, tol=5e-3)
+    vectors = points.withColumn("features", array_to_vector("point"))
+    fits = [kmeans.setSeed(seed).fit(vectors) for seed in range(N_STARTS)]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.log1p(name) - value) ** 2 for name, value in zip(_COUNTED, centre))
+
+    distances = F.array(*map(squared_distance, centres)).cast("array<double>")
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

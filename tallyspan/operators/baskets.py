@@ -24,28 +24,22 @@ def module_uses(events: DataFrame) -> DataFrame:
 
 
 def shared_users(uses: DataFrame) -> DataFrame:
-    """`n_both` for each `module_a <= module_b`; a module paired with itself has its own users."""
-    singles = _extended(_weighted_baskets(uses))
+    """`n_both`, the number of common users, for each `module_a < module_b` that has any."""
+    pair = F.col("modules")
     return (
-        singles.select(
-            "client",
-            F.col("modules")[0].alias("module_a"),
-            F.explode(F.concat("modules", "later")).alias("module_b"),
-            "weight",
-        )
-        .groupBy("client", "module_a", "module_b")
+        _extended(_extended(_weighted_baskets(uses)))
+        .groupBy("client", pair[0].alias("module_a"), pair[1].alias("module_b"))
         .agg(F.sum("weight").alias("n_both"))
     )
 
 
 def module_affinity(events: DataFrame, as_of: date, days_back: int = 90) -> DataFrame:
     """Each pair of modules with a common user, with its Jaccard index and lift."""
-    uses = module_uses(events.where(in_window(as_of, days_back)))
+    uses = checkpointed(module_uses(events.where(in_window(as_of, days_back))))
     reach = uses.groupBy("client", "module").count()
     n_a, n_b, n_both = (F.col(name).cast("double") for name in ("n_a", "n_b", "n_both"))
     return (
         shared_users(uses)
-        .where(F.col("module_a") != F.col("module_b"))
         .join(reach.toDF("client", "module_a", "n_a"), ["client", "module_a"])
         .join(reach.toDF("client", "module_b", "n_b"), ["client", "module_b"])
         .join(_client_users(uses), "client")
@@ -97,8 +91,7 @@ def frequent_module_sets(
 
 
 def _client_users(uses: DataFrame) -> DataFrame:
-    per_user = uses.groupBy("client", "user_id").count()
-    return per_user.groupBy("client").agg(F.count("count").alias("client_users"))
+    return uses.groupBy("client").agg(F.count_distinct("user_id").alias("client_users"))
 
 
 def _weighted_baskets(uses: DataFrame) -> DataFrame:

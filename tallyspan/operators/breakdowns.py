@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.json_values import object_tokens, token_text
@@ -11,6 +11,7 @@ from tallyspan.joins import join_null_safe
 from tallyspan.operators.measures import MODULES, one_measure
 from tallyspan.operators.windows import aged, least_ages, per_window, tally, tally_distinct
 from tallyspan.schemas import USAGE_KEY
+from tallyspan.storage.scratch import checkpointed
 
 LEVELS = {
     "client": (),
@@ -43,7 +44,7 @@ def module_adoption(
     """The share of an account's active users who use a module, next to the client-wide share."""
     windows = checked_windows(windows)
     recent = aged(events.dropna(subset="user_id"), as_of, windows[-1])
-    uses = least_ages(recent, ("client", "account_id", "module", "user_id"))
+    uses = checkpointed(least_ages(recent, ("client", "account_id", "module", "user_id")))
 
     def users(name: str, *keys: str) -> DataFrame:
         return tally(least_ages(uses, (*keys, "user_id")), keys, {name: "user_id"}, windows)
@@ -126,7 +127,7 @@ def users_by_property(
 def _at_every_level(rows: DataFrame) -> DataFrame:
     """A copy of each row per level, with the keys that the level does not use set to null."""
 
-    def where_used(key: str):
+    def where_used(key: str) -> Column:
         levels = [level for level, keys in LEVELS.items() if key in keys]
         return F.when(F.col("level").isin(levels), F.col(key))
 

@@ -23,7 +23,9 @@ DAMPING = 0.85
 MAX_BLOCK_EDGES = 2_000_000
 MAX_PASSES = 300
 
-_SCORES = "client STRING, block LONG, activity STRING, has_exit BOOLEAN, before DOUBLE, score DOUBLE"
+_SCORES = (
+    "client STRING, block BIGINT, activity STRING, has_exit BOOLEAN, before DOUBLE, score DOUBLE"
+)
 
 
 def activity_rank(

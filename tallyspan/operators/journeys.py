@@ -21,31 +21,27 @@ def sessions(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     Events within one slot of that length always share a session, so sessions are found among
     a user's slots, of which the calendar allows only so many.
     """
-    bounds = (F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-    uses = (
-        events.dropna(subset=["user_id", "ts"])
-        .withColumn("slot", time_slot(F.col("ts"), idle_minutes * 60))
-        .groupBy(*_USER, "slot", "module", "activity")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    timed = events.dropna(subset=["user_id", "ts"]).withColumn(
+        "slot", time_slot(F.col("ts"), idle_minutes * 60)
     )
     timeline = Window.partitionBy(*_USER).orderBy("slot")
     continues = _within(F.lag("last_ts").over(timeline), F.col("first_ts"), idle_minutes)
-    session_of_slot = (
-        uses.groupBy(*_USER, "slot")
-        .agg(*bounds)
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .select(*_USER, "slot", F.sum("starts").over(timeline).alias("session"))
+    slots = (
+        timed.groupBy(*_USER, "slot")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_ts")))
+        .select(*_USER, "slot", "last_ts", F.max("opens_at").over(timeline).alias("session_start"))
     )
     return (
-        uses.join(session_of_slot, [*_USER, "slot"])
-        .groupBy(*_USER, "session")
+        timed.select(*_USER, "slot", "module", "activity")
+        .distinct()
+        .join(slots, [*_USER, "slot"])
+        .groupBy(*_USER, "session_start")
         .agg(
-            F.min("first_ts").alias("session_start"),
             F.max("last_ts").alias("session_end"),
             F.count_distinct("module").alias("n_modules"),
             F.count_distinct("activity").alias("n_activities"),
         )
-        .drop("session")
     )
 
 

@@ -1,5 +1,6 @@
 """The last-seen state: one date per usage key, which is all that a run date's windows need."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from tallyspan.functions.lookback import (
     DEFAULT_WINDOWS,
     YEAR_DAYS,
     Windows,
+    dated,
     days_before,
     in_window,
     windows_within_year,
@@ -60,7 +62,15 @@ def measures_of_state(state: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> D
     return measures_of_ages(ages, windows_within_year(windows))
 
 
-def condense_history(events: DataFrame, as_of: date, days_back: int = YEAR_DAYS) -> DataFrame:
+def last_seen_by_run(events: DataFrame, run_dates: Sequence[date], days_back: int) -> DataFrame:
+    """Per usage key, the array `last_seen` of its latest date before each of `run_dates`."""
+    day = F.col("event_date")
+    latest = F.array(*(F.max(F.when(day < as_of, day)) for as_of in run_dates))
+    relevant = events.where(dated(days_before(min(run_dates), days_back), max(run_dates)))
+    return relevant.groupBy(*USAGE_KEY).agg(latest.alias("last_seen"))
+
+
+def condense_history(events: DataFrame, as_of: date) -> DataFrame:
     """The fewest events that give the same measures on `as_of` and every later run date.
 
     Of a key's dates before `as_of` only the latest matters. Its later dates all stay: merged
@@ -68,7 +78,7 @@ def condense_history(events: DataFrame, as_of: date, days_back: int = YEAR_DAYS)
     """
     upcoming = F.when(F.col("event_date") >= as_of, F.col("event_date"))
     return (
-        events.where(F.col("event_date") >= F.date_sub(F.lit(as_of), days_back))
+        events.where(F.col("event_date") >= days_before(as_of, YEAR_DAYS))
         .groupBy(*USAGE_KEY, upcoming.alias("upcoming"))
         .agg(F.max("event_date").alias("event_date"))
         .select(*DAILY_USAGE_COLUMNS)

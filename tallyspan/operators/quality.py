@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.functions.evaluation import let
-from tallyspan.functions.json_values import field_types
+from tallyspan.functions.json_values import members, token_text, token_type
 from tallyspan.functions.times import is_late
 from tallyspan.schemas import EVENT_COLUMNS
 from tallyspan.sources.minute_files import events_among
@@ -37,10 +36,10 @@ def schema_drift(documents: DataFrame) -> DataFrame:
 
     Events without any field still make their day count, so they pass through as a null field.
     """
-    members = let(field_types(F.col("document")), _last_of_each_name)
     daily = checkpointed(
         events_among(documents)
-        .select("client", "event_date", F.inline_outer(members))
+        .select("client", "event_date", F.inline_outer(members(F.col("document"))))
+        .withColumns({"field": token_text(F.col("key")), "json_type": token_type(F.col("value"))})
         .groupBy("client", "event_date", "field", "json_type")
         .agg(F.count("*").alias("n_events"))
     )
@@ -79,13 +78,3 @@ def event_quality(events: DataFrame) -> DataFrame:
         rows_where(F.col("ts").cast("date") != F.col("event_date")).alias("n_off_day"),
         F.sum("n_late").alias("n_late"),
     )
-
-
-def _last_of_each_name(members: Column) -> Column:
-    names = members["field"]
-
-    def is_last(member: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.array_size(names)), member["field"])
-
-    has_repeats = F.array_size(F.array_distinct(names)) < F.array_size(names)
-    return F.when(has_repeats, F.filter(members, is_last)).otherwise(members)

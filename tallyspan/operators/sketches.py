@@ -159,7 +159,7 @@ def frequent_activities(
 
 
 def arrival_delays(events: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Quantiles of the time from `ts` to arrival per client and month, to 1 / `accuracy` in rank."""
+    """Monthly quantiles of each client's time from `ts` to arrival, to 1 / `accuracy` in rank."""
     delay = millis_between(F.col("ts"), F.col("arrived_at"))
     months = (
         events.dropna(subset="ts")

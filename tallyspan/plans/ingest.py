@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -85,7 +85,7 @@ def import_snapshots(warehouse: Warehouse, csv_root: str) -> int:
         return parsed.n_rejected
 
 
-def _staged_documents(documents: DataFrame):
+def _staged_documents(documents: DataFrame) -> AbstractContextManager[DataFrame]:
     """Stage parsed documents; only the corrupt ones keep their text."""
     return staged(documents.withColumn("document", F.when(F.col("is_corrupt"), F.col("document"))))
 

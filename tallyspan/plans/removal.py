@@ -1,7 +1,7 @@
 """Jobs that take data out of the stores: by age, and at a user's request.
 
 Removed rows vanish from the tables at once. Their former files stay in storage until they are
-purged; `Table.obsolete_folders` lists them.
+purged; `tallyspan.storage.housekeeping` lists them.
 """
 
 from datetime import date
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import YEAR_DAYS, days_before
 from tallyspan.joins import join_lookup
-from tallyspan.plans.incremental import save_last_seen
+from tallyspan.operators.last_seen import build_state
 from tallyspan.plans.stores import rows_per_client_day
 from tallyspan.storage.scratch import staged
 from tallyspan.storage.tables import Table
@@ -41,8 +41,8 @@ def erasure_log(warehouse: Warehouse) -> Table:
 def erase_users(warehouse: Warehouse, requests: DataFrame, as_of: date) -> None:
     """Remove the requested users from the daily usage store, rewriting only their days.
 
-    A last-seen date cannot be taken back, so the state of `as_of` and every other saved one is
-    rebuilt from the cleaned store. The log is written first, while the rows can be counted.
+    The last-seen state of `as_of` is rebuilt from the cleaned store, and replaces all saved ones,
+    which still name the users. The log is written first, while their rows can be counted.
     """
     store, audit = warehouse.daily_usage, erasure_log(warehouse)
     users = requests.select(*_USER).dropna().distinct()
@@ -53,7 +53,4 @@ def erase_users(warehouse: Warehouse, requests: DataFrame, as_of: date) -> None:
         audit.append(unlogged.join(n_rows, _USER, "left").fillna({"n_rows": 0}))
         days = store.partitions_of(user_days)
     store.replace(join_lookup(store.read(days), users, _USER, "left_anti"), days)
-
-    cleaned = store.read()
-    for run_date in sorted({as_of, *map(date.fromisoformat, warehouse.last_seen.partitions())}):
-        save_last_seen(warehouse, cleaned, run_date)
+    warehouse.last_seen.overwrite(build_state(store.read(), as_of))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyspan.functions.lookback import DEFAULT_WINDOWS, Windows, checked_windows, in_window
 from tallyspan.functions.times import utc_literal
 from tallyspan.joins import join_lookup, join_null_safe
-from tallyspan.operators.last_seen import condense_history
-from tallyspan.operators.measures import all_measures, changed_results
+from tallyspan.operators.last_seen import last_seen_by_run
+from tallyspan.operators.measures import all_measures, changed_results, measures_of_ages
 from tallyspan.schemas import RESULT_KEY
 from tallyspan.storage.scratch import staged
 from tallyspan.storage.warehouse import Warehouse
@@ -26,6 +26,13 @@ def publish_measures(
     return warehouse.results.read([as_of])
 
 
+def published_results(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The results of a run date, which must have been published."""
+    if str(as_of) not in warehouse.results.partitions():
+        raise LookupError(f"no results were published for {as_of}")
+    return warehouse.results.read([as_of])
+
+
 def catch_up(
     warehouse: Warehouse,
     events: DataFrame,
@@ -45,10 +52,11 @@ def catch_up(
     done = warehouse.results.partitions()
     missed = [as_of for as_of in run_dates if str(as_of) not in done]
     if missed:
-        relevant = events.where(F.col("event_date") < missed[-1])
-        with staged(condense_history(relevant, missed[0], windows[-1])) as history:
-            for as_of in missed:
-                publish_measures(warehouse, history, as_of, windows)
+        with staged(last_seen_by_run(events, missed, windows[-1])) as history:
+            for index, as_of in enumerate(missed):
+                age = F.datediff(F.lit(as_of), F.col("last_seen")[index])
+                ages = history.withColumns({"as_of": F.lit(as_of), "age": age})
+                warehouse.results.put(as_of, measures_of_ages(ages, windows))
                 log.info("caught up on %s", as_of)
     return warehouse.results.read(run_dates)
 
@@ -69,7 +77,7 @@ def restate(
     account = ("client", "account_id")
     recent = events.where(in_window(as_of, windows[-1]))
     late = recent.where(F.col("arrived_at") >= utc_literal(published_at))
-    published = warehouse.results.read([as_of])
+    published = published_results(warehouse, as_of)
     with staged(late.select(*account).distinct()) as affected:
         restated = all_measures(join_lookup(recent, affected, account, "left_semi"), as_of, windows)
         changes = warehouse.save_report(f"restated/{as_of}", changed_results(published, restated))

@@ -20,6 +20,7 @@ from tallyspan.functions.lookback import (
     in_window,
 )
 from tallyspan.operators.measures import ACTIVITIES, MODULES, UNIQUES, select_measure
+from tallyspan.plans.results import published_results
 from tallyspan.storage.warehouse import Warehouse
 
 MEASURE_VIEWS = {
@@ -56,7 +57,7 @@ def register_events(events: DataFrame) -> None:
 def register_views(warehouse: Warehouse, events: DataFrame, as_of: date) -> None:
     """Offer the rolling year of `events` and the results published for `as_of` as views."""
     register_events(events.where(in_window(as_of, YEAR_DAYS)))
-    results = warehouse.results.read([as_of])
+    results = published_results(warehouse, as_of)
     results.createOrReplaceTempView("usage_results")
     for view, measure in MEASURE_VIEWS.items():
         select_measure(results, measure).createOrReplaceTempView(view)

@@ -34,7 +34,8 @@ def instant_of(text: str) -> str:
 
 def json_text(document: str, field: str) -> str:
     """A top-level field of a JSON document if it is a string, else null."""
-    return f"CASE json_type({document}, '$.{field}') WHEN 'VARCHAR' THEN {document} ->> '{field}' END"
+    is_string = f"json_type({document}, '$.{field}') = 'VARCHAR'"
+    return f"CASE WHEN {is_string} THEN {document} ->> '{field}' END"
 
 
 def json_id(field: str) -> str:

@@ -18,7 +18,7 @@ from tallyspan.operators import (
 )
 from tallyspan.plans.incremental import run_start
 from tallyspan.queries.inputs import AS_OF, usage_events
-from tallyspan.sources.tables import read_table
+from tallyspan.sources.tables import read_table, spread_over_cores
 
 
 def event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,8 @@ def module_count_distribution(
 
 def unique_users_by_device(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Distinct users and accounts per device and window."""
-    return breakdowns.users_by_property(usage_events(spark, tables_dir), "device", as_of)
+    events = spread_over_cores(usage_events(spark, tables_dir))
+    return breakdowns.users_by_property(events, "device", as_of)
 
 
 def top_activities(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -253,6 +253,30 @@ SELECT client, from_module, to_module, count(*) AS n_moves, count(DISTINCT user_
 FROM moves GROUP BY client, from_module, to_module
 """
 
+# A score is proportional to the visits of walks that start once at each activity and end with
+# their first jump. Fewer than one in 10^14 of them is still going after 200 steps.
+ACTIVITY_RANK = """
+WITH RECURSIVE entries AS (
+    SELECT DISTINCT client, user_id, ts, activity FROM usage_events
+    WHERE user_id IS NOT NULL AND ts IS NOT NULL AND activity IS NOT NULL
+), moves AS (
+    SELECT client, activity, lead(activity) OVER path AS target FROM entries
+    WINDOW path AS (PARTITION BY client, user_id ORDER BY ts, activity)
+    QUALIFY target <> activity AND lead(ts) OVER path <= ts + INTERVAL 30 MINUTE
+), edges AS MATERIALIZED (
+    SELECT client, activity, target,
+        0.85 * count(*) / sum(count(*)) OVER (PARTITION BY client, activity) AS chance
+    FROM moves GROUP BY client, activity, target
+), walks AS (
+    SELECT DISTINCT client, activity, 0 AS step, CAST(1 AS DOUBLE) AS visits FROM entries
+    UNION ALL
+    SELECT client, target, step + 1, sum(visits * chance)
+    FROM walks JOIN edges USING (client, activity) WHERE step < 200 GROUP BY client, target, step
+)
+SELECT client, activity, sum(visits) / sum(sum(visits)) OVER (PARTITION BY client) AS score
+FROM walks GROUP BY client, activity
+"""
+
 _RECENT_USES = f"""uses AS (
     SELECT DISTINCT client, user_id, module FROM usage_events
     WHERE user_id IS NOT NULL AND module IS NOT NULL AND {AS_OF} - event_date BETWEEN 1 AND 90

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a whole table in order of arrival and resumed between waves."""
+"""The streaming jobs, each fed a whole table in several batches."""
 
 from collections.abc import Callable
 from datetime import date
@@ -6,61 +6,72 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyspan.queries.inputs import AS_OF, usage_events
-from tallyspan.sources.tables import read_table
+from tallyspan.queries.inputs import AS_OF
+from tallyspan.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from tallyspan.storage.warehouse import Warehouse
-from tallyspan.streaming import alerts, distinct_counts, measures, minute_files, redeliveries
+from tallyspan.streaming import alerts, measures, minute_files, periods, redeliveries
 from tallyspan.streaming.replay import replay
 
 
 def stream_ingest_minute_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counted usage store once every minute file has landed."""
-    files = read_table(spark, tables_dir, "minute_files")
-    return _after_replay(files, minute_files.ingest_files).counted_usage.read()
+    warehouse = _replayed(spark, tables_dir, "minute_files", minute_files.ingest_files)
+    return warehouse.counted_usage.read()
 
 
 def stream_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last-seen state of the rolling year once every minute file has landed."""
-    files = read_table(spark, tables_dir, "minute_files")
-    return minute_files.live_last_seen(_after_replay(files, minute_files.track_last_seen)).read()
+    warehouse = _replayed(spark, tables_dir, "minute_files", minute_files.track_last_seen)
+    return minute_files.live_last_seen(warehouse).read()
 
 
 def stream_usage_measures(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The live result table of a run date once every event has arrived."""
-    warehouse = _after_replay(usage_events(spark, tables_dir), measures.track_measures, as_of)
+    warehouse = _replayed(spark, tables_dir, "usage_events", measures.track_measures, as_of)
     return measures.live_results(warehouse, as_of).read()
 
 
 def stream_drop_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event once, however often it was delivered."""
-    warehouse = _after_replay(usage_events(spark, tables_dir), redeliveries.drop_redelivered)
+    warehouse = _replayed(spark, tables_dir, "usage_events", redeliveries.drop_redelivered)
     return redeliveries.unique_events(warehouse).read().drop("fingerprint")
 
 
 def stream_hourly_module_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users and activities per module and hour once every event has arrived."""
-    warehouse = _after_replay(usage_events(spark, tables_dir), distinct_counts.count_hourly_usage)
-    return distinct_counts.hourly_usage(warehouse).read()
+    warehouse = _replayed(spark, tables_dir, "usage_events", periods.count_hourly_usage)
+    return periods.hourly_usage(warehouse).read()
 
 
 def stream_close_local_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each local day's users at its close and in the end, and the rows that came too late."""
-    events, tenants = usage_events(spark, tables_dir), read_table(spark, tables_dir, "tenants")
-    warehouse = _after_replay(events, distinct_counts.close_local_days, tenants)
-    return distinct_counts.closed_days(warehouse).read()
+    tenants = read_table(spark, tables_dir, "tenants")
+    warehouse = _replayed(spark, tables_dir, "usage_events", periods.close_local_days, tenants)
+    return periods.closed_days(warehouse).read()
 
 
 def stream_silent_account_alerts(
     spark: SparkSession, tables_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """The silences of 14 days or more that still stand once every event has arrived."""
-    warehouse = _after_replay(usage_events(spark, tables_dir), alerts.watch_accounts, as_of)
+    warehouse = _replayed(spark, tables_dir, "usage_events", alerts.watch_accounts, as_of)
     return alerts.silence_alerts(warehouse, as_of)
 
 
-def _after_replay(
-    history: DataFrame, job: Callable[..., DataStreamWriter], *arguments: object
+def _replayed(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str,
+    job: Callable[..., DataStreamWriter],
+    *arguments: object,
 ) -> Warehouse:
-    warehouse = Warehouse.fresh(history.sparkSession)
-    replay(history, f"{warehouse.root}/landing", lambda stream: job(warehouse, stream, *arguments))
+    """A fresh warehouse after `job` has streamed the whole `table` into it."""
+    warehouse = Warehouse.fresh(spark)
+    replay(
+        spark,
+        table_path(tables_dir, table),
+        TABLE_SCHEMAS[table],
+        lambda stream: job(warehouse, stream, *arguments),
+        landing=f"{warehouse.root}/landing",
+    )
     return warehouse

@@ -1,10 +1,15 @@
-"""Spark settings that the library prefers but never forces."""
+"""Reader options, and session settings that the library prefers but never forces."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default, a file stream skips a file that was modified a week before the newest one it saw.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# Writing a few rows to many days costs time per file, so it is worth spreading over the cores.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

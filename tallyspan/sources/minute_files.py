@@ -15,11 +15,15 @@ from tallyspan import schemas
 from tallyspan.functions.evaluation import once
 from tallyspan.functions.json_values import array_elements, object_tokens, token_id, token_text
 from tallyspan.functions.times import parse_day, parse_instant, utc_wall_clock
+from tallyspan.settings import FILES_OF_ANY_AGE, listing_by_core
 from tallyspan.sources.tables import is_packed, spread_over_cores
 from tallyspan.storage.files import Folder, literal_glob
 
 EVENT_FIELDS = ("account_id", "user_id", "module", "activity", "ts")
 
+_DAY_FOLDERS = "*/????-??-??"
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below `root`: its relative `path`, `arrived_at` and `content`.
@@ -43,11 +47,19 @@ def files_of_days(
     tree = Folder(spark, root)
     if not tree.exists(""):
         raise FileNotFoundError(root)
-    folders = tree.glob("*/????-??-??")
+    folders = tree.glob(_DAY_FOLDERS)
     wanted = [folder for folder in folders if str(first) <= folder.partition("/")[2] < str(end)]
     return _read_tree(spark, tree, wanted)
 
 
+def stream_files(spark: SparkSession, root: str, max_batch_files: int = 100_000) -> DataFrame:
+    """The files of a folder tree as a stream, each once, as they land in any day folder."""
+    tree = Folder(spark, root)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    landed = reader.options(maxFilesPerTrigger=max_batch_files, **FILES_OF_ANY_AGE)
+    return _as_minute_files(landed.load(f"{literal_glob(tree.path)}/{_DAY_FOLDERS}"), tree)
+
+
 def path_piece(position: int) -> Column:
     """The piece of `path` at `position`, counted from 1; empty if there is none."""
     return F.split_part("path", F.lit("/"), F.lit(position))
@@ -132,8 +144,13 @@ def _read_tree(spark: SparkSession, tree: Folder, folders: list[str]) -> DataFra
     if not folders:
         return spark.createDataFrame([], schemas.MINUTE_FILE).limit(0)
     paths = [literal_glob(f"{tree.path}/{folder}") for folder in folders]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.select(
+    with listing_by_core(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return _as_minute_files(files, tree)
+
+
+def _as_minute_files(binary_files: DataFrame, tree: Folder) -> DataFrame:
+    return binary_files.select(
         F.substr("path", F.lit(len(tree.path) + 2)).alias("path"),
         utc_wall_clock(F.col("modificationTime")).alias("arrived_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),

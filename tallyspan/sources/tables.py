@@ -35,6 +35,6 @@ def is_packed(root: str) -> bool:
 
 
 def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """`scan`, repartitioned only if its few, well-compressed splits would leave cores idle."""
+    """`scan`, evened out for costly parsing if it is too small to keep every core busy."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() <= n_cores else scan

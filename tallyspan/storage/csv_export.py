@@ -36,7 +36,7 @@ _UNSAFE_IN_NAME = re.compile(r"^[._]|[%/:\x00-\x1f]")
 def export_results(
     results: DataFrame,
     root: str,
-    run_date_of: Callable[[str], date],
+    run_date_of: Callable[[str], date | None],
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> None:
     """Replace each client's delivery of its run date with its rows of `results`.
@@ -64,8 +64,8 @@ def export_results(
 def read_exported(spark: SparkSession, root: str, as_of: date) -> DataFrame:
     """The results delivered for a run date, in the shape in which they were exported."""
     exports = Folder(spark, root)
-    paths = [literal_glob(f"{exports.path}/{name}") for name in exports.glob(f"*/results/{as_of}/*/*")]
-    if paths:
+    if folders := exports.glob(f"*/results/{as_of}/*/*"):
+        paths = [literal_glob(f"{exports.path}/{folder}") for folder in folders]
         # With a null marker that never occurs, Spark tells empty text from an empty field.
         options = _DIALECT | {"multiLine": True, "nullValue": "\uffff"}
         with listing_by_core(spark):
@@ -76,6 +76,7 @@ def read_exported(spark: SparkSession, root: str, as_of: date) -> DataFrame:
     client, measure, days_back = (
         F.split_part("file", F.lit("/"), F.lit(position)) for position in (-6, -3, -2)
     )
+    # The path is a URI, so the folder's name is encoded once more; `+` is no space in either.
     folder_name = F.url_decode(F.replace(client, F.lit("+"), F.lit("%252B")))
     return records.select(
         F.url_decode(folder_name).alias("client"),

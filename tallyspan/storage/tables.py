@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyspan.joins import join_null_safe
-from tallyspan.settings import listing_by_core
+from tallyspan.settings import SMALL_TASKS, listing_by_core, preferring
 from tallyspan.storage.files import Folder, literal_glob
 
 Partitions = Iterable[date | str]
@@ -32,6 +32,17 @@ class Manifest:
     partitions: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, int | str] = field(default_factory=dict)
 
+    @classmethod
+    def latest(cls, versions: Folder) -> "Manifest":
+        """The last version, found without listing all earlier ones; empty before the first."""
+        version, step = 0, 1
+        while step:
+            if versions.exists(_manifest_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return cls(**json.loads(versions.read_text(_manifest_name(version)))) if version else cls()
+
 
 class Table:
     """A table below `root`.
@@ -60,16 +71,8 @@ class Table:
         self._data = Folder(spark, data_root or f"{root}/data")
 
     def manifest(self) -> Manifest:
-        """The current version, found without listing all earlier ones; empty before the first."""
-        version, step = 0, 1
-        while step:
-            if self._versions.exists(_manifest_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if not version:
-            return Manifest()
-        return Manifest(**json.loads(self._versions.read_text(_manifest_name(version))))
+        """The current version."""
+        return Manifest.latest(self._versions)
 
     def partitions(self) -> list[str]:
         """The values of the published partitions, ascending."""
@@ -86,11 +89,6 @@ class Table:
         wanted = stored if partitions is None else {str(value) for value in partitions}
         return [f"{self._data.path}/{name}" for value in wanted for name in stored.get(value, [])]
 
-    def obsolete_folders(self) -> list[str]:
-        """Replaced, dropped and unfinished folders, which may be purged while no job runs."""
-        written = {f"{self._data.path}/{name}" for name in self._folders_of_write("write=*")}
-        return sorted(written - set(self.folders()))
-
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The current rows. Partitions that are not asked for are not even listed."""
         folders = self.folders(partitions)
@@ -103,6 +101,8 @@ class Table:
 
     def missing(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """Those of `rows` whose `key`, by default all columns, is not in their own partitions."""
+        if not self.partitions():
+            return rows
         key = key or self.columns
         stored = self.read(self.partitions_of(rows)).select(*key)
         return join_null_safe(rows, stored, key, "left_anti")
@@ -116,17 +116,16 @@ class Table:
         }
         self._publish(current, current.partitions | added, notes)
 
-    def replace(
-        self, rows: DataFrame, partitions: Partitions = (), notes: Notes | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Replace the partitions that occur in `rows`, and drop the rest of `partitions`."""
         current = self.manifest()
-        self._publish(current, _without(current, partitions) | self._write(rows), notes)
+        self._publish(current, _without(current, partitions) | self._write(rows))
 
-    def put(self, partition: date | str, rows: DataFrame, notes: Notes | None = None) -> None:
+    def put(self, partition: date | str, rows: DataFrame) -> None:
         """Replace one partition, which counts as published even if `rows` is empty."""
         current = self.manifest()
-        self._publish(current, current.partitions | {str(partition): []} | self._write(rows), notes)
+        written = self._write(rows, is_one_partition=True)
+        self._publish(current, current.partitions | {str(partition): []} | written)
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the whole table."""
@@ -146,13 +145,18 @@ class Table:
         current = self.manifest()
         self._publish(current, _without(current, partitions))
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write unpublished files; rebalancing splits large partitions and merges small ones."""
-        write = f"write={uuid4().hex}"
-        arranged = rows.select(*self.columns).hint("rebalance", *self.partition_by)
+    def _write(self, rows: DataFrame, is_one_partition: bool = False) -> dict[str, list[str]]:
+        """Write unpublished files, and return the folder of each partition.
+
+        Rows of many partitions are rebalanced, or every task would write a file into each.
+        """
+        write, arranged, settings = f"write={uuid4().hex}", rows.select(*self.columns), {}
+        if self.partition_by and not is_one_partition:
+            arranged, settings = arranged.hint("rebalance", *self.partition_by), SMALL_TASKS
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        arranged.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
+        with preferring(rows.sparkSession, settings):
+            arranged.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
         return {
             name.removeprefix(write).partition("=")[2]: [name]
             for name in self._folders_of_write(write)

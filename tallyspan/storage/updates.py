@@ -14,6 +14,9 @@ def insert_missing(table: Table, rows: DataFrame) -> None:
 
 def replace_client_days(table: Table, rows: DataFrame, client_days: DataFrame) -> None:
     """Let `rows` be all that is stored for `client_days`; other clients keep theirs."""
+    if not table.partitions():
+        table.replace(rows)
+        return
     keys = ("client", table.partition_by[0])
     with staged(client_days.select(*keys).distinct()) as touched:
         days = table.partitions_of(touched)

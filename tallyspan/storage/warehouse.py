@@ -112,6 +112,6 @@ class Warehouse:
 
     def finished_snapshots(self) -> list[Span]:
         """The snapshots that were written to the end."""
-        manifests = Folder(self.spark, f"{self.root}/snapshots").glob(f"{NAME_GLOB}/versions/*.json")
-        names = {path.partition("/")[0] for path in manifests}
+        snapshots = Folder(self.spark, f"{self.root}/snapshots")
+        names = {path.partition("/")[0] for path in snapshots.glob(f"{NAME_GLOB}/versions/*.json")}
         return [Span.from_name(name) for name in sorted(names)]

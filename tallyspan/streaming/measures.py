@@ -1,29 +1,35 @@
 """The three measures of one run date, kept current while its events are still arriving.
 
-The state holds each counted value once per window. It is bounded by the run date's year and
-ends with the job.
+Each counted value is remembered with the shortest window that holds it. When a batch brings it
+into a shorter one, it adds 1 to just the windows in between.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyspan.functions.lookback import DEFAULT_WINDOWS, Windows, checked_windows
+from tallyspan.joins import join_lookup
 from tallyspan.operators.measures import MEASURES, Measure
 from tallyspan.operators.windows import aged, per_window
-from tallyspan.schemas import RESULT, RESULT_KEY
+from tallyspan.schemas import RESULT, RESULT_KEY, USAGE_KEY
 from tallyspan.storage.tables import KeyedTable
 from tallyspan.storage.warehouse import Warehouse
+from tallyspan.streaming.counting import count_new_values
 from tallyspan.streaming.runner import Batch, batch_writer
 
+_VALUE = ("client", "measure", "account_id", "user_id", "module", "value")
+_COUNTED = (
+    "client STRING, measure STRING, account_id BIGINT, user_id BIGINT, module STRING, "
+    "value STRING, age INT"
+)
+
 
 def live_results(warehouse: Warehouse, as_of: date) -> KeyedTable:
-    """The results of a run date so far. A count only grows, so the greatest is the latest."""
-    return KeyedTable(warehouse.table(f"live_results/{as_of}", RESULT), {"n": F.max})
+    """The results of a run date so far."""
+    return KeyedTable(warehouse.table(f"live_results/{as_of}", RESULT), {"n": F.sum})
 
 
 def track_measures(
@@ -32,23 +38,40 @@ def track_measures(
     """Upsert the results that each batch changes into `live_results`."""
     windows = checked_windows(windows)
     results = live_results(warehouse, as_of)
-    values = aged(deliveries, as_of, windows[-1]).select(
-        "client", F.inline(F.array(*map(_counted_value, MEASURES))), "age"
-    )
-    counts = (
-        per_window(_least_ages_within_tasks(values), windows)
-        .dropDuplicates()
-        .withColumn("as_of", F.lit(as_of))
-        .groupBy(*RESULT_KEY)
-        .agg(F.count("value").alias("n"))
+    counted = warehouse.table(f"live_results_values/{as_of}", _COUNTED)
+    shortest_window = F.coalesce(*(F.when(F.col("age") <= n, n) for n in windows))
+    events = aged(deliveries, as_of, windows[-1]).select(*USAGE_KEY, shortest_window.alias("age"))
+
+    def increments(moved: DataFrame) -> DataFrame:
+        return (
+            per_window(moved.withColumn("as_of", F.lit(as_of)), windows)
+            .where(_is_below_earlier_age(F.col("days_back")))
+            .groupBy(*RESULT_KEY)
+            .agg(F.count("value").alias("n"))
+        )
+
+    def update(batch: Batch) -> None:
+        moved = _moved_values(batch.rows, counted.read())
+        count_new_values(batch, moved, counted, results, increments)
+
+    return batch_writer(warehouse, f"track_measures_{as_of}", events, update)
+
+
+def _moved_values(events: DataFrame, counted: DataFrame) -> DataFrame:
+    """The values that `events` bring into a window for the first time, with their `earlier_age`."""
+    account = ("client", "account_id")
+    earlier = join_lookup(counted, events.select(*account).distinct(), account, "left_semi")
+    return (
+        events.select("client", F.inline(F.array(*map(_counted_value, MEASURES))), "age")
+        .unionByName(earlier.withColumnRenamed("age", "earlier_age"), allowMissingColumns=True)
+        .groupBy(*_VALUE)
+        .agg(F.min("age").alias("age"), F.min("earlier_age").alias("earlier_age"))
+        .where(F.col("age").isNotNull() & _is_below_earlier_age(F.col("age")))
     )
 
-    def upsert(batch: Batch) -> None:
-        # A repeated batch is written again: that changes no count, and Spark saves its state
-        # only for batches that are read to the end.
-        results.upsert(batch.rows)
 
-    return batch_writer(warehouse, f"track_measures_{as_of}", counts, upsert)
+def _is_below_earlier_age(days: Column) -> Column:
+    return F.col("earlier_age").isNull() | (days < F.col("earlier_age"))
 
 
 def _counted_value(measure: Measure) -> Column:
@@ -59,19 +82,3 @@ def _counted_value(measure: Measure) -> Column:
     ]
     value = F.col(measure.counted).cast("string").alias("value")
     return F.struct(F.lit(measure.name).alias("measure"), *group, value)
-
-
-def _least_ages_within_tasks(values: DataFrame) -> DataFrame:
-    """Collapse repeats before the shuffle.
-
-    Streaming deduplication has no map-side step, so a busy user's rows would all go to one task.
-    """
-    keys = [name for name in values.columns if name != "age"]
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
-            least = groups.aggregate([("age", "min")]).rename_columns({"age_min": "age"})
-            yield from least.to_batches()
-
-    return values.mapInArrow(collapse, values.schema)

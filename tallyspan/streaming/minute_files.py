@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyspan.functions.lookback import YEAR_DAYS
+from tallyspan.functions.times import day_column
 from tallyspan.plans.ingest import parsed_events
 from tallyspan.plans.stores import count_usage
 from tallyspan.schemas import USAGE_FIELDS, USAGE_KEY
@@ -54,7 +55,7 @@ def _merge_last_seen(state: KeyedTable, seen: DataFrame, batch: Batch) -> None:
     known = date.fromisoformat(state.table.manifest().notes.get("newest_date", str(date.min)))
     newest = max(known, seen.agg(F.max("last_seen")).first()[0] or known)
     notes = {**batch.receipt, "newest_date": str(newest)}
-    is_alive = F.col("last_seen") > F.date_sub(F.lit(newest), YEAR_DAYS)
+    is_alive = F.col("last_seen") > F.date_sub(day_column(newest), YEAR_DAYS)
     if newest > known:
         alive = state.table.read().unionByName(seen).where(is_alive)
         state.table.overwrite(state.combined(alive), notes)

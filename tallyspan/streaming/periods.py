@@ -1,11 +1,9 @@
 """Exact distinct counts per hour and per local day that stay open to events of any lateness.
 
-The values counted so far are kept in a table by day rather than in Spark's state store, where
-they could never be released. A batch reads only the days that it touches, and adds the values
-that are new there to the figures.
+The values counted so far are kept by day, so a batch reads only the days that it touches.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +15,7 @@ from tallyspan.schemas import DELIVERY
 from tallyspan.storage.scratch import staged
 from tallyspan.storage.tables import KeyedTable, Table
 from tallyspan.storage.warehouse import Warehouse
+from tallyspan.streaming.counting import count_new_values
 from tallyspan.streaming.runner import Batch, batch_writer
 
 _HOUR = ("client", "module", "hour_start")
@@ -48,9 +47,9 @@ def count_hourly_usage(warehouse: Warehouse, deliveries: DataFrame) -> DataStrea
     def update(batch: Batch) -> None:
         sets = [[*_HOUR, "day", "user_id"], [*_HOUR, "day", "activity"]]
         values = batch.rows.groupingSets(sets, *counted.columns).count().drop("count")
-        _count_new_values(batch, values, counted, figures, increments)
+        count_new_values(batch, counted.missing(values), counted, figures, increments)
 
-    return batch_writer(warehouse, "count_hourly_usage", timed, update)
+    return batch_writer(warehouse, "count_hourly_usage", timed.select(*counted.columns), update)
 
 
 def closed_days(warehouse: Warehouse) -> KeyedTable:
@@ -74,47 +73,30 @@ def close_local_days(
     schema = f"{_DAY_SCHEMA}, user_id BIGINT, at_close BOOLEAN"
     counted = warehouse.table("closed_days_users", schema, ["local_date"])
     arrived_late = is_late(local_time(F.col("arrived_at")), F.col("local_date"))
-    figures_fed = F.when(arrived_late, F.lit([False])).otherwise(F.lit([False, True]))
+    at_close = F.explode(F.when(F.col("in_time"), F.lit([False, True])).otherwise(F.lit([False])))
 
     def update(batch: Batch) -> None:
-        rows = with_local_date(batch.rows, tenants)
-        late = rows.where(arrived_late)
+        rows = with_local_date(batch.rows, tenants).withColumn("is_late", arrived_late)
         if batch.is_new_to(side_table):
-            side_table.append(late, batch.receipt)
-
-        def increments(new: DataFrame) -> DataFrame:
-            late_marks = late.select(*_DAY, F.lit(True).alias("is_late"))
-            at_close, user_id = F.col("at_close"), F.col("user_id")
-            return (
-                new.unionByName(late_marks, allowMissingColumns=True)
-                .groupBy(*_DAY)
-                .agg(
-                    F.count(F.when(at_close, user_id)).alias("n_users_at_close"),
-                    F.count(F.when(~at_close, user_id)).alias("n_users_final"),
-                    F.count("is_late").alias("n_late"),
-                )
-            )
-
-        users = rows.select(*_DAY, "user_id", F.explode(figures_fed).alias("at_close")).distinct()
-        _count_new_values(batch, users, counted, figures, increments)
+            side_table.append(rows.where("is_late"), batch.receipt)
+        per_user = rows.groupBy(*_DAY, "user_id").agg(
+            F.bool_or(~F.col("is_late")).alias("in_time"), F.count_if("is_late").alias("n_late")
+        )
+        with staged(per_user) as users:
+            new = counted.missing(users.select(*_DAY, "user_id", at_close.alias("at_close")))
+            count_new_values(batch, new, counted, figures, partial(_day_increments, users))
 
     return batch_writer(warehouse, "close_local_days", deliveries, update)
 
 
-def _count_new_values(
-    batch: Batch,
-    values: DataFrame,
-    counted: Table,
-    figures: KeyedTable,
-    increments: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Add the `values` not counted yet to the figures, and only then remember them.
-
-    In that order, a batch that is repeated after a stop finds the same values to be new.
-    """
-    if not batch.is_new_to(counted):
-        return
-    with staged(counted.missing(values)) as new:
-        if batch.is_new_to(figures.table):
-            figures.upsert(increments(new), batch.receipt)
-        counted.append(new, batch.receipt)
+def _day_increments(users: DataFrame, new_users: DataFrame) -> DataFrame:
+    at_close, user_id = F.col("at_close"), F.col("user_id")
+    return (
+        new_users.unionByName(users.select(*_DAY, "n_late"), allowMissingColumns=True)
+        .groupBy(*_DAY)
+        .agg(
+            F.count(F.when(at_close, user_id)).alias("n_users_at_close"),
+            F.count(F.when(~at_close, user_id)).alias("n_users_final"),
+            F.sum("n_late").alias("n_late"),
+        )
+    )

@@ -1,26 +1,44 @@
-"""Backfill: feed a stored table, unchanged, through a streaming job in order of arrival."""
+"""Backfill: feed a stored table, unchanged, through a streaming job in several batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyspan.functions.times import time_slot
-from tallyspan.streaming.runner import read_landing, run_available
+from tallyspan.functions.times import utc_literal
+from tallyspan.streaming.runner import MAX_BATCH_FILES, read_landing, run_available
 
 
 def replay(
-    history: DataFrame, landing: str, job: Callable[[DataFrame], DataStreamWriter], n_waves: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    landing: str,
+    min_batches: int = 3,
 ) -> None:
-    """Land `history` in `n_waves` equal periods of `arrived_at`, resuming `job` after each.
+    """Run `job` over the Parquet table at `path`.
 
-    The job can afterwards go on from its checkpoint with whatever else lands in the folder.
+    A table of many files is streamed where it lies. A stream takes only whole files, so a table
+    of too few is first copied to `landing` period by period, and `job` is resumed after each.
     """
-    spark = history.sparkSession
-    second = time_slot(F.col("arrived_at"), 1)
-    first, last = history.agg(F.min(second), F.max(second)).fillna(0).first()
-    wave = F.floor((second - first) * n_waves / (last - first + 1))
-    for number in range(n_waves):
-        history.where(wave == number).write.mode("append").parquet(landing)
-        run_available(spark, job(read_landing(spark, landing, history.schema)))
+    table = spark.read.schema(schema).parquet(path)
+    if files_per_batch := min(len(table.inputFiles()) // min_batches, MAX_BATCH_FILES):
+        run_available(spark, job(read_landing(spark, path, schema, files_per_batch)))
+        return
+    for arrivals in _periods_of_arrival(table, min_batches):
+        arrivals.repartition(spark.sparkContext.defaultParallelism).write.parquet(landing, "append")
+        run_available(spark, job(read_landing(spark, landing, schema)))
+
+
+def _periods_of_arrival(table: DataFrame, n_periods: int) -> Iterator[DataFrame]:
+    arrived_at = F.col("arrived_at")
+    first, last = table.agg(F.min(arrived_at), F.max(arrived_at)).first()
+    if first is None:
+        return
+    length = (last - first) // n_periods + timedelta(microseconds=1)
+    for start, end in pairwise(utc_literal(first + n * length) for n in range(n_periods + 1)):
+        yield table.where((arrived_at >= start) & (arrived_at < end))

@@ -13,13 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from tallyspan.settings import preferring
+from tallyspan.settings import FILES_OF_ANY_AGE, preferring
 from tallyspan.storage.tables import Notes, Table
 from tallyspan.storage.warehouse import Warehouse
 
-MAX_BATCH_BYTES = 256 * 2**30
+MAX_BATCH_FILES = 5_000
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -51,14 +50,11 @@ class Batch:
 
 
 def read_landing(
-    spark: SparkSession,
-    landing: str,
-    schema: StructType | str,
-    max_batch_bytes: int = MAX_BATCH_BYTES,
+    spark: SparkSession, landing: str, schema: str, max_batch_files: int = MAX_BATCH_FILES
 ) -> DataFrame:
     """The Parquet files that land in a folder, each taken once, in batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(landing)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_batch_files)
+    return reader.options(**FILES_OF_ANY_AGE).parquet(landing)
 
 
 def batch_writer(
