@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspan.storage.scratch import checkpointed
+
 MAX_BROADCAST_ROWS = 200_000
-MAX_REPLICATED_ROWS = 20_000_000
-MAX_SALTS = 64
+ROWS_PER_SALT = 500_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -18,22 +19,29 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many `rows` to a narrow `lookup` on keys that may be few or hot; null keys match.
 
-    The lookup is counted first, so it should be cheap to read. A small one is broadcast. A
-    larger one is replicated over salts, which spread each key's rows over as many tasks. The
-    largest get fewer salts, and rely more on Spark's own splitting of skewed partitions.
+    The lookup is counted first, so it should be cheap to read. A small one is broadcast.
+    Otherwise the rows of each hot key are split over salts, and only its lookup rows are copied.
     """
-    n_rows = lookup.count()
-    if n_rows <= max_broadcast_rows:
+    if lookup.count() <= MAX_BROADCAST_ROWS:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    n_salts = max(1, min(MAX_SALTS, MAX_REPLICATED_ROWS // n_rows))
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))
-    replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    return join_null_safe(salted, replicated, [*keys, "salt"], how).drop("salt")
+
+    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    salted = join_null_safe(rows, hot_keys, keys, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), n_salts).alias("salt")
+    )
+    copied = join_null_safe(lookup, hot_keys, keys, "left").select(
+        *lookup.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
+    )
+    return join_null_safe(salted, copied, [*keys, "salt"], how).drop("salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need several salts: the hottest that can be broadcast. Others get one."""
+    n_salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts")
+    hot = rows.groupBy(*keys).agg(n_salts).where(F.col("n_salts") > 1)
+    return checkpointed(hot.orderBy(F.desc("n_salts")).limit(MAX_BROADCAST_ROWS))

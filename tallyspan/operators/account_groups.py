@@ -1,8 +1,9 @@
 """Groups of accounts that are joined by chains of shared users.
 
 The groups are connected components, found with the large-star and small-star steps of Kiveris
-et al., "Connected Components in MapReduce and Beyond" (2014). The number of links never grows,
-and the number of passes grows only with the logarithm of a chain's length.
+et al., "Connected Components in MapReduce and Beyond" (2014). A user links each of their
+accounts to the least one only. The number of links never grows after that, and the number of
+passes grows only with the logarithm of a chain's length.
 """
 
 from contextlib import ExitStack
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import YEAR_DAYS, in_window
+from tallyspan.joins import join_lookup
 from tallyspan.storage.scratch import checkpointed, staged
 
 
@@ -20,22 +22,25 @@ def linked_accounts(events: DataFrame, as_of: date, days_back: int = YEAR_DAYS)
     recent = events.where(in_window(as_of, days_back))
     members = checkpointed(recent.select("client", "account_id", "user_id").dropna().distinct())
     first_accounts = members.groupBy("client", "user_id").agg(F.min("account_id").alias("low"))
-    links = (
-        members.join(first_accounts, ["client", "user_id"])
-        .where(F.col("account_id") > F.col("low"))
-        .select("client", F.col("account_id").alias("high"), "low")
-        .distinct()
+    links = checkpointed(
+        join_lookup(members, first_accounts, ["client", "user_id"])
+        .groupBy("client", F.col("account_id").alias("high"), "low")
+        .agg(F.count("*").alias("n_users"))
     )
-    roots = _contracted(links).toDF("client", "account_id", "root")
-    grouped = members.join(roots, ["client", "account_id"], "left").withColumn(
-        "group_id", F.coalesce("root", "account_id")
+    is_first_account = F.col("high") == F.col("low")
+    roots = _contracted(links.where(~is_first_account).drop("n_users"))
+
+    # All of a user's accounts are in one group, so counting them at their first one is exact.
+    accounts = checkpointed(
+        links.groupBy("client", "high")
+        .agg(F.sum(F.when(is_first_account, F.col("n_users"))).alias("own_users"))
+        .join(roots, ["client", "high"], "left")
+        .withColumns({"account_id": F.col("high"), "group_id": F.coalesce("low", "high")})
     )
-    sizes = grouped.groupBy("client", "group_id").agg(
-        F.count_distinct("account_id").alias("n_accounts"),
-        F.count_distinct("user_id").alias("n_users"),
+    sizes = accounts.groupBy("client", "group_id").agg(
+        F.count("*").alias("n_accounts"), F.sum("own_users").alias("n_users")
     )
-    accounts = grouped.select("client", "account_id", "group_id").distinct()
-    return accounts.join(sizes, ["client", "group_id"]).select(
+    return join_lookup(accounts, sizes, ["client", "group_id"]).select(
         "client", "account_id", "group_id", "n_accounts", "n_users"
     )
 
@@ -45,7 +50,8 @@ def _contracted(links: DataFrame) -> DataFrame:
     with ExitStack() as passes:
         links = passes.enter_context(staged(links))
         while not _forms_stars(links):
-            links = passes.enter_context(staged(_small_star(_large_star(links))))
+            for step in (_large_star, _small_star):
+                links = passes.enter_context(staged(step(links).distinct()))
         return checkpointed(links)
 
 
@@ -56,7 +62,7 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Let each link skip ahead to the least neighbour of its lower end."""
     onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, ["client", "low"], "left").select(
+    return join_lookup(links, onward, ["client", "low"], "left").select(
         "client", "high", F.coalesce("least", "low").alias("low")
     )
 
@@ -64,10 +70,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the least of them."""
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return (
-        links.join(_least_neighbours(links), ["client", "high"])
-        .select("client", high.alias("high"), F.col("least").alias("low"))
-        .distinct()
+    return join_lookup(links, _least_neighbours(links), ["client", "high"]).select(
+        "client", high.alias("high"), F.col("least").alias("low")
     )
 
 

@@ -54,7 +54,7 @@ def _graph(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     real_moves = moves.dropna(subset="source")
     exits = real_moves.groupBy("client", "source").agg(F.sum("count").alias("n_exits"))
-    edges = real_moves.join(exits, ["client", "source"]).select(
+    edges = join_lookup(real_moves, exits, ["client", "source"]).select(
         "client",
         "source",
         "target",
@@ -88,8 +88,7 @@ def _with_inflow(scores: DataFrame, edges: DataFrame) -> DataFrame:
     jumps = scores.groupBy("client").agg(F.avg(jumping).alias("jumped"))
     sources = scores.select("client", F.col("activity").alias("source"), "score")
     walks = (
-        edges.where(~F.col("is_inner"))
-        .join(sources, ["client", "source"])
+        join_lookup(edges.where(~F.col("is_inner")), sources, ["client", "source"])
         .groupBy("client", F.col("target").alias("activity"))
         .agg(F.sum(F.col("score") * F.col("chance")).alias("walked"))
     )

@@ -19,12 +19,13 @@ from tallyspan.functions.lookback import (
 )
 from tallyspan.joins import join_lookup
 from tallyspan.operators import local_time
+from tallyspan.operators.last_seen import measures_of_state
 from tallyspan.operators.measures import all_measures, overall_measures
 from tallyspan.plans.ingest import parsed_events
-from tallyspan.plans.results import publish_measures
+from tallyspan.plans.results import publish
 from tallyspan.plans.stores import merge_local_usage, report_missing_zones
 from tallyspan.plans.views import register_events
-from tallyspan.plans.year import Year, roll_forward
+from tallyspan.plans.year import Year, last_seen_of, roll_forward
 from tallyspan.sources.minute_files import files_of_days, parse_events
 from tallyspan.storage.csv_export import export_results
 from tallyspan.storage.scratch import checkpointed
@@ -52,12 +53,13 @@ def run_daily(
 ) -> DailyRun:
     """Bring the yearly snapshot to `as_of`, then publish its measures and deliver them as CSV.
 
-    Only the days that the last snapshot lacks are read; a first run reads the whole year.
+    A first run reads the whole year. Later ones read only the days that the last snapshot lacks,
+    and merge them into that snapshot's last-seen state, from which the measures are counted.
     """
     windows = windows_within_year(windows)
     year = roll_forward(warehouse, input_root, as_of, csv_root)
     log.info("built %s from %s", year.span.name, year.source.name if year.source else "raw files")
-    results = publish_measures(warehouse, year.events, as_of, windows)
+    results = publish(warehouse, as_of, measures_of_state(last_seen_of(warehouse, year), windows))
     export_results(results, export_root or warehouse.export_root, lambda client: as_of)
     return DailyRun(results, year)
 

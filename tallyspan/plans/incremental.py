@@ -14,6 +14,7 @@ from tallyspan.functions.times import CLOSING_HOUR, utc_literal
 from tallyspan.operators.last_seen import build_state, condense_history, merge_state
 from tallyspan.operators.measures import measures_of_ages
 from tallyspan.operators.windows import aged
+from tallyspan.plans.results import publish
 from tallyspan.schemas import DAILY_USAGE_COLUMNS
 from tallyspan.storage.tables import Table
 from tallyspan.storage.warehouse import Warehouse
@@ -42,8 +43,7 @@ def run_incremental(
     states.put(as_of, condense_history(events, as_of).withColumn("as_of", F.lit(as_of)))
 
     ages = aged(states.read([as_of]), as_of, windows[-1])
-    warehouse.results.put(as_of, measures_of_ages(ages, windows))
-    return warehouse.results.read([as_of])
+    return publish(warehouse, as_of, measures_of_ages(ages, windows))
 
 
 def save_last_seen(warehouse: Warehouse, events: DataFrame, as_of: date) -> DataFrame:
@@ -53,7 +53,7 @@ def save_last_seen(warehouse: Warehouse, events: DataFrame, as_of: date) -> Data
 
 
 def advance_last_seen(warehouse: Warehouse, new_events: DataFrame, as_of: date) -> DataFrame:
-    """Save the last-seen state of `as_of` from the latest earlier one and `new_events` alone.
+    """Save the last-seen state of `as_of` from the latest earlier one and the events since.
 
     A state remembers only each key's latest date, so it is right only for a run date that is
     later than every date merged into it. Any other is refused.

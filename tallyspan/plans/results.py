@@ -18,12 +18,17 @@ from tallyspan.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def publish(warehouse: Warehouse, as_of: date, results: DataFrame) -> DataFrame:
+    """Replace the results of one run date, for all clients, and return them as published."""
+    warehouse.results.put(as_of, results)
+    return warehouse.results.read([as_of])
+
+
 def publish_measures(
     warehouse: Warehouse, events: DataFrame, as_of: date, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
-    """Replace the results of one run date, for all clients, and return them as published."""
-    warehouse.results.put(as_of, all_measures(events, as_of, windows))
-    return warehouse.results.read([as_of])
+    """Compute and publish all measures of one run date."""
+    return publish(warehouse, as_of, all_measures(events, as_of, windows))
 
 
 def published_results(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -56,7 +61,7 @@ def catch_up(
             for index, as_of in enumerate(missed):
                 age = F.datediff(F.lit(as_of), F.col("last_seen")[index])
                 ages = history.withColumns({"as_of": F.lit(as_of), "age": age})
-                warehouse.results.put(as_of, measures_of_ages(ages, windows))
+                publish(warehouse, as_of, measures_of_ages(ages, windows))
                 log.info("caught up on %s", as_of)
     return warehouse.results.read(run_dates)
 
@@ -83,5 +88,5 @@ def restate(
         changes = warehouse.save_report(f"restated/{as_of}", changed_results(published, restated))
     unchanged = join_null_safe(published, changes.select(*RESULT_KEY), RESULT_KEY, "left_anti")
     corrected = changes.select(*RESULT_KEY, F.col("n_restated").alias("n"))
-    warehouse.results.put(as_of, unchanged.unionByName(corrected))
+    publish(warehouse, as_of, unchanged.unionByName(corrected))
     return changes

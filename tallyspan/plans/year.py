@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import dated
+from tallyspan.operators.last_seen import build_state, merge_state
 from tallyspan.operators.snapshots import reconcile
 from tallyspan.plans.ingest import parsed_events, parsed_snapshots
 from tallyspan.schemas import EVENT_COLUMNS
 from tallyspan.sources import csv_snapshots
 from tallyspan.sources.minute_files import files_of_days, parse_events
 from tallyspan.spans import Span, best_start
+from tallyspan.storage.tables import Notes
 from tallyspan.storage.warehouse import Warehouse
 
 
@@ -74,6 +76,22 @@ def roll_forward(
         return Year(span, snapshot.read(), source, new.n_rejected, n_malformed)
 
 
+def last_seen_of(warehouse: Warehouse, year: Year) -> DataFrame:
+    """The year's last-seen state, saved beside its snapshot.
+
+    If the snapshot from which the year continued has one, only the new days are read.
+    """
+    state, as_of = warehouse.snapshot_state(year.span), year.span.end
+    if not _has_state(warehouse, year.span):
+        if year.source and _has_state(warehouse, year.source):
+            new_days = year.events.where(dated(year.source.end, as_of))
+            rows = merge_state(warehouse.snapshot_state(year.source).read(), new_days, as_of)
+        else:
+            rows = build_state(year.events, as_of)
+        state.overwrite(rows, _snapshot_stamp(warehouse, year.span))
+    return state.read()
+
+
 def reconcile_csv_snapshot(lines: DataFrame, input_root: str, as_of: date) -> DataFrame:
     """The client days on which the CSV snapshot that a run would use differs from the files."""
     chosen = best_start(csv_snapshots.finished_spans(lines), as_of)
@@ -81,3 +99,12 @@ def reconcile_csv_snapshot(lines: DataFrame, input_root: str, as_of: date) -> Da
     rows = csv_snapshots.rows_among(csv_snapshots.parse_lines(lines, [span]))
     files = files_of_days(lines.sparkSession, input_root, span.first, span.end)
     return reconcile(rows.where(dated(span.first, span.end)), parse_events(files))
+
+
+def _snapshot_stamp(warehouse: Warehouse, span: Span) -> Notes:
+    return {"snapshot_version": warehouse.snapshot(span).manifest().version}
+
+
+def _has_state(warehouse: Warehouse, span: Span) -> bool:
+    """Whether a state was saved for the snapshot as it is now, and not before a rebuild."""
+    return warehouse.snapshot_state(span).manifest().notes == _snapshot_stamp(warehouse, span)

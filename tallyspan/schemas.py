@@ -15,6 +15,7 @@ DAILY_USAGE = f"client STRING, event_date DATE, {USAGE_FIELDS}"
 COUNTED_USAGE = f"{DAILY_USAGE}, n_events BIGINT"
 EVENT = f"{DAILY_USAGE}, ts TIMESTAMP_NTZ"
 DELIVERY = f"{EVENT}, props STRING, arrived_at TIMESTAMP_NTZ"
+LAST_SEEN = f"client STRING, as_of DATE, {USAGE_FIELDS}, last_seen DATE, change STRING"
 MINUTE_FILE = "path STRING, arrived_at TIMESTAMP_NTZ, content STRING"
 RESULT = (
     "client STRING, as_of DATE, measure STRING, days_back INT, "

@@ -23,6 +23,8 @@ from tallyspan.storage.files import Folder, literal_glob
 Partitions = Iterable[date | str]
 Notes = Mapping[str, int | str]
 
+MAX_PIECES = 64
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -107,14 +109,21 @@ class Table:
         stored = self.read(self.partitions_of(rows)).select(*key)
         return join_null_safe(rows, stored, key, "left_anti")
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add `rows` to their partitions."""
+    def append(
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add `rows`. A partition left in too many pieces is then rewritten through `merge`."""
         current = self.manifest()
-        added = {
+        grown = {
             value: current.partitions.get(value, []) + names
             for value, names in self._write(rows).items()
         }
-        self._publish(current, current.partitions | added, notes)
+        self._publish(current, current.partitions | grown, notes)
+        if scattered := [value for value, names in grown.items() if len(names) > MAX_PIECES]:
+            self.replace(merge(self.read(scattered)))
 
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Replace the partitions that occur in `rows`, and drop the rest of `partitions`."""
@@ -177,20 +186,16 @@ class Table:
         self._versions.move(draft, _manifest_name(updated.version))
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, whose upserts cost no more than their own size.
 
     Upserted rows are appended, and combined with earlier rows of the same key on reading.
     `combine` names the aggregate for each value column; all other columns form the key.
-    A partition is rewritten in combined form once it is in more than `max_pieces` pieces.
     """
 
-    def __init__(
-        self, table: Table, combine: Mapping[str, Callable[[str], Column]], max_pieces: int = 16
-    ):
-        self.table = table
-        self.combine = combine
-        self.max_pieces = max_pieces
+    table: Table
+    combine: Mapping[str, Callable[[str], Column]]
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The current row of each key."""
@@ -204,11 +209,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Combine `rows` with the stored rows of the same keys, and insert the new keys."""
-        self.table.append(rows, notes)
-        partitions = self.table.manifest().partitions
-        scattered = [value for value, names in partitions.items() if len(names) > self.max_pieces]
-        if scattered:
-            self.table.replace(self.read(scattered))
+        self.table.append(rows, notes, merge=self.combined)
 
 
 def _manifest_name(version: int) -> str:

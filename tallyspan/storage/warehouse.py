@@ -86,8 +86,7 @@ class Warehouse:
     @property
     def last_seen(self) -> Table:
         """The last-seen state of each run date."""
-        schema = f"client STRING, as_of DATE, {schemas.USAGE_FIELDS}, last_seen DATE, change STRING"
-        return self.table("last_seen", schema, ["as_of"], _BY_USER)
+        return self.table("last_seen", schemas.LAST_SEEN, ["as_of"], _BY_USER)
 
     @property
     def run_state(self) -> Table:
@@ -110,6 +109,10 @@ class Warehouse:
         root, days = f"{self.root}/snapshots/{span.name}", f"{self.root}/snapshots/data"
         return Table(self.spark, root, schemas.EVENT, ["event_date"], _BY_USER, data_root=days)
 
+    def snapshot_state(self, span: Span) -> Table:
+        """The last-seen state of a snapshot's events."""
+        return self.table(f"snapshots/{span.name}/last_seen", schemas.LAST_SEEN)
+
     def finished_snapshots(self) -> list[Span]:
         """The snapshots that were written to the end."""
         snapshots = Folder(self.spark, f"{self.root}/snapshots")

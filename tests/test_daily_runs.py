@@ -51,7 +51,15 @@ def test_next_run_reads_only_the_new_day_and_copies_nothing(warehouse, input_roo
     assert set(later.folders()) - set(earlier.folders()) == set(later.folders([ago(1)]))
     assert users(earlier.read()) == [2, 3, 365, 366]
 
-    assert users(year.rebuild_year(warehouse, input_root, AS_OF).events) == [1, 2, 3, 99, 365]
+    state = warehouse.snapshot_state(second.year.span).read()
+    assert users(state.where("change = 'kept'")) == [2, 3, 365]
+
+
+def test_rebuild_brings_late_files_into_later_runs(warehouse, input_root):
+    daily.run_daily(warehouse, input_root, ago(1), 7)
+    write_tree(Path(input_root), {f"acme/{ago(3)}/late.json": json_lines(99)})
+    year.rebuild_year(warehouse, input_root, ago(1))
+    assert users(daily.run_daily(warehouse, input_root, AS_OF, 7).results) == [1, 2, 3, 99]
 
 
 def test_days_shared_with_a_kept_snapshot_are_not_obsolete(warehouse, input_root):

@@ -6,6 +6,8 @@ import pytest
 
 from tests.helpers import assert_matches_sql
 
+WITH_GROWING_LOOKUPS = ("erase_users", "frequent_module_sets", "linked_accounts", "window_coverage")
+
 
 def _queries_with_sql():
     for topic in ("measures", "reports", "files", "jobs", "stores", "streams"):
@@ -21,3 +23,14 @@ def _queries_with_sql():
 def test_query_matches_sql(spark, request, tables, query, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"), [case for case in _queries_with_sql() if case.id in WITH_GROWING_LOOKUPS]
+)
+def test_lookups_too_large_to_broadcast_change_nothing(
+    spark, awkward_tables, monkeypatch, query, sql
+):
+    monkeypatch.setattr("tallyspan.joins.MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr("tallyspan.joins.ROWS_PER_SALT", 2)
+    assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)

@@ -53,8 +53,9 @@ def test_filters_on_the_day_prune_partitions(table, capsys):
     assert str(ago(2)) in capsys.readouterr().out.partition("PartitionFilters:")[2].splitlines()[0]
 
 
-def test_upserts_combine_and_are_compacted(spark, table):
-    totals = KeyedTable(table, {"n": F.sum}, max_pieces=2)
+def test_upserts_combine_and_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr("tallyspan.storage.tables.MAX_PIECES", 2)
+    totals = KeyedTable(table, {"n": F.sum})
     for _ in range(5):
         totals.upsert(frame(spark, [(ago(3), None, 10)], SCHEMA))
     assert rows(totals.read(), "name", "n") == bag(("a", 1), ("", 2), (None, 53))
@@ -84,10 +85,12 @@ def test_preferred_settings_yield_to_the_session(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_broadcast_one(spark, how):
-    keys = ["hot", "hot", "cold", None, "absent"]
-    many = frame(spark, [(keys[n % 5], n // 2) for n in range(200)], "key STRING, n INT")
-    lookup = frame(spark, [("hot", 1), ("cold", 2), (None, 3)], "key STRING, value INT")
-    salted = join_lookup(many, lookup, ["key"], how, max_broadcast_rows=2)
-    assert "salt" not in salted.columns
-    assert rows(salted) == rows(join_lookup(many, lookup, ["key"], how))
+def test_salted_lookup_equals_broadcast_one(spark, monkeypatch, how):
+    keys = ["hot", None, "hot but absent"] * 60 + ["cold", "cold but absent"]
+    many = frame(spark, [(key, n // 6) for n, key in enumerate(keys)], "key STRING, n INT")
+    entries = [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)]
+    lookup = frame(spark, entries, "key STRING, value INT")
+    broadcast = rows(join_lookup(many, lookup, ["key"], how))
+    monkeypatch.setattr("tallyspan.joins.MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr("tallyspan.joins.ROWS_PER_SALT", 7)
+    assert rows(join_lookup(many, lookup, ["key"], how)) == broadcast
