@@ -6,14 +6,13 @@ its similarities to the user's own modules, and popularity breaks ties and fills
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import dated
 from tallyspan.joins import join_lookup
 from tallyspan.models.outcome import Outcome
 from tallyspan.operators.baskets import module_uses, shared_users
-from tallyspan.operators.rankings import first_places
 from tallyspan.storage.scratch import checkpointed
 
 _USER = ["client", "user_id"]
@@ -41,65 +40,72 @@ def recommend_modules(events: DataFrame, cutoff: date, as_of: date, places: int
         .transform(join_lookup, modules, ["client", "module"], "left_semi")
         .withColumn("adopted", F.lit(True))
     )
-    popular = _popular_candidates(history, modules, places)
-    candidates = popular.unionByName(_similar_candidates(history, modules))
-    suggestions = checkpointed(_best_unused(candidates, history, places))
-    marked = suggestions.join(adoptions, _USE, "left").fillna({"adopted": False})
-    return Outcome(
-        marked.select(*_USER, "place", "module", "adopted"),
-        _hit_rates(adoptions, suggestions, _best_unused(popular, history, places)),
+    shortlist = checkpointed(_shortlist(history, modules, places))
+    best = shortlist.where(F.col("place") <= places).join(adoptions, _USE, "left")
+    suggestions = best.fillna({"adopted": False}).select(*_USER, "place", "module", "adopted")
+    return Outcome(suggestions, _hit_rates(adoptions, shortlist, places))
+
+
+def _shortlist(history: DataFrame, modules: DataFrame, places: int) -> DataFrame:
+    """Each user's best candidates, with their `place` by score and `baseline_place` by popularity.
+
+    A user's seeds are their own modules and as many popularity ranks as leave `places` modules
+    unused. No module that these do not lead to can be among the best.
+    """
+    ranks = F.sequence(F.lit(1), F.array_size("own") + places)
+    seeds = F.concat(
+        F.transform("own", lambda module: _seed(module=module)),
+        F.transform(ranks, lambda rank: _seed(rank=rank)),
+    )
+    users = Window.partitionBy(*_USER)
+    return (
+        history.groupBy(*_USER)
+        .agg(F.collect_list("module").alias("own"))
+        .withColumn("seed", F.explode(seeds))
+        .transform(join_lookup, _leads(history, modules), ["client", "seed"])
+        .where(~F.array_contains("own", F.col("module")))
+        .groupBy(*_USE, "rank")
+        .agg(F.sum("score").alias("score"))
+        .withColumn("place", F.row_number().over(users.orderBy(F.desc("score"), "rank")))
+        .withColumn("baseline_place", F.row_number().over(users.orderBy("rank")))
+        .where(F.least("place", "baseline_place") <= places)
     )
 
 
-def _popular_candidates(history: DataFrame, modules: DataFrame, places: int) -> DataFrame:
-    """For each user, just enough top modules that `places` remain once their own are out."""
-    ranks = F.sequence(F.lit(1), F.col("count").cast("int") + places)
-    wanted = history.groupBy(*_USER).count().withColumn("rank", F.explode(ranks))
-    ranked = join_lookup(wanted, modules, ["client", "rank"])
-    return ranked.select(*_USE, "rank", F.lit(0).alias("score"))
+def _seed(module: Column | None = None, rank: Column | None = None) -> Column:
+    return F.struct(F.lit(module), F.lit(rank)).cast("STRUCT<module STRING, rank INT>")
 
 
-def _similar_candidates(history: DataFrame, modules: DataFrame) -> DataFrame:
-    """For each module of each user, the modules that share a user with it."""
+def _leads(history: DataFrame, modules: DataFrame) -> DataFrame:
+    """Where seeds lead: a module to those that share a user with it, a rank to its module."""
     pair = F.array("module_a", "module_b")
     cosine = F.col("n_both") / F.sqrt(F.col("n_users").cast("double") * F.col("n_own"))
-    similarities = checkpointed(
+    similar = (
         shared_users(history)
         .withColumn("pair", F.explode(F.array(pair, F.reverse(pair))))
         .withColumns({"own": F.col("pair")[0], "module": F.col("pair")[1]})
         .join(modules.drop("rank").toDF("client", "own", "n_own"), ["client", "own"])
         .join(modules, ["client", "module"])
-        .withColumn("score", F.floor(cosine * _SIMILARITY_SCALE))
-        .select("client", "own", "module", "rank", "score")
-    )
-    # With a user's modules in one task, their candidates are summed before the shuffle.
-    own_modules = history.withColumnRenamed("module", "own").repartition(*_USER)
-    return join_lookup(own_modules, similarities, ["client", "own"]).drop("own")
-
-
-def _best_unused(candidates: DataFrame, history: DataFrame, places: int) -> DataFrame:
-    unused = (
-        candidates.unionByName(history.withColumn("own", F.lit(1)), allowMissingColumns=True)
-        .groupBy(*_USE)
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.max("own").alias("own"))
-        .where(F.col("own").isNull())
+        .withColumns({"seed": _seed(F.col("own")), "score": F.floor(cosine * _SIMILARITY_SCALE)})
     )
-    ranking = Window.partitionBy(*_USER).orderBy(F.desc("score"), "rank")
-    return first_places(unused, ranking, places).select(*_USE, "place")
+    popular = modules.withColumns({"seed": _seed(rank=F.col("rank")), "score": F.lit(0)})
+    columns = ("client", "seed", "module", "rank", "score")
+    return checkpointed(similar.select(*columns).union(popular.select(*columns)))
 
 
-def _hit_rates(adoptions: DataFrame, suggestions: DataFrame, baseline: DataFrame) -> DataFrame:
+def _hit_rates(adoptions: DataFrame, shortlist: DataFrame, places: int) -> DataFrame:
     """Of the users who took up any candidate, the share to whom one of those was suggested."""
     adopters = (
-        adoptions.join(suggestions, _USE, "left")
-        .join(baseline.withColumnRenamed("place", "baseline_place"), _USE, "left")
+        adoptions.join(shortlist, _USE, "left")
         .groupBy(*_USER)
         .agg(F.min("place").alias("place"), F.min("baseline_place").alias("baseline_place"))
     )
+    n_hits = F.count_if(F.col("place") <= places)
+    n_popularity_hits = F.count_if(F.col("baseline_place") <= places)
     return adopters.agg(
         F.count("*").alias("n_adopters"),
-        F.count("place").alias("n_hits"),
-        F.count("baseline_place").alias("n_popularity_hits"),
-        F.try_divide(F.count("place"), F.count("*")).alias("hit_rate"),
-        F.try_divide(F.count("baseline_place"), F.count("*")).alias("popularity_hit_rate"),
+        n_hits.alias("n_hits"),
+        n_popularity_hits.alias("n_popularity_hits"),
+        F.try_divide(n_hits, F.count("*")).alias("hit_rate"),
+        F.try_divide(n_popularity_hits, F.count("*")).alias("popularity_hit_rate"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.json_values import object_tokens, token_text
 from tallyspan.functions.lookback import DEFAULT_WINDOWS, YEAR_DAYS, Windows, checked_windows
-from tallyspan.joins import join_null_safe
+from tallyspan.joins import join_lookup
 from tallyspan.operators.measures import MODULES, one_measure
 from tallyspan.operators.windows import aged, least_ages, per_window, tally, tally_distinct
 from tallyspan.schemas import USAGE_KEY
@@ -56,7 +56,7 @@ def module_adoption(
     }
     cells = users("n_users", "client", "account_id", "module")
     for name, keys in denominators.items():
-        cells = join_null_safe(cells, users(name, *keys).drop("age"), keys, "inner")
+        cells = join_lookup(cells, checkpointed(users(name, *keys).drop("age")), keys)
     named = per_window(cells, windows, "n_users", *denominators).dropna(subset="module")
     return named.select(
         "client",

@@ -20,7 +20,7 @@ from tallyspan.operators.journeys import steps
 from tallyspan.storage.scratch import checkpointed, staged
 
 DAMPING = 0.85
-MAX_BLOCK_EDGES = 2_000_000
+MAX_BLOCK_EDGES = 1_000_000
 MAX_PASSES = 300
 
 _SCORES = (

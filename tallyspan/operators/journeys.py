@@ -1,18 +1,20 @@
 """Users' paths through the product, in order of time.
 
-One service user can send a large share of all events, so a user's events are never sorted as a
-whole. Time is cut into slots, and only what crosses a slot's edge is shared between tasks.
+One service user can send a large share of all events, so such a user's events are never sorted
+as a whole. They are cut into pieces, and only the edges of those are shared between tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.times import time_slot
+from tallyspan.joins import join_lookup
+from tallyspan.storage.scratch import checkpointed
 
 IDLE_MINUTES = 30
+MAX_SORTED_EVENTS = 100_000
 
 _USER = ("client", "user_id")
-_SLOTS_PER_STRETCH = 8
 
 
 def sessions(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
@@ -49,26 +51,16 @@ def steps(events: DataFrame, column: str, idle_minutes: int = IDLE_MINUTES) -> D
     """One row per distinct (user, `ts`, value of `column`), with the value as `target`.
 
     `source` is the value just before, by time and then name, if it is a different one and at
-    most `idle_minutes` earlier; otherwise null. Entries are sorted a few hours at a time, each
-    stretch preceded by a copy of the end of the one before.
+    most `idle_minutes` earlier; otherwise null.
     """
-    slot = time_slot(F.col("ts"), idle_minutes * 60)
-    entries = (
-        events.select(*_USER, "ts", F.col(column).alias("target"))
-        .dropna()
-        .distinct()
-        .withColumn("slot", slot)
-    )
-    home, reach = (F.floor((F.col("slot") + ahead) / _SLOTS_PER_STRETCH) for ahead in (0, 1))
-    in_order = Window.partitionBy(*_USER, "stretch").orderBy("ts", "target")
+    entries = events.select(*_USER, "ts", F.col(column).alias("target")).dropna()
+    in_order = Window.partitionBy(*_USER, "piece").orderBy("ts", "target")
     before = F.lag("target").over(in_order)
-    is_move = (before != F.col("target")) & _within(
-        F.lag("ts").over(in_order), F.col("ts"), idle_minutes
-    )
+    is_soon = _within(F.lag("ts").over(in_order), F.col("ts"), idle_minutes)
     return (
-        entries.withColumn("stretch", F.explode(F.sequence(home, reach)))
-        .withColumn("source", F.when(is_move, before))
-        .where(F.col("stretch") == home)
+        _in_pieces(entries)
+        .withColumn("source", F.when(is_soon & (before != F.col("target")), before))
+        .where(F.col("is_lead_in").isNull())
         .select(*_USER, "source", "target")
     )
 
@@ -85,5 +77,32 @@ def module_transitions(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> D
     )
 
 
+def _in_pieces(entries: DataFrame) -> DataFrame:
+    """The distinct entries, those of very busy users cut into consecutive pieces of equal size.
+
+    Each such `piece` starts with a lead-in: a copy of the last entry of the piece before.
+    """
+    sizes = entries.groupBy(*_USER).count()
+    busy = checkpointed(sizes.where(F.col("count") > MAX_SORTED_EVENTS).drop("count"))
+    if busy.isEmpty():
+        return entries.distinct().withColumns({"piece": F.lit(0), "is_lead_in": F.lit(None)})
+
+    # The cuts between ranges are sampled, so the pieces are saved before they are used twice.
+    pieces = checkpointed(
+        join_lookup(entries, busy, _USER, "left_semi")
+        .distinct()
+        .repartitionByRange(*_USER, "ts", "target")
+        .withColumn("piece", F.spark_partition_id())
+    )
+    next_piece = F.lead("piece").over(Window.partitionBy(*_USER).orderBy("piece"))
+    lead_ins = (
+        pieces.groupBy(*_USER, "piece")
+        .agg(F.max(F.struct("ts", "target")).alias("last"))
+        .select(*_USER, "last.*", next_piece.alias("piece"), F.lit(True).alias("is_lead_in"))
+    )
+    uncut = join_lookup(entries, busy, _USER, "left_anti").distinct().withColumn("piece", F.lit(0))
+    return uncut.unionByName(pieces).unionByName(lead_ins, allowMissingColumns=True)
+
+
 def _within(earlier: Column, later: Column, minutes: int) -> Column:
     return later <= earlier + F.make_dt_interval(mins=F.lit(minutes))

@@ -9,11 +9,6 @@ from tallyspan.functions.lookback import DEFAULT_WINDOWS, Windows, checked_windo
 from tallyspan.operators.windows import aged, least_ages, per_window, tally
 
 
-def first_places(rows: DataFrame, ranking: WindowSpec, places: int) -> DataFrame:
-    """The first `places` rows of each group of `ranking`, with their `place` from 1."""
-    return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-
-
 def top_activities(
     events: DataFrame, as_of: date, windows: Windows = DEFAULT_WINDOWS, places: int = 10
 ) -> DataFrame:
@@ -25,7 +20,7 @@ def top_activities(
     ranking = Window.partitionBy("client", "days_back", "module").orderBy(
         F.desc("n_users"), "activity"
     )
-    return first_places(per_window(counts, windows, "n_users"), ranking, places).select(
+    return _first_places(per_window(counts, windows, "n_users"), ranking, places).select(
         "client", "days_back", "module", "place", "activity", "n_users"
     )
 
@@ -46,6 +41,11 @@ def top_users(events: DataFrame, as_of: date, days_back: int = 30, places: int =
     ranking = Window.partitionBy("client", "account_id").orderBy(
         F.desc("n_modules"), F.desc("n_activities"), "user_id"
     )
-    return first_places(users, ranking, places).select(
+    return _first_places(users, ranking, places).select(
         "client", "account_id", "place", "user_id", "n_modules", "n_activities", "n_days"
     )
+
+
+def _first_places(rows: DataFrame, ranking: WindowSpec, places: int) -> DataFrame:
+    """The first `places` rows of each group of `ranking`, with their `place` from 1."""
+    return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)

@@ -18,7 +18,7 @@ from tallyspan.joins import join_lookup
 from tallyspan.settings import listing_by_core
 from tallyspan.storage.files import Folder, literal_glob
 
-MAX_ROWS_PER_FILE = 20_000_000
+MAX_ROWS_PER_FILE = 5_000_000
 
 _FOLDER_KEY = ("client", "as_of", "measure", "days_back")
 _RECORD = "account_id BIGINT, user_id BIGINT, module STRING, n BIGINT"

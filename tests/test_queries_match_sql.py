@@ -4,10 +4,9 @@ from importlib import import_module
 
 import pytest
 
+from tallyspan.settings import preferring
 from tests.helpers import assert_matches_sql
 
-WITH_GROWING_LOOKUPS = ("erase_users", "frequent_module_sets", "linked_accounts", "window_coverage")
-
 
 def _queries_with_sql():
     for topic in ("measures", "reports", "files", "jobs", "stores", "streams"):
@@ -18,15 +17,20 @@ def _queries_with_sql():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
+def _cases(*names):
+    return [case for case in _queries_with_sql() if not names or case.id in names]
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.mark.parametrize(("query", "sql"), _cases())
 def test_query_matches_sql(spark, request, tables, query, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, tables_dir), tables_dir, sql)
 
 
 @pytest.mark.parametrize(
-    ("query", "sql"), [case for case in _queries_with_sql() if case.id in WITH_GROWING_LOOKUPS]
+    ("query", "sql"),
+    _cases("erase_users", "frequent_module_sets", "linked_accounts", "module_adoption"),
 )
 def test_lookups_too_large_to_broadcast_change_nothing(
     spark, awkward_tables, monkeypatch, query, sql
@@ -34,3 +38,17 @@ def test_lookups_too_large_to_broadcast_change_nothing(
     monkeypatch.setattr("tallyspan.joins.MAX_BROADCAST_ROWS", 2)
     monkeypatch.setattr("tallyspan.joins.ROWS_PER_SALT", 2)
     assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)
+
+
+@pytest.mark.parametrize(("query", "sql"), _cases("module_transitions", "activity_rank"))
+def test_cutting_busy_users_into_pieces_changes_nothing(
+    spark, awkward_tables, monkeypatch, query, sql
+):
+    monkeypatch.setattr("tallyspan.operators.journeys.MAX_SORTED_EVENTS", 40)
+    many_pieces = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with preferring(spark, many_pieces):
+        assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)
