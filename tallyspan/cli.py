@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspan.functions.lookback import DEFAULT_WINDOWS, dated
 from tallyspan.plans import daily, incremental, ingest, removal, results, stores, views, year
-from tallyspan.sources.minute_files import files_of_days
+from tallyspan.sources.minute_files import files_of_days, stream_files
 from tallyspan.sources.tables import TABLE_SCHEMAS
 from tallyspan.spans import Span
 from tallyspan.storage.csv_export import export_results
 from tallyspan.storage.housekeeping import obsolete_folders
 from tallyspan.storage.warehouse import Warehouse
+from tallyspan.streaming.minute_files import ingest_files
+from tallyspan.streaming.runner import run_available
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
@@ -62,6 +64,12 @@ def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> None:
     results.catch_up(warehouse, _events(warehouse, args), args.first_run, args.as_of, args.windows)
 
 
+def _restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Correct the results of an incremental run for the events that arrived after it."""
+    events, run_at = _events(warehouse, args), incremental.run_start(args.as_of)
+    results.restate(warehouse, events, args.as_of, run_at, args.windows)
+
+
 def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild the yearly snapshot from the raw files, which picks up those that landed late."""
     year.rebuild_year(warehouse, args.input, args.as_of)
@@ -78,6 +86,12 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     ingest.compact_files(warehouse, files_of_days(warehouse.spark, args.input, args.from_day))
 
 
+def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Stream the minute files that landed since the last call into the counted usage store."""
+    spark = warehouse.spark
+    run_available(spark, ingest_files(warehouse, stream_files(spark, args.input)))
+
+
 def _build_usage(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Build or replace days of the daily usage store."""
     events = _events(warehouse, args).where(dated(args.from_day, date.max))
@@ -117,9 +131,11 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "daily-local": (_daily_local, "--input --tenants --run-at --windows --from-day --export-to"),
     "incremental": (_incremental, "--events --as-of --windows"),
     "catch-up": (_catch_up, "--events --first-run --as-of --windows"),
+    "restate": (_restate, "--events --as-of --windows"),
     "rebuild": (_rebuild, "--input --as-of"),
     "export": (_export, "--as-of --export-to"),
     "compact": (_compact, "--input --from-day"),
+    "ingest": (_ingest, "--input"),
     "build-usage": (_build_usage, "--events --from-day"),
     "retain": (_retain, "--as-of"),
     "erase": (_erase, "--requests --as-of"),

@@ -19,7 +19,7 @@ from tallyspan.operators.windows import with_window_ranges
 FALLBACK_ZONE = "UTC"
 
 # IANA names that Spark accepts although the JVM does not list them.
-_UNLISTED_ZONES = ("EST", "HST", "MST")
+_UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
 
 def valid_zones(tenants: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def run_daily_local(
 
 def day_usage(spark: SparkSession, input_root: str, day: date) -> DataFrame:
     """The measures of one day's folders alone, whose events are also offered as a view."""
-    events = parse_events(files_of_days(spark, input_root, day, day + timedelta(days=1)))
+    events = parse_events(files_of_days(spark, input_root, day, day))
     register_events(events)
     totals = overall_measures(events)
     return totals.select("client", F.lit(day).alias("event_date"), *totals.columns[1:])

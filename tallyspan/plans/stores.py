@@ -75,7 +75,7 @@ def apply_file_changes(warehouse: Warehouse, files: DataFrame, changes: DataFram
     with staged(event_files(changes).select(*_CLIENT_DAY).distinct()) as touched:
         unchanged = (
             join_lookup(event_files(files), touched, _CLIENT_DAY, "left_semi")
-            .join(winners.select("path"), "path", "left_anti")
+            .transform(join_lookup, winners.select("path"), ["path"], "left_anti")
             .select("path", "content")
         )
         current = unchanged.unionByName(winners.dropna(subset="content"))

@@ -39,7 +39,7 @@ def rebuild_year(warehouse: Warehouse, input_root: str, as_of: date) -> Year:
     """Build the snapshot of `as_of` from the raw files alone. An empty year writes none."""
     span = Span.year_before(as_of)
     snapshot = warehouse.snapshot(span)
-    files = files_of_days(warehouse.spark, input_root, span.first, span.end)
+    files = files_of_days(warehouse.spark, input_root, span.first, span.last)
     with parsed_events(warehouse, files) as new:
         if snapshot.partitions() or not new.rows.isEmpty():
             snapshot.overwrite(new.rows)
@@ -62,7 +62,7 @@ def roll_forward(
 
     span = Span.year_before(as_of)
     snapshot, n_malformed = warehouse.snapshot(span), 0
-    files = files_of_days(warehouse.spark, input_root, max(source.end, span.first), span.end)
+    files = files_of_days(warehouse.spark, input_root, max(source.end, span.first), span.last)
     with parsed_events(warehouse, files) as new:
         if source in own:
             earlier = warehouse.snapshot(source)
@@ -97,7 +97,7 @@ def reconcile_csv_snapshot(lines: DataFrame, input_root: str, as_of: date) -> Da
     chosen = best_start(csv_snapshots.finished_spans(lines), as_of)
     span = chosen or Span(as_of, as_of)
     rows = csv_snapshots.rows_among(csv_snapshots.parse_lines(lines, [span]))
-    files = files_of_days(lines.sparkSession, input_root, span.first, span.end)
+    files = files_of_days(lines.sparkSession, input_root, span.first, span.last)
     return reconcile(rows.where(dated(span.first, span.end)), parse_events(files))
 
 

@@ -5,6 +5,9 @@ A snapshot is a top folder named `<from>-<to>`, and is finished once it holds `_
 fields, a client and a real `to_date`; any other is malformed.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +29,8 @@ _DIALECT = {"columnNameOfCorruptRecord": "unparsed", "charToEscapeQuoteEscaping"
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines of the files in snapshot folders; every file has at least one row.
 
-    `root` is a folder tree or a Parquet table of its lines. The columns are `snapshot`, `file`,
-    `is_csv`, `after_header` and `line`.
+    `root` is a folder tree or a Parquet table of its lines. The columns are `path`, `snapshot`,
+    `file`, `is_csv`, `after_header` and `line`.
     """
     if is_packed(root):
         packed = spark.read.schema(TABLE_SCHEMAS["snapshot_lines"]).parquet(root)
@@ -40,6 +43,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
         & parse_day(F.substring(path, 1, 10)).isNotNull()
         & parse_day(F.substring(path, 12, 10)).isNotNull()
     ).select(
+        path,
         F.substring(path, 1, 21).alias("snapshot"),
         F.substr(path, F.lit(23)).alias("file"),
         path.rlike(r"^[^/]+/[^/]*\.csv\z").alias("is_csv"),
@@ -50,7 +54,8 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def finished_spans(lines: DataFrame) -> list[Span]:
     """The snapshots that were written to the end; daily runs leave at most one a day."""
-    finished = lines.where(F.col("file") == "_SUCCESS").select("snapshot").distinct()
+    markers = lines.where(F.col("path").endswith("/_SUCCESS") & ~F.col("file").contains("/"))
+    finished = markers.select("snapshot").distinct()
     return [Span.from_name(name) for (name,) in finished.collect()]
 
 
@@ -58,7 +63,8 @@ def parse_lines(lines: DataFrame, spans: list[Span] | None = None) -> DataFrame:
     """One row per data line of all or some snapshots: its typed fields and `is_malformed`."""
     data = lines.where(F.col("is_csv") & F.col("after_header"))
     if spans is not None:
-        data = data.where(F.col("snapshot").isin([span.name for span in spans]))
+        in_folders = (F.col("path").startswith(f"{span.name}/") for span in spans)
+        data = data.where(reduce(or_, in_folders, F.lit(False)))
     split = spread_over_cores(data.select("snapshot", "line")).select(
         "snapshot", once(F.from_csv("line", F.lit(_LINE_SCHEMA), _DIALECT)).alias("fields")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyspan import schemas
 from tallyspan.functions.evaluation import once
 from tallyspan.functions.json_values import array_elements, object_tokens, token_id, token_text
-from tallyspan.functions.times import parse_day, parse_instant, utc_wall_clock
+from tallyspan.functions.times import parse_day, parse_instant, utc_literal, utc_wall_clock
 from tallyspan.settings import FILES_OF_ANY_AGE, listing_by_core
 from tallyspan.sources.tables import is_packed, spread_over_cores
 from tallyspan.storage.files import Folder, literal_glob
@@ -37,18 +37,19 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def files_of_days(
-    spark: SparkSession, root: str, first: date = date.min, end: date = date.max
+    spark: SparkSession, root: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
-    """The files in the folders of the days `first <= day < end`, ready to be parsed."""
+    """The files in the folders of the days from `first` through `last`, ready to be parsed."""
     if is_packed(root):
-        day = path_piece(2)
-        files = list_files(spark, root).where((day >= str(first)) & (day < str(end)))
+        files = list_files(spark, root)
+        if (first, last) != (date.min, date.max):
+            files = _bounded_by_arrival(files.where(path_piece(2).between(str(first), str(last))))
         return spread_over_cores(files)
     tree = Folder(spark, root)
     if not tree.exists(""):
         raise FileNotFoundError(root)
     folders = tree.glob(_DAY_FOLDERS)
-    wanted = [folder for folder in folders if str(first) <= folder.partition("/")[2] < str(end)]
+    wanted = [folder for folder in folders if str(first) <= folder.partition("/")[2] <= str(last)]
     return _read_tree(spark, tree, wanted)
 
 
@@ -140,6 +141,19 @@ def _split_documents(content: Column) -> Column:
     )
 
 
+def _bounded_by_arrival(files: DataFrame) -> DataFrame:
+    """The same packed `files`, with their range of arrival stated as a filter.
+
+    Parquet cannot skip data by the middle of a path, but can by arrival, the order in which such
+    a table grows. Finding that range reads no content.
+    """
+    arrived_at = F.col("arrived_at")
+    earliest, latest = files.agg(F.min(arrived_at), F.max(arrived_at)).first()
+    if earliest is None:
+        return files.limit(0)
+    return files.where(arrived_at.between(utc_literal(earliest), utc_literal(latest)))
+
+
 def _read_tree(spark: SparkSession, tree: Folder, folders: list[str]) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schemas.MINUTE_FILE).limit(0)

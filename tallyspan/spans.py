@@ -26,6 +26,11 @@ class Span:
         """The span of a snapshot folder."""
         return cls(date.fromisoformat(name[:10]), date.fromisoformat(name[11:]))
 
+    @property
+    def last(self) -> date:
+        """The last day within the span."""
+        return days_before(self.end, 1)
+
     @property
     def name(self) -> str:
         """The name of the snapshot folder."""

@@ -9,11 +9,19 @@ from pyspark.sql import SparkSession
 from tallyspan.storage.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
+# With tiny tables, the time goes into building, describing and compiling plans.
+QUICK_ON_SMALL_DATA = {
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
+        **QUICK_ON_SMALL_DATA,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",

@@ -1,5 +1,6 @@
 """The command line, from raw files and typed tables to delivered results."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -73,3 +74,16 @@ def test_users_can_be_erased(run, saved, warehouse):
     run("build-usage", "--events", saved("usage_events", [event(user_id=1), event(user_id=2)]))
     run("erase", "--requests", saved("erasure_requests", [(1, "acme", 1)]), "--as-of", AS_OF)
     assert rows(warehouse.daily_usage.read(), "user_id") == bag((2,))
+
+
+def test_late_events_can_be_restated(run, saved, warehouse):
+    events = saved("usage_events", [event(), event(user_id=2, arrived_at=datetime(2024, 11, 6))])
+    for command, n_users in (("incremental", 1), ("restate", 2)):
+        run(command, "--events", events, "--as-of", AS_OF, "--windows", 7)
+        assert rows(warehouse.results.read().where("measure = 'uniques'"), "n") == bag((n_users,))
+
+
+def test_ingesting_again_takes_no_file_twice(run, warehouse, input_root):
+    for _ in range(2):
+        run("ingest", "--input", input_root)
+    assert rows(warehouse.counted_usage.read(), "n_events") == bag((1,), (1,), (1,))

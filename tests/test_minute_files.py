@@ -113,7 +113,7 @@ def test_folder_tree_is_read_relative_to_its_root(spark, tmp_path):
     files = {f"a b%20[1]/{folder}/00-00.json": json_lines(n) for n, folder in enumerate(folders)}
     root = write_tree(tmp_path / "2020-01-01" / "in {put}", files)
 
-    one_day = minute_files.files_of_days(spark, root, DAY, date(2024, 1, 3))
+    one_day = minute_files.files_of_days(spark, root, first=DAY, last=DAY)
     assert rows(minute_files.parse_events(one_day), "path", "client", "event_date") == bag(
         ("a b%20[1]/2024-01-02/00-00.json", "a b%20[1]", DAY)
     )
@@ -123,6 +123,19 @@ def test_folder_tree_is_read_relative_to_its_root(spark, tmp_path):
     assert rows(minute_files.list_files(spark, root), "path") == bag(*zip(files))
 
 
+def test_days_of_a_packed_table_are_pruned_by_arrival(spark, tmp_path, capsys):
+    arrivals = {"2024-01-01/a": 1, "2024-01-02/a": 2, "2024-01-02/late": 9, "9999-12-31/a": 3}
+    records = [(f"acme/{name}", datetime(2024, 1, day), "{}") for name, day in arrivals.items()]
+    root = str(tmp_path / "files.parquet")
+    frame(spark, records, schemas.MINUTE_FILE).write.parquet(root)
+
+    one_day = minute_files.files_of_days(spark, root, DAY, DAY)
+    assert rows(one_day, "path") == bag(("acme/2024-01-02/a",), ("acme/2024-01-02/late",))
+    one_day.explain("formatted")
+    assert "GreaterThanOrEqual(arrived_at,2024-01-02" in capsys.readouterr().out
+    assert minute_files.files_of_days(spark, root, DAY).count() == 3
+
+
 def test_missing_input_root_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         minute_files.files_of_days(spark, str(tmp_path / "misspelt"))
