@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def once(value: Column) -> Column:
     """`value`, evaluated once per row however it is used afterwards.
 
-    Spark copies a projected expression into each filter that it pushes down, which would parse
-    the same text several times. Filters on a generator's output stay above the generator.
+    Spark copies a projected expression into each filter or join that it pushes down, which
+    repeats the work. Conditions on a generator's output stay above the generator.
     """
     return F.explode(F.array(value))
 

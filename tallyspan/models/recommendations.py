@@ -61,11 +61,11 @@ def _shortlist(history: DataFrame, modules: DataFrame, places: int) -> DataFrame
     return (
         history.groupBy(*_USER)
         .agg(F.collect_list("module").alias("own"))
-        .withColumn("seed", F.explode(seeds))
+        .select(*_USER, F.explode(seeds).alias("seed"))
         .transform(join_lookup, _leads(history, modules), ["client", "seed"])
-        .where(~F.array_contains("own", F.col("module")))
         .groupBy(*_USE, "rank")
-        .agg(F.sum("score").alias("score"))
+        .agg(F.sum("score").alias("score"), F.bool_or("is_own").alias("is_own"))
+        .where(~F.col("is_own"))
         .withColumn("place", F.row_number().over(users.orderBy(F.desc("score"), "rank")))
         .withColumn("baseline_place", F.row_number().over(users.orderBy("rank")))
         .where(F.least("place", "baseline_place") <= places)
@@ -77,7 +77,7 @@ def _seed(module: Column | None = None, rank: Column | None = None) -> Column:
 
 
 def _leads(history: DataFrame, modules: DataFrame) -> DataFrame:
-    """Where seeds lead: a module to those that share a user with it, a rank to its module."""
+    """Where seeds lead: a module to itself and those with a common user, a rank to its module."""
     pair = F.array("module_a", "module_b")
     cosine = F.col("n_both") / F.sqrt(F.col("n_users").cast("double") * F.col("n_own"))
     similar = (
@@ -88,9 +88,10 @@ def _leads(history: DataFrame, modules: DataFrame) -> DataFrame:
         .join(modules, ["client", "module"])
         .withColumns({"seed": _seed(F.col("own")), "score": F.floor(cosine * _SIMILARITY_SCALE)})
     )
-    popular = modules.withColumns({"seed": _seed(rank=F.col("rank")), "score": F.lit(0)})
-    columns = ("client", "seed", "module", "rank", "score")
-    return checkpointed(similar.select(*columns).union(popular.select(*columns)))
+    own_seeds = F.array(_seed(F.col("module")), _seed(rank=F.col("rank")))
+    unscored = modules.select("*", F.explode(own_seeds).alias("seed"), F.lit(0).alias("score"))
+    leads = unscored.unionByName(similar.select(*unscored.columns))
+    return checkpointed(leads.withColumn("is_own", F.equal_null("seed.module", "module")))
 
 
 def _hit_rates(adoptions: DataFrame, shortlist: DataFrame, places: int) -> DataFrame:

@@ -17,6 +17,9 @@ from tallyspan.functions.lookback import in_window
 from tallyspan.joins import join_lookup
 from tallyspan.storage.scratch import checkpointed
 
+# A basket of more modules than this has its pairs formed by many tasks instead of one.
+WIDE_BASKET = 200
+
 
 def module_uses(events: DataFrame) -> DataFrame:
     """The distinct (`client`, `user_id`, `module`) in which neither is null."""
@@ -25,9 +28,11 @@ def module_uses(events: DataFrame) -> DataFrame:
 
 def shared_users(uses: DataFrame) -> DataFrame:
     """`n_both`, the number of common users, for each `module_a < module_b` that has any."""
-    pair = F.col("modules")
+    singles, pair = _extended(_weighted_baskets(uses)), F.col("modules")
+    is_wide = F.array_size("later") > WIDE_BASKET
+    balanced = singles.where(~is_wide).union(singles.where(is_wide).repartition("modules"))
     return (
-        _extended(_extended(_weighted_baskets(uses)))
+        _extended(balanced)
         .groupBy("client", pair[0].alias("module_a"), pair[1].alias("module_b"))
         .agg(F.sum("weight").alias("n_both"))
     )

@@ -19,6 +19,8 @@ from tallyspan.schemas import DAILY_USAGE_COLUMNS
 from tallyspan.storage.tables import Table
 from tallyspan.storage.warehouse import Warehouse
 
+EARLIER_STATES_KEPT = 7
+
 
 def run_start(as_of: date) -> datetime:
     """The UTC instant at which the run of `as_of` stops waiting for events."""
@@ -40,7 +42,7 @@ def run_incremental(
     if previous:
         new = events.where(arrived_at >= utc_literal(run_start(previous)))
         events = states.read([previous]).drop("as_of").unionByName(new.select(*DAILY_USAGE_COLUMNS))
-    states.put(as_of, condense_history(events, as_of).withColumn("as_of", F.lit(as_of)))
+    _save_state(states, as_of, condense_history(events, as_of).withColumn("as_of", F.lit(as_of)))
 
     ages = aged(states.read([as_of]), as_of, windows[-1])
     return publish(warehouse, as_of, measures_of_ages(ages, windows))
@@ -64,10 +66,16 @@ def advance_last_seen(warehouse: Warehouse, new_events: DataFrame, as_of: date)
         raise ValueError(f"no last-seen state earlier than {as_of} to continue from")
     if not new_events.where(F.col("event_date") >= as_of).isEmpty():
         raise ValueError(f"the run date {as_of} must be later than every merged date")
-    states.put(as_of, merge_state(states.read([previous]), new_events, as_of))
+    _save_state(states, as_of, merge_state(states.read([previous]), new_events, as_of))
     return states.read([as_of])
 
 
+def _save_state(states: Table, as_of: date, rows: DataFrame) -> None:
+    states.put(as_of, rows)
+    earlier = [run_date for run_date in states.partitions() if run_date < str(as_of)]
+    states.drop(earlier[:-EARLIER_STATES_KEPT])
+
+
 def _previous_run(states: Table, as_of: date) -> date | None:
     saved = map(date.fromisoformat, states.partitions())
     return max((run_date for run_date in saved if run_date < as_of), default=None)

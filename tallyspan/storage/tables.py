@@ -155,13 +155,10 @@ class Table:
         self._publish(current, _without(current, partitions))
 
     def _write(self, rows: DataFrame, is_one_partition: bool = False) -> dict[str, list[str]]:
-        """Write unpublished files, and return the folder of each partition.
-
-        Rows of many partitions are rebalanced, or every task would write a file into each.
-        """
+        """Write unpublished files, and return the folder of each partition."""
         write, arranged, settings = f"write={uuid4().hex}", rows.select(*self.columns), {}
         if self.partition_by and not is_one_partition:
-            arranged, settings = arranged.hint("rebalance", *self.partition_by), SMALL_TASKS
+            arranged, settings = _clustered(arranged, self.partition_by), SMALL_TASKS
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         with preferring(rows.sparkSession, settings):
@@ -212,6 +209,13 @@ class KeyedTable:
         self.table.append(rows, notes, merge=self.combined)
 
 
+def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Each partition's rows in as few tasks, and so files, as their size allows."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", *partition_by)
+    return rows.repartitionByRange(*partition_by, F.xxhash64(*rows.columns))
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 

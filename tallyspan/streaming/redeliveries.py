@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyspan.functions.evaluation import once
 from tallyspan.schemas import DELIVERY, EVENT_IDENTITY
 from tallyspan.storage.tables import Table
 from tallyspan.storage.warehouse import Warehouse
@@ -29,9 +30,9 @@ def drop_redelivered(warehouse: Warehouse, deliveries: DataFrame) -> DataStreamW
     def append_new(batch: Batch) -> None:
         if batch.is_new_to(output):
             events = (
-                batch.rows.groupBy(*EVENT_IDENTITY)
+                batch.rows.withColumn("fingerprint", once(F.unhex(F.sha2(identity, 256))))
+                .groupBy("fingerprint", *EVENT_IDENTITY)
                 .agg(F.min("arrived_at").alias("arrived_at"))
-                .withColumn("fingerprint", F.unhex(F.sha2(identity, 256)))
             )
             output.append(output.missing(events, ["fingerprint"]), batch.receipt)
 

@@ -38,6 +38,14 @@ def test_merging_the_same_day_twice_changes_nothing(spark, warehouse):
     assert rows(warehouse.last_seen.read([ago(1)])) == earlier
 
 
+def test_only_the_latest_states_are_kept(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(incremental, "EARLIER_STATES_KEPT", 1)
+    incremental.save_last_seen(warehouse, frame(spark, [event(3)]), ago(2))
+    for age in (2, 1):
+        incremental.advance_last_seen(warehouse, frame(spark, [event(age)]), ago(age - 1))
+    assert warehouse.last_seen.partitions() == [str(ago(1)), str(AS_OF)]
+
+
 def test_state_refuses_a_run_date_that_it_cannot_answer(spark, warehouse):
     incremental.save_last_seen(warehouse, frame(spark, [event(2)]), ago(1))
     with pytest.raises(ValueError, match="later than every merged date"):

@@ -52,3 +52,9 @@ def test_cutting_busy_users_into_pieces_changes_nothing(
     }
     with preferring(spark, many_pieces):
         assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)
+
+
+@pytest.mark.parametrize(("query", "sql"), _cases("module_affinity"))
+def test_spreading_wide_baskets_changes_nothing(spark, awkward_tables, monkeypatch, query, sql):
+    monkeypatch.setattr("tallyspan.operators.baskets.WIDE_BASKET", 3)
+    assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)

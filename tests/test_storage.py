@@ -53,6 +53,16 @@ def test_filters_on_the_day_prune_partitions(table, capsys):
     assert str(ago(2)) in capsys.readouterr().out.partition("PartitionFilters:")[2].splitlines()[0]
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_scattered_rows_make_few_files(spark, warehouse, adaptive):
+    records = [(ago(n % 20), "a", n) for n in range(400)]
+    table = warehouse.table("scattered", SCHEMA, ["day"])
+    with preferring(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        table.append(frame(spark, records, SCHEMA).repartition(8, "n"))
+    assert rows(table.read()) == bag(*records)
+    assert len(table.read().inputFiles()) < 25
+
+
 def test_upserts_combine_and_are_compacted(spark, table, monkeypatch):
     monkeypatch.setattr("tallyspan.storage.tables.MAX_PIECES", 2)
     totals = KeyedTable(table, {"n": F.sum})
