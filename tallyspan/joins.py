@@ -40,6 +40,14 @@ def join_lookup(
     return join_null_safe(salted, copied, [*keys, "salt"], how).drop("salt")
 
 
+def pruned_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those `rows` whose key is in `wanted`; all of them if pruning needs a shuffle."""
+    wanted_keys = wanted.select(*keys).distinct()
+    if wanted_keys.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return join_null_safe(rows, F.broadcast(wanted_keys), keys, "left_semi")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need several salts: the hottest that can be broadcast. Others get one."""
     n_salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts")

@@ -84,7 +84,7 @@ def frequent_module_sets(
         return checkpointed(rated.where(has_support & (n_users >= min_users)).drop("client_users"))
 
     singles = frequent(uses.groupBy("client", "module").agg(F.count("*").alias("n_users")))
-    growing = _extended(_weighted_baskets(_restricted(uses, singles, "module")))
+    growing = _extended(checkpointed(_weighted_baskets(_restricted(uses, singles, "module"))))
     levels = []
     for _ in range(2, max_size + 1):
         if levels:

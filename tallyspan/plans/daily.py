@@ -110,5 +110,5 @@ def day_usage(spark: SparkSession, input_root: str, day: date) -> DataFrame:
 
 
 def _days_within_reach(days: list[str], run_at: datetime, days_back: int) -> list[str]:
-    """The days that a window can hold in some zone; no two zones are three days apart."""
+    """The days that a window can hold, with a margin for clients whose date is behind."""
     return [day for day in days if day >= str(run_at.date() - timedelta(days=days_back + 2))]

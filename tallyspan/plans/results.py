@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import DEFAULT_WINDOWS, Windows, checked_windows, in_window
 from tallyspan.functions.times import utc_literal
-from tallyspan.joins import join_lookup, join_null_safe
+from tallyspan.joins import join_null_safe, pruned_to
 from tallyspan.operators.last_seen import last_seen_by_run
 from tallyspan.operators.measures import all_measures, changed_results, measures_of_ages
 from tallyspan.schemas import RESULT_KEY
@@ -75,17 +75,15 @@ def restate(
 ) -> DataFrame:
     """Correct a run date's results for the events that arrived since `published_at`.
 
-    Only accounts with such events are computed again. Returns the figures that changed, which
-    are also kept as a report.
+    Only accounts with such events need to be computed again. Returns the figures that changed,
+    which are also kept as a report.
     """
     windows = checked_windows(windows)
-    account = ("client", "account_id")
     recent = events.where(in_window(as_of, windows[-1]))
     late = recent.where(F.col("arrived_at") >= utc_literal(published_at))
     published = published_results(warehouse, as_of)
-    with staged(late.select(*account).distinct()) as affected:
-        restated = all_measures(join_lookup(recent, affected, account, "left_semi"), as_of, windows)
-        changes = warehouse.save_report(f"restated/{as_of}", changed_results(published, restated))
+    restated = all_measures(pruned_to(recent, late, ("client", "account_id")), as_of, windows)
+    changes = warehouse.save_report(f"restated/{as_of}", changed_results(published, restated))
     unchanged = join_null_safe(published, changes.select(*RESULT_KEY), RESULT_KEY, "left_anti")
     corrected = changes.select(*RESULT_KEY, F.col("n_restated").alias("n"))
     publish(warehouse, as_of, unchanged.unionByName(corrected))

@@ -107,4 +107,5 @@ def _snapshot_stamp(warehouse: Warehouse, span: Span) -> Notes:
 
 def _has_state(warehouse: Warehouse, span: Span) -> bool:
     """Whether a state was saved for the snapshot as it is now, and not before a rebuild."""
-    return warehouse.snapshot_state(span).manifest().notes == _snapshot_stamp(warehouse, span)
+    saved_for = warehouse.snapshot_state(span).manifest().notes
+    return span in warehouse.finished_snapshots() and saved_for == _snapshot_stamp(warehouse, span)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyspan.functions.lookback import DEFAULT_WINDOWS, Windows, checked_windows
-from tallyspan.joins import join_lookup
+from tallyspan.joins import pruned_to
 from tallyspan.operators.measures import MEASURES, Measure
 from tallyspan.operators.windows import aged, per_window
 from tallyspan.schemas import RESULT, RESULT_KEY, USAGE_KEY
@@ -59,8 +59,7 @@ def track_measures(
 
 def _moved_values(events: DataFrame, counted: DataFrame) -> DataFrame:
     """The values that `events` bring into a window for the first time, with their `earlier_age`."""
-    account = ("client", "account_id")
-    earlier = join_lookup(counted, events.select(*account).distinct(), account, "left_semi")
+    earlier = pruned_to(counted, events, ("client", "account_id"))
     return (
         events.select("client", F.inline(F.array(*map(_counted_value, MEASURES))), "age")
         .unionByName(earlier.withColumnRenamed("age", "earlier_age"), allowMissingColumns=True)

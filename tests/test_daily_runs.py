@@ -79,6 +79,12 @@ def test_run_continues_from_the_finished_csv_snapshot(warehouse, input_root, csv
     assert rolled.n_malformed == 2
 
 
+def test_an_empty_run_does_not_stand_in_for_a_csv_snapshot(warehouse, tmp_path, csv_root):
+    no_events = write_tree(tmp_path / "bare", {"notes.txt": "nothing yet"})
+    daily.run_daily(warehouse, no_events, ago(2), 30)
+    assert users(daily.run_daily(warehouse, no_events, AS_OF, 30, csv_root).results) == [70]
+
+
 def test_import_is_repeatable(warehouse, csv_root):
     assert [ingest.import_snapshots(warehouse, csv_root) for _ in range(2)] == [2, 2]
     assert rows(warehouse.imported_snapshots.read(), "event_date", "user_id") == bag((ago(9), 70))

@@ -30,7 +30,14 @@ def test_query_matches_sql(spark, request, tables, query, sql):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    _cases("erase_users", "frequent_module_sets", "linked_accounts", "module_adoption"),
+    _cases(
+        "answer_stat_requests",
+        "erase_users",
+        "frequent_module_sets",
+        "linked_accounts",
+        "module_adoption",
+        "restate_late_results",
+    ),
 )
 def test_lookups_too_large_to_broadcast_change_nothing(
     spark, awkward_tables, monkeypatch, query, sql

@@ -109,6 +109,7 @@ def test_files_landing_in_a_tree_are_taken_once(spark, warehouse, tmp_path):
         {f"a b/{ago(366)}/a.json": json_lines(1), f"a b/{ago(2)}/a.json": json_lines(2) + "junk"},
         {f"a b/{ago(2)}/late.json": json_lines(2), f"a b/{ago(9)}/late.json": json_lines(2)},
         {f"a b/{ago(1)}/a.json": json_lines(3), "a b/tmp/a.json": json_lines(4)},
+        {f"a b/{ago(1)}/old/a.json": json_lines(5), "a b/2024-02-30/a.json": json_lines(6)},
     ]
     for files in waves:
         root = write_tree(tmp_path / "input", files)
