@@ -18,3 +18,11 @@ def once(value: Column) -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` evaluated once, even in a conditional branch or a generator."""
     return F.transform(F.array(value), use)[0]
+
+
+def together(*columns: str) -> Column:
+    """`columns`, all computed even where only some are used.
+
+    Spark shares a shuffle between branches of a plan only if they read the same columns from it.
+    """
+    return F.inline(F.array(F.struct(*columns)))

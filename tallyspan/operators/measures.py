@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspan.functions.evaluation import together
 from tallyspan.functions.lookback import DEFAULT_WINDOWS, Windows, checked_windows
 from tallyspan.joins import join_null_safe
 from tallyspan.operators.windows import aged, least_ages, per_window, tally
@@ -65,7 +66,9 @@ def measures_of_ages(ages: DataFrame, windows: Sequence[int]) -> DataFrame:
     """The long result table, from one row with an `age` per `as_of` and usage key."""
     results = []
     for measure in MEASURES:
-        ages = tally(ages, ("client", "as_of", *measure.group), {"n": measure.counted}, windows)
+        keys = ("client", "as_of", *measure.group)
+        groups = tally(ages, keys, {"n": measure.counted}, windows)
+        ages = groups.select(*keys, together("age", "n"))
         results.append(per_window(ages, windows, "n").withColumn("measure", F.lit(measure.name)))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), results)
     return stacked.select(*RESULT_KEY, "n")

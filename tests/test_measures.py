@@ -9,6 +9,7 @@ from tallyspan.operators.last_seen import build_state, measures_of_state
 from tallyspan.operators.trends import usage_anomalies
 from tallyspan.plans.views import register_events
 from tallyspan.sources.tables import TABLE_SCHEMAS, read_table
+from tallyspan.storage.scratch import checkpointed
 from tests.helpers import AS_OF, ago, bag, event, frame, rows
 
 
@@ -115,3 +116,21 @@ def test_all_measures_share_one_pruned_scan(spark, sample_tables, capsys):
     assert not any(node in executed for node in ("Expand", "Join", "Python", "SortAggregate"))
     assert "GreaterThanOrEqual(event_date,2023-11-06), LessThan(event_date,2024-11-05)" in plan
     assert "props" not in plan
+
+
+def test_measures_of_a_state_shuffle_once_per_measure(events, capsys):
+    results = measures_of_state(checkpointed(build_state(events, AS_OF)))
+    results.collect()
+    results.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert (executed.count("Scan ExistingRDD"), executed.count("- Exchange ")) == (1, 3)
+
+
+def test_no_count_falls_as_the_window_grows(spark, awkward_tables):
+    results = measures.all_measures(read_table(spark, awkward_tables, "usage_events"), AS_OF)
+    so_far = {}
+    for row in results.orderBy("days_back").collect():
+        group = (row.client, row.measure, row.account_id, row.user_id, row.module)
+        assert row.n >= so_far.get(group, 0)
+        so_far[group] = row.n
+    assert results.where("days_back = 365").count() == len(so_far)

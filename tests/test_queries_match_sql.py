@@ -7,6 +7,8 @@ import pytest
 from tallyspan.settings import preferring
 from tests.helpers import assert_matches_sql
 
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def _queries_with_sql():
     for topic in ("measures", "reports", "files", "jobs", "stores", "streams"):
@@ -23,9 +25,13 @@ def _cases(*names):
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize(("query", "sql"), _cases())
-def test_query_matches_sql(spark, request, tables, query, sql):
+def test_query_matches_sql(spark, request, capsys, tables, query, sql):
     tables_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, tables_dir), tables_dir, sql)
+    result = query(spark, tables_dir)
+    assert_matches_sql(result, tables_dir, sql)
+    result.explain()
+    plan = capsys.readouterr().out
+    assert [node for node in UNSCALABLE_NODES if node in plan] == []
 
 
 @pytest.mark.parametrize(

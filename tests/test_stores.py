@@ -1,7 +1,9 @@
 """Changes to the stores touch only what they must, and can be repeated."""
 
 from datetime import datetime
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyspan import schemas
@@ -22,6 +24,16 @@ def test_rebuilding_a_client_day_leaves_the_rest(spark, warehouse):
     assert store.folders([ago(2)]) == untouched
 
 
+def test_one_client_day_is_found_without_scanning_the_rest(spark, warehouse, capsys):
+    given = [event(1, client=name, user_id=n) for n, name in enumerate("cabac")] + [event(2)]
+    stores.build_daily_usage(warehouse, frame(spark, given))
+    one_client = warehouse.daily_usage.read([ago(1)]).where("client = 'b'")
+    (file,) = one_client.inputFiles()
+    assert pq.ParquetFile(unquote(urlparse(file).path)).read()["client"].to_pylist() == [*"aabcc"]
+    one_client.explain("formatted")
+    assert "EqualTo(client,b)" in capsys.readouterr().out
+
+
 def test_reprocessed_raw_day_keeps_what_other_days_gave(spark, warehouse):
     tenants = frame(spark, [("acme", "Asia/Tokyo")], TABLE_SCHEMAS["tenants"])
     evening = event(2, user_id=2, ts=datetime(2024, 11, 3, 20))
