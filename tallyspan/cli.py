@@ -15,7 +15,7 @@ from tallyspan.spans import Span
 from tallyspan.storage.csv_export import export_results
 from tallyspan.storage.housekeeping import obsolete_folders
 from tallyspan.storage.warehouse import Warehouse
-from tallyspan.streaming.minute_files import ingest_files
+from tallyspan.streaming.minute_files import ingest_files, pack_files
 from tallyspan.streaming.runner import run_available
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
@@ -86,6 +86,12 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     ingest.compact_files(warehouse, files_of_days(warehouse.spark, args.input, args.from_day))
 
 
+def _pack(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Add the minute files that landed since the last call to <warehouse>/minute_files.parquet."""
+    spark = warehouse.spark
+    run_available(spark, pack_files(warehouse, stream_files(spark, args.input)))
+
+
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Stream the minute files that landed since the last call into the counted usage store."""
     spark = warehouse.spark
@@ -135,6 +141,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "rebuild": (_rebuild, "--input --as-of"),
     "export": (_export, "--as-of --export-to"),
     "compact": (_compact, "--input --from-day"),
+    "pack": (_pack, "--input"),
     "ingest": (_ingest, "--input"),
     "build-usage": (_build_usage, "--events --from-day"),
     "retain": (_retain, "--as-of"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import dated, days_before
 from tallyspan.models.outcome import Outcome
-from tallyspan.operators.windows import aged
 from tallyspan.storage.scratch import checkpointed
 
 HISTORY_DAYS = 90
@@ -66,29 +65,33 @@ def quality(predictions: DataFrame) -> DataFrame:
 def _examples(events: DataFrame, cutoff: date) -> DataFrame:
     """Features and outcome of each user active before the cutoff, and before each earlier one."""
     cutoffs = [days_before(cutoff, n * HORIZON_DAYS) for n in range(TRAINING_CUTOFFS + 1)]
-    in_range = dated(days_before(cutoffs[-1], HISTORY_DAYS), days_before(cutoff, -HORIZON_DAYS))
     user_days = (
-        events.where(in_range & F.col("user_id").isNotNull())
+        events.where(_around(F.lit(cutoffs[-1]), F.lit(cutoff)) & F.col("user_id").isNotNull())
         .groupBy(*_USER, "event_date")
         .agg(F.count_distinct("module").alias("n_modules"))
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
     )
-    horizon_end = F.date_add("cutoff", HORIZON_DAYS)
-    age = F.when(F.col("age") > HORIZON_DAYS, F.col("age") - HORIZON_DAYS)
+    is_history = F.col("event_date") < F.col("cutoff")
+    age = F.when(is_history, F.datediff("cutoff", "event_date"))
     return (
-        aged(user_days, horizon_end, HISTORY_DAYS + HORIZON_DAYS)
+        user_days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        .where(_around(F.col("cutoff"), F.col("cutoff")))
         .groupBy(*_USER, "cutoff")
         .agg(
             F.min(age).alias("days_idle"),
             F.max(age).alias("days_known"),
             *(F.count_if(age <= n).alias(f"days_{n}") for n in (7, 30, 90)),
-            F.max(F.when(age.isNotNull(), F.col("n_modules"))).alias("most_modules"),
-            F.bool_and(age.isNotNull()).alias("lapsed"),
+            F.max(F.when(is_history, F.col("n_modules"))).alias("most_modules"),
+            F.bool_and(is_history).alias("lapsed"),
         )
         .dropna(subset="days_idle")
     )
 
 
+def _around(first_cutoff: Column, last_cutoff: Column) -> Column:
+    """Whether an event lies in the history or the horizon of a cutoff within that range."""
+    return dated(F.date_sub(first_cutoff, HISTORY_DAYS), F.date_add(last_cutoff, HORIZON_DAYS))
+
+
 def _learned_probability(training: DataFrame) -> Column:
     """The fitted model as a plain expression; the smoothed base rate if an outcome is missing."""
     n_examples, n_lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()

@@ -61,13 +61,13 @@ def rolling_module_users(
     """
     windows = checked_windows(windows)
     relevant = events.where(dated(days_before(first_run, windows[-1]), last_run))
-    turns = _window_turns(daily_user_sketches(relevant, "module"), first_run, windows)
+    n_runs = (last_run - first_run).days + 1
+    turns = _window_turns(daily_user_sketches(relevant, "module"), first_run, n_runs, windows)
 
     block = Window.partitionBy("client", "module", "days_back", "block")
     forwards = block.orderBy("run")
     ahead = block.orderBy(F.desc("run")).rowsBetween(Window.unboundedPreceding, -1)
     block_end = (F.col("block") + 1) * F.col("days_back")
-    n_runs = (last_run - first_run).days + 1
     sketch = F.hll_union(
         F.hll_union_agg("entering").over(forwards), F.hll_union_agg("leaving").over(ahead), True
     )
@@ -88,7 +88,9 @@ def rolling_module_users(
     )
 
 
-def _window_turns(sketches: DataFrame, first_run: date, windows: tuple[int, ...]) -> DataFrame:
+def _window_turns(
+    sketches: DataFrame, first_run: date, n_runs: int, windows: tuple[int, ...]
+) -> DataFrame:
     """The runs, counted from `first_run`, at which a sketch enters or leaves or a block starts."""
     days_back = F.col("days_back")
     enters = F.datediff("event_date", F.lit(first_run)) + 1
@@ -98,14 +100,17 @@ def _window_turns(sketches: DataFrame, first_run: date, windows: tuple[int, ...]
     return (
         sketches.withColumn("days_back", F.explode(F.lit(list(windows))))
         .withColumn("run", F.explode(runs))
-        .where(run >= 0)
-        .withColumn("block", F.floor(run / days_back))
+        .withColumns(
+            {
+                "block": F.floor(run / days_back),
+                "entering": F.when(run == enters, F.col("sketch")),
+                "leaving": F.when(run == leaves, F.col("sketch")),
+            }
+        )
+        .where((F.col("block") * days_back).between(0, n_runs - 1))
         .repartition("client", "module", "days_back", "block")
         .groupBy("client", "module", "days_back", "block", "run")
-        .agg(
-            F.max(F.when(run == enters, F.col("sketch"))).alias("entering"),
-            F.max(F.when(run == leaves, F.col("sketch"))).alias("leaving"),
-        )
+        .agg(F.max("entering").alias("entering"), F.max("leaving").alias("leaving"))
     )
 
 

@@ -54,11 +54,13 @@ def files_of_days(
 
 
 def stream_files(spark: SparkSession, root: str, max_batch_files: int = 100_000) -> DataFrame:
-    """The files of a folder tree as a stream, each once, as they land in any day folder."""
+    """The files below `root` as a stream, each once, as they land in any day folder."""
+    reader = spark.readStream.options(maxFilesPerTrigger=max_batch_files, **FILES_OF_ANY_AGE)
+    if is_packed(root):
+        return reader.schema(schemas.MINUTE_FILE).parquet(root)
     tree = Folder(spark, root)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    landed = reader.options(maxFilesPerTrigger=max_batch_files, **FILES_OF_ANY_AGE)
-    return _as_minute_files(landed.load(f"{literal_glob(tree.path)}/{_DAY_FOLDERS}"), tree)
+    day_folders = f"{literal_glob(tree.path)}/{_DAY_FOLDERS}"
+    return _as_minute_files(reader.load(day_folders, "binaryFile", _BINARY_FILE), tree)
 
 
 def path_piece(position: int) -> Column:

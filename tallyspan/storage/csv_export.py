@@ -31,6 +31,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[%/:\x00-\x1f]")
+_EMPTY_NAME = "%-"
 
 
 def export_results(
@@ -79,7 +80,7 @@ def read_exported(spark: SparkSession, root: str, as_of: date) -> DataFrame:
     # The path is a URI, so the folder's name is encoded once more; `+` is no space in either.
     folder_name = F.url_decode(F.replace(client, F.lit("+"), F.lit("%252B")))
     return records.select(
-        F.url_decode(folder_name).alias("client"),
+        F.url_decode(F.replace(folder_name, F.lit(_EMPTY_NAME))).alias("client"),
         F.lit(as_of).alias("as_of"),
         measure.alias("measure"),
         days_back.cast("int").alias("days_back"),
@@ -120,4 +121,4 @@ def _write_folders(results: DataFrame, path: str, max_rows_per_file: int) -> Non
 
 def _folder_name(client: str) -> str:
     """The client's name, percent-encoded where it would be hidden or leave its folder."""
-    return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", client)
+    return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", client) or _EMPTY_NAME

@@ -81,7 +81,7 @@ class Table:
         return sorted(self.manifest().partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions to which `rows` belong."""
+        """The partitions to which `rows` belong; being dates, they are few however many rows."""
         values = rows.select(F.col(self.partition_by[0]).cast("string")).distinct()
         return sorted(value for (value,) in values.collect())
 

@@ -47,6 +47,11 @@ class Warehouse:
         """Where CSV results are delivered unless a job is told otherwise."""
         return f"{self.root}/exports"
 
+    @property
+    def packed_files(self) -> str:
+        """Where minute files are packed into a plain Parquet table."""
+        return f"{self.root}/minute_files.parquet"
+
     @property
     def deliveries(self) -> Table:
         """The typed feed, as delivered."""

@@ -14,7 +14,17 @@ from tallyspan.schemas import USAGE_FIELDS, USAGE_KEY
 from tallyspan.sources.tables import spread_over_cores
 from tallyspan.storage.tables import KeyedTable
 from tallyspan.storage.warehouse import Warehouse
-from tallyspan.streaming.runner import Batch, batch_writer
+from tallyspan.streaming.runner import Batch, batch_writer, checkpoint_of
+
+
+def pack_files(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:
+    """Append each file, unparsed, to the packed table, which any job takes as its input root.
+
+    A year is millions of files. Once packed, they need not be listed or opened one by one again.
+    """
+    return files.writeStream.format("parquet").options(
+        path=warehouse.packed_files, checkpointLocation=checkpoint_of(warehouse, "pack_files")
+    )
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame) -> DataStreamWriter:

@@ -57,13 +57,18 @@ def read_landing(
     return reader.options(**FILES_OF_ANY_AGE).parquet(landing)
 
 
+def checkpoint_of(warehouse: Warehouse, job: str) -> str:
+    """Where a job's checkpoint lies: beside its tables, since neither is of use alone."""
+    return f"{warehouse.root}/checkpoints/{job}"
+
+
 def batch_writer(
     warehouse: Warehouse, job: str, stream: DataFrame, handle: Callable[[Batch], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch to `handle`, with its checkpoint beside the tables."""
+    """A writer that hands each batch to `handle`."""
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}")
+        .option("checkpointLocation", checkpoint_of(warehouse, job))
         .foreachBatch(lambda rows, number: handle(Batch(job, number, rows)))
     )
 

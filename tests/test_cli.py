@@ -87,3 +87,15 @@ def test_ingesting_again_takes_no_file_twice(run, warehouse, input_root):
     for _ in range(2):
         run("ingest", "--input", input_root)
     assert rows(warehouse.counted_usage.read(), "n_events") == bag((1,), (1,), (1,))
+
+
+def test_packed_files_serve_as_input(run, warehouse, input_root):
+    run("pack", "--input", input_root)
+    write_tree(Path(input_root), {f"acme/{ago(2)}/late.json": json_lines(3)})
+    run("pack", "--input", input_root)
+    run("rebuild", "--input", warehouse.packed_files, "--as-of", AS_OF)
+    (span,) = warehouse.finished_snapshots()
+    assert rows(warehouse.snapshot(span).read(), "user_id") == bag((1,), (2,), (3,))
+
+    run("ingest", "--input", warehouse.packed_files)
+    assert warehouse.counted_usage.read().count() == 4

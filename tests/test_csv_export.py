@@ -19,7 +19,7 @@ def deliver(spark, root, records, as_of=AS_OF, **options):
 
 def test_awkward_text_survives_reading_back(spark, tmp_path):
     modules = [None, "", " ", " a ", "null", '"', '""', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "\r"]
-    clients = ["a b", "a+b", "100%", "%2F", "a/b", "..", "_x", "[x]*", "c:d", "x=y", "帳票"]
+    clients = ["", "a b", "a+b", "100%", "%2F", "a/b", "..", "_x", "[x]*", "c:d", "x=y", "帳票"]
     records = [result(module=name) for name in modules] + [result(name) for name in clients]
     delivered = deliver(spark, tmp_path / "out", records)
     assert rows(read_exported(spark, str(tmp_path / "out"), AS_OF)) == delivered

@@ -139,3 +139,16 @@ def test_local_runs_keep_other_clients_results_of_the_same_date(spark, warehouse
 def test_single_day_is_offered_as_a_view(spark, input_root):
     assert users(daily.day_usage(spark, input_root, ago(2))) == [2]
     assert rows(spark.table("analytics"), "client", "date") == bag(("acme", str(ago(2))))
+
+
+@pytest.mark.parametrize(
+    ("counted", "group"),
+    [("activity", "user_id, module, activity"), ("module", "user_id"), ("user_id", "user_id")],
+)
+def test_older_open_ended_reports_run_on_that_view(spark, input_root, counted, group):
+    daily.day_usage(spark, input_root, ago(2))
+    report = spark.sql(
+        f"SELECT count(DISTINCT {counted}) AS n FROM analytics "
+        f"WHERE date >= '{ago(2)}' GROUP BY account_id, {group}"
+    )
+    assert rows(report) == bag((1,))
