@@ -47,7 +47,7 @@ def module_affinity(events: DataFrame, as_of: date, days_back: int = 90) -> Data
         shared_users(uses)
         .join(reach.toDF("client", "module_a", "n_a"), ["client", "module_a"])
         .join(reach.toDF("client", "module_b", "n_b"), ["client", "module_b"])
-        .join(_client_users(uses), "client")
+        .transform(join_lookup, _client_users(uses), ["client"])
         .select(
             "client",
             "module_a",
@@ -75,13 +75,16 @@ def frequent_module_sets(
     every part of a frequent set is frequent too.
     """
     uses = checkpointed(module_uses(events.where(in_window(as_of, days_back))))
-    client_users = checkpointed(_client_users(uses))
+    client_users = _client_users(uses)
     n_users, everyone = F.col("n_users"), F.col("client_users")
     has_support = n_users * min_support.denominator >= everyone * min_support.numerator
 
     def frequent(counts: DataFrame) -> DataFrame:
-        rated = counts.join(client_users, "client").withColumn("support", n_users / everyone)
-        return checkpointed(rated.where(has_support & (n_users >= min_users)).drop("client_users"))
+        return checkpointed(
+            join_lookup(counts, client_users, ["client"])
+            .where(has_support & (n_users >= min_users))
+            .select(*counts.columns, (n_users / everyone).alias("support"))
+        )
 
     singles = frequent(uses.groupBy("client", "module").agg(F.count("*").alias("n_users")))
     growing = _extended(checkpointed(_weighted_baskets(_restricted(uses, singles, "module"))))
@@ -96,7 +99,8 @@ def frequent_module_sets(
 
 
 def _client_users(uses: DataFrame) -> DataFrame:
-    return uses.groupBy("client").agg(F.count_distinct("user_id").alias("client_users"))
+    n_users = F.count_distinct("user_id").alias("client_users")
+    return checkpointed(uses.groupBy("client").agg(n_users))
 
 
 def _weighted_baskets(uses: DataFrame) -> DataFrame:

@@ -124,7 +124,10 @@ def _solve_blocks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _block_solver(precision: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function that follows a block's inflow along its edges until next to nothing is left."""
+    """A function that follows a block's inflow along its edges until next to nothing is left.
+
+    Being nested, it is shipped by value, and executors need not have this package installed.
+    """
 
     def solve(nodes: pa.Table, edges: pa.Table) -> pa.Table:
         source = pc.index_in(edges["source"], nodes["activity"]).to_numpy()

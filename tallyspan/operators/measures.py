@@ -63,7 +63,10 @@ def all_measures(
 
 
 def measures_of_ages(ages: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """The long result table, from one row with an `age` per `as_of` and usage key."""
+    """The long result table, from one row with an `age` per `as_of` and usage key.
+
+    A row whose age is null, or beyond the longest window, adds nothing.
+    """
     results = []
     for measure in MEASURES:
         keys = ("client", "as_of", *measure.group)

@@ -63,8 +63,10 @@ def compact_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 def compaction_report(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Per client day of `files`: what went into the compaction, and what the tables now hold."""
-    inputs = event_files(files).groupBy(*_CLIENT_DAY).agg(
-        F.count("*").alias("n_files"), F.sum(F.octet_length("content")).alias("n_bytes")
+    inputs = (
+        event_files(files)
+        .groupBy(*_CLIENT_DAY)
+        .agg(F.count("*").alias("n_files"), F.sum(F.octet_length("content")).alias("n_bytes"))
     )
     store = warehouse.compacted_events
     stored = (
