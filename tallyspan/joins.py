@@ -1,14 +1,15 @@
 """Joins that stay correct with null keys and balanced with hot ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.storage.scratch import checkpointed
 
 MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 500_000
+N_SALTS = 4096
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -40,6 +41,41 @@ def join_lookup(
     return join_null_safe(salted, copied, [*keys, "salt"], how).drop("salt")
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a `lookup` of any size, without counting or broadcasting; null keys match.
+
+    The rows of a key are split by their column `spread_by`, and its lookup rows are copied once
+    for each part that occurs. `rows` is read twice.
+    """
+    salted = _with_salt(rows, spread_by)
+    copied = join_null_safe(salted.select(*keys, "salt").distinct(), lookup, keys, "inner")
+    return join_null_safe(salted, copied, [*keys, "salt"], how).drop("salt")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    **totals: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Add aggregates over each row's group, like a window that holds no group in one task.
+
+    Each total is a pair of `F.sum`, `F.min` or `F.max` and its argument. Groups are split by the
+    column `spread_by`, and only one subtotal per part meets the others. `rows` is read twice.
+    """
+    salted = _with_salt(rows, spread_by)
+    parts = salted.groupBy(*keys, "salt").agg(
+        *(combine(value).alias(name) for name, (combine, value) in totals.items())
+    )
+    groups = parts.groupBy(*keys).agg(
+        F.explode(F.collect_list("salt")).alias("salt"),
+        *(combine(name).alias(name) for name, (combine, _) in totals.items()),
+    )
+    return join_null_safe(salted, groups, [*keys, "salt"], "inner").drop("salt")
+
+
 def pruned_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those `rows` whose key is in `wanted`; all of them if pruning needs a shuffle."""
     wanted_keys = wanted.select(*keys).distinct()
@@ -48,6 +84,10 @@ def pruned_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return join_null_safe(rows, F.broadcast(wanted_keys), keys, "left_semi")
 
 
+def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(N_SALTS)))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need several salts: the hottest that can be broadcast. Others get one."""
     n_salts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts")

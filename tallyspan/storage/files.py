@@ -39,9 +39,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file that must not exist yet."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
         stream = self._fs.create(self._resolve(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -7,8 +7,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspan.settings import preferring
 from tallyspan.storage.files import Folder, literal_glob
 
+# Once a table is written, the shuffles that led to it only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -48,10 +52,20 @@ class _StagingFolder(Folder):
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` computed once and readable as Parquet until the block ends."""
-    spark = rows.sparkSession
-    folder = _StagingFolder(spark)
+    folder = _StagingFolder(rows.sparkSession)
     try:
-        rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(literal_glob(folder.path))
+        yield _written(rows, folder.path)
     finally:
         folder.discard()
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """`rows` computed once and read back from a Parquet table that stays in the shared folder."""
+    return _written(rows, new_folder(rows.sparkSession))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with preferring(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(literal_glob(path))
