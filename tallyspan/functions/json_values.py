@@ -1,10 +1,10 @@
 """Strict, type-aware JSON reading with built-in functions.
 
-`from_json` is lenient in two ways that would lose or invent data. It ignores whatever follows
-the first value, so text is parsed inside an array that a sentinel has to follow. And it reads
-`5` and `"5"` as the same string, so a space is first put after every quote: outside a string it
-means nothing, and inside it marks the string as one. A *token* is a value read that way, whose
-first character tells its JSON type.
+`from_json` is lenient in two ways that would lose or invent data. It reads `5` and `"5"` as the
+same string, so a space is first put after every quote: outside a string it means nothing, and
+inside it marks the string as one. A *token* is a value read that way, whose first character tells
+its JSON type. And it ignores whatever follows the first value, so text is parsed as the first
+element of an array whose second holds an unmarked string, which no marked text can imitate.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tallyspan.functions.evaluation import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SENTINEL = "end_5f1c9a7e"
 _MARK = " "
 _NUMERIC_ESCAPES = ((r"\\", r"\u005c"), (r"\"", r"\u0022"))
 
@@ -26,7 +25,8 @@ def object_tokens(text: Column, fields: Sequence[str]) -> Column:
     def struct_type(prefix: str) -> str:
         return f"STRUCT<{', '.join(f'`{prefix}{field}` STRING' for field in fields)}>"
 
-    return _sole_value(_mark_strings(text), struct_type(_MARK)).cast(struct_type(""))
+    sentinel = f'{{"{_MARK}{fields[0]}":"end"}}'
+    return _sole_value(_mark_strings(text), struct_type(_MARK), sentinel).cast(struct_type(""))
 
 
 def array_elements(text: Column) -> Column:
@@ -36,24 +36,49 @@ def array_elements(text: Column) -> Column:
         quoted_again = F.when(token.startswith(_MARK), F.to_json(element.cast("variant")))
         return F.coalesce(quoted_again, element, F.lit("null"))
 
-    tokens = F.from_json(_mark_strings(text), "ARRAY<STRING>", _STRICT)
-    return F.zip_with(_sole_value(text, "ARRAY<STRING>"), tokens, as_json)
+    tokens = _sole_value(_mark_strings(text), "ARRAY<STRING>", '["end"]')
+    return F.zip_with(F.from_json(text, "ARRAY<STRING>", _STRICT), tokens, as_json)
 
 
 def members(document: Column) -> Column:
     """The (`key`, `value`) tokens of a JSON object's members; of a repeated name, the last."""
+    return _members_of_token(_mark_strings(document))
 
-    def last_of_each_name(entries: Column) -> Column:
-        names = entries["key"]
 
-        def is_last(entry: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(names, index + 2, F.array_size(names)), entry["key"])
+def leaves(document: Column) -> Column:
+    """The `token` of each string, number and boolean at any depth of a JSON object.
 
-        has_repeats = F.array_size(F.array_distinct(names)) < F.array_size(entries)
-        return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+    Each comes with its `field`, the object keys that lead to it; arrays add no key.
+    """
 
-    parsed = F.from_json(_mark_strings(document), "MAP<STRING, STRING>", _STRICT)
-    return let(F.map_entries(parsed), last_of_each_name)
+    def node(field: Column, token: Column) -> Column:
+        return F.struct(field.alias("field"), token.alias("token"))
+
+    def children(parent: Column) -> Column:
+        field, token = parent["field"], parent["token"]
+        of_object = F.transform(
+            _members_of_token(token),
+            lambda entry: node(F.array_append(field, token_text(entry["key"])), entry["value"]),
+        )
+        elements = F.from_json(token, "ARRAY<STRING>", _STRICT)
+        of_array = F.transform(elements, lambda element: node(field, element))
+        return F.when(token.startswith("["), of_array).otherwise(of_object)
+
+    def is_nested(child: Column) -> Column:
+        return F.substring(child["token"], 1, 1).isin("{", "[")
+
+    def descend(walk: Column, _: Column) -> Column:
+        def sort_out(level: Column) -> Column:
+            found = F.concat(walk["found"], F.filter(level, lambda child: ~is_nested(child)))
+            return F.struct(F.filter(level, is_nested).alias("open"), found.alias("found"))
+
+        deeper = let(F.flatten(F.transform(walk["open"], children)), sort_out)
+        return F.when(F.size(walk["open"]) > 0, deeper).otherwise(walk)
+
+    nodes = "ARRAY<STRUCT<field ARRAY<STRING>, token STRING>>"
+    root = F.struct(F.array(node(F.array(), _mark_strings(document))), F.array())
+    depths = F.array_repeat(F.lit(0), F.regexp_count(document, F.lit(r"[{\[]")))
+    return F.aggregate(depths, root.cast(f"STRUCT<open {nodes}, found {nodes}>"), descend)["found"]
 
 
 def without_fields(document: Column, fields: Sequence[str]) -> Column:
@@ -98,14 +123,29 @@ def _mark_strings(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
 
 
-def _sole_value(text: Column, data_type: str) -> Column:
-    """`text` as `data_type`; null unless it is one flawless JSON value of that type."""
-    enclosed = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_SENTINEL}":true}}'))
-    schema = f"values ARRAY<{data_type}>, {_SENTINEL} BOOLEAN, unparsed STRING"
+def _members_of_token(token: Column) -> Column:
+    def last_of_each_name(entries: Column) -> Column:
+        names = entries["key"]
+
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.array_size(names)), entry["key"])
+
+        has_repeats = F.array_size(F.array_distinct(names)) < F.array_size(entries)
+        return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+    parsed = F.from_json(token, "MAP<STRING, STRING>", _STRICT)
+    return let(F.map_entries(parsed), last_of_each_name)
+
+
+def _sole_value(marked: Column, data_type: str, sentinel: str) -> Column:
+    """`marked` text as `data_type`; null unless it is one flawless JSON value of that type."""
+    enclosed = F.concat(F.lit('{"values":['), marked, F.lit(f",{sentinel}]}}"))
+    schema = f"values ARRAY<{data_type}>, unparsed STRING"
     parsed = F.from_json(enclosed, schema, _STRICT | {"columnNameOfCorruptRecord": "unparsed"})
 
     def value_if_whole(result: Column) -> Column:
-        is_flawless = result[_SENTINEL] & result["unparsed"].isNull()
-        return F.when(is_flawless & (F.array_size(result["values"]) == 1), result["values"][0])
+        values = result["values"]
+        ends_in_place = F.get(values, 1) == F.from_json(F.lit(sentinel), data_type)
+        return F.when(result["unparsed"].isNull() & ends_in_place, values[0])
 
     return let(parsed, value_if_whole)
