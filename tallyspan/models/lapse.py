@@ -17,15 +17,17 @@ from tallyspan.storage.scratch import checkpointed
 
 HISTORY_DAYS = 90
 HORIZON_DAYS = 30
-TRAINING_CUTOFFS = 3
 
 _USER = ("client", "user_id")
 _FEATURES = ("days_idle", "days_known", "days_7", "days_30", "days_90", "most_modules")
 
 
-def predict_lapse(events: DataFrame, cutoff: date) -> Outcome:
-    """Each user's `probability` of lapsing and whether they did, with a quality report."""
-    examples = checkpointed(_examples(events, cutoff))
+def predict_lapse(events: DataFrame, cutoff: date, n_training_cutoffs: int = 3) -> Outcome:
+    """Each user's `probability` of lapsing and whether they did, with a quality report.
+
+    The model learns from all users as of `n_training_cutoffs` earlier dates, 30 days apart.
+    """
+    examples = checkpointed(_examples(events, cutoff, n_training_cutoffs))
     is_current = F.col("cutoff") == cutoff
     probability = _learned_probability(examples.where(~is_current))
     scored = examples.where(is_current).withColumn("probability", probability)
@@ -62,9 +64,9 @@ def quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _examples(events: DataFrame, cutoff: date) -> DataFrame:
+def _examples(events: DataFrame, cutoff: date, n_earlier: int) -> DataFrame:
     """Features and outcome of each user active before the cutoff, and before each earlier one."""
-    cutoffs = [days_before(cutoff, n * HORIZON_DAYS) for n in range(TRAINING_CUTOFFS + 1)]
+    cutoffs = [days_before(cutoff, n * HORIZON_DAYS) for n in range(n_earlier + 1)]
     user_days = (
         events.where(_around(F.lit(cutoffs[-1]), F.lit(cutoff)) & F.col("user_id").isNotNull())
         .groupBy(*_USER, "event_date")

@@ -42,12 +42,10 @@ def _learned_centres(users: DataFrame, n_segments: int) -> list[list[float]]:
     """The centres of the best of several k-means fits, from the lightest to the heaviest."""
     point = F.array(*map(F.log1p, _COUNTED))
     points = checkpointed(users.groupBy(*_COUNTED).count().withColumn("point", point))
-    n_points = points.count()
-    if n_points <= n_segments:
+    if points.count() <= n_segments:
         return sorted((row.point for row in points.collect()), key=sum)
-    # Among few points, k-means|| can come up with fewer starting centres than it needs.
-    start = "k-means||" if n_points > 20 * n_segments else "random"
-    kmeans = KMeans(k=n_segments, initMode=start, weightCol="count", maxIter=100, tol=5e-3)
+    # With fewer rounds of sampling, few points can yield fewer starting centres than are needed.
+    kmeans = KMeans(k=n_segments, initSteps=n_segments, weightCol="count", maxIter=100, tol=5e-3)
     vectors = points.withColumn("features", array_to_vector("point"))
     fits = [kmeans.setSeed(seed).fit(vectors) for seed in range(N_STARTS)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -1,142 +1,91 @@
 """PageRank of each client's activities over the moves that its users make between them.
 
-A client's activities are hashed into as many blocks as keep each block's graph small enough
-for one task. A pass solves every block exactly for the score that flows into it, and Spark
-exchanges the flow between blocks until the scores settle. A client that fits into one block
-has nothing to exchange and is finished after the first pass.
+Random jumps reach all of a client's activities alike, so the scores are proportional to the
+solution of `visits = 1 + what the edges bring in`. That needs no sum over a client until the very
+end, and is iterated for all clients at once: one join and one aggregation per step.
 """
 
-from collections.abc import Callable
 from contextlib import ExitStack
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.joins import join_lookup
+from tallyspan.joins import with_group_totals
 from tallyspan.operators.journeys import steps
-from tallyspan.storage.scratch import checkpointed, staged
+from tallyspan.storage.scratch import saved, staged
 
 DAMPING = 0.85
-MAX_BLOCK_EDGES = 1_000_000
-MAX_PASSES = 300
-
-_SCORES = (
-    "client STRING, block BIGINT, activity STRING, has_exit BOOLEAN, before DOUBLE, score DOUBLE"
-)
-
-
-def activity_rank(
-    events: DataFrame, tolerance: float = 1e-10, max_block_edges: int = MAX_BLOCK_EDGES
-) -> DataFrame:
-    """Each activity's stationary probability; a client's scores sum to 1."""
-    moves = checkpointed(steps(events, "activity").groupBy("client", "source", "target").count())
-    sizes = moves.groupBy("client").agg(F.ceil(F.count("*") / max_block_edges).alias("n_blocks"))
-    nodes, edges = _graph(join_lookup(moves, sizes, ["client"]))
-    scores = _normalised(checkpointed(_solve_blocks(nodes.withColumn("inflow", F.lit(1.0)), edges)))
-
-    split = sizes.where(F.col("n_blocks") > 1).select("client")
-    if not split.isEmpty():
-        split_scores = join_lookup(scores, split, ["client"], "left_semi")
-        split_edges = join_lookup(edges, split, ["client"], "left_semi")
-        settled = _exchange_until_settled(split_scores, split_edges, tolerance)
-        scores = join_lookup(scores, split, ["client"], "left_anti").unionByName(settled)
-    return scores.select("client", "activity", "score")
-
-
-def _graph(moves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes, and the edges with the `chance` that the walk takes them, each with blocks."""
-
-    def block_of(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.col("n_blocks"))
-
-    real_moves = moves.dropna(subset="source")
-    exits = real_moves.groupBy("client", "source").agg(F.sum("count").alias("n_exits"))
-    edges = join_lookup(real_moves, exits, ["client", "source"]).select(
-        "client",
-        "source",
-        "target",
-        (DAMPING * F.col("count") / F.col("n_exits")).alias("chance"),
-        block_of("target").alias("block"),
-        (block_of("source") == block_of("target")).alias("is_inner"),
-    )
-    nodes = (
-        moves.select("client", block_of("target").alias("block"), F.col("target").alias("activity"))
-        .distinct()
-        .join(exits.toDF("client", "activity", "n_exits"), ["client", "activity"], "left")
-        .withColumns({"has_exit": F.col("n_exits").isNotNull(), "score": F.lit(0.0)})
-    )
-    return nodes, edges
-
-
-def _exchange_until_settled(scores: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
-    with ExitStack() as passes:
-        edges = passes.enter_context(staged(edges))
-        for _ in range(MAX_PASSES):
-            solved = _solve_blocks(_with_inflow(scores, edges), edges)
-            scores = _normalised(passes.enter_context(staged(solved)))
-            if scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] < tolerance:
-                return checkpointed(scores)
-    raise RuntimeError(f"activity scores did not settle within {MAX_PASSES} passes")
-
-
-def _with_inflow(scores: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add what reaches each node by random jumps and over the edges from other blocks."""
-    jumping = F.col("score") * F.when(F.col("has_exit"), 1 - DAMPING).otherwise(1.0)
-    jumps = scores.groupBy("client").agg(F.avg(jumping).alias("jumped"))
-    sources = scores.select("client", F.col("activity").alias("source"), "score")
-    walks = (
-        join_lookup(edges.where(~F.col("is_inner")), sources, ["client", "source"])
-        .groupBy("client", F.col("target").alias("activity"))
-        .agg(F.sum(F.col("score") * F.col("chance")).alias("walked"))
-    )
-    return (
-        join_lookup(scores, jumps, ["client"])
-        .join(walks, ["client", "activity"], "left")
-        .withColumn("inflow", F.col("jumped") + F.coalesce("walked", F.lit(0.0)))
-    )
+EDGES_PER_PART = 1_000_000
 
+_STEPS_PER_JOB = 12
+_NODE = ("client", "activity")
 
-def _normalised(scores: DataFrame) -> DataFrame:
-    totals = scores.groupBy("client").agg(F.sum("score").alias("total"))
-    scaled = join_lookup(scores, totals, ["client"])
-    return scaled.withColumn("score", F.col("score") / F.col("total")).drop("total")
 
+def activity_rank(events: DataFrame, tolerance: float = 1e-11) -> DataFrame:
+    """Each activity's stationary probability; a client's scores sum to 1.
 
-def _solve_blocks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    block_nodes = nodes.select(
-        "client", "block", "activity", "has_exit", F.col("score").alias("before"), "inflow"
-    )
-    inner_edges = edges.where("is_inner").select(
-        F.col("client").alias("edge_client"),
-        F.col("block").alias("edge_block"),
-        "source",
-        "target",
-        "chance",
-    )
-    return (
-        block_nodes.groupBy("client", "block")
-        .cogroup(inner_edges.groupBy("edge_client", "edge_block"))
-        .applyInArrow(_block_solver(precision=1e-14), _SCORES)
-    )
+    The iteration ends once a dozen steps change no score by more than the share `tolerance`.
+    """
+    moves = steps(events, "activity").groupBy("client", "source", "target").count()
+    with staged(moves) as moves, staged(_edges(moves)) as edges:
+        visits = _settled_visits(edges, tolerance)
+    totals = with_group_totals(visits, ["client"], "activity", total=(F.sum, "visits"))
+    return totals.select(*_NODE, (F.col("visits") / F.col("total")).alias("score"))
 
 
-def _block_solver(precision: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function that follows a block's inflow along its edges until next to nothing is left.
+def _edges(moves: DataFrame) -> DataFrame:
+    """Each edge with the `chance` that the walk takes it from its `activity` to its `target`.
 
-    Being nested, it is shipped by value, and executors need not have this package installed.
+    An activity's edges are split into parts of bounded size. It also has an edge to itself that is
+    never taken, which keeps it in every step and tells into how many parts to send its visits.
     """
-
-    def solve(nodes: pa.Table, edges: pa.Table) -> pa.Table:
-        source = pc.index_in(edges["source"], nodes["activity"]).to_numpy()
-        target = pc.index_in(edges["target"], nodes["activity"]).to_numpy()
-        chance = edges["chance"].to_numpy()
-        score = moving = nodes["inflow"].to_numpy()
-        while moving.sum() > precision * score.sum():
-            moving = np.bincount(target, moving[source] * chance, minlength=len(score))
-            score = score + moving
-        return nodes.drop_columns("inflow").append_column("score", pa.array(score))
-
-    return solve
+    counted = with_group_totals(
+        moves.dropna(subset="source").withColumnRenamed("source", "activity"),
+        _NODE,
+        "target",
+        n_exits=(F.sum, "count"),
+        n_edges=(F.sum, F.lit(1)),
+    ).withColumn("n_parts", F.ceil(F.col("n_edges") / EDGES_PER_PART))
+    taken = counted.select(
+        *_NODE,
+        "target",
+        F.pmod(F.xxhash64("target"), F.col("n_parts")).alias("part"),
+        (DAMPING * F.col("count") / F.col("n_exits")).alias("chance"),
+    )
+    loops = (
+        counted.select(*_NODE, "n_parts")
+        .union(moves.select("client", "target", F.lit(1)))
+        .groupBy(*_NODE)
+        .agg(F.max("n_parts").alias("n_parts"))
+        .withColumns({"target": F.col("activity"), "part": F.lit(0), "chance": F.lit(0.0)})
+    )
+    return taken.unionByName(loops, allowMissingColumns=True)
+
+
+def _settled_visits(edges: DataFrame, tolerance: float) -> DataFrame:
+    visits = edges.dropna(subset="n_parts").select(*_NODE, "n_parts", F.lit(1.0).alias("visits"))
+    has_parts = not edges.where(F.col("n_parts") > 1).isEmpty()
+    change = F.max(1 - F.col("before") / F.col("visits"))
+    with ExitStack() as latest:
+        while True:
+            before = visits.select(*_NODE, F.col("visits").alias("before"))
+            for _ in range(_STEPS_PER_JOB):
+                visits = _step(visits, edges, has_parts)
+            with latest.pop_all():
+                visits = latest.enter_context(staged(visits))
+                if (visits.join(before, list(_NODE)).agg(change).first()[0] or 0) <= tolerance:
+                    return saved(visits)
+
+
+def _step(visits: DataFrame, edges: DataFrame, has_parts: bool) -> DataFrame:
+    """Without parts, a step's sums already lie where the next step joins them."""
+    sent, keys = visits.select(*_NODE, "visits"), list(_NODE)
+    if has_parts:
+        part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+        sent, keys = visits.select(*_NODE, "visits", part), [*_NODE, "part"]
+    arriving = F.sum(F.col("visits") * F.col("chance"))
+    return (
+        edges.join(sent.hint("shuffle_hash"), keys)
+        .groupBy("client", F.col("target").alias("activity"))
+        .agg(F.max("n_parts").alias("n_parts"), (1 + arriving).alias("visits"))
+    )

@@ -3,13 +3,15 @@
 Joining questions to events would repeat a large account's events for every question about it.
 Instead, a value is counted on the last day it was seen before the run date, which is the one
 day `d` with `d < as_of <= next day seen`. Events are first reduced to counts per account and
-pair of such days, so the work per account is bounded by the calendar and not by its size.
+pair of such days, so the work per account is bounded by the calendar and not by its size. Those
+pairs meet the account's run dates day by day, so a large account is spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspan.joins import join_null_safe, pruned_to
+from tallyspan.joins import join_null_safe, join_salted, pruned_to
+from tallyspan.storage.scratch import checkpointed
 
 _ACCOUNT = ("client", "account_id")
 _QUESTION = (*_ACCOUNT, "as_of", "days_back")
@@ -21,12 +23,12 @@ def answer_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     is_valid = F.col("as_of").isNotNull() & (F.coalesce("days_back", F.lit(0)) >= 1)
     questions = requests.where(is_valid).select(*_QUESTION).distinct()
     run_dates = questions.groupBy(*_ACCOUNT, "as_of").agg(F.max("days_back").alias("days_back"))
-    sightings = _values_by_consecutive_days(pruned_to(events, questions, _ACCOUNT))
+    sightings = checkpointed(_values_by_consecutive_days(pruned_to(events, questions, _ACCOUNT)))
 
     is_in_window = F.datediff("as_of", "event_date").between(1, F.col("days_back"))
     is_last_before_run = F.col("next_date").isNull() | (F.col("next_date") >= F.col("as_of"))
     last_seen_on = (
-        join_null_safe(sightings, run_dates, _ACCOUNT, "inner")
+        join_salted(sightings, run_dates, _ACCOUNT, spread_by="event_date")
         .where(is_in_window & is_last_before_run)
         .groupBy(*_ACCOUNT, "as_of", "event_date")
         .agg(*_totals())

@@ -1,4 +1,4 @@
-"""The iterative operators, on graphs that need many passes or many blocks."""
+"""The iterative operators, on graphs that need many passes or have busy nodes."""
 
 import random
 from datetime import datetime, timedelta
@@ -22,8 +22,9 @@ def test_long_chains_and_busy_users_form_whole_groups(spark):
     )
 
 
-@pytest.mark.parametrize("max_block_edges", [10_000, 60])
-def test_rank_is_the_stationary_distribution(spark, max_block_edges):
+@pytest.mark.parametrize("edges_per_part", [10_000, 3])
+def test_rank_is_the_stationary_distribution(spark, monkeypatch, edges_per_part):
+    monkeypatch.setattr("tallyspan.operators.centrality.EDGES_PER_PART", edges_per_part)
     n = 14
     weights = np.random.default_rng(5).integers(0, 4, (n, n)) * (1 - np.eye(n, dtype=int))
     weights[:2] = 0
@@ -41,5 +42,5 @@ def test_rank_is_the_stationary_distribution(spark, max_block_edges):
     stationary = np.linalg.matrix_power(DAMPING * follow + (1 - DAMPING) / n, 500)[0]
     expected = {"only": 1.0, **{str(activity): score for activity, score in enumerate(stationary)}}
 
-    ranked = activity_rank(frame(spark, given), max_block_edges=max_block_edges)
+    ranked = activity_rank(frame(spark, given))
     assert dict(ranked.select("activity", "score").collect()) == pytest.approx(expected, abs=1e-9)
