@@ -23,8 +23,9 @@ WITH audience AS (
     FROM analytics
     GROUP BY client, account_id
 )
-SELECT *, try_divide(monthly_users, yearly_users) AS active_share
-FROM audience JOIN traffic USING (client, account_id)
+SELECT audience.*, n_events, last_active, try_divide(monthly_users, yearly_users) AS active_share
+FROM audience JOIN traffic
+    ON audience.client = traffic.client AND audience.account_id <=> traffic.account_id
 """
 
 

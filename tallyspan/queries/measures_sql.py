@@ -85,6 +85,6 @@ SELECT client, account_id,
     count(DISTINCT user_id) FILTER (event_date >= {AS_OF} - 30) AS monthly_users,
     count(DISTINCT user_id) AS yearly_users, count(*) AS n_events, max(event_date) AS last_active,
     monthly_users / nullif(yearly_users, 0) AS active_share
-FROM usage_events WHERE account_id IS NOT NULL AND {AS_OF} - event_date BETWEEN 1 AND 365
+FROM usage_events WHERE {AS_OF} - event_date BETWEEN 1 AND 365
 GROUP BY client, account_id
 """
