@@ -8,14 +8,25 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspan.functions.lookback import DEFAULT_WINDOWS, dated
-from tallyspan.plans import daily, incremental, ingest, removal, results, stores, views, year
+from tallyspan.plans import (
+    daily,
+    deliveries,
+    incremental,
+    ingest,
+    removal,
+    results,
+    screening,
+    stores,
+    views,
+    year,
+)
 from tallyspan.sources.minute_files import files_of_days, stream_files
-from tallyspan.sources.tables import TABLE_SCHEMAS
+from tallyspan.sources.tables import TABLE_SCHEMAS, is_packed
 from tallyspan.spans import Span
 from tallyspan.storage.csv_export import export_results
 from tallyspan.storage.housekeeping import obsolete_folders
 from tallyspan.storage.warehouse import Warehouse
-from tallyspan.streaming.minute_files import ingest_files, pack_files
+from tallyspan.streaming.minute_files import ingest_files
 from tallyspan.streaming.runner import run_available
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
@@ -33,7 +44,7 @@ _OPTIONS = {
     "--run-at": {"type": datetime.fromisoformat, "required": True, "help": "UTC time of the run"},
     "--windows": {"type": int, "nargs": "+", "default": DEFAULT_WINDOWS, "help": "lengths in days"},
     "--csv-snapshots": {"help": "root of yearly CSV snapshots from which to continue"},
-    "--export-to": {"help": "root of the CSV result folders (default: <warehouse>/exports)"},
+    "--export-to": {"help": "root of the CSV result folders (default: in the warehouse)"},
     "--output": {"help": "new folder for the whole result as CSV (default: print the first rows)"},
     "statement": {"help": "SQL over analytics, usage_results and the view of each measure"},
 }
@@ -88,14 +99,32 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _pack(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Add the minute files that landed since the last call to <warehouse>/minute_files.parquet."""
-    spark = warehouse.spark
-    run_available(spark, pack_files(warehouse, stream_files(spark, args.input)))
+    ingest.pack_files(warehouse, args.input, args.from_day)
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Stream the minute files that landed since the last call into the counted usage store."""
-    spark = warehouse.spark
-    run_available(spark, ingest_files(warehouse, stream_files(spark, args.input)))
+    spark, packed = warehouse.spark, args.input
+    if not is_packed(packed):
+        _pack(warehouse, args)
+        packed = warehouse.packed_files
+    run_available(spark, ingest_files(warehouse, stream_files(spark, packed)))
+
+
+def _older_reports(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Deliver the three reports in their older form as CSV, straight from the minute files."""
+    root = args.export_to or f"{warehouse.root}/older_reports"
+    deliveries.deliver_older_reports(warehouse.spark, args.input, root, args.as_of, args.windows)
+
+
+def _screen(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Set aside the events of users who act faster than a person can."""
+    screening.screen_automated_users(warehouse, _events(warehouse, args))
+
+
+def _expire_states(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Drop the saved states that only runs before the given run date would need."""
+    incremental.expire_states(warehouse, args.as_of)
 
 
 def _build_usage(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -141,8 +170,11 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "rebuild": (_rebuild, "--input --as-of"),
     "export": (_export, "--as-of --export-to"),
     "compact": (_compact, "--input --from-day"),
-    "pack": (_pack, "--input"),
-    "ingest": (_ingest, "--input"),
+    "pack": (_pack, "--input --from-day"),
+    "ingest": (_ingest, "--input --from-day"),
+    "older-reports": (_older_reports, "--input --as-of --windows --export-to"),
+    "screen": (_screen, "--events"),
+    "expire-states": (_expire_states, "--as-of"),
     "build-usage": (_build_usage, "--events --from-day"),
     "retain": (_retain, "--as-of"),
     "erase": (_erase, "--requests --as-of"),

@@ -55,6 +55,12 @@ def time_slot(ts: Column, seconds: int) -> Column:
     return F.floor((day * 86_400 + second_of_day) / seconds)
 
 
+def epoch_micros(ts: Column) -> Column:
+    """The microseconds from the start of 1970 to `ts`."""
+    seconds = (ts - utc_literal(datetime(1970, 1, 1))).cast("decimal(19,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
 def millis_between(start: Column, end: Column) -> Column:
     """The floor of the milliseconds from `start` to `end`."""
     return F.floor((end - start).cast("decimal(18,6)") * 1000).cast("long")

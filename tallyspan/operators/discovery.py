@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspan.functions.lookback import Windows, age_on, checked_windows
 from tallyspan.sources.minute_files import event_files, path_piece, with_path_columns
 
 MINUTES_PER_DAY = 1440
@@ -40,6 +41,16 @@ def day_folders(files: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
+def windows_with_days(folders: DataFrame, as_of: date, windows: Windows) -> DataFrame:
+    """Per client and window, whether it `has_days`: a folder from its first day through `as_of`."""
+    age = age_on(as_of)
+    ages = folders.groupBy("client").agg(F.min(F.when(age >= 0, age)).alias("age"))
+    has_days = F.coalesce(F.col("age") <= F.col("days_back"), F.lit(False))
+    return ages.withColumn("days_back", F.explode(F.lit(list(checked_windows(windows))))).select(
+        "client", "days_back", has_days.alias("has_days")
+    )
+
+
 def rejected_folders(files: DataFrame) -> DataFrame:
     """Each client's folders whose name is no date, with the files that they keep unread."""
     return (

@@ -21,15 +21,16 @@ from tallyspan.joins import join_lookup
 from tallyspan.operators import local_time
 from tallyspan.operators.last_seen import measures_of_state
 from tallyspan.operators.measures import all_measures, overall_measures
+from tallyspan.plans.deliveries import check_windows
 from tallyspan.plans.ingest import parsed_events
-from tallyspan.plans.results import publish
+from tallyspan.plans.results import publish, publish_for_clients
 from tallyspan.plans.stores import merge_local_usage, report_missing_zones
 from tallyspan.plans.views import register_events
 from tallyspan.plans.year import Year, last_seen_of, roll_forward
-from tallyspan.sources.minute_files import files_of_days, parse_events
+from tallyspan.schemas import EVENT_COLUMNS
+from tallyspan.sources.minute_files import events_among, files_of_days, parse_documents
 from tallyspan.storage.csv_export import export_results
 from tallyspan.storage.scratch import checkpointed
-from tallyspan.storage.updates import replace_client_days
 from tallyspan.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,12 +56,16 @@ def run_daily(
 
     A first run reads the whole year. Later ones read only the days that the last snapshot lacks,
     and merge them into that snapshot's last-seen state, from which the measures are counted.
+    Each client window without a day folder is logged. Result folders are written in parallel, so
+    one may hold several CSV files.
     """
     windows = windows_within_year(windows)
+    check_windows(warehouse.spark, input_root, as_of, windows)
     year = roll_forward(warehouse, input_root, as_of, csv_root)
     log.info("built %s from %s", year.span.name, year.source.name if year.source else "raw files")
     results = publish(warehouse, as_of, measures_of_state(last_seen_of(warehouse, year), windows))
-    export_results(results, export_root or warehouse.export_root, lambda client: as_of)
+    root = export_root or warehouse.export_root
+    export_results(results, root, lambda client: as_of, one_file_each=False)
     return DailyRun(results, year)
 
 
@@ -92,19 +97,19 @@ def run_daily_local(
         )
     )
     dated = join_lookup(usage.withColumnRenamed("local_date", "event_date"), run_dates, ["client"])
-    table = warehouse.results
-    replace_client_days(table, all_measures(dated, F.col("as_of"), windows), run_dates)
+    publish_for_clients(warehouse, run_dates, all_measures(dated, F.col("as_of"), windows))
 
-    published = table.read(table.partitions_of(run_dates))
+    published = warehouse.results.read(warehouse.results.partitions_of(run_dates))
     results = join_lookup(published, run_dates, ["client", "as_of"], "left_semi")
-    export_results(results, export_root or warehouse.export_root, dict(run_dates.collect()).get)
+    root = export_root or warehouse.export_root
+    export_results(results, root, dict(run_dates.collect()).get, one_file_each=False)
     return results
 
 
 def day_usage(spark: SparkSession, input_root: str, day: date) -> DataFrame:
     """The measures of one day's folders alone, whose events are also offered as a view."""
-    events = parse_events(files_of_days(spark, input_root, day, day))
-    register_events(events)
+    events = events_among(parse_documents(files_of_days(spark, input_root, day, day)))
+    register_events(events.select("path", *EVENT_COLUMNS, "further_fields"))
     totals = overall_measures(events)
     return totals.select("client", F.lit(day).alias("event_date"), *totals.columns[1:])
 

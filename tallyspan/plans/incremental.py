@@ -1,7 +1,8 @@
 """Runs that continue from saved state instead of reading the year again.
 
 Each run date's state is a version of its own, derived from the latest earlier one. A run that
-stops leaves that earlier state as it was, and repeating a run derives the same state again.
+stops leaves that earlier state as it was, and repeating a run derives the same state again. No run
+drops a state; that is what `expire_states` is for.
 """
 
 from datetime import date, datetime, time
@@ -19,8 +20,6 @@ from tallyspan.schemas import DAILY_USAGE_COLUMNS
 from tallyspan.storage.tables import Table
 from tallyspan.storage.warehouse import Warehouse
 
-EARLIER_STATES_KEPT = 7
-
 
 def run_start(as_of: date) -> datetime:
     """The UTC instant at which the run of `as_of` stops waiting for events."""
@@ -50,7 +49,7 @@ def run_incremental(
 
 def save_last_seen(warehouse: Warehouse, events: DataFrame, as_of: date) -> DataFrame:
     """Build and save the last-seen state of `as_of` from scratch."""
-    warehouse.last_seen.put(as_of, build_state(events, as_of))
+    _save_state(warehouse.last_seen, as_of, build_state(events, as_of))
     return warehouse.last_seen.read([as_of])
 
 
@@ -70,12 +69,20 @@ def advance_last_seen(warehouse: Warehouse, new_events: DataFrame, as_of: date)
     return states.read([as_of])
 
 
+def expire_states(warehouse: Warehouse, first_repeatable: date) -> None:
+    """Drop the saved states that no run from `first_repeatable` on continues from."""
+    for states in (warehouse.run_state, warehouse.last_seen):
+        states.drop([day for day in states.partitions() if day < str(first_repeatable)][:-1])
+
+
 def _save_state(states: Table, as_of: date, rows: DataFrame) -> None:
-    states.put(as_of, rows)
-    earlier = [run_date for run_date in states.partitions() if run_date < str(as_of)]
-    states.drop(earlier[:-EARLIER_STATES_KEPT])
+    """The note outlives the state, so that a later run can tell that it is missing."""
+    states.put(as_of, rows, {str(as_of): "ran"})
 
 
 def _previous_run(states: Table, as_of: date) -> date | None:
-    saved = map(date.fromisoformat, states.partitions())
-    return max((run_date for run_date in saved if run_date < as_of), default=None)
+    manifest = states.manifest()
+    earlier = [day for day in (*manifest.partitions, *manifest.notes) if day < str(as_of)]
+    if earlier and max(earlier) not in manifest.partitions:
+        raise LookupError(f"the run of {as_of} needs the state of {max(earlier)}, which is gone")
+    return date.fromisoformat(max(earlier)) if earlier else None

@@ -2,18 +2,21 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.functions.json_values import without_fields
 from tallyspan.operators.quality import damaged_files
-from tallyspan.sources import csv_snapshots
-from tallyspan.sources.minute_files import EVENT_FIELDS, event_files, events_among, parse_documents
+from tallyspan.schemas import EVENT_COLUMNS
+from tallyspan.sources import csv_snapshots, minute_files
+from tallyspan.sources.file_tree import FileTree
+from tallyspan.sources.minute_files import event_files, events_among, parse_documents
 from tallyspan.spans import Span
-from tallyspan.storage.scratch import staged
+from tallyspan.storage.files import Folder
+from tallyspan.storage.scratch import saved, staged
 from tallyspan.storage.updates import insert_missing, replace_client_days
 from tallyspan.storage.warehouse import Warehouse
 
@@ -33,8 +36,37 @@ class Parsed:
 @contextmanager
 def parsed_events(warehouse: Warehouse, files: DataFrame) -> Iterator[Parsed]:
     """The events of minute files, readable within the block; corrupt documents are set aside."""
-    with _staged_documents(parse_documents(files)) as documents:
-        yield Parsed(events_among(documents), _quarantine(warehouse, documents))
+    with staged(_documents(files).drop("further_fields")) as documents:
+        yield Parsed(events_among(documents), quarantine(warehouse, documents.where("is_corrupt")))
+
+
+def read_events(files: DataFrame) -> Parsed:
+    """The events of minute files, parsed once; the number of corrupt documents is logged."""
+    documents = saved(parse_documents(files).select("path", *EVENT_COLUMNS, "is_corrupt"))
+    n_corrupt = documents.where("is_corrupt").count()
+    log.log(logging.WARNING if n_corrupt else logging.INFO, "%d corrupt documents", n_corrupt)
+    return Parsed(events_among(documents).drop("is_corrupt"), n_corrupt)
+
+
+def pack_files(warehouse: Warehouse, input_root: str, first: date = date.min) -> None:
+    """Add the files of the day folders from `first` on to the packed table, unparsed and each once.
+
+    Any job takes that table as its input root, and then need not list or open files one by one.
+    The table is also the record of what was taken, so a stopped run is simply repeated.
+    """
+    spark, packed = warehouse.spark, warehouse.packed_files
+    tree = FileTree(spark, input_root)
+    if not Folder(spark, packed).exists(""):
+        tree.read_group([]).drop("n_bytes").write.parquet(packed)
+    for folders in tree.groups(minute_files.day_folders_of(tree, first)):
+        in_range = F.col("path").between(min(folders), max(f"{folder}0" for folder in folders))
+        taken = minute_files.list_files(spark, packed).select("path").where(in_range)
+        new = tree.read_group(folders).join(taken, "path", "left_anti")
+        folder = F.substring_index("path", "/", 2)
+        if since := dict(new.groupBy(folder).agg(F.min("arrived_at")).collect()):
+            recent = tree.read_group(list(since), min(since.values())).drop("n_bytes")
+            files = recent.join(taken, "path", "left_anti").hint("rebalance")
+            files.sortWithinPartitions("arrived_at").write.parquet(packed, "append")
 
 
 @contextmanager
@@ -53,20 +85,18 @@ def compact_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     Good events of damaged files are stored like any other, and corrupt documents go to the
     quarantine table. Returns the report of the damaged files.
     """
-    further_fields = F.when(~F.col("is_corrupt"), without_fields(F.col("document"), EVENT_FIELDS))
-    parsed = parse_documents(files).withColumn("further_fields", further_fields)
-    with _staged_documents(parsed) as documents:
-        _quarantine(warehouse, documents)
+    with staged(_documents(files)) as documents:
+        quarantine(warehouse, documents.where("is_corrupt"))
         replace_client_days(warehouse.compacted_events, events_among(documents), event_files(files))
         return warehouse.save_report("damaged_files", damaged_files(documents))
 
 
 def compaction_report(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Per client day of `files`: what went into the compaction, and what the tables now hold."""
+    """Per client day of listed `files`: what went into the compaction, and what is now stored."""
     inputs = (
         event_files(files)
         .groupBy(*_CLIENT_DAY)
-        .agg(F.count("*").alias("n_files"), F.sum(F.octet_length("content")).alias("n_bytes"))
+        .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
     )
     store = warehouse.compacted_events
     stored = (
@@ -87,15 +117,17 @@ def import_snapshots(warehouse: Warehouse, csv_root: str) -> int:
         return parsed.n_rejected
 
 
-def _staged_documents(documents: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Stage parsed documents; only the corrupt ones keep their text."""
-    return staged(documents.withColumn("document", F.when(F.col("is_corrupt"), F.col("document"))))
-
-
-def _quarantine(warehouse: Warehouse, documents: DataFrame) -> int:
-    corrupt = documents.where("is_corrupt").withColumn("month", F.trunc("event_date", "month"))
+def quarantine(warehouse: Warehouse, corrupt: DataFrame) -> int:
+    """Set `corrupt` documents aside, each once, and return their number."""
     n_corrupt = corrupt.count()
     if n_corrupt:
         log.warning("set %d corrupt documents aside", n_corrupt)
-        insert_missing(warehouse.quarantine, corrupt)
+        month = F.trunc("event_date", "month")
+        insert_missing(warehouse.quarantine, corrupt.withColumn("month", month))
     return n_corrupt
+
+
+def _documents(files: DataFrame) -> DataFrame:
+    """The parsed documents, of which only the corrupt ones keep their text."""
+    text = F.when(F.col("is_corrupt"), F.col("document"))
+    return parse_documents(files).withColumn("document", text)

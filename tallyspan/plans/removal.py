@@ -1,7 +1,7 @@
 """Jobs that take data out of the stores: by age, and at a user's request.
 
-Removed rows vanish from the tables at once. Their former files stay in storage until they are
-purged; `tallyspan.storage.housekeeping` lists them.
+Removed rows vanish from the tables at once, also for tools that read them by path. Their former
+files are set aside until they are purged; `tallyspan.storage.housekeeping` lists them.
 """
 
 from datetime import date
@@ -13,7 +13,8 @@ from tallyspan.functions.lookback import YEAR_DAYS, days_before
 from tallyspan.joins import join_lookup
 from tallyspan.operators.last_seen import build_state
 from tallyspan.plans.stores import rows_per_client_day
-from tallyspan.storage.scratch import staged
+from tallyspan.storage.housekeeping import set_aside_unused
+from tallyspan.storage.scratch import checkpointed, staged
 from tallyspan.storage.tables import Table
 from tallyspan.storage.warehouse import Warehouse
 
@@ -23,11 +24,11 @@ _USER = ["client", "user_id"]
 def retain_year(store: Table, as_of: date) -> DataFrame:
     """Drop the days more than a year before `as_of`, and report each client day's rows."""
     oldest_kept = days_before(as_of, YEAR_DAYS)
-    before = store.read()
+    before = checkpointed(rows_per_client_day(store.read(), "n_before"))
     store.drop(day for day in store.partitions() if day < str(oldest_kept))
+    set_aside_unused(store)
     return (
-        rows_per_client_day(before, "n_before")
-        .join(rows_per_client_day(store.read(), "n_after"), ["client", "event_date"], "left")
+        before.join(rows_per_client_day(store.read(), "n_after"), ["client", "event_date"], "left")
         .fillna({"n_after": 0})
         .withColumn("expired", F.col("event_date") < oldest_kept)
     )
@@ -39,7 +40,7 @@ def erasure_log(warehouse: Warehouse) -> Table:
 
 
 def erase_users(warehouse: Warehouse, requests: DataFrame, as_of: date) -> None:
-    """Remove the requested users from the daily usage store, rewriting only their days.
+    """Remove the requested users from the daily usage store, rewriting only their client days.
 
     The last-seen state of `as_of` is rebuilt from the cleaned store, and replaces all saved ones,
     which still name the users. The log is written first, while their rows can be counted.
@@ -51,6 +52,9 @@ def erase_users(warehouse: Warehouse, requests: DataFrame, as_of: date) -> None:
         n_rows = user_days.groupBy(*_USER).agg(F.sum("count").alias("n_rows"))
         unlogged = requests.join(audit.read(), "request_id", "left_anti")
         audit.append(unlogged.join(n_rows, _USER, "left").fillna({"n_rows": 0}))
-        days = store.partitions_of(user_days)
-    store.replace(join_lookup(store.read(days), users, _USER, "left_anti"), days)
+        touched = user_days.select(*store.partition_by).distinct().collect()
+    cleaned = join_lookup(store.read_folders(touched), users, _USER, "left_anti")
+    store.replace_folders(cleaned, touched)
     warehouse.last_seen.overwrite(build_state(store.read(), as_of))
+    for table in (store, warehouse.last_seen):
+        set_aside_unused(table)

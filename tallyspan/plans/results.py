@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import DEFAULT_WINDOWS, Windows, checked_windows, in_window
 from tallyspan.functions.times import utc_literal
-from tallyspan.joins import join_null_safe, pruned_to
+from tallyspan.joins import join_lookup, join_null_safe
 from tallyspan.operators.last_seen import last_seen_by_run
 from tallyspan.operators.measures import all_measures, changed_results, measures_of_ages
 from tallyspan.schemas import RESULT_KEY
+from tallyspan.storage.housekeeping import set_aside_unused
 from tallyspan.storage.scratch import staged
+from tallyspan.storage.updates import replace_client_days
 from tallyspan.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,8 +22,16 @@ log = logging.getLogger(__name__)
 
 def publish(warehouse: Warehouse, as_of: date, results: DataFrame) -> DataFrame:
     """Replace the results of one run date, for all clients, and return them as published."""
-    warehouse.results.put(as_of, results)
-    return warehouse.results.read([as_of])
+    table = warehouse.results
+    table.put(as_of, results)
+    set_aside_unused(table)
+    return table.read([as_of])
+
+
+def publish_for_clients(warehouse: Warehouse, run_dates: DataFrame, results: DataFrame) -> None:
+    """Replace the results of some pairs of `client` and `as_of`, and touch no others."""
+    replace_client_days(warehouse.results, results, run_dates)
+    set_aside_unused(warehouse.results)
 
 
 def publish_measures(
@@ -75,16 +85,20 @@ def restate(
 ) -> DataFrame:
     """Correct a run date's results for the events that arrived since `published_at`.
 
-    Only accounts with such events need to be computed again. Returns the figures that changed,
-    which are also kept as a report.
+    Only accounts with such events are computed again, and only clients with a change rewritten.
+    Returns the figures that changed, which are also kept as a report.
     """
     windows = checked_windows(windows)
     recent = events.where(in_window(as_of, windows[-1]))
     late = recent.where(F.col("arrived_at") >= utc_literal(published_at))
     published = published_results(warehouse, as_of)
-    restated = all_measures(pruned_to(recent, late, ("client", "account_id")), as_of, windows)
-    changes = warehouse.save_report(f"restated/{as_of}", changed_results(published, restated))
-    unchanged = join_null_safe(published, changes.select(*RESULT_KEY), RESULT_KEY, "left_anti")
+    account = ("client", "account_id")
+    with staged(late.select(*account).distinct()) as accounts:
+        restated = all_measures(join_lookup(recent, accounts, account, "left_semi"), as_of, windows)
+        changes = warehouse.save_report(f"restated/{as_of}", changed_results(published, restated))
+    run_dates = changes.select("client", "as_of").distinct()
+    concerned = join_lookup(published, run_dates, run_dates.columns, "left_semi")
+    unchanged = join_null_safe(concerned, changes.select(*RESULT_KEY), RESULT_KEY, "left_anti")
     corrected = changes.select(*RESULT_KEY, F.col("n_restated").alias("n"))
-    publish(warehouse, as_of, unchanged.unionByName(corrected))
+    publish_for_clients(warehouse, run_dates, unchanged.unionByName(corrected))
     return changes

@@ -1,6 +1,7 @@
 """Named views for analysts' own SQL, and the account report that is drawn from them.
 
-    analytics            events; `date` (text) and `to_date` are older names of `event_date`
+    analytics            events; `date` (text) and `to_date` are older names of `event_date`, and
+                         `fields` opens their further JSON fields: `fields:device::string`
     usage_results        all published measures as one long table
     activities_per_user  one view per measure
     modules_per_user
@@ -49,9 +50,10 @@ GROUP BY client, account_id
 
 
 def register_events(events: DataFrame) -> None:
-    """Offer `events` as the view `analytics`."""
+    """Offer `events`, with JSON text in `further_fields` or `props`, as the view `analytics`."""
     older_names = {"date": F.col("event_date").cast("string"), "to_date": F.col("event_date")}
-    events.withColumns(older_names).createOrReplaceTempView("analytics")
+    fields = F.try_parse_json("props" if "props" in events.columns else "further_fields")
+    events.withColumns({**older_names, "fields": fields}).createOrReplaceTempView("analytics")
 
 
 def register_views(warehouse: Warehouse, events: DataFrame, as_of: date) -> None:

@@ -1,5 +1,6 @@
 """The snapshot of the rolling year: built from raw files once, then moved on day by day."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,18 +10,22 @@ from pyspark.sql import functions as F
 from tallyspan.functions.lookback import dated
 from tallyspan.operators.last_seen import build_state, merge_state
 from tallyspan.operators.snapshots import reconcile
-from tallyspan.plans.ingest import parsed_events, parsed_snapshots
-from tallyspan.schemas import EVENT_COLUMNS
+from tallyspan.plans.ingest import quarantine
 from tallyspan.sources import csv_snapshots
-from tallyspan.sources.minute_files import files_of_days, parse_events
+from tallyspan.sources.minute_files import files_of_days, parse_documents, parse_events
 from tallyspan.spans import Span, best_start
-from tallyspan.storage.tables import Notes
+from tallyspan.storage.tables import Notes, Partitions
 from tallyspan.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Year:
-    """A saved rolling year, the snapshot from which it continued, and the input left out."""
+    """A saved rolling year, the snapshot from which it continued, and the input left out.
+
+    Events from minute files have their `further_fields`; CSV snapshots hold none.
+    """
 
     span: Span
     events: DataFrame
@@ -38,12 +43,10 @@ class Year:
 def rebuild_year(warehouse: Warehouse, input_root: str, as_of: date) -> Year:
     """Build the snapshot of `as_of` from the raw files alone. An empty year writes none."""
     span = Span.year_before(as_of)
-    snapshot = warehouse.snapshot(span)
     files = files_of_days(warehouse.spark, input_root, span.first, span.last)
-    with parsed_events(warehouse, files) as new:
-        if snapshot.partitions() or not new.rows.isEmpty():
-            snapshot.overwrite(new.rows)
-        return Year(span, snapshot.read(), n_corrupt=new.n_rejected)
+    if not warehouse.snapshot(span).partitions() and files.isEmpty():
+        return Year(span, warehouse.snapshot(span).read())
+    return _write_snapshot(warehouse, span, parse_documents(files))
 
 
 def roll_forward(
@@ -61,19 +64,19 @@ def roll_forward(
         return rebuild_year(warehouse, input_root, as_of)
 
     span = Span.year_before(as_of)
-    snapshot, n_malformed = warehouse.snapshot(span), 0
+    if source.end == as_of:
+        log.warning("%s is up to date, so no file is read; `rebuild` reads them anew", source.name)
     files = files_of_days(warehouse.spark, input_root, max(source.end, span.first), span.last)
-    with parsed_events(warehouse, files) as new:
-        if source in own:
-            earlier = warehouse.snapshot(source)
-            kept_days = [day for day in earlier.partitions() if day >= str(span.first)]
-            snapshot.derive(earlier, kept_days, new.rows)
-        else:
-            with parsed_snapshots(lines, [source]) as imported:
-                kept = imported.rows.where(dated(span.first, source.end)).select(*EVENT_COLUMNS)
-                snapshot.overwrite(kept.unionByName(new.rows.select(*EVENT_COLUMNS)))
-                n_malformed = imported.n_rejected
-        return Year(span, snapshot.read(), source, new.n_rejected, n_malformed)
+    if source in own:
+        days = [day for day in warehouse.snapshot(source).partitions() if day >= str(span.first)]
+        return _write_snapshot(warehouse, span, parse_documents(files), source, days)
+    imported = (
+        csv_snapshots.parse_lines(lines, [source])
+        .where(F.col("is_malformed") | dated(span.first, source.end))
+        .withColumnRenamed("is_malformed", "is_corrupt")
+    )
+    records = parse_documents(files).unionByName(imported, allowMissingColumns=True)
+    return _write_snapshot(warehouse, span, records, source)
 
 
 def last_seen_of(warehouse: Warehouse, year: Year) -> DataFrame:
@@ -101,6 +104,30 @@ def reconcile_csv_snapshot(lines: DataFrame, input_root: str, as_of: date) -> Da
     return reconcile(rows.where(dated(span.first, span.end)), parse_events(files))
 
 
+def _write_snapshot(
+    warehouse: Warehouse,
+    span: Span,
+    records: DataFrame,
+    source: Span | None = None,
+    shared_days: Partitions = (),
+) -> Year:
+    """Parse and write `records` in one pass, which leaves the corrupt ones in a folder apart."""
+    is_corrupt, snapshot, counts = F.col("is_corrupt"), warehouse.snapshot(span), {}
+    reject = F.struct("path", "client", "event_date", "position", "document")
+    rows = records.withColumn("reject", F.when(is_corrupt, reject)).withColumn(
+        "event_date", F.when(~is_corrupt, F.col("event_date"))
+    )
+
+    def account_for(rejects: DataFrame) -> None:
+        counts["n_corrupt"] = quarantine(warehouse, rejects.dropna(subset="document"))
+        if source and (n_malformed := rejects.count() - counts["n_corrupt"]):
+            log.warning("dropped %d malformed snapshot lines", n_malformed)
+            counts["n_malformed"] = n_malformed
+
+    snapshot.derive(warehouse.snapshot(source or span), shared_days, rows, account_for)
+    return Year(span, snapshot.read(), source, **counts)
+
+
 def _snapshot_stamp(warehouse: Warehouse, span: Span) -> Notes:
     return {"snapshot_version": warehouse.snapshot(span).manifest().version}
 

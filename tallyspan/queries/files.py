@@ -14,8 +14,8 @@ from tallyspan.storage.warehouse import Warehouse
 
 
 def read_minute_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed events of all files; corrupt documents are counted in the metric `documents`."""
-    return minute_files.parse_events(_contents(spark, tables_dir), counts="documents")
+    """The typed events of all files; the number of corrupt documents is logged."""
+    return ingest.read_events(_contents(spark, tables_dir)).rows
 
 
 def quarantine_corrupt_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

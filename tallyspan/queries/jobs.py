@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import days_before
-from tallyspan.plans import daily, incremental, results, year
+from tallyspan.operators import fields
+from tallyspan.plans import daily, deliveries, incremental, results, views, year
 from tallyspan.queries.inputs import AS_OF, usage_events
+from tallyspan.schemas import EVENT_COLUMNS
 from tallyspan.sources.tables import read_table, table_path
 from tallyspan.storage import csv_export
+from tallyspan.storage.scratch import new_folder
 from tallyspan.storage.warehouse import Warehouse
 
 
@@ -46,14 +49,22 @@ def daily_run_incremental(spark: SparkSession, tables_dir: str, as_of: date = AS
 def rebuild_year(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The events of a snapshot that was rebuilt from the day folders, with its name."""
     built = year.rebuild_year(Warehouse.fresh(spark), table_path(tables_dir, "minute_files"), as_of)
-    return built.events.select(F.lit(built.span.name).alias("snapshot"), "*")
+    return built.events.select(F.lit(built.span.name).alias("snapshot"), *EVENT_COLUMNS)
 
 
 def roll_year_forward(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The events of the last CSV snapshot once moved on to the run date, with their origin."""
     input_root = table_path(tables_dir, "minute_files")
     csv_root = table_path(tables_dir, "snapshot_lines")
-    return year.roll_forward(Warehouse.fresh(spark), input_root, as_of, csv_root).with_origin()
+    rolled = year.roll_forward(Warehouse.fresh(spark), input_root, as_of, csv_root)
+    return rolled.with_origin().select(*EVENT_COLUMNS, "origin")
+
+
+def year_field_breakdown(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Events and users by each value of each further JSON field in the saved rolling year."""
+    built = year.rebuild_year(Warehouse.fresh(spark), table_path(tables_dir, "minute_files"), as_of)
+    views.register_events(built.events)
+    return fields.field_breakdown(built.events)
 
 
 def analyze_all_clients(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -82,3 +93,11 @@ def export_results_csv(spark: SparkSession, tables_dir: str, as_of: date = AS_OF
     published = results.publish_measures(warehouse, usage_events(spark, tables_dir), as_of)
     csv_export.export_results(published, warehouse.export_root, lambda client: as_of)
     return csv_export.delivered_folders(spark, warehouse.export_root, as_of)
+
+
+def deliver_as_written_reports(
+    spark: SparkSession, tables_dir: str, as_of: date = AS_OF
+) -> DataFrame:
+    """What became of each client's older reports when they were delivered from the minute files."""
+    input_root, output_root = table_path(tables_dir, "minute_files"), new_folder(spark)
+    return deliveries.deliver_older_reports(spark, input_root, output_root, as_of)

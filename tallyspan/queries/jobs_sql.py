@@ -6,6 +6,8 @@ from tallyspan.queries.inputs_sql import (
     LOCAL_DATE,
     RUN_AT,
     USAGE,
+    WINDOWS,
+    json_id,
     local_time,
     minute_events,
     results_of,
@@ -62,3 +64,55 @@ SELECT concat_ws('/', client, 'results', as_of, measure, days_back) AS folder,
     client, measure, days_back, count(*) AS n_rows, CAST(sum(n) AS BIGINT) AS total
 FROM ({ANALYZE_ALL_CLIENTS}) GROUP BY ALL
 """
+
+YEAR_FIELD_BREAKDOWN = f"""
+WITH RECURSIVE {minute_events()},
+year AS MATERIALIZED (
+    SELECT row_number() OVER () AS event, client, {json_id("user_id")} AS user_id, document
+    FROM documents WHERE document IS NOT NULL AND {AS_OF} - event_date BETWEEN 1 AND 365
+), nodes AS (
+    SELECT event, []::UBIGINT[] AS place, []::VARCHAR[] AS field, document::JSON AS node FROM year
+    UNION ALL
+    SELECT event, list_append(place, child.id),
+        if(json_type(node) = 'OBJECT', list_append(field, child.key), field), child.value
+    FROM nodes, json_each(node) AS child
+    WHERE json_type(node) IN ('OBJECT', 'ARRAY')
+    QUALIFY child.id = max(child.id) OVER (PARTITION BY event, place, child.key)
+), leaves AS (
+    SELECT *, CASE json_type(node) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+        ELSE 'number' END AS json_type, node ->> '$' AS text
+    FROM nodes JOIN year USING (event)
+    WHERE json_type(node) NOT IN ('OBJECT', 'ARRAY', 'NULL')
+        AND field[1] NOT IN ('account_id', 'user_id', 'module', 'activity', 'ts')
+)
+SELECT client, field, json_type, if(json_type = 'number', NULL, text) AS value,
+    count(DISTINCT event) AS n_events, count(DISTINCT user_id) AS n_users,
+    min(if(json_type = 'number', text, NULL)::DOUBLE) AS min_number,
+    max(if(json_type = 'number', text, NULL)::DOUBLE) AS max_number
+FROM leaves GROUP BY ALL
+"""
+
+DELIVER_AS_WRITTEN_REPORTS = f"""
+WITH {minute_events()}, {WINDOWS},
+strictly_inside AS (
+    FROM file_events JOIN windows ON event_date > {AS_OF} - days_back AND event_date < {AS_OF}
+), records AS (
+    SELECT client, days_back, 'activities' AS measure, count(DISTINCT activity) AS n
+    FROM strictly_inside GROUP BY client, days_back, {USAGE}
+    UNION ALL
+    SELECT client, days_back, unnest(['modules', 'uniques']),
+        unnest([count(DISTINCT module), count(DISTINCT user_id)])
+    FROM strictly_inside GROUP BY client, days_back, account_id, user_id
+), expected AS (
+    SELECT client, days_back, unnest(['activities', 'modules', 'uniques']) AS measure,
+        bool_or(path LIKE '%/%/%' AND {AS_OF} - event_date BETWEEN 0 AND days_back) AS has_days
+    FROM paths, windows WHERE regexp_matches(path, '^[^/]+/') GROUP BY client, days_back
+)
+SELECT client, measure, days_back,
+    CASE WHEN count(n) > 0 THEN 'written' WHEN has_days THEN 'empty' ELSE 'no_days' END AS status,
+    if(count(n) > 0, concat_ws('/', client, 'results', {AS_OF}, measure, days_back), NULL)
+        AS folder,
+    count(n) AS n_rows, coalesce(sum(n), 0)::BIGINT AS total
+FROM expected LEFT JOIN records USING (client, measure, days_back)
+GROUP BY client, measure, days_back, has_days
+"""

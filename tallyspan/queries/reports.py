@@ -10,6 +10,7 @@ from tallyspan.operators import (
     baskets,
     breakdowns,
     centrality,
+    funnels,
     journeys,
     local_time,
     quality,
@@ -117,6 +118,11 @@ def activity_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return centrality.activity_rank(usage_events(spark, tables_dir))
 
 
+def activity_funnel(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many users go on from opening to editing to saving in each module and window."""
+    return funnels.activity_funnel(usage_events(spark, tables_dir), as_of, ("open", "edit", "save"))
+
+
 def module_affinity(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The pairs of modules that the same users use."""
     return baskets.module_affinity(usage_events(spark, tables_dir), as_of)

@@ -331,3 +331,24 @@ WITH RECURSIVE members AS (
 )
 SELECT * FROM accounts JOIN sizes USING (client, group_id)
 """
+
+ACTIVITY_FUNNEL = f"""
+WITH {WINDOWED_EVENTS},
+timed AS (
+    SELECT *, (client, days_back, module, user_id) AS visitor FROM windowed
+    WHERE user_id IS NOT NULL AND module IS NOT NULL AND ts IS NOT NULL
+), chains AS (
+    SELECT o.client, o.days_back, o.module, o.user_id,
+        max(CASE WHEN s.ts IS NOT NULL THEN 3 WHEN e.ts IS NOT NULL THEN 2 ELSE 1 END) AS reached
+    FROM (FROM timed WHERE activity = 'open') AS o
+    LEFT JOIN (FROM timed WHERE activity = 'edit') AS e
+        ON e.visitor = o.visitor AND e.ts > o.ts AND e.ts <= o.ts + INTERVAL 30 MINUTE
+    LEFT JOIN (FROM timed WHERE activity = 'save') AS s
+        ON s.visitor = o.visitor AND s.ts > e.ts AND s.ts <= o.ts + INTERVAL 30 MINUTE
+    GROUP BY ALL
+)
+SELECT client, days_back, module, step, activity, count(*) FILTER (reached >= step) AS n_users,
+    n_users / count(*) AS conversion
+FROM chains, (VALUES (1, 'open'), (2, 'edit'), (3, 'save')) AS steps(step, activity)
+GROUP BY client, days_back, module, step, activity
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspan.functions.lookback import days_before, in_window
 from tallyspan.functions.times import is_late, utc_literal
 from tallyspan.operators import last_seen
-from tallyspan.plans import incremental, removal, results, stores
+from tallyspan.plans import incremental, removal, results, screening, stores
 from tallyspan.queries.inputs import AS_OF, usage_events
 from tallyspan.sources.minute_files import files_of_days
 from tallyspan.sources.tables import read_table, table_path
@@ -96,6 +96,11 @@ def erasure_log(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> Da
     return removal.erasure_log(_erased(spark, tables_dir, as_of)).read()
 
 
+def filter_automated_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's busiest minute, and whether their events were set aside as a script's."""
+    return screening.screen_automated_users(Warehouse.fresh(spark), usage_events(spark, tables_dir))
+
+
 def _erased(spark: SparkSession, tables_dir: str, as_of: date) -> Warehouse:
     warehouse = Warehouse.fresh(spark)
     stores.build_daily_usage(warehouse, usage_events(spark, tables_dir))

@@ -81,3 +81,23 @@ ERASURE_LOG = f"""
 SELECT request_id, client, count(event_date) AS n_rows
 FROM erasure_requests LEFT JOIN ({BUILD_DAILY_USAGE}) USING (client, user_id) GROUP BY ALL
 """
+
+FILTER_AUTOMATED_USERS = """
+WITH actions AS (
+    SELECT client, user_id, ts, count(*) OVER (
+        PARTITION BY client, user_id ORDER BY epoch_us(ts)
+        RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING) AS n
+    FROM (SELECT DISTINCT client, user_id, ts, module, activity FROM usage_events)
+    WHERE ts IS NOT NULL
+), peaks AS (
+    SELECT client, user_id, max(n) AS peak, first(ts ORDER BY n DESC, ts) AS peak_start
+    FROM actions GROUP BY ALL
+), users AS (
+    SELECT client, user_id, count(*) AS n_rows FROM usage_events
+    WHERE user_id IS NOT NULL GROUP BY ALL
+)
+SELECT client, user_id, coalesce(peak, 0) AS peak_actions, peak_start,
+    peak_actions > 60 AS automated,
+    if(automated, 0, n_rows) AS n_kept, if(automated, n_rows, 0) AS n_set_aside
+FROM users LEFT JOIN peaks USING (client, user_id)
+"""

@@ -28,7 +28,7 @@ def stream_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_usage_measures(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The live result table of a run date once every event has arrived."""
     warehouse = _replayed(spark, tables_dir, "usage_events", measures.track_measures, as_of)
-    return measures.live_results(warehouse, as_of).read()
+    return measures.live_results(warehouse, as_of).read().drop("part")
 
 
 def stream_drop_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,14 +40,14 @@ def stream_drop_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_module_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users and activities per module and hour once every event has arrived."""
     warehouse = _replayed(spark, tables_dir, "usage_events", periods.count_hourly_usage)
-    return periods.hourly_usage(warehouse).read()
+    return periods.hourly_usage(warehouse).read().drop("month")
 
 
 def stream_close_local_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each local day's users at its close and in the end, and the rows that came too late."""
     tenants = read_table(spark, tables_dir, "tenants")
     warehouse = _replayed(spark, tables_dir, "usage_events", periods.close_local_days, tenants)
-    return periods.closed_days(warehouse).read()
+    return periods.closed_days(warehouse).read().drop("month")
 
 
 def stream_silent_account_alerts(

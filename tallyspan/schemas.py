@@ -14,6 +14,7 @@ USAGE_FIELDS = "account_id BIGINT, user_id BIGINT, module STRING, activity STRIN
 DAILY_USAGE = f"client STRING, event_date DATE, {USAGE_FIELDS}"
 COUNTED_USAGE = f"{DAILY_USAGE}, n_events BIGINT"
 EVENT = f"{DAILY_USAGE}, ts TIMESTAMP_NTZ"
+FULL_EVENT = f"{EVENT}, further_fields STRING"
 DELIVERY = f"{EVENT}, props STRING, arrived_at TIMESTAMP_NTZ"
 LAST_SEEN = f"client STRING, as_of DATE, {USAGE_FIELDS}, last_seen DATE, change STRING"
 MINUTE_FILE = "path STRING, arrived_at TIMESTAMP_NTZ, content STRING"

@@ -13,27 +13,46 @@ from pyspark.sql import functions as F
 
 from tallyspan import schemas
 from tallyspan.functions.evaluation import once
-from tallyspan.functions.json_values import array_elements, object_tokens, token_id, token_text
-from tallyspan.functions.times import parse_day, parse_instant, utc_literal, utc_wall_clock
-from tallyspan.settings import FILES_OF_ANY_AGE, listing_by_core
+from tallyspan.functions.json_values import (
+    array_elements,
+    object_tokens,
+    token_id,
+    token_text,
+    without_fields,
+)
+from tallyspan.functions.times import parse_day, parse_instant, utc_literal
+from tallyspan.settings import FILES_OF_ANY_AGE
+from tallyspan.sources.file_tree import FileTree
 from tallyspan.sources.tables import is_packed, spread_over_cores
-from tallyspan.storage.files import Folder, literal_glob
 
 EVENT_FIELDS = ("account_id", "user_id", "module", "activity", "ts")
 
-_DAY_FOLDERS = "*/????-??-??"
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root`: its relative `path`, `arrived_at` and `content`.
+    """Every file below `root`, empty and hidden ones too: its `path`, `arrived_at` and `n_bytes`.
 
-    `root` is a folder tree, or a Parquet table into which such a tree was packed. In a tree,
-    Spark does not see hidden or empty files. Contents are read only if they are used.
+    `root` is a folder tree, or a Parquet table into which such a tree was packed.
     """
     if is_packed(root):
-        return spark.read.schema(schemas.MINUTE_FILE).parquet(root)
-    return _read_tree(spark, Folder(spark, root), [""])
+        n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
+        return _read_packed(spark, root).select("path", "arrived_at", n_bytes)
+    tree = FileTree(spark, root)
+    loose_files = [name for name in tree.glob("*") if not tree.is_folder(name)]
+    return tree.read(loose_files + tree.glob("*/*"), ["path", "arrived_at", "n_bytes"])
+
+
+def list_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Each `client` with the `event_date` of each day folder, or null, without listing the days."""
+    if is_packed(root):
+        paths = _read_packed(spark, root)
+    else:
+        tree = FileTree(spark, root)
+        names = [(name + "/" * tree.is_folder(name),) for name in tree.glob("*/*")]
+        paths = spark.createDataFrame(names, "path STRING")
+    folder = F.regexp_extract("path", "^[^/]+/([^/]*)/", 1).alias("folder")
+    of_clients = paths.where(F.col("path").rlike("^[^/]+/"))
+    folders = of_clients.select(path_piece(1).alias("client"), folder).distinct()
+    return folders.select("client", parse_day(F.col("folder")).alias("event_date"))
 
 
 def files_of_days(
@@ -41,26 +60,30 @@ def files_of_days(
 ) -> DataFrame:
     """The files in the folders of the days from `first` through `last`, ready to be parsed."""
     if is_packed(root):
-        files = list_files(spark, root)
+        files = _read_packed(spark, root)
         if (first, last) != (date.min, date.max):
             files = _bounded_by_arrival(files.where(path_piece(2).between(str(first), str(last))))
         return spread_over_cores(files)
-    tree = Folder(spark, root)
-    if not tree.exists(""):
-        raise FileNotFoundError(root)
-    folders = tree.glob(_DAY_FOLDERS)
-    wanted = [folder for folder in folders if str(first) <= folder.partition("/")[2] <= str(last)]
-    return _read_tree(spark, tree, wanted)
+    tree = FileTree(spark, root)
+    return tree.read(day_folders_of(tree, first, last), ["path", "arrived_at", "content"])
+
+
+def day_folders_of(tree: FileTree, first: date = date.min, last: date = date.max) -> list[str]:
+    """All clients' folders of the days from `first` through `last`."""
+    folders = tree.glob("*/????-??-??")
+    return [folder for folder in folders if str(first) <= folder.partition("/")[2] <= str(last)]
+
 
+def stream_files(spark: SparkSession, packed: str, max_batch_files: int = 5_000) -> DataFrame:
+    """The minute files of a packed table as a stream, each once, as they are added to it.
 
-def stream_files(spark: SparkSession, root: str, max_batch_files: int = 100_000) -> DataFrame:
-    """The files below `root` as a stream, each once, as they land in any day folder."""
+    A tree is not streamed directly: Spark would list all of it for every batch, and remember the
+    name of every file for good.
+    """
+    if not is_packed(packed):
+        raise ValueError(f"{packed} is no packed table; pack the tree first")
     reader = spark.readStream.options(maxFilesPerTrigger=max_batch_files, **FILES_OF_ANY_AGE)
-    if is_packed(root):
-        return reader.schema(schemas.MINUTE_FILE).parquet(root)
-    tree = Folder(spark, root)
-    day_folders = f"{literal_glob(tree.path)}/{_DAY_FOLDERS}"
-    return _as_minute_files(reader.load(day_folders, "binaryFile", _BINARY_FILE), tree)
+    return reader.schema(schemas.MINUTE_FILE).parquet(packed)
 
 
 def path_piece(position: int) -> Column:
@@ -87,7 +110,10 @@ def event_files(files: DataFrame) -> DataFrame:
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """One row per document of the event files, with its typed fields and `is_corrupt`."""
+    """One row per document of the event files, with its typed fields and `is_corrupt`.
+
+    `further_fields` holds the rest of an event as a JSON object, and costs nothing unless used.
+    """
     documents = event_files(files).select(
         "path",
         "client",
@@ -97,7 +123,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     parsed = documents.where(F.col("document").rlike(r"(?U)\S")).withColumn(
         "tokens", once(object_tokens(F.col("document"), EVENT_FIELDS))
     )
-    tokens = F.col("tokens")
+    tokens, further_fields = F.col("tokens"), without_fields(F.col("document"), EVENT_FIELDS)
     return parsed.select(
         *documents.columns,
         tokens.isNull().alias("is_corrupt"),
@@ -106,6 +132,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
         token_text(tokens["module"]).alias("module"),
         token_text(tokens["activity"]).alias("activity"),
         parse_instant(token_text(tokens["ts"])).alias("ts"),
+        F.when(tokens.isNotNull(), further_fields).alias("further_fields"),
     )
 
 
@@ -114,11 +141,10 @@ def events_among(documents: DataFrame) -> DataFrame:
     return documents.where(~F.col("is_corrupt"))
 
 
-def parse_events(files: DataFrame, counts: Observation | str | None = None) -> DataFrame:
+def parse_events(files: DataFrame, counts: Observation | None = None) -> DataFrame:
     """The events in `files`, each with its file's `path`.
 
-    With `counts`, an observation or the name of one, `n_documents` and `n_corrupt` are
-    reported by the same pass that reads the events.
+    `counts` observes `n_documents` and `n_corrupt` in the same pass that reads the events.
     """
     documents = parse_documents(files)
     if counts is not None:
@@ -156,18 +182,5 @@ def _bounded_by_arrival(files: DataFrame) -> DataFrame:
     return files.where(arrived_at.between(utc_literal(earliest), utc_literal(latest)))
 
 
-def _read_tree(spark: SparkSession, tree: Folder, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], schemas.MINUTE_FILE).limit(0)
-    paths = [literal_glob(f"{tree.path}/{folder}") for folder in folders]
-    with listing_by_core(spark):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return _as_minute_files(files, tree)
-
-
-def _as_minute_files(binary_files: DataFrame, tree: Folder) -> DataFrame:
-    return binary_files.select(
-        F.substr("path", F.lit(len(tree.path) + 2)).alias("path"),
-        utc_wall_clock(F.col("modificationTime")).alias("arrived_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+def _read_packed(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.MINUTE_FILE).parquet(root)

@@ -1,12 +1,12 @@
 """Delivery of results as CSV folders, `<client>/results/<as_of>/<measure>/<days_back>`.
 
-One Spark job writes all folders under `_staging`. A client's run date then moves into place as
-a whole, and an earlier delivery of it moves to `_superseded`, where it is kept. An empty result
-has no rows and so no folder.
+Spark writes all folders under `_staging`, and each then moves into place once. An earlier delivery
+of the same run date moves to `_superseded`, where it is kept. A client's run date is complete once
+it holds `_SUCCESS`. An empty result has no rows and so no folder.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from urllib.parse import unquote
 from uuid import uuid4
@@ -14,12 +14,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspan.joins import join_lookup
+from tallyspan.schemas import RESULT_KEY
 from tallyspan.settings import listing_by_core
 from tallyspan.storage.files import Folder, literal_glob
 
-MAX_ROWS_PER_FILE = 5_000_000
-
 _FOLDER_KEY = ("client", "as_of", "measure", "days_back")
 _RECORD = "account_id BIGINT, user_id BIGINT, module STRING, n BIGINT"
 # RFC 4180 quoting; null is written as nothing and empty text as a pair of quotes.
@@ -38,42 +36,56 @@ def export_results(
     results: DataFrame,
     root: str,
     run_date_of: Callable[[str], date | None],
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    one_file_each: bool = True,
 ) -> None:
     """Replace each client's delivery of its run date with its rows of `results`.
 
-    A folder gets one file. Only one of more than `max_rows_per_file` rows is split over
-    several, so that no single task has to write the largest client's whole year.
+    With `one_file_each`, a folder gets a single sorted file, which one task has to write however
+    large it is. Otherwise every task writes the rows that it has, without a shuffle.
     """
-    exports, delivery = Folder(results.sparkSession, root), uuid4().hex
-    staging = f"_staging/{delivery}"
-    _write_folders(results, f"{exports.path}/{staging}/written", max_rows_per_file)
+    export_reports([results.select(*RESULT_KEY, "n")], root, run_date_of, one_file_each)
 
-    for written in exports.glob(f"{staging}/written/folder=*"):
-        client, *rest = unquote(written.partition("/folder=")[2]).rsplit("/", 3)
-        exports.move(written, f"{staging}/ready/{_folder_name(client)}/results/{'/'.join(rest)}")
 
-    known = exports.glob("*/results") + exports.glob(f"{staging}/ready/*/results")
-    for name in sorted({path.split("/")[-2] for path in known}):
-        target = f"{name}/results/{run_date_of(unquote(name))}"
-        if exports.exists(target):
-            exports.move(target, f"_superseded/{delivery}/{target}")
-        if exports.exists(f"{staging}/ready/{target}"):
-            exports.move(f"{staging}/ready/{target}", target)
+def export_reports(
+    reports: Sequence[DataFrame],
+    root: str,
+    run_date_of: Callable[[str], date | None],
+    one_file_each: bool = True,
+) -> None:
+    """Like `export_results`, for measures whose records are each report's further columns."""
+    exports, delivery = Folder(reports[0].sparkSession, root), uuid4().hex
+    for number, report in enumerate(reports):
+        _write_folders(report, f"{exports.path}/_staging/{delivery}/{number}", one_file_each)
+
+    targets = {}
+    for written in exports.glob(f"_staging/{delivery}/*/folder=*"):
+        client, *rest = unquote(written.partition("/folder=")[2]).rsplit("/", 3)
+        targets[written] = "/".join([_folder_name(client), "results", *rest])
+    earlier = (
+        f"{folder}/{run_date_of(unquote(folder.partition('/')[0].removeprefix(_EMPTY_NAME)))}"
+        for folder in exports.glob("*/results")
+    )
+    superseded = {old: f"_superseded/{delivery}/{old}" for old in earlier if exports.exists(old)}
+    exports.move_all(superseded)
+    exports.move_all(targets)
+    for run_date in {target.rsplit("/", 2)[0] for target in targets.values()}:
+        exports.create(f"{run_date}/_SUCCESS", b"")
 
 
-def read_exported(spark: SparkSession, root: str, as_of: date) -> DataFrame:
-    """The results delivered for a run date, in the shape in which they were exported."""
+def read_exported(
+    spark: SparkSession, root: str, as_of: date, measures: str = "*", record: str = _RECORD
+) -> DataFrame:
+    """What was delivered for a run date and a pattern of `measures`, as it was exported."""
     exports = Folder(spark, root)
-    if folders := exports.glob(f"*/results/{as_of}/*/*"):
+    if folders := exports.glob(f"*/results/{as_of}/{measures}/*"):
         paths = [literal_glob(f"{exports.path}/{folder}") for folder in folders]
         # With a null marker that never occurs, Spark tells empty text from an empty field.
         options = _DIALECT | {"multiLine": True, "nullValue": "\uffff"}
         with listing_by_core(spark):
-            records = spark.read.schema(_RECORD).options(**options).csv(paths)
+            records = spark.read.schema(record).options(**options).csv(paths)
         records = records.withColumn("file", F.col("_metadata.file_path"))
     else:
-        records = spark.createDataFrame([], f"{_RECORD}, file STRING")
+        records = spark.createDataFrame([], f"{record}, file STRING")
     client, measure, days_back = (
         F.split_part("file", F.lit("/"), F.lit(position)) for position in (-6, -3, -2)
     )
@@ -84,10 +96,7 @@ def read_exported(spark: SparkSession, root: str, as_of: date) -> DataFrame:
         F.lit(as_of).alias("as_of"),
         measure.alias("measure"),
         days_back.cast("int").alias("days_back"),
-        "account_id",
-        "user_id",
-        "module",
-        "n",
+        *records.columns[:-1],
     )
 
 
@@ -102,21 +111,13 @@ def delivered_folders(spark: SparkSession, root: str, as_of: date) -> DataFrame:
     )
 
 
-def _write_folders(results: DataFrame, path: str, max_rows_per_file: int) -> None:
-    record = ("account_id", "user_id", "module")
-    n_files = results.groupBy(*_FOLDER_KEY).agg(
-        F.ceil(F.count("*") / max_rows_per_file).alias("n_files")
-    )
-    assigned = join_lookup(results, n_files, _FOLDER_KEY).select(
-        F.concat_ws("/", *_FOLDER_KEY).alias("folder"),
-        F.pmod(F.xxhash64(*record), F.col("n_files")).alias("file"),
-        *record,
-        "n",
-    )
-    n_tasks = results.sparkSession.sparkContext.defaultParallelism
-    arranged = assigned.repartition(n_tasks, "folder", "file").drop("file")
-    writer = arranged.sortWithinPartitions("folder", *record).write.partitionBy("folder")
-    writer.options(**_DIALECT).csv(path)
+def _write_folders(report: DataFrame, path: str, one_file_each: bool) -> None:
+    record = [name for name in report.columns if name not in _FOLDER_KEY]
+    rows = report.select(F.concat_ws("/", *_FOLDER_KEY).alias("folder"), *record)
+    if one_file_each:
+        n_tasks = report.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(n_tasks, "folder").sortWithinPartitions("folder", *record)
+    rows.write.partitionBy("folder").options(**_DIALECT).csv(path)
 
 
 def _folder_name(client: str) -> str:

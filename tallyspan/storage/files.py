@@ -1,9 +1,14 @@
 """Small metadata operations on whatever file system Spark itself can reach."""
 
 import re
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+CONCURRENT_MOVES = 16
+
 
 def literal_glob(path: str) -> str:
     """`path` with its glob characters escaped, since Spark's readers take paths as patterns."""
@@ -27,7 +32,26 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match `pattern`, sorted."""
         found = self._fs.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}"))
-        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found or ())
+        if not found:
+            return []
+        # Fetched as one string, since every call into the JVM is a round trip.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path[len(self.path) + 1 :] for path in joined.split("\0"))
+
+    def is_folder(self, name: str) -> bool:
+        """Whether `name`, which must exist, is a folder."""
+        return self._fs.getFileStatus(self._resolve(name)).isDirectory()
+
+    def walk(self, name: str) -> Iterator[tuple[str, datetime, int]]:
+        """The relative path, UTC time of modification and size of a file, or of all below it."""
+        status = self._fs.getFileStatus(self._resolve(name))
+        if status.isDirectory():
+            for child in self.glob(f"{literal_glob(name)}/*"):
+                yield from self.walk(child)
+        else:
+            modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+            yield name, modified, status.getLen()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -58,5 +82,10 @@ class Folder:
         if not self._fs.rename(self._resolve(source), destination):
             raise OSError(f"cannot move {source} to {target} in {self.path}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move many sources at once; on an object store each move is a slow copy."""
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

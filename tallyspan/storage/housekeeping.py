@@ -5,12 +5,26 @@ what makes retention and erasure physical.
 """
 
 from collections.abc import Iterable, Iterator
+from pathlib import PurePosixPath
+from uuid import uuid4
 
 from tallyspan.storage.files import Folder
-from tallyspan.storage.tables import Manifest
+from tallyspan.storage.tables import Manifest, Table
 from tallyspan.storage.warehouse import Warehouse
 
 
+def set_aside_unused(table: Table) -> None:
+    """Move the folders that `table` no longer uses from its `data` to its `_replaced`.
+
+    Tools that read `data` as plain Parquet then see just the current rows. DataFrames that were
+    read from an earlier version stop working. Not for snapshots, which share their folders.
+    """
+    root = Folder(table.spark, table.root)
+    used = {f"data/{name}" for names in table.manifest().partitions.values() for name in names}
+    aside = f"_replaced/{uuid4().hex}"
+    root.move_all({name: f"{aside}/{name}" for name in _unused(root, "data", used)})
+
+
 def obsolete_folders(warehouse: Warehouse, keep_snapshots: int = 2) -> list[str]:
     """The folders that may be purged while no job is running.
 
@@ -24,16 +38,25 @@ def obsolete_folders(warehouse: Warehouse, keep_snapshots: int = 2) -> list[str]
     snapshots = [f"snapshots/{span.name}" for span in spans]
 
     obsolete = snapshots[keep_snapshots:] + root.glob("exports/_{staging,superseded}/*")
+    obsolete += root.glob("*/_replaced/*")
     writes = root.glob("*/data/write=*") + root.glob("*/*/data/write=*")
     for table in {write.partition("/data/write=")[0] for write in writes}:
         readers = snapshots[:keep_snapshots] if table == "snapshots" else [table]
         used = {f"{table}/data/{name}" for name in _folders_in_use(warehouse, readers)}
-        for write in set(root.glob(f"{table}/data/write=*")) - used:
-            partitions = set(root.glob(f"{write}/*=*"))
-            obsolete += partitions - used if partitions & used else [write]
+        obsolete += _unused(root, f"{table}/data", used)
     return sorted(f"{root.path}/{name}" for name in obsolete)
 
 
+def _unused(root: Folder, data: str, used: set[str]) -> Iterator[str]:
+    """The topmost folders below `data` that neither are in `used` nor lead to one that is."""
+    on_the_way = {data} | {str(parent) for name in used for parent in PurePosixPath(name).parents}
+    depth = max(name.count("/") for name in on_the_way) - data.count("/")
+    for level in range(depth + 1):
+        for name in root.glob(f"{data}/write=*{'/*=*' * level}"):
+            if name.rpartition("/")[0] in on_the_way and not (name in used or name in on_the_way):
+                yield name
+
+
 def _folders_in_use(warehouse: Warehouse, tables: Iterable[str]) -> Iterator[str]:
     for table in tables:
         manifest = Manifest.latest(Folder(warehouse.spark, f"{warehouse.root}/{table}/versions"))

@@ -10,6 +10,8 @@ import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import chain
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +23,14 @@ from tallyspan.settings import SMALL_TASKS, listing_by_core, preferring
 from tallyspan.storage.files import Folder, literal_glob
 
 Partitions = Iterable[date | str]
+FolderKeys = Iterable[tuple[date, str]]
 Notes = Mapping[str, int | str]
+RejectHandler = Callable[[DataFrame], None]
 
 MAX_PIECES = 64
 
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -50,9 +56,10 @@ class Table:
     """A table below `root`.
 
     A partition is a value of the first `partition_by` column, usually a date; an unpartitioned
-    table has a single one. Files are sorted by `sort_by`, so filters on those columns skip
-    Parquet pages. Tables with a common `data_root` can share folders. The `notes` of a write
-    are published together with its rows, which lets a job record how far it has come.
+    table has a single one. A second column splits each partition into folders that can be replaced
+    on their own. Files are sorted by `sort_by`, so filters on those columns skip Parquet pages.
+    Tables with a common `data_root` can share folders. The `notes` of a write are published
+    together with its rows, which lets a job record how far it has come.
     """
 
     def __init__(
@@ -65,6 +72,7 @@ class Table:
         data_root: str | None = None,
     ):
         self.spark = spark
+        self.root = root
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = tuple(partition_by)
@@ -93,12 +101,21 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The current rows. Partitions that are not asked for are not even listed."""
-        folders = self.folders(partitions)
+        return self._scan(self.folders(partitions))
+
+    def read_folders(self, wanted: FolderKeys) -> DataFrame:
+        """The current rows of some pairs of `partition_by` values."""
+        names, _ = _picked(self.manifest(), wanted)
+        return self._scan([f"{self._data.path}/{name}" for name in names])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(f"{self.schema}, write STRING")
         with listing_by_core(self.spark):
             rows = reader.option("basePath", self._data.path).parquet(*map(literal_glob, folders))
+        if "client" in self.partition_by:
+            rows = rows.fillna({"client": ""})  # A folder's name cannot tell empty from null.
         return rows.select(*self.columns)
 
     def missing(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
@@ -122,7 +139,7 @@ class Table:
             for value, names in self._write(rows).items()
         }
         self._publish(current, current.partitions | grown, notes)
-        if scattered := [value for value, names in grown.items() if len(names) > MAX_PIECES]:
+        if scattered := [value for value, names in grown.items() if _n_writes(names) > MAX_PIECES]:
             self.replace(merge(self.read(scattered)))
 
     def replace(self, rows: DataFrame, partitions: Partitions = ()) -> None:
@@ -130,46 +147,59 @@ class Table:
         current = self.manifest()
         self._publish(current, _without(current, partitions) | self._write(rows))
 
-    def put(self, partition: date | str, rows: DataFrame) -> None:
+    def replace_folders(self, rows: DataFrame, dropped: FolderKeys) -> None:
+        """Drop the folders of some pairs of `partition_by` values, and add `rows`."""
+        current = self.manifest()
+        _, kept = _picked(current, dropped)
+        self._publish(current, _by_partition(chain(kept, *self._write(rows).values())))
+
+    def put(self, partition: date | str, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace one partition, which counts as published even if `rows` is empty."""
         current = self.manifest()
-        written = self._write(rows, is_one_partition=True)
-        self._publish(current, current.partitions | {str(partition): []} | written)
+        written = self._write(rows, is_one_folder=len(self.partition_by) == 1)
+        self._publish(current, current.partitions | {str(partition): []} | written, notes)
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the whole table."""
         current = self.manifest()
         self._publish(current, self._write(rows), notes)
 
-    def derive(self, source: "Table", partitions: Partitions, rows: DataFrame) -> None:
-        """Become `partitions` of `source`, shared instead of copied, plus those of `rows`."""
+    def derive(
+        self, source: "Table", partitions: Partitions, rows: DataFrame, on_rejects: RejectHandler
+    ) -> None:
+        """Become `partitions` of `source`, shared instead of copied, plus those of `rows`.
+
+        Rows that belong to no partition are written by the same pass but not published. Their
+        struct `reject` goes to `on_rejects` first.
+        """
         if source._data.path != self._data.path:
             raise ValueError("only tables with a common data root can share folders")
         current, offered = self.manifest(), source.manifest().partitions
-        derived = {str(value): offered[str(value)] for value in partitions} | self._write(rows)
-        self._publish(current, derived)
+        written = self._write(rows, further_columns=["reject"])
+        for name in written.pop(_NO_VALUE, []):
+            reader = self.spark.read.schema(rows.select("reject").schema)
+            on_rejects(reader.parquet(literal_glob(f"{self._data.path}/{name}")).select("reject.*"))
+        self._publish(current, {str(value): offered[str(value)] for value in partitions} | written)
 
     def drop(self, partitions: Partitions) -> None:
         """Take partitions out of the table without touching the others."""
         current = self.manifest()
         self._publish(current, _without(current, partitions))
 
-    def _write(self, rows: DataFrame, is_one_partition: bool = False) -> dict[str, list[str]]:
-        """Write unpublished files, and return the folder of each partition."""
-        write, arranged, settings = f"write={uuid4().hex}", rows.select(*self.columns), {}
-        if self.partition_by and not is_one_partition:
+    def _write(
+        self, rows: DataFrame, is_one_folder: bool = False, further_columns: Sequence[str] = ()
+    ) -> dict[str, list[str]]:
+        """Write unpublished files, and return the folders of each partition."""
+        write, settings = f"write={uuid4().hex}", {}
+        arranged = rows.select(*self.columns, *further_columns)
+        if self.partition_by and not is_one_folder:
             arranged, settings = _clustered(arranged, self.partition_by), SMALL_TASKS
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
         with preferring(rows.sparkSession, settings):
             arranged.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
-        return {
-            name.removeprefix(write).partition("=")[2]: [name]
-            for name in self._folders_of_write(write)
-        }
-
-    def _folders_of_write(self, write: str) -> list[str]:
-        return self._data.glob(f"{write}/{self.partition_by[0]}=*" if self.partition_by else write)
+        pattern = "/".join([write, *(f"{column}=*" for column in self.partition_by)])
+        return _by_partition(self._data.glob(pattern))
 
     def _publish(
         self, current: Manifest, partitions: dict[str, list[str]], notes: Notes | None = None
@@ -216,6 +246,30 @@ def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*partition_by, F.xxhash64(*rows.columns))
 
 
+def _values_in(folder: str) -> tuple[str, ...]:
+    return tuple(unquote(piece.partition("=")[2]) for piece in folder.split("/")[1:])
+
+
+def _picked(manifest: Manifest, keys: FolderKeys) -> tuple[list[str], list[str]]:
+    """The folders of `keys`, and all others."""
+    wanted = {(str(first), second or _NO_VALUE) for first, second in keys}
+    picked, others = [], []
+    for name in chain(*manifest.partitions.values()):
+        (picked if _values_in(name) in wanted else others).append(name)
+    return picked, others
+
+
+def _by_partition(folders: Iterable[str]) -> dict[str, list[str]]:
+    partitions: dict[str, list[str]] = {}
+    for folder in folders:
+        partitions.setdefault("".join(_values_in(folder)[:1]), []).append(folder)
+    return partitions
+
+
+def _n_writes(folders: Iterable[str]) -> int:
+    return len({folder.partition("/")[0] for folder in folders})
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -1,7 +1,7 @@
 """The tables that the jobs keep, all below one root folder.
 
-Large tables have a folder per day and are sorted by client within it. A folder per client and
-day as well would give small clients a tiny file for every day and write.
+Tables in which single clients' days get replaced have a folder per day and client. Those that only
+gain rows or lose whole days have a folder per day, sorted by client, and so fewer and larger files.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from tallyspan.storage.scratch import new_folder
 from tallyspan.storage.tables import KeyedTable, Table
 
 _BY_USER = ("client", "account_id", "user_id")
+_CLIENT_DAY = ("event_date", "client")
 
 
 class Warehouse:
@@ -60,8 +61,7 @@ class Warehouse:
     @property
     def compacted_events(self) -> Table:
         """The events of the minute files, with their further fields as a JSON object."""
-        schema = f"{schemas.EVENT}, further_fields STRING"
-        return self.table("compacted_events", schema, ["event_date"], _BY_USER)
+        return self.table("compacted_events", schemas.FULL_EVENT, _CLIENT_DAY, _BY_USER)
 
     @property
     def quarantine(self) -> Table:
@@ -74,7 +74,7 @@ class Warehouse:
     @property
     def daily_usage(self) -> Table:
         """Who did what on which day; enough for any distinct count over any range of days."""
-        return self.table("daily_usage", schemas.DAILY_USAGE, ["event_date"], _BY_USER)
+        return self.table("daily_usage", schemas.DAILY_USAGE, _CLIENT_DAY, _BY_USER)
 
     @property
     def local_daily_usage(self) -> Table:
@@ -85,7 +85,7 @@ class Warehouse:
     @property
     def counted_usage(self) -> KeyedTable:
         """The daily usage of the minute files, with the number of events behind each row."""
-        table = self.table("counted_usage", schemas.COUNTED_USAGE, ["event_date"], _BY_USER)
+        table = self.table("counted_usage", schemas.COUNTED_USAGE, _CLIENT_DAY, _BY_USER)
         return KeyedTable(table, {"n_events": F.sum})
 
     @property
@@ -100,8 +100,8 @@ class Warehouse:
 
     @property
     def results(self) -> Table:
-        """The published measures of each run date."""
-        return self.table("results", schemas.RESULT, ["as_of", "measure"], ["client", "days_back"])
+        """The published measures of each run date; any Parquet reader can use `results/data`."""
+        return self.table("results", schemas.RESULT, ["as_of", "client"], ["measure", "days_back"])
 
     @property
     def imported_snapshots(self) -> Table:
@@ -112,7 +112,7 @@ class Warehouse:
     def snapshot(self, span: Span) -> Table:
         """The raw events of a span. Snapshots share the folders of the days they have in common."""
         root, days = f"{self.root}/snapshots/{span.name}", f"{self.root}/snapshots/data"
-        return Table(self.spark, root, schemas.EVENT, ["event_date"], _BY_USER, data_root=days)
+        return Table(self.spark, root, schemas.FULL_EVENT, ["event_date"], _BY_USER, data_root=days)
 
     def snapshot_state(self, span: Span) -> Table:
         """The last-seen state of a snapshot's events."""

@@ -1,7 +1,8 @@
 """The three measures of one run date, kept current while its events are still arriving.
 
 Each counted value is remembered with the shortest window that holds it. When a batch brings it
-into a shorter one, it adds 1 to just the windows in between.
+into a shorter one, it adds 1 to just the windows in between. Values and results are split
+into parts by a hash of the user, and a batch reads and compacts only the parts that it touches.
 """
 
 from datetime import date
@@ -20,16 +21,20 @@ from tallyspan.storage.warehouse import Warehouse
 from tallyspan.streaming.counting import count_new_values
 from tallyspan.streaming.runner import Batch, batch_writer
 
-_VALUE = ("client", "measure", "account_id", "user_id", "module", "value")
+N_PARTS = 64
+
+_ACCOUNT = ("client", "account_id")
+_VALUE = ("part", "client", "measure", "account_id", "user_id", "module", "value")
 _COUNTED = (
     "client STRING, measure STRING, account_id BIGINT, user_id BIGINT, module STRING, "
-    "value STRING, age INT"
+    "value STRING, age INT, part INT"
 )
 
 
 def live_results(warehouse: Warehouse, as_of: date) -> KeyedTable:
-    """The results of a run date so far."""
-    return KeyedTable(warehouse.table(f"live_results/{as_of}", RESULT), {"n": F.sum})
+    """The results of a run date so far, each with the `part` in which it is stored."""
+    table = warehouse.table(f"live_results/{as_of}", f"{RESULT}, part INT", ["part"])
+    return KeyedTable(table, {"n": F.sum})
 
 
 def track_measures(
@@ -38,7 +43,7 @@ def track_measures(
     """Upsert the results that each batch changes into `live_results`."""
     windows = checked_windows(windows)
     results = live_results(warehouse, as_of)
-    counted = warehouse.table(f"live_results_values/{as_of}", _COUNTED)
+    counted = warehouse.table(f"live_results_values/{as_of}", _COUNTED, ["part"], _ACCOUNT)
     shortest_window = F.coalesce(*(F.when(F.col("age") <= n, n) for n in windows))
     events = aged(deliveries, as_of, windows[-1]).select(*USAGE_KEY, shortest_window.alias("age"))
 
@@ -48,20 +53,26 @@ def track_measures(
             .where(_is_below_earlier_age(F.col("days_back")))
             .groupBy(*RESULT_KEY)
             .agg(F.count("value").alias("n"))
+            .withColumn("part", _part())
         )
 
     def update(batch: Batch) -> None:
-        moved = _moved_values(batch.rows, counted.read())
+        rows = batch.rows.withColumn("part", _part())
+        moved = _moved_values(rows, counted.read(counted.partitions_of(rows)))
         count_new_values(batch, moved, counted, results, increments)
 
     return batch_writer(warehouse, f"track_measures_{as_of}", events, update)
 
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64(*_ACCOUNT, "user_id"), F.lit(N_PARTS)).cast("int")
+
+
 def _moved_values(events: DataFrame, counted: DataFrame) -> DataFrame:
     """The values that `events` bring into a window for the first time, with their `earlier_age`."""
-    earlier = pruned_to(counted, events, ("client", "account_id"))
+    earlier = pruned_to(counted, events, _ACCOUNT)
     return (
-        events.select("client", F.inline(F.array(*map(_counted_value, MEASURES))), "age")
+        events.select("part", "client", F.inline(F.array(*map(_counted_value, MEASURES))), "age")
         .unionByName(earlier.withColumnRenamed("age", "earlier_age"), allowMissingColumns=True)
         .groupBy(*_VALUE)
         .agg(F.min("age").alias("age"), F.min("earlier_age").alias("earlier_age"))

@@ -1,11 +1,12 @@
 """Exact distinct counts per hour and per local day that stay open to events of any lateness.
 
-The values counted so far are kept by day, so a batch reads only the days that it touches.
+The values counted so far are kept by day, the figures by month, and late rows by their day of
+arrival. So a batch reads and compacts only the periods that it touches.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,8 +26,9 @@ _DAY_SCHEMA = "client STRING, local_date DATE"
 
 
 def hourly_usage(warehouse: Warehouse) -> KeyedTable:
-    """Distinct users and activities per module and UTC hour."""
-    table = warehouse.table("hourly_usage", f"{_HOUR_SCHEMA}, n_users BIGINT, n_activities BIGINT")
+    """Distinct users and activities per module and UTC hour, stored by `month`."""
+    schema = f"{_HOUR_SCHEMA}, n_users BIGINT, n_activities BIGINT, month DATE"
+    table = warehouse.table("hourly_usage", schema, ["month"])
     return KeyedTable(table, {"n_users": F.sum, "n_activities": F.sum})
 
 
@@ -40,7 +42,7 @@ def count_hourly_usage(warehouse: Warehouse, deliveries: DataFrame) -> DataStrea
     timed = deliveries.dropna(subset="ts").withColumns({"day": day, "hour_start": hour_start})
 
     def increments(new: DataFrame) -> DataFrame:
-        return new.groupBy(*_HOUR).agg(
+        return new.groupBy(*_HOUR, _month_of("day")).agg(
             F.count("user_id").alias("n_users"), F.count("activity").alias("n_activities")
         )
 
@@ -55,14 +57,15 @@ def count_hourly_usage(warehouse: Warehouse, deliveries: DataFrame) -> DataStrea
 def closed_days(warehouse: Warehouse) -> KeyedTable:
     """Per client and local day: its users when it closed, its users by now, and its late rows."""
     counts = ("n_users_at_close", "n_users_final", "n_late")
-    schema = ", ".join([_DAY_SCHEMA, *(f"{name} BIGINT" for name in counts)])
-    return KeyedTable(warehouse.table("closed_days", schema), dict.fromkeys(counts, F.sum))
+    schema = ", ".join([_DAY_SCHEMA, *(f"{name} BIGINT" for name in counts), "month DATE"])
+    table = warehouse.table("closed_days", schema, ["month"])
+    return KeyedTable(table, dict.fromkeys(counts, F.sum))
 
 
 def late_deliveries(warehouse: Warehouse) -> Table:
     """The rows that arrived after their client's local day had closed."""
-    schema = f"{DELIVERY}, local_date DATE"
-    return warehouse.table("late_deliveries", schema, sort_by=["local_date", "client"])
+    schema = f"{DELIVERY}, local_date DATE, arrived_on DATE"
+    return warehouse.table("late_deliveries", schema, ["arrived_on"], ["local_date", "client"])
 
 
 def close_local_days(
@@ -78,7 +81,8 @@ def close_local_days(
     def update(batch: Batch) -> None:
         rows = with_local_date(batch.rows, tenants).withColumn("is_late", arrived_late)
         if batch.is_new_to(side_table):
-            side_table.append(rows.where("is_late"), batch.receipt)
+            late = rows.where("is_late").withColumn("arrived_on", F.to_date("arrived_at"))
+            side_table.append(late, batch.receipt)
         per_user = rows.groupBy(*_DAY, "user_id").agg(
             F.bool_or(~F.col("is_late")).alias("in_time"), F.count_if("is_late").alias("n_late")
         )
@@ -89,11 +93,15 @@ def close_local_days(
     return batch_writer(warehouse, "close_local_days", deliveries, update)
 
 
+def _month_of(day: str) -> Column:
+    return F.trunc(day, "month").alias("month")
+
+
 def _day_increments(users: DataFrame, new_users: DataFrame) -> DataFrame:
     at_close, user_id = F.col("at_close"), F.col("user_id")
     return (
         new_users.unionByName(users.select(*_DAY, "n_late"), allowMissingColumns=True)
-        .groupBy(*_DAY)
+        .groupBy(*_DAY, _month_of("local_date"))
         .agg(
             F.count(F.when(at_close, user_id)).alias("n_users_at_close"),
             F.count(F.when(~at_close, user_id)).alias("n_users_final"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyspan.functions.times import utc_literal
-from tallyspan.streaming.runner import MAX_BATCH_FILES, read_landing, run_available
+from tallyspan.streaming.runner import read_landing, run_available
 
 
 def replay(
@@ -18,18 +18,18 @@ def replay(
     schema: str,
     job: Callable[[DataFrame], DataStreamWriter],
     landing: str,
-    min_batches: int = 3,
+    n_periods: int = 3,
+    files_per_batch: int | None = None,
 ) -> None:
     """Run `job` over the Parquet table at `path`.
 
-    A table of many files is streamed where it lies. A stream takes only whole files, so a table
-    of too few is first copied to `landing` period by period, and `job` is resumed after each.
+    Its rows are copied to `landing` in `n_periods` periods of arrival, and `job` is resumed from
+    its checkpoint after each. With `files_per_batch`, the table is streamed where it lies instead.
     """
-    table = spark.read.schema(schema).parquet(path)
-    if files_per_batch := min(len(table.inputFiles()) // min_batches, MAX_BATCH_FILES):
+    if files_per_batch:
         run_available(spark, job(read_landing(spark, path, schema, files_per_batch)))
         return
-    for arrivals in _periods_of_arrival(table, min_batches):
+    for arrivals in _periods_of_arrival(spark.read.schema(schema).parquet(path), n_periods):
         arrivals.repartition(spark.sparkContext.defaultParallelism).write.parquet(landing, "append")
         run_available(spark, job(read_landing(spark, landing, schema)))
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyspan.cli import main
+from tallyspan.plans.screening import screened_events
 from tallyspan.sources.tables import TABLE_SCHEMAS
 from tallyspan.storage.csv_export import read_exported
 from tests.helpers import AS_OF, ago, bag, event, frame, json_lines, rows, write_tree
@@ -66,8 +67,8 @@ def test_retention_leaves_the_purging_to_the_owner(run, warehouse, input_root, c
     assert rows(warehouse.compacted_events.read(), "user_id") == bag((1,), (2,))
     run("obsolete")
     (expired,) = capsys.readouterr().out.splitlines()
-    assert expired.endswith(f"event_date={ago(400)}")
-    assert Path(expired.removeprefix("file:")).exists()
+    (day,) = Path(expired.removeprefix("file:")).glob("**/event_date=*")
+    assert day.name == f"event_date={ago(400)}" and list(day.glob("*/*.parquet"))
 
 
 def test_users_can_be_erased(run, saved, warehouse):
@@ -99,3 +100,15 @@ def test_packed_files_serve_as_input(run, warehouse, input_root):
 
     run("ingest", "--input", warehouse.packed_files)
     assert warehouse.counted_usage.read().count() == 4
+
+
+def test_older_reports_screening_and_expiry_have_commands(run, saved, warehouse, input_root):
+    run("older-reports", "--input", input_root, "--as-of", AS_OF, "--windows", 7)
+    assert len(list(Path(warehouse.root).glob("older_reports/acme/**/*.csv"))) == 3
+    events = saved("usage_events", [event(5)])
+    run("screen", "--events", events)
+    assert screened_events(warehouse).count() == 1
+    for age in (2, 1):
+        run("incremental", "--events", events, "--as-of", ago(age), "--windows", 7)
+    run("expire-states", "--as-of", AS_OF)
+    assert warehouse.run_state.partitions() == [str(ago(1))]

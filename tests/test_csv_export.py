@@ -11,9 +11,9 @@ def result(client="acme", as_of=AS_OF, days_back=7, user_id=1, module="m"):
     return (client, as_of, "activities", days_back, None, user_id, module, 1)
 
 
-def deliver(spark, root, records, as_of=AS_OF, **options):
+def deliver(spark, root, records, as_of=AS_OF):
     results = frame(spark, records, RESULT)
-    export_results(results, str(root), lambda client: as_of, **options)
+    export_results(results, str(root), lambda client: as_of)
     return rows(results)
 
 
@@ -32,22 +32,32 @@ def test_each_folder_has_one_file_with_a_header(spark, tmp_path):
     assert file.read_text() == 'account_id,user_id,module,n\n,1,"",1\n,2,m,1\n'
 
 
-def test_only_oversized_folders_are_split(spark, tmp_path):
-    sizes = {"big": 200, "small": 10}
-    records = [result(client, user_id=n) for client, size in sizes.items() for n in range(size)]
-    delivered = deliver(spark, tmp_path, records, max_rows_per_file=10)
-    assert len(list(tmp_path.glob("big/**/*.csv"))) > 1
-    assert len(list(tmp_path.glob("small/**/*.csv"))) == 1
-    assert rows(read_exported(spark, str(tmp_path), AS_OF)) == delivered
+@pytest.mark.parametrize(("one_file_each", "n_files"), [(True, 1), (False, 4)])
+def test_only_the_caller_decides_on_one_file_or_many(spark, tmp_path, one_file_each, n_files):
+    results = frame(spark, [result(user_id=n) for n in range(200)], RESULT).repartition(4)
+    export_results(results, str(tmp_path), lambda client: AS_OF, one_file_each)
+    assert len(list(tmp_path.glob("acme/**/*.csv"))) == n_files
+    assert rows(read_exported(spark, str(tmp_path), AS_OF)) == rows(results)
+
+
+def test_each_folder_moves_once_and_the_delivery_is_then_marked(spark, tmp_path):
+    records = [result(client, days_back=n) for client in ("a", "b") for n in (1, 7)]
+    with pytest.raises(Stopped), stopping_at(len(records)):
+        deliver(spark, tmp_path / "stopped", records)
+    with stopping_at(len(records) + 1):
+        deliver(spark, tmp_path / "whole", records)
+    marked = tmp_path.glob(f"*/*/results/{AS_OF}/_SUCCESS")
+    assert sorted(path.parts[-5:-3] for path in marked) == [("whole", "a"), ("whole", "b")]
 
 
 @pytest.mark.parametrize("step", [1, 2, 3, 4])
 def test_restarted_rerun_replaces_its_own_run_date_only(spark, tmp_path, step):
     yesterday = deliver(spark, tmp_path, [result(as_of=ago(1))], ago(1))
     deliver(spark, tmp_path, [result(), result(days_back=1), result("gone")])
+    corrected = [result(user_id=2), result(days_back=30)]
     with pytest.raises(Stopped), stopping_at(step):
-        deliver(spark, tmp_path, [result(user_id=2)])
-    today = deliver(spark, tmp_path, [result(user_id=2)])
+        deliver(spark, tmp_path, corrected)
+    today = deliver(spark, tmp_path, corrected)
     assert rows(read_exported(spark, str(tmp_path), AS_OF)) == today
     assert rows(read_exported(spark, str(tmp_path), ago(1))) == yesterday
     assert not (tmp_path / "acme/results/2024-11-05/activities/1").exists()

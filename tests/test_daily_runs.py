@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyspan.plans import daily, ingest, year
+from tallyspan.plans import daily, deliveries, ingest, views, year
 from tallyspan.sources.csv_snapshots import CSV_FIELDS
 from tallyspan.sources.tables import TABLE_SCHEMAS
 from tallyspan.spans import Span
@@ -55,6 +55,47 @@ def test_next_run_reads_only_the_new_day_and_copies_nothing(warehouse, input_roo
     assert users(state.where("change = 'kept'")) == [2, 3, 365]
 
 
+def test_a_rerun_and_windows_without_data_are_logged(warehouse, input_root, caplog):
+    write_tree(Path(input_root), {f"quiet/{ago(3)}/a.json": json_lines(1)})
+    daily.run_daily(warehouse, input_root, AS_OF, [2, 3])
+    caplog.clear()
+    daily.run_daily(warehouse, input_root, AS_OF, [2, 3])
+    no_days, rerun = (record.message for record in caplog.records if record.levelname == "WARNING")
+    assert no_days == f"client 'quiet' has no day folder from {ago(2)} through {AS_OF}"
+    assert "no file is read" in rerun and "rebuild" in rerun
+
+
+def test_further_fields_stay_in_the_rolled_year_and_its_view(spark, warehouse, tmp_path):
+    files = {
+        f"acme/{ago(2)}/a": json_lines(1, device="web"),
+        f"acme/{ago(1)}/a": json_lines(2, device="ios", geo={"zip": 7}),
+    }
+    root = write_tree(tmp_path / "input", files)
+    question = "SELECT user_id, fields:device::string, fields:geo.zip::int FROM analytics"
+    year.roll_forward(warehouse, root, ago(1))
+    views.register_events(year.roll_forward(warehouse, root, AS_OF).events)
+    assert sorted(spark.sql(question).collect()) == [(1, "web", None), (2, "ios", 7)]
+    daily.day_usage(spark, root, ago(1))
+    assert spark.sql(question).collect() == [(2, "ios", 7)]
+
+
+def test_older_reports_are_delivered_as_one_file_each(spark, tmp_path, caplog):
+    files = {f"acme/{ago(2)}/a": json_lines(5) + json_lines(5, module="n"), "new/notes": ""}
+    root, output = write_tree(tmp_path / "input", files), tmp_path / "output"
+    deliveries.deliver_older_reports(spark, root, str(output), AS_OF, [3, 9])
+    account = deliveries.deliver_older_reports(spark, root, str(output), AS_OF, [1, 2, 3])
+    assert set(rows(account, "client", "days_back", "status")) == {
+        *[("acme", 1, "no_days"), ("acme", 2, "empty"), ("acme", 3, "written")],
+        *[("new", n, "no_days") for n in (1, 2, 3)],
+    }
+    assert [file.read_text() for file in sorted(output.glob("acme/results/*/*/*/*.csv"))] == [
+        "n_activities,user_id,account_id,activity\n1,5,1,a\n1,5,1,a\n",
+        "n_modules,user_id,account_id\n2,5,1\n",
+        "n_users,user_id,account_id\n1,5,1\n",
+    ]
+    assert f"client 'acme' has no day folder from {ago(1)} through {AS_OF}" in caplog.messages
+
+
 def test_rebuild_brings_late_files_into_later_runs(warehouse, input_root):
     daily.run_daily(warehouse, input_root, ago(1), 7)
     write_tree(Path(input_root), {f"acme/{ago(3)}/late.json": json_lines(99)})
@@ -65,8 +106,9 @@ def test_rebuild_brings_late_files_into_later_runs(warehouse, input_root):
 def test_days_shared_with_a_kept_snapshot_are_not_obsolete(warehouse, input_root):
     earlier = year.roll_forward(warehouse, input_root, ago(1)).span
     year.roll_forward(warehouse, input_root, AS_OF)
-    assert obsolete_folders(warehouse, keep_snapshots=2) == []
-    manifests, *data = obsolete_folders(warehouse, keep_snapshots=1)
+    (rejects,) = obsolete_folders(warehouse, keep_snapshots=2)
+    assert rows(warehouse.spark.read.parquet(rejects), "reject.document") == bag(("junk",))
+    manifests, *data = sorted(set(obsolete_folders(warehouse, keep_snapshots=1)) - {rejects})
     assert manifests.endswith(earlier.name)
     assert data == warehouse.snapshot(earlier).folders([ago(366)])
 

@@ -38,12 +38,43 @@ def test_merging_the_same_day_twice_changes_nothing(spark, warehouse):
     assert rows(warehouse.last_seen.read([ago(1)])) == earlier
 
 
-def test_only_the_latest_states_are_kept(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(incremental, "EARLIER_STATES_KEPT", 1)
-    incremental.save_last_seen(warehouse, frame(spark, [event(3)]), ago(2))
-    for age in (2, 1):
-        incremental.advance_last_seen(warehouse, frame(spark, [event(age)]), ago(age - 1))
-    assert warehouse.last_seen.partitions() == [str(ago(1)), str(AS_OF)]
+def test_an_old_run_can_be_repeated_until_its_state_is_expired(spark, warehouse):
+    def run(age):
+        arrivals = frame(spark, [event(age + 1, user_id=age)])
+        return rows(incremental.run_incremental(warehouse, arrivals, ago(age), 30))
+
+    published = {age: run(age) for age in range(9, -1, -1)}
+    assert run(7) == published[7]
+
+    incremental.expire_states(warehouse, first_repeatable=ago(1))
+    assert warehouse.run_state.partitions() == [str(ago(age)) for age in (2, 1, 0)]
+    assert run(1) == published[1]
+    with pytest.raises(LookupError, match=f"state of {ago(8)}"):
+        run(7)
+    assert rows(warehouse.results.read([ago(7)])) == published[7]
+
+
+def test_plain_spark_reads_each_result_once_after_stops_and_reruns(spark, warehouse):
+    events = frame(spark, [event(2), event(2, client="other")])
+    results.publish_measures(warehouse, events, ago(1))
+    with pytest.raises(Stopped), stopping_at(1):
+        results.publish_measures(warehouse, events, AS_OF)
+    for _ in range(2):
+        results.publish_measures(warehouse, events, AS_OF)
+    by_path = spark.read.parquet(f"{warehouse.root}/results/data")
+    assert rows(by_path, *warehouse.results.columns) == rows(warehouse.results.read())
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_only_late_accounts_are_restated_however_many(
+    spark, warehouse, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr("tallyspan.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    results.publish_measures(warehouse, frame(spark, [event(client="other")]), AS_OF, 7)
+    untouched, run_at = warehouse.results.folders(), run_start(AS_OF)
+    events = frame(spark, [event(account_id=1, arrived_at=run_at), event(account_id=2)])
+    assert set(rows(results.restate(warehouse, events, AS_OF, run_at, 7), "account_id")) == {(1,)}
+    assert set(untouched) < set(warehouse.results.folders())
 
 
 def test_state_refuses_a_run_date_that_it_cannot_answer(spark, warehouse):
@@ -64,7 +95,7 @@ def test_rerun_replaces_its_run_date_and_keeps_the_others(spark, warehouse):
 
 def test_catch_up_resumes_with_the_unfinished_date(spark, warehouse):
     events = frame(spark, [event(age, user_id=age % 2) for age in (0, 1, 2, 3)])
-    with pytest.raises(Stopped), stopping_at(3):
+    with pytest.raises(Stopped), stopping_at(4):
         results.catch_up(warehouse, events, ago(3), AS_OF)
     assert warehouse.results.partitions() == [str(ago(3)), str(ago(2))]
     finished = warehouse.results.folders()

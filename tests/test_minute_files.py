@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import Observation
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyspan import schemas
 from tallyspan.functions.times import parse_instant
+from tallyspan.operators.breakdowns import users_by_property
+from tallyspan.operators.fields import field_breakdown
 from tallyspan.operators.quality import schema_drift
 from tallyspan.plans import ingest
 from tallyspan.sources import minute_files
-from tests.helpers import bag, frame, json_lines, rows, write_tree
+from tallyspan.sources.file_tree import FileTree
+from tests.helpers import AS_OF, bag, event, frame, json_lines, rows, write_tree
 
 DAY = date(2024, 1, 2)
 
@@ -53,6 +57,7 @@ def test_randomly_damaged_files_read_as_with_a_strict_parser(spark):
     other = '{"module":"m","user_id":5}'
     intact = [one, f"{one}\n{other}", f'[{other},"{{}}",\n{one}]', other.replace(",", ",\n")]
     splinters = [*'"\\{}[],:\n\t -.e1\'', "", "", "NaN", "null", '\\"', other]
+    splinters += ['],"x":[', '],"values":[', "]}", ',{"account_id":"end"}]}', ',["end"]]}']
     contents = {}
     for number in range(6000):
         text = rng.choice(intact)
@@ -70,6 +75,61 @@ def test_randomly_damaged_files_read_as_with_a_strict_parser(spark):
     )
 
 
+def test_text_cannot_break_out_of_the_parser_s_wrapper(spark):
+    texts = [
+        '{"device":"web"}],"tags":[1',
+        '{"device":"web"}],"more":[{"user_id":3}',
+        '1],"values":[{"device":"web"}',
+        '[{"device":"web"}]],"x":[',
+    ]
+    documents = minute_files.parse_documents(files_of(spark, dict(enumerate(texts))))
+    assert rows(documents, "document", "is_corrupt") == bag(*((text, True) for text in texts))
+    events = frame(spark, [event(props=text) for text in texts])
+    assert set(rows(users_by_property(events, "device", AS_OF), "device")) == {(None,)}
+
+
+def test_the_number_of_corrupt_documents_is_logged(spark, caplog):
+    read = ingest.read_events(files_of(spark, {"a": json_lines(1) + "junk\n[\n"}))
+    assert (read.rows.count(), read.n_rejected, caplog.messages) == (1, 2, ["2 corrupt documents"])
+
+
+@pytest.mark.parametrize("folders_per_group", [2, 64])
+def test_a_tree_reads_like_its_packed_table(spark, tmp_path, monkeypatch, folders_per_group):
+    monkeypatch.setattr("tallyspan.sources.file_tree.FOLDERS_PER_GROUP", folders_per_group)
+    contents = {f"acme/2024-01-0{n}/00-00": json_lines(n) for n in range(1, 5)}
+    contents |= {f"acme/{DAY}/{name}": "{}" for name in (".hidden", "_tmp/a", "old/.a", "old/b")}
+    contents |= {"acme/2024-02-01/00-00": "", "_odd/2024-02-01/a": "{}", "b/.c": "", "d.txt": "e"}
+    tree, packed = write_tree(tmp_path / "tree", contents), str(tmp_path / "files.parquet")
+    records = [(path, None, content) for path, content in contents.items()]
+    frame(spark, records, schemas.MINUTE_FILE).write.parquet(packed)
+
+    def seen(root):
+        events = minute_files.event_files(minute_files.files_of_days(spark, root))
+        return (
+            rows(minute_files.list_files(spark, root), "path", "n_bytes"),
+            rows(events, "path", "content"),
+            set(rows(minute_files.list_folders(spark, root))),
+        )
+
+    with mock.patch.object(
+        FileTree, "read_group", autospec=True, side_effect=FileTree.read_group
+    ) as read_group:
+        assert seen(tree) == seen(packed)
+    assert max(len(call.args[1]) for call in read_group.call_args_list) <= folders_per_group
+
+
+def test_further_fields_are_broken_down_to_their_leaves(spark):
+    first = '{"user_id":1,"a":{"b":[1,[2.5],{"c":"x"},"1","1",null]},"d":0,"d":{"e":0,"e":true}}'
+    documents = minute_files.parse_documents(files_of(spark, {"1": first, "2": '{"a":{"b":-3}}'}))
+    breakdown = field_breakdown(documents).withColumn("field", F.array_join("field", "."))
+    assert rows(breakdown.drop("client")) == bag(
+        ("a.b", "number", None, 2, 1, -3.0, 2.5),
+        ("a.b", "string", "1", 1, 1, None, None),
+        ("a.b.c", "string", "x", 1, 1, None, None),
+        ("d.e", "boolean", "true", 1, 1, None, None),
+    )
+
+
 def test_long_documents_are_read_whole(spark):
     module = 'a"b\\' * 200_000
     files = files_of(spark, {"big": json.dumps([{"module": module, "user_id": 1}], indent=1)})

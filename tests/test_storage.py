@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspan.joins import join_lookup
+from tallyspan.joins import join_lookup, join_salted, with_group_totals
 from tallyspan.settings import preferring
 from tallyspan.storage.housekeeping import obsolete_folders
 from tallyspan.storage.scratch import shared_root, staged
@@ -104,3 +104,16 @@ def test_salted_lookup_equals_broadcast_one(spark, monkeypatch, how):
     monkeypatch.setattr("tallyspan.joins.MAX_BROADCAST_ROWS", 3)
     monkeypatch.setattr("tallyspan.joins.ROWS_PER_SALT", 7)
     assert rows(join_lookup(many, lookup, ["key"], how)) == broadcast
+    assert rows(join_salted(many, lookup, ["key"], "n", how)) == broadcast
+
+
+def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(spark):
+    many = spark.range(1000).withColumn("key", F.when(F.col("id") < 10, "cold"))
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with preferring(spark, unmerged):
+        totals = with_group_totals(many, ["key"], "id", n=(F.sum, F.lit(1)), last=(F.max, "id"))
+        assert rows(totals, "key", "n", "last") == {("cold", 10, 9): 10, (None, 990, 999): 990}
+        assert max(rows(totals, F.spark_partition_id()).values()) < 400

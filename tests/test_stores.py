@@ -1,14 +1,13 @@
 """Changes to the stores touch only what they must, and can be repeated."""
 
 from datetime import datetime
-from urllib.parse import unquote, urlparse
 
-import pyarrow.parquet as pq
 import pytest
 
 from tallyspan import schemas
 from tallyspan.plans import incremental, removal, stores, summaries
 from tallyspan.sources.tables import TABLE_SCHEMAS
+from tallyspan.storage.housekeeping import obsolete_folders
 from tests.helpers import AS_OF, Stopped, ago, bag, event, frame, json_lines, rows, stopping_at
 
 
@@ -25,13 +24,43 @@ def test_rebuilding_a_client_day_leaves_the_rest(spark, warehouse):
 
 
 def test_one_client_day_is_found_without_scanning_the_rest(spark, warehouse, capsys):
-    given = [event(1, client=name, user_id=n) for n, name in enumerate("cabac")] + [event(2)]
+    clients = ["b", "", "a/b%20=:[1]", "007"]
+    given = [event(1, client=name) for name in clients] + [event(2)]
     stores.build_daily_usage(warehouse, frame(spark, given))
-    one_client = warehouse.daily_usage.read([ago(1)]).where("client = 'b'")
-    (file,) = one_client.inputFiles()
-    assert pq.ParquetFile(unquote(urlparse(file).path)).read()["client"].to_pylist() == [*"aabcc"]
-    one_client.explain("formatted")
-    assert "EqualTo(client,b)" in capsys.readouterr().out
+    for client in clients:
+        one_day = warehouse.daily_usage.read_folders([(ago(1), client)])
+        assert (rows(one_day, "client"), len(one_day.inputFiles())) == (bag((client,)), 1)
+    warehouse.daily_usage.read().where("client = 'b'").explain("formatted")
+    assert "= b)" in capsys.readouterr().out.partition("PartitionFilters:")[2].splitlines()[0]
+
+
+def files_of(table, client):
+    return sorted(file for file in table.read().inputFiles() if f"/client={client}/" in file)
+
+
+def test_a_file_change_leaves_other_clients_files_of_that_date(spark, warehouse):
+    originals = [(f"{client}/{ago(1)}/a", None, json_lines(1)) for client in ("acme", "other")]
+    files, store = frame(spark, originals, schemas.MINUTE_FILE), warehouse.counted_usage.table
+    stores.build_counted_usage(warehouse, files)
+    untouched = files_of(store, "other")
+    notice = (1, f"acme/{ago(1)}/a", datetime(2024, 11, 5), json_lines(2))
+    changes = frame(spark, [notice], TABLE_SCHEMAS["file_changes"])
+    stores.apply_file_changes(warehouse, files, changes)
+    assert rows(store.read(), "client", "user_id") == bag(("acme", 2), ("other", 1))
+    assert files_of(store, "other") == untouched != []
+
+
+def test_erasure_leaves_other_clients_files_and_shows_by_path(spark, warehouse):
+    given, store = [event(), event(user_id=2), event(client="other")], warehouse.daily_usage
+    stores.build_daily_usage(warehouse, frame(spark, given))
+    untouched = files_of(store, "other")
+    requests = frame(spark, [(1, "acme", 1)], TABLE_SCHEMAS["erasure_requests"])
+    removal.erase_users(warehouse, requests, AS_OF)
+    assert files_of(store, "other") == untouched != []
+    by_path = spark.read.parquet(f"{store.root}/data")
+    assert rows(by_path, "client", "user_id") == bag(("acme", 2), ("other", 1))
+    (purgeable,) = obsolete_folders(warehouse)
+    assert "/daily_usage/_replaced/" in purgeable
 
 
 def test_reprocessed_raw_day_keeps_what_other_days_gave(spark, warehouse):

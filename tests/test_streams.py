@@ -2,17 +2,21 @@
 
 import os
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyspan import schemas
+from tallyspan.plans.ingest import pack_files
 from tallyspan.queries import streams, streams_sql
 from tallyspan.sources.minute_files import stream_files
 from tallyspan.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from tallyspan.storage.files import Folder
-from tallyspan.streaming import alerts, minute_files, periods, replay
+from tallyspan.storage.tables import Table
+from tallyspan.streaming import alerts, measures, minute_files, periods, replay
 from tallyspan.streaming.runner import Batch, read_landing, run_available
 from tests.helpers import (
     AS_OF,
@@ -66,7 +70,8 @@ def test_order_and_batch_size_do_not_matter(spark, awkward_tables, tmp_path, nam
         shuffled.write.parquet(table_path(tmp_path, table))
     for month, file in enumerate(tmp_path.glob("*/*.parquet")):
         os.utime(file, (0, 1e9 + month * 3e6))
-    result = getattr(streams, name)(spark, str(tmp_path))
+    with mock.patch.object(streams, "replay", partial(replay.replay, files_per_batch=1)):
+        result = getattr(streams, name)(spark, str(tmp_path))
     assert_matches_sql(result, awkward_tables, getattr(streams_sql, name.upper()))
 
 
@@ -99,10 +104,36 @@ def test_rows_after_the_local_close_go_to_the_side_table(spark, warehouse, land)
     just_in_time, closed = datetime(2024, 11, 4, 17, 59), datetime(2024, 11, 4, 18)
     stream = land(event(arrived_at=just_in_time), event(user_id=2, arrived_at=closed))
     run_available(spark, periods.close_local_days(warehouse, stream, tenants))
-    assert rows(periods.closed_days(warehouse).read()) == bag(("acme", ago(1), 1, 2, 1))
+    figures = periods.closed_days(warehouse).read().drop("month")
+    assert rows(figures) == bag(("acme", ago(1), 1, 2, 1))
     assert rows(periods.late_deliveries(warehouse).read(), "user_id") == bag((2,))
 
 
+@pytest.mark.parametrize(
+    "job", [measures.track_measures, periods.count_hourly_usage, periods.close_local_days]
+)
+def test_a_small_batch_reads_and_compacts_little_of_a_long_history(
+    spark, warehouse, land, monkeypatch, job
+):
+    def stored_folders():
+        return {file.parent for file in Path(warehouse.root).glob("**/data/**/*.parquet")}
+
+    tenants = frame(spark, [], TABLE_SCHEMAS["tenants"])
+    arguments = {measures.track_measures: [AS_OF], periods.close_local_days: [tenants]}.get(job, [])
+    history = [
+        event(age, user_id=age, arrived_at=event(age - 2)["ts"]) for age in range(3, 360, 12)
+    ]
+    run_available(spark, job(warehouse, land(*history), *arguments))
+    before = stored_folders()
+
+    monkeypatch.setattr("tallyspan.storage.tables.MAX_PIECES", 1)
+    with mock.patch.object(Table, "_scan", autospec=True, side_effect=Table._scan) as scan:
+        run_available(spark, job(warehouse, land(history[0] | {"activity": "new"}), *arguments))
+    scanned = {folder for call in scan.call_args_list for folder in call.args[1]}
+    assert len(before) > 40
+    assert 0 < len(scanned) <= 6 and 0 < len(stored_folders() - before) <= 6
+
+
 def test_files_landing_in_a_tree_are_taken_once(spark, warehouse, tmp_path):
     # The unreadable line is made up for the test.
     waves = [
@@ -115,8 +146,9 @@ def test_files_landing_in_a_tree_are_taken_once(spark, warehouse, tmp_path):
         root = write_tree(tmp_path / "input", files)
         for copied_with_old_date in tmp_path.glob("input/*/*/late.json"):
             os.utime(copied_with_old_date, (0, 1e9))
+        pack_files(warehouse, root)
         for job in (minute_files.ingest_files, minute_files.track_last_seen):
-            run_available(spark, job(warehouse, stream_files(spark, root)))
+            run_available(spark, job(warehouse, stream_files(spark, warehouse.packed_files)))
     assert rows(warehouse.counted_usage.read(), "client", "event_date", "n_events") == bag(
         ("a b", ago(366), 1), ("a b", ago(9), 1), ("a b", ago(2), 2), ("a b", ago(1), 1)
     )
