@@ -42,9 +42,19 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_tables(data_root):
+    """A copy of the sample tables with nulls, repeated rows and repeated keys, if there is one."""
+    if not (data_root / "odd").exists():
+        pytest.skip("TEST_DATA_DIR holds no folder named odd")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def sample_tables(data_root):
     return str(data_root / "sf0.001")

@@ -10,8 +10,8 @@ from tests.helpers import assert_matches_sql
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def _queries_with_sql():
-    for topic in ("measures", "reports", "files", "jobs", "stores", "streams"):
+def _queries_with_sql(topics=("measures", "reports", "files", "jobs", "stores", "streams")):
+    for topic in topics:
         queries = import_module(f"tallyspan.queries.{topic}")
         statements = import_module(f"tallyspan.queries.{topic}_sql")
         for name, query in vars(queries).items():
@@ -34,6 +34,17 @@ def test_query_matches_sql(spark, request, capsys, tables, query, sql):
     assert [node for node in UNSCALABLE_NODES if node in plan] == []
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        *_queries_with_sql(["measures", "reports"]),
+        *_cases("read_minute_files", "daily_run", "year_field_breakdown", "filter_automated_users"),
+    ],
+)
+def test_query_matches_sql_despite_nulls_and_repeats(spark, odd_tables, query, sql):
+    assert_matches_sql(query(spark, odd_tables), odd_tables, sql)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     _cases(
