@@ -1,53 +1,56 @@
 """The standard notices and opening clauses of common public licences, by SPDX identifier."""
 
+RESERVED = "LicenseRef-Reserved"
+
 TEMPLATES = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the Software.",
+        "without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in "
+        "all copies or substantial portions of the Software.",
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
-        'in writing, software distributed under the License is distributed on an "AS IS" BASIS, '
-        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
-        "for the specific language governing permissions and limitations under the License.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+        "file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed "
+        'to in writing, software distributed under the License is distributed on an "AS IS" '
+        "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the "
+        "License for the specific language governing permissions and limitations under the "
+        "License.",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation, either "
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation, either "
         "version 3 of the License, or (at your option) any later version.",
         "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
-        "This program is free software; you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation; either "
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation; either "
         "version 2 of the License, or (at your option) any later version.",
         "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
     ),
     "LGPL-3.0": (
         "This work is licensed under the GNU Lesser General Public License, version 3.",
-        "This library is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU Lesser General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
+        "This library is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU Lesser General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version.",
         "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ),
     "AGPL-3.0": (
         "This work is licensed under the GNU Affero General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU Affero General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU Affero General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version.",
         "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     ),
     "BSD-2-Clause": (
@@ -55,8 +58,8 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met: Redistributions of source code "
         "must retain the above copyright notice, this list of conditions and the following "
-        "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
-        "list of conditions and the following disclaimer in the documentation and/or other "
+        "disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other "
         "materials provided with the distribution.",
     ),
     "BSD-3-Clause": (
@@ -64,11 +67,11 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met: Redistributions of source code "
         "must retain the above copyright notice, this list of conditions and the following "
-        "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
-        "list of conditions and the following disclaimer in the documentation and/or other "
-        "materials provided with the distribution. Neither the name of the copyright holder nor the "
-        "names of its contributors may be used to endorse or promote products derived from this "
-        "software without specific prior written permission.",
+        "disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. Neither the name of the copyright holder nor "
+        "the names of its contributors may be used to endorse or promote products derived from "
+        "this software without specific prior written permission.",
     ),
     "ISC": (
         "Licensed under the ISC License.",
@@ -78,8 +81,8 @@ TEMPLATES = {
     ),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License Version 2.0.",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
-        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If "
+        "a copy of the MPL was not distributed with this file, You can obtain one at "
         "https://mozilla.org/MPL/2.0/.",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
@@ -99,8 +102,8 @@ TEMPLATES = {
     ),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-        "License.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+        "International License.",
     ),
     "CC-BY-NC-SA-4.0": (
         "Licensed under CC BY-NC-SA 4.0.",
@@ -109,8 +112,8 @@ TEMPLATES = {
     ),
     "CC-BY-ND-4.0": (
         "Licensed under CC BY-ND 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
-        "License.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
+        "International License.",
     ),
-    "LicenseRef-Reserved": ("All rights reserved.",),
+    RESERVED: ("All rights reserved.",),
 }

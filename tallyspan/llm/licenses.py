@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.evaluation import let
-from tallyspan.joins import join_null_safe, join_salted
-from tallyspan.llm.license_templates import TEMPLATES
+from tallyspan.joins import join_salted
+from tallyspan.llm.license_templates import RESERVED, TEMPLATES
 from tallyspan.llm.tasks import whole_text
 from tallyspan.storage.scratch import saved, staged
 
@@ -42,8 +42,9 @@ def scan_licenses(
     """Each row's `doc_id`, `path`, `license`, its `cosine`, and its `origin` and `license_path`.
 
     `origin` is `own`, `inherited` or `none`. A licence file that fits no template is `NOASSERTION`,
-    and passes that on rather than a licence from further up. The higher cosine wins among notices,
-    templates and the licence files of one folder, and on a tie the first identifier and path.
+    and passes that on rather than a licence from further up. Among notices, templates and the
+    licence files of one folder, a grant beats "all rights reserved"; then the higher cosine wins,
+    and on a tie the first identifier and path.
 
     A null or empty text has no notice, and a null `path` inherits nothing. Every row gives one
     row, whether its id or path is null or repeated. Other columns are ignored, and no rows give
@@ -92,7 +93,8 @@ def _notices(text: Column, is_license_file: Column) -> Column:
         return F.when(is_prose, cut).otherwise(F.array(line))
 
     def with_context(found: Column) -> Column:
-        return F.concat(found, F.array(F.array_join(found, " "), F.regexp_extract(text, _HEADER, 0)))
+        header = F.regexp_extract(text, _HEADER, 0)
+        return F.concat(found, F.array(F.array_join(found, " "), header))
 
     in_text = F.flatten(F.transform(F.filter(F.split(text, "\n"), has_keyword), sentences))
     title = F.split(F.btrim(text, F.lit(" \t\r\n")), r"\n\s*\n", 2)[0]
@@ -145,9 +147,14 @@ def _best_templates(notices: DataFrame, index: DataFrame, min_cosine: float) ->
         .groupBy("wording", "notice", "template", "license")
         .agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("cosine"))
     )
-    match = F.struct((-F.col("cosine")).alias("negated_cosine"), "license")
-    near = cosines.where(F.col("cosine") >= min_cosine)
-    return near.groupBy("wording").agg(F.min(match).alias("own"))
+    near = cosines.where(F.col("cosine") >= min_cosine).groupBy("wording")
+    return near.agg(F.min(_match(F.col("license"), F.col("cosine"))).alias("own"))
+
+
+def _match(name: Column, cosine: Column) -> Column:
+    """A struct that sorts the best match first."""
+    grants_nothing = name.isin(RESERVED, UNRECOGNISED).alias("grants_nothing")
+    return F.struct(grants_nothing, (0 - cosine).alias("negated_cosine"), name.alias("license"))
 
 
 def _with_own_match(
@@ -159,7 +166,7 @@ def _with_own_match(
     )
     notices = worded.select("wording", F.posexplode("notices").alias("notice", "text")).distinct()
     best = _best_templates(notices, _template_index(noticed.sparkSession, templates), min_cosine)
-    unrecognised = F.struct(F.lit(0.0).alias("negated_cosine"), F.lit(UNRECOGNISED).alias("license"))
+    unrecognised = _match(F.lit(UNRECOGNISED), F.lit(0.0))
     own = F.coalesce("own", F.when(F.col("is_license_file"), unrecognised))
     matched = join_salted(worded.drop("notices"), best, ["wording"], "row_hash", "left")
     return matched.withColumn("own", own.withField("path", F.col("path"))).drop("wording")
