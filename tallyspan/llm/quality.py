@@ -7,6 +7,7 @@ never shuffled.
 """
 
 from dataclasses import dataclass
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,13 @@ MEASURES = (
 )
 WELL_COVERED_SCRIPTS = ("Latin", "Cyrillic")
 
+# A text is held against the first of these groups that is large enough.
+_PEER_GROUPS = {
+    "language_and_size": ["lang", "script", "size_class"],
+    "language": ["lang", "script"],
+    "script_and_size": ["script", "size_class"],
+}
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -83,11 +91,10 @@ def judge_quality(
 
     banded = measured.withColumn("size_class", F.length(F.bin("n_tokens")))
     typical = banded.where(~F.col("base_failed")).drop("doc_id").distinct()
-    for name, group in {"language_band": ["lang", "script"], "script_band": ["script"]}.items():
-        keys = [*group, "size_class"]
+    for name, keys in _PEER_GROUPS.items():
         bands = saved(_bands(typical, keys, rules).withColumnRenamed("band", name))
         banded = join_lookup(banded, bands, keys, "left")
-    out_of_band = _out_of_band(F.coalesce("language_band", "script_band"), rules)
+    out_of_band = _out_of_band(F.coalesce(*_PEER_GROUPS), rules)
     return banded.select(*measured.columns, out_of_band.alias("out_of_band")).withColumn(
         "kept", ~F.col("base_failed") & (F.size("out_of_band") == 0)
     )
@@ -100,11 +107,14 @@ def _bands(typical: DataFrame, keys: list[str], rules: QualityRules) -> DataFram
         *(F.percentile(F.round(name, 2), [0.25, 0.5, 0.75]).alias(name) for name in MEASURES),
     )
 
+    # Entropy grows with length, so it can be compared only among texts of like size.
+    entropy_slack = rules.entropy_slack if "size_class" in keys else inf
+
     def band(name: str) -> Column:
         first, median, third = (F.col(name)[index] for index in range(3))
         low, high = {
             "byte_fallback_share": (F.lit(0.0), median + rules.fallback_slack),
-            "token_entropy": (median - rules.entropy_slack, F.lit(float("inf"))),
+            "token_entropy": (median - entropy_slack, F.lit(inf)),
         }.get(name, [median * share for share in rules.fertility_slack])
         reach = rules.fence * (third - first)
         return F.array(F.least(low, first - reach), F.greatest(high, third + reach)).alias(name)
