@@ -14,7 +14,7 @@ from tallyspan.storage.scratch import saved, staged
 
 
 def least_reachable(links: DataFrame) -> DataFrame:
-    """Links between ids `low < high`, rewired so that each `high` has one: to its least relative."""
+    """Links between ids `low < high`, rewired to lead from each id to the least that it reaches."""
     with ExitStack() as passes:
         links = passes.enter_context(staged(links.select("low", "high").distinct()))
         while not _forms_stars(links):

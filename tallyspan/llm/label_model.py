@@ -13,13 +13,17 @@ import numpy as np
 # The belief about an unseen voter: as if it had voted for half of one positive document.
 _PRIOR_VOTES = np.array([0.01, 0.5])
 _PRIOR_SILENCES = np.array([1.0, 0.5])
-# The log-likelihood that a dependency must gain to be kept.
+# A dependency is kept if it gains this much log-likelihood, and the votes correlate this much.
 _MIN_GAIN = 10.0
+_MIN_CORRELATION = 0.3
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`vote_rate[label, voter, parent's vote]`; a voter without a `parent` has -1 there."""
+    """The rates `vote_rate[label, voter, parent's vote]`; a voter without a `parent` has -1.
+
+    `accuracy` is how often each voter is right, and `correlation` holds within the classes.
+    """
 
     class_share: np.ndarray
     parent: np.ndarray
@@ -29,10 +33,11 @@ class LabelModel:
 
     @classmethod
     def fit(
-        cls, votes: np.ndarray, n_known: np.ndarray, n_unknown: np.ndarray, n_steps: int = 50
+        cls, votes: np.ndarray, n_known: np.ndarray, n_unknown: np.ndarray, n_steps: int = 100
     ) -> "LabelModel":
         """Fit to distinct rows of `votes`, with their documents of each known label and of none."""
-        positive = (n_known[:, 1] + 0.9 * votes.any(axis=1)) / (n_known.sum(axis=1) + 1)
+        first_guess = 1 - 0.1 ** votes.sum(axis=1)
+        positive = (n_known[:, 1] + first_guess) / (n_known.sum(axis=1) + 1)
         for _ in range(n_steps):
             model = cls._maximised(votes, n_known.T + n_unknown * [1 - positive, positive])
             positive = model.posterior(votes)
@@ -54,21 +59,22 @@ class LabelModel:
         n_votes = weights @ votes
         alone = (n_votes.T + _PRIOR_VOTES) / (n_docs + _PRIOR_VOTES + _PRIOR_SILENCES)
 
-        parent = _dependency_tree(together)
+        apart = np.einsum("yi,yj,y->ij", n_votes, n_votes, 1 / np.maximum(n_docs, 1e-12))
+        covariance = together[:, :, 1, :, 1].sum(axis=0) - apart
+        deviation = np.sqrt(np.maximum(covariance.diagonal(), 1e-12))
+        correlation = covariance / np.outer(deviation, deviation)
+        parent = _dependency_tree(_gains(together) * (correlation >= _MIN_CORRELATION))
         given_parent = together[:, voters, :, parent]
         dependent = (given_parent[:, :, 1] + alone[..., None]) / (given_parent.sum(axis=2) + 1)
         vote_rate = np.where((parent >= 0)[:, None, None], dependent, alone[..., None])
 
         n_right = n_votes[1] + n_docs[0] - n_votes[0]
-        spread = np.einsum("yi,yj,y->ij", n_votes, n_votes, 1 / np.maximum(n_docs, 1e-12))
-        covariance = together[:, :, 1, :, 1].sum(axis=0) - spread
-        deviation = np.sqrt(np.maximum(covariance.diagonal(), 1e-12))
         return cls(
             (n_docs + [1.0, 0.1]) / (n_docs.sum() + 1.1),
             parent,
             vote_rate.transpose(1, 0, 2).clip(1e-15, 1 - 1e-15),
             (n_right + 0.5) / (n_docs.sum() + 1),
-            covariance / np.outer(deviation, deviation),
+            correlation,
         )
 
 
@@ -76,11 +82,16 @@ def _votes_of(parent: np.ndarray, votes: np.ndarray) -> np.ndarray:
     return np.where(parent >= 0, votes[:, parent], 0)
 
 
-def _dependency_tree(together: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the maximum spanning forest of `together[label, i, vote, j, vote]`."""
+def _gains(together: np.ndarray) -> np.ndarray:
+    """What each pair's dependency adds to the likelihood of `together[label, i, vote, j, vote]`."""
     counts = together + 1e-9
     independent = counts.sum(2, keepdims=True) * counts.sum(4, keepdims=True)
-    gain = (counts * np.log(counts * counts.sum((2, 4), keepdims=True) / independent)).sum((0, 2, 4))
+    independent /= counts.sum((2, 4), keepdims=True)
+    return (counts * np.log(counts / independent)).sum((0, 2, 4))
+
+
+def _dependency_tree(gain: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the spanning forest of greatest `gain`."""
     parent, best = np.full(len(gain), -1), np.full(len(gain), _MIN_GAIN)
     is_open = np.ones(len(gain), bool)
     while is_open.any():

@@ -95,7 +95,7 @@ class _Grams:
 
 @dataclass(frozen=True)
 class BackoffAutomaton:
-    """Arcs, keyed by `state * n_labels + token`, and a failure arc per state. State 0 is the root."""
+    """Arcs, keyed by `state * n_labels + token`, and a failure arc per state; the root is 0."""
 
     n_labels: int
     memory: int

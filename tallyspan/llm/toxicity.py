@@ -3,9 +3,10 @@
 1. Given lexicons and patterns are joined by lexicons mined from whatever labels there are.
 2. All of them vote on every document, and `label_model` learns from the ballots how far to trust
    each voter and which voters echo each other.
-3. A logistic regression on words and stems is trained on the posterior labels. It also picks up
-   cues that no voter knows, and it alone gives the scores.
+3. A logistic regression on words, stems and votes is trained on the posterior labels. It also
+   picks up cues that no voter knows, and it alone gives the scores.
 
+Near copies share the weight of one document, or a much-copied insult would taint all its words.
 Texts are never shuffled. Lexicons and classifier learn from at most `max_training_docs` documents,
 whose labels are broadcast; the label model counts all documents.
 """
@@ -20,29 +21,52 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspan.joins import with_group_totals
 from tallyspan.llm import ragged
 from tallyspan.llm.label_model import LabelModel
 from tallyspan.llm.tasks import Batches, map_batches, map_texts, pieces, whole_text
-from tallyspan.llm.toxicity_voters import Cues, Voters
+from tallyspan.llm.toxicity_voters import STEM_LENGTHS, Voters, find_cues
+from tallyspan.llm.words import Words, scrambled, window_hashes
 from tallyspan.storage.scratch import staged
 
 MAX_VOTERS = 20
 MAX_CUES = 5000
 
-# The least log-likelihood ratio and share of toxic documents for a cue to be put to each use.
-_MINED_LEXICONS = {"sure": (15.0, 0.8), "likely": (8.0, 0.7)}
-_FEATURES = (6.0, 0.4)
+# The least log-likelihood ratio and toxic share of its uses for a cue to be put to each use.
+_MINED_LEXICONS = {"sure": (20.0, 0.8), "likely": (10.0, 0.7)}
+_FEATURES = (8.0, 0.4)
 _WEIGHT_VARIANCE = 25.0
-_ALL_DOCUMENTS = ""
+_N_MIN_HASHES = 5
+_ANY_WORD = ""
+
+
+@dataclass(frozen=True)
+class Features:
+    """What the classifier sees of a text: its `cues`, and the votes that it gets."""
+
+    cues: list[str]
+    voters: Voters
+
+    @property
+    def names(self) -> list[str]:
+        """The features in the order of their indices."""
+        return [*self.cues, *(f"vote:{name}" for name in self.voters.names)]
+
+    def found(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a text and the index of a feature that it has."""
+        words = Words.terms(texts)
+        rows, cues, _ = find_cues(words, self.cues)
+        voted_rows, voters = np.nonzero(self.voters.votes(texts, words))
+        return np.append(rows, voted_rows), np.append(cues, len(self.cues) + voters)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier's weight for each cue, and the voters and label model that taught it."""
+    """The classifier's weight for each feature, and the label model that taught it."""
 
-    weights: dict[str, float]
+    features: Features
+    weights: np.ndarray
     intercept: float
-    voters: Voters
     label_model: LabelModel
 
 
@@ -51,27 +75,33 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a model to `docs`, of which `labels` (`doc_id`, `toxic` 0 or 1) may cover any share.
 
-    Null labels and labels without a document are ignored, and several for one `doc_id` are
-    averaged. Without labels only the given voters teach; without documents every score is low.
+    Null labels, labels without a document and documents without an id teach nothing. Several
+    labels for one `doc_id` are averaged. Without labels only the given voters teach; without
+    documents every score is low.
     """
-    if len(voters.names) + 2 * len(_MINED_LEXICONS) > MAX_VOTERS:
-        raise ValueError(f"ballots are collected, so there may be {MAX_VOTERS} voters at most")
+    n_allowed = MAX_VOTERS - 2 * len(_MINED_LEXICONS)
+    if len(voters.names) > n_allowed:
+        raise ValueError(f"distinct ballots are collected, so give {n_allowed} voters at most")
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     known = known.agg(F.avg(F.col("toxic").cast("double")).alias("target"))
-    mined = _mined_lexicons(_telling_cues(_training_texts(docs, known, max_training_docs)))
-    voters = Voters({**voters.lexicons, **mined}, voters.patterns)
-
-    ballots = map_texts(docs, lambda texts: [voters.ballots(texts)], "ballot BIGINT")
-    identified = ballots.where(F.col("doc_id").isNotNull())
-    with staged(identified.join(known, "doc_id", "left")) as voted:
-        label_model, posteriors = _fit_label_model(voted, len(voters.names))
-        targets = voted.join(F.broadcast(posteriors), "ballot").groupBy("doc_id")
-        targets = targets.agg(F.avg(F.coalesce("target", "posterior")).alias("target"))
-        with staged(_sample(targets, max_training_docs)) as sample:
-            training = _training_texts(docs, sample, max_training_docs)
-            cues = sorted({cue for cue, *_ in _telling_cues(training)}.union(voters.cues))
-            weights, intercept = _fit_classifier(training, cues)
-    return ToxicityModel(dict(zip(cues, weights)), intercept, voters, label_model)
+
+    def texts_of(sample: DataFrame) -> DataFrame:
+        chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+        return chosen.select("weight", "target", whole_text())
+
+    with (
+        staged(map_texts(docs, _min_hashes, "min_hashes ARRAY<BIGINT>")) as hashed,
+        staged(_weights(hashed).join(known, "doc_id", "left")) as weighted,
+    ):
+        labelled = texts_of(_sample(weighted.dropna(subset="target"), max_training_docs))
+        voters = Voters(voters.lexicons | _mined_lexicons(_telling_cues(labelled)), voters.patterns)
+        with staged(_ballots(docs, voters).join(weighted, "doc_id")) as voted:
+            label_model, targets = _posterior_targets(voted, len(voters.names))
+            with staged(_sample(targets, max_training_docs)) as sample:
+                cues = {cue for cue, *_ in _telling_cues(texts_of(sample))}.union(voters.cues)
+                features = Features(sorted(cues), voters)
+                weights, intercept = _fit_classifier(texts_of(sample), features)
+    return ToxicityModel(features, weights, intercept, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,48 +111,78 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Every row gives one row, whether its `doc_id` is null or repeated. Other columns are ignored,
     and no rows give no rows.
     """
-    cues, intercept = pa.array(list(model.weights), pa.string()), model.intercept
-    weights = np.fromiter(model.weights.values(), float)
 
     def score(texts: pa.StringArray) -> list:
-        rows, found = Cues.of(texts).found(cues)
-        margins = intercept + np.bincount(rows, weights[found], len(texts))
+        rows, found = model.features.found(texts)
+        margins = model.intercept + np.bincount(rows, model.weights[found], len(texts))
         return [np.exp(-np.logaddexp(0, -margins))]
 
     return map_texts(docs, score, "score DOUBLE")
 
 
+def _min_hashes(texts: pa.StringArray) -> list:
+    """A few MinHash values of each text's word triples; shorter texts all have the same."""
+    words = Words.terms(texts)
+    n_triples = np.maximum(np.diff(words.offsets) - 2, 0)
+    triples = window_hashes(words.vocabulary_hashes()[words.codes], 3)
+    triples = triples[ragged.ranges(words.offsets[:-1], n_triples)]
+    least, filled = np.zeros((len(texts), _N_MIN_HASHES), np.uint64), np.flatnonzero(n_triples)
+    for column in least.T:
+        triples = scrambled(triples)
+        column[filled] = np.minimum.reduceat(triples, ragged.offsets_of(n_triples)[filled])
+    return [list(least.view(np.int64))]
+
+
+def _weights(hashed: DataFrame) -> DataFrame:
+    """One over each document's near copies: those with the same MinHash value, at the median."""
+    values = hashed.select("doc_id", F.posexplode("min_hashes").alias("slot", "value"))
+    counted = with_group_totals(values, ["slot", "value"], "doc_id", n_alike=(F.sum, F.lit(1)))
+    return counted.dropna().groupBy("doc_id").agg((1 / F.median("n_alike")).alias("weight"))
+
+
 def _sample(targets: DataFrame, n_rows: int) -> DataFrame:
-    """At most `n_rows` rows, chosen by the hash of their id before any is shuffled."""
+    """At most `n_rows` rows, chosen by the hash of their id."""
     draw = F.xxhash64("doc_id")
     chosen = targets.where(draw / 2.0**64 + 0.5 <= n_rows / max(targets.count(), 1))
     return chosen.orderBy(draw).limit(n_rows)
 
 
-def _training_texts(docs: DataFrame, targets: DataFrame, n_rows: int) -> DataFrame:
-    sample = F.broadcast(_sample(targets, n_rows))
-    return docs.select("doc_id", "text").join(sample, "doc_id").select("target", whole_text())
-
-
 def _telling_cues(training: DataFrame) -> list[tuple[str, float, float]]:
-    """The cues most tied to toxic texts, with their log-likelihood ratio and toxic share."""
+    """The cues most tied to toxic texts, with their log-likelihood ratio and toxic share.
+
+    A word has one use per text that holds it, and a stem has the uses of all its words.
+    """
 
     def count(batches: Batches) -> Iterator[list]:
         for piece in pieces(batches):
-            cues, targets = Cues.of(piece["text"]), piece["target"].to_numpy()
-            rows, found = cues.found(cues.names)
-            yield [cues.names, np.bincount(found), np.bincount(found, targets[rows]).astype(float)]
-            yield [[_ALL_DOCUMENTS], [len(targets)], [targets.sum()]]
-
-    subtotals = map_batches(training, count, "cue STRING, n_docs BIGINT, n_toxic DOUBLE")
-    share = (F.sum("n_toxic") / F.sum("n_docs")).alias("share")
-    counted = subtotals.groupBy("cue").agg(F.sum("n_docs").alias("n_docs"), share)
-    is_overall = F.col("cue") == _ALL_DOCUMENTS
+            words = Words.terms(piece["text"])
+            uses = np.sort(ragged.owners(words.offsets) << 32 | words.codes)
+            rows, codes = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 1 << 32)
+            weights = piece["weight"].to_numpy()[rows]
+            toxic = weights * piece["target"].to_numpy()[rows]
+            yield [words.vocabulary, np.bincount(codes, weights), np.bincount(codes, toxic)]
+            yield [[_ANY_WORD], [weights.sum()], [toxic.sum()]]
+
+    word, sums = F.col("word"), [F.sum(name).alias(name) for name in ("n_uses", "n_toxic")]
+    stems = (
+        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
+        for length in STEM_LENGTHS
+    )
+    counted = (
+        map_batches(training, count, "word STRING, n_uses DOUBLE, n_toxic DOUBLE")
+        .groupBy(word)
+        .agg(*sums)
+        .withColumn("cue", F.explode(F.array_compact(F.array(word, *stems))))
+        .groupBy("cue")
+        .agg(*sums)
+        .withColumn("share", F.try_divide("n_toxic", "n_uses"))
+    )
+    is_overall = F.col("cue") == _ANY_WORD
     with staged(counted.where(is_overall | (F.col("share") >= _FEATURES[1]))) as totals:
         base = totals.where(is_overall).agg(F.max("share")).first()[0]
         if not base or base >= 1:
             return []
-        evidence = F.round(F.col("n_docs") * _divergence(F.col("share"), base), 6)
+        evidence = F.round(F.col("n_uses") * _divergence(F.col("share"), base), 6)
         telling = totals.select("cue", evidence.alias("evidence"), "share").where(
             (F.col("evidence") >= _FEATURES[0]) & (F.col("share") > base)
         )
@@ -147,42 +207,47 @@ def _mined_lexicons(telling: list[tuple[str, float, float]]) -> dict[str, list[s
     return lexicons
 
 
-def _fit_label_model(voted: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:
-    """The label model, and the `posterior` of each `ballot` that occurs."""
-    target = F.col("target")
-    tallies = voted.groupBy("ballot").agg(
-        F.sum(1 - target), F.sum(target), F.count_if(target.isNull())
+def _ballots(docs: DataFrame, voters: Voters) -> DataFrame:
+    """Each document's votes as the bits of one integer."""
+    bits = 1 << np.arange(len(voters.names))
+    return map_texts(
+        docs, lambda texts: [voters.votes(texts, Words.terms(texts)) @ bits], "ballot BIGINT"
     )
+
+
+def _posterior_targets(voted: DataFrame, n_voters: int) -> tuple[LabelModel, DataFrame]:
+    """The label model, and each document's `target`: its label if known, or else its posterior."""
+    target, weight = F.col("target"), F.col("weight")
+    shares = (1 - target, target, target.isNull().cast("int"))
+    tallies = voted.groupBy("ballot").agg(*(F.sum(weight * share) for share in shares))
     ballots, *n_known, n_unknown = map(np.asarray, tallies.fillna(0).toArrow().sort_by("ballot"))
     votes = ballots[:, None] >> np.arange(n_voters) & 1
     model = LabelModel.fit(votes, np.column_stack(n_known), n_unknown)
     posteriors = pa.table({"ballot": ballots, "posterior": model.posterior(votes)})
-    return model, voted.sparkSession.createDataFrame(posteriors)
-
-
-def _fit_classifier(training: DataFrame, cues: list[str]) -> tuple[list[float], float]:
-    """A text with target p counts as p toxic and 1 - p clean ones; equal cue sets are merged."""
-    vocabulary = [*cues, _ALL_DOCUMENTS]
-    names = pa.array(vocabulary)
-
-    def cue_sets(texts: pa.StringArray) -> list:
-        rows, found = Cues.of(texts).found(names)
-        offsets = ragged.offsets_of(np.bincount(rows, minlength=len(texts)))
-        return [ragged.to_lists(names.take(found), offsets)]
-
-    # One text without cues, thought mostly clean, keeps both classes present in any corpus.
-    prior = training.sparkSession.range(1, numPartitions=1).select(F.lit(0.05), F.array())
-    sets = map_texts(training, cue_sets, "cues ARRAY<STRING>", keep=["target"]).union(prior)
-    by_label = F.array(F.sum(1 - F.col("target")), F.sum("target"))
-    merged = sets.groupBy("cues").agg(F.posexplode(by_label).alias("label", "weight"))
-    with staged(merged.where(F.col("weight") > 0)) as examples:
-        n_examples, n_texts = examples.agg(F.count("*"), F.sum("weight")).first()
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "cues", "features")
+    return model, (
+        voted.join(F.broadcast(voted.sparkSession.createDataFrame(posteriors)), "ballot")
+        .groupBy("doc_id", "weight")
+        .agg(F.avg(F.coalesce(target, "posterior")).alias("target"))
+    )
+
+
+def _fit_classifier(training: DataFrame, features: Features) -> tuple[np.ndarray, float]:
+    """A text with target p counts as p toxic and 1 - p clean ones; equal rows are merged."""
+
+    def named_features(texts: pa.StringArray) -> list:
+        rows, found = features.found(texts)
+        return [ragged.grouped_lists(np.array(features.names)[found], rows, len(texts))]
+
+    # One text without features, thought mostly clean, keeps both classes present in any corpus.
+    prior = training.sparkSession.range(1, numPartitions=1).selectExpr("1D", "0.05D", "array()")
+    rows = map_texts(training, named_features, "names ARRAY<STRING>", ["weight", "target"])
+    by_label = F.expr("array(sum(weight * (1 - target)), sum(weight * target))")
+    merged = rows.union(prior).groupBy("names").agg(F.posexplode(by_label).alias("label", "mass"))
+    with staged(merged.where(F.col("mass") > 0)) as examples:
+        n_examples, mass = examples.agg(F.count("*"), F.sum("mass")).first()
+        encoder = CountVectorizerModel.from_vocabulary(features.names, "names", "features")
         regression = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / (_WEIGHT_VARIANCE * n_texts),
-            standardization=False,
-            maxIter=60,
+            weightCol="mass", regParam=1 / (_WEIGHT_VARIANCE * mass), standardization=False
         )
         fitted = regression.fit(encoder.transform(examples.coalesce(n_examples // 50_000 + 1)))
-    return fitted.coefficients.toArray()[: len(cues)].tolist(), fitted.intercept
+    return fitted.coefficients.toArray(), fitted.intercept

@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyspan.llm import ragged
 from tallyspan.llm.words import Words
 
-STEM_LENGTHS = (4, 5, 7)
+STEM_LENGTHS = range(3, 8)
+MAX_WORDS_PER_RECURRING_CUE = 300
 
 # Common words of abuse, by kind.
 LEXICONS = {
@@ -35,40 +35,25 @@ PATTERNS = {
 }
 
 
-@dataclass(frozen=True)
-class Cues:
-    """The cues of some texts. `of_word` has a column of indices into `names` per distinct word."""
-
-    words: Words
-    names: pa.StringArray
-    of_word: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.StringArray) -> "Cues":
-        """Each word and its stems; a word too short for a stem stands in for it."""
-        words = Words.terms(texts)
-        whole, lengths = words.vocabulary, pc.utf8_length(words.vocabulary)
-        forms = [whole]
-        for length in STEM_LENGTHS:
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, length), "*", "")
-            forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, whole))
-        encoded = pa.concat_arrays(forms).dictionary_encode()
-        of_word = encoded.indices.to_numpy().reshape(len(forms), len(whole))
-        return cls(words, encoded.dictionary, of_word)
-
-    def found(self, wanted: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and the index in `wanted` of a cue in it, in that order."""
-        places = pc.index_in(self.names, wanted).fill_null(-1).to_numpy()[self.of_word]
-        hits = np.flatnonzero((places >= 0).any(axis=0)[self.words.codes])
-        texts, cues = ragged.owners(self.words.offsets)[hits], places[:, self.words.codes[hits]]
-        pairs = np.sort((texts << 32 | cues)[cues >= 0])
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return pairs >> 32, pairs & 0xFFFFFFFF
+def find_cues(words: Words, cues: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and the index of a cue in it, and each text's matching words."""
+    whole, wanted = words.vocabulary, pa.array(cues, pa.string())
+    lengths = {len(cue) - 1 for cue in cues if cue.endswith("*")}
+    beginnings = (pc.utf8_slice_codeunits(whole, 0, length) for length in lengths)
+    forms = [whole, *(pc.binary_join_element_wise(stem, "*", "") for stem in beginnings)]
+    places = np.array([pc.index_in(form, wanted).fill_null(-1).to_numpy() for form in forms])
+    hits = np.flatnonzero((places >= 0).any(axis=0)[words.codes])
+    texts, found = np.searchsorted(words.offsets, hits, "right") - 1, places[:, words.codes[hits]]
+    pairs = np.divmod(np.unique((texts << 32 | found)[found >= 0]), 1 << 32)
+    return *pairs, np.bincount(texts, minlength=len(words.offsets) - 1)
 
 
 @dataclass(frozen=True)
 class Voters:
-    """A lexicon votes for a text that has one of its cues, and a pattern for one that it matches."""
+    """A lexicon votes for a text that has one of its cues, and a pattern for one that it matches.
+
+    One more voter, `recurring`, votes where the cues of all lexicons are no isolated occurrence.
+    """
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
@@ -76,22 +61,21 @@ class Voters:
     @property
     def names(self) -> list[str]:
         """The voters, in the order of their votes."""
-        return [*self.lexicons, *self.patterns]
+        return [*self.lexicons, *self.patterns, "recurring"]
 
     @property
     def cues(self) -> list[str]:
         """The cues of all lexicons."""
         return sorted({cue for lexicon in self.lexicons.values() for cue in lexicon})
 
-    def ballots(self, texts: pa.StringArray) -> np.ndarray:
-        """For each text, an integer whose bit `i` is the vote of voter `i`."""
-        bits = dict.fromkeys(self.cues, 0)
+    def votes(self, texts: pa.StringArray, words: Words) -> np.ndarray:
+        """A row of votes for each of `texts`, whose terms are `words`."""
+        cues, votes = self.cues, np.zeros((len(texts), len(self.names)), bool)
+        rows, found, n_matches = find_cues(words, cues)
         for voter, lexicon in enumerate(self.lexicons.values()):
-            for cue in lexicon:
-                bits[cue] |= 1 << voter
-        rows, cues = Cues.of(texts).found(pa.array(list(bits), pa.string()))
-        ballots = np.zeros(len(texts), np.int64)
-        np.bitwise_or.at(ballots, rows, np.fromiter(bits.values(), np.int64)[cues])
+            votes[rows[np.isin(cues, lexicon)[found]], voter] = True
         for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
-            ballots[np.asarray(pc.match_substring_regex(texts, pattern))] |= 1 << voter
-        return ballots
+            votes[:, voter] = np.asarray(pc.match_substring_regex(texts, pattern))
+        n_needed = np.diff(words.offsets) / MAX_WORDS_PER_RECURRING_CUE
+        votes[:, -1] = n_matches >= np.maximum(n_needed, 2)
+        return votes
