@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspan.llm import ragged
 from tallyspan.llm.latent_space import (
+    N_BUCKETS,
     PASSAGE_WORDS,
     STRIDE,
     LatentSpace,
@@ -31,6 +33,7 @@ from tallyspan.storage.scratch import saved
 BLOCK_BYTES = 4 << 20
 
 _SEARCH_COLUMNS = 4096
+_LOOKUPS_AT_ONCE = 1_000_000
 _MATCH = (
     "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, position BIGINT, cosine DOUBLE, "
     "n_common BIGINT, coverage DOUBLE, has_answer BOOLEAN"
@@ -92,6 +95,16 @@ def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> in
     return len(first) - unmatched.bit_count()
 
 
+def _occur(
+    buckets: np.ndarray, terms: np.ndarray, first: np.ndarray, end: np.ndarray
+) -> np.ndarray:
+    """Whether each of `buckets` is that of a term in its own range of `terms`."""
+    positions = np.arange(first.min(), end.max())
+    places = np.sort(bucket_of(terms[positions]) << 32 | positions)
+    following = np.append(places, N_BUCKETS << 32)[np.searchsorted(places, buckets << 32 | first)]
+    return following < (buckets << 32 | end)
+
+
 def _n_bytes() -> Column:
     """What an item weighs in a block; even the shortest has the vector of a full passage."""
     return F.greatest(F.octet_length(F.concat("text", "answer")), F.lit(4 * PASSAGE_WORDS))
@@ -120,6 +133,7 @@ class _BenchmarkIndex:
             Passages.of(items[name].cast(pa.string()).combine_chunks())
             for name in ("text", "answer")
         )
+        self.buckets = bucket_of(self.items.terms)
         slabs = [directions for _, directions in space.directions(self.items)]
         self.directions = np.vstack([space.axes[:0], *slabs])
         fullness = np.count_nonzero(self.items.buckets(), axis=1) / PASSAGE_WORDS
@@ -128,43 +142,59 @@ class _BenchmarkIndex:
     def matches(self, passages: Passages) -> list[tuple]:
         """For each text and item that match: the text's index and the columns from `item_id` on."""
         best: dict[tuple[int, int], tuple] = {}
-        for passage, indexed, cosine in self._candidates(passages):
-            text, item = int(passages.text[passage]), int(self.items.text[indexed])
-            start, item_start = int(passages.start[passage]), int(self.items.start[indexed])
-            found = self._confirmed(passages.terms_of(text), start, item, item_start)
-            if found and ((text, item) not in best or found > best[text, item][2:]):
-                best[text, item] = (start, cosine, *found)
+        for passage, indexed, cosine, *region in self._promising(passages):
+            pair = int(passages.text[passage]), int(self.items.text[indexed])
+            found = self._confirmed(passages, passage, indexed, *region)
+            if found and (pair not in best or found > best[pair][2:]):
+                best[pair] = (int(passages.start[passage]), cosine, *found)
         return [(text, self.item_ids[item], *found) for (text, item), found in best.items()]
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+    def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """Columns of document passages, the indexed passages near them, and their cosines."""
+        item_sizes = np.diff(self.items.offsets)[self.items.text]
         for slab, directions in self.space.directions(passages):
             for first in range(0, len(self.directions), _SEARCH_COLUMNS):
                 columns = slice(first, first + _SEARCH_COLUMNS)
                 cosines = directions @ self.directions[columns].T
                 hits = np.flatnonzero(cosines >= self.min_cosines[columns])
                 near, indexed = np.divmod(hits, cosines.shape[1])
-                yield from zip(near + slab.start, indexed + first, cosines.flat[hits].tolist())
+                for part in ragged.slices(item_sizes[indexed + first], _LOOKUPS_AT_ONCE):
+                    yield near[part] + slab.start, indexed[part] + first, cosines.flat[hits[part]]
+
+    def _promising(self, passages: Passages) -> Iterator[tuple]:
+        """The candidates that could match if all their common terms were in order.
+
+        Each comes with the range of `passages.terms` in which the item would lie, and the share of
+        the item's weight that occurs there.
+        """
+        for near, indexed, cosines in self._candidates(passages):
+            text, item = passages.text[near], self.items.text[indexed]
+            sizes, n_answer = np.diff(self.items.offsets)[item], np.diff(self.answers.offsets)[item]
+            aligned = passages.offsets[text] + passages.start[near] - self.items.start[indexed]
+            slack = PASSAGE_WORDS + sizes // 4
+            first = np.maximum(aligned - slack, passages.offsets[text])
+            end = np.minimum(aligned + sizes + n_answer + slack, passages.offsets[text + 1])
+
+            wanted = self.buckets[ragged.ranges(self.items.offsets[item], sizes)]
+            occurs = _occur(wanted, passages.terms, np.repeat(first, sizes), np.repeat(end, sizes))
+            weights, offsets = self.space.idf[wanted], ragged.offsets_of(sizes)
+            share = ragged.row_sums(weights * occurs, offsets) / ragged.row_sums(weights, offsets)
+            may_match = share >= min(self.rules.min_answered_coverage, self.rules.min_coverage)
+            may_match |= ragged.row_sums(occurs, offsets) >= self.rules.min_run
+            columns = (near, indexed, cosines, first, end, share)
+            yield from zip(*(column[may_match].tolist() for column in columns))
 
     def _confirmed(
-        self, terms: np.ndarray, start: int, item: int, item_start: int
+        self, passages: Passages, passage: int, indexed: int, first: int, end: int, share: float
     ) -> tuple[int, float, bool] | None:
-        """`n_common`, `coverage` and `has_answer` around two aligned passages, if they match."""
+        """A promising candidate's `n_common`, `coverage` and `has_answer`, if it is a match."""
+        item, region = self.items.text[indexed], passages.terms[first:end]
         wanted, answer = self.items.terms_of(item), self.answers.terms_of(item)
-        aligned, slack = start - item_start, PASSAGE_WORDS + len(wanted) // 4
-        region = terms[max(aligned - slack, 0) : aligned + len(wanted) + len(answer) + slack]
         has_answer = (answer if len(answer) else wanted[-5:]).tobytes() in region.tobytes()
         needed = self.rules.min_answered_coverage if has_answer else self.rules.min_coverage
-
-        weights, wanted, region = self.space.idf[bucket_of(wanted)], wanted.tolist(), region.tolist()
-        n_common = common_subsequence_length(wanted, region)
-        found = n_common, n_common / len(wanted), has_answer
-        if found[1] >= needed:
-            present = set(region)
-            if weights[[term in present for term in wanted]].sum() >= needed * weights.sum():
-                return found
-        if n_common >= self.rules.min_run:
-            nearby = terms[max(start - STRIDE, 0) : start + PASSAGE_WORDS + STRIDE].tolist()
-            passage = wanted[item_start : item_start + PASSAGE_WORDS]
-            if common_subsequence_length(passage, nearby) >= self.rules.min_run:
-                return found
-        return None
+        n_common = common_subsequence_length(wanted.tolist(), region.tolist())
+        is_match = min(n_common / len(wanted), share) >= needed
+        if not is_match and n_common >= self.rules.min_run:
+            excerpt, nearby = self.items.around(indexed, 0), passages.around(passage, STRIDE)
+            is_match = common_subsequence_length(excerpt, nearby) >= self.rules.min_run
+        return (n_common, n_common / len(wanted), has_answer) if is_match else None

@@ -27,7 +27,7 @@ _SLAB_ROWS = 1024
 
 def bucket_of(terms: np.ndarray) -> np.ndarray:
     """The column of each hashed term, which is never 0."""
-    return (terms % (N_BUCKETS - 1) + 1).astype(np.int32)
+    return (terms % (N_BUCKETS - 1) + 1).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,11 @@ class Passages:
         """The 64-bit hashes of one text's terms."""
         return self.terms[self.offsets[text] : self.offsets[text + 1]]
 
+    def around(self, passage: int, margin: int) -> list[int]:
+        """The hashed terms of a passage, with up to `margin` more on either side."""
+        terms, start = self.terms_of(self.text[passage]), self.start[passage]
+        return terms[max(start - margin, 0) : start + PASSAGE_WORDS + margin].tolist()
+
     def buckets(self, passages: slice | np.ndarray = slice(None)) -> np.ndarray:
         """A row of buckets for each of some passages."""
         first = self.first_stride[passages]
@@ -160,7 +165,8 @@ def _times_gram_matrix(docs: DataFrame, space: LatentSpace) -> np.ndarray:
             n_in_text = np.bincount(passages.text)[passages.text]
             for slab, points in space.project(passages):
                 buckets = passages.buckets(slab)
-                weights, n_uses = space.idf[buckets], (buckets[..., None] == buckets[:, None]).sum(2)
+                weights = space.idf[buckets]
+                n_uses = (buckets[..., None] == buckets[:, None]).sum(axis=2)
                 points /= ((weights**2 * n_uses).sum(axis=1) * n_in_text[slab])[:, None]
                 for column, weight in zip(buckets.T, weights.T):
                     np.add.at(product, space.row_of[column], points * weight[:, None])
