@@ -48,7 +48,7 @@ def word_blocks(docs: DataFrame, mark: Column) -> DataFrame:
                 [piece["doc_id"].to_pylist()],
                 [piece["mark"].to_pylist()],
                 [np.diff(words.offsets)],
-                [words.codes.tobytes()],
+                [_packed(words.codes)],
                 [words.vocabulary_hashes().tobytes()],
                 [len(words.codes) + len(piece)],
             ]
@@ -60,7 +60,7 @@ def word_blocks(docs: DataFrame, mark: Column) -> DataFrame:
 def unpack_words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A word block's hash of each distinct word, code of each word, and offset of each document."""
     hashes = np.frombuffer(block["hashes"], np.uint64)
-    return hashes, np.frombuffer(block["codes"], np.int32), offsets_of(block["sizes"])
+    return hashes, _unpacked(block["codes"], np.int32).ravel(), offsets_of(block["sizes"])
 
 
 def corpus_totals(
@@ -85,8 +85,8 @@ def corpus_totals(
             yield [np.full(len(shards), block["block"]), shards.astype(np.int64), *packets]
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = _joined(asked["keys"], np.uint64)
-        subtotals = _joined(asked["subtotals"], np.int64).reshape(len(keys), -1)
+        keys = _joined(asked["keys"], np.uint64).ravel()
+        subtotals = _joined(asked["subtotals"], np.int64, len(combine))
         _, places, totals = _reduced(keys, subtotals.T, combine)
         starts = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize)[:-1]
         n_present = np.zeros(len(asked), np.int64)
@@ -115,7 +115,7 @@ def map_answered(
 
 def totals_of(keys: np.ndarray, answers: pa.Table, n_columns: int = 1) -> np.ndarray:
     """Each column's corpus-wide totals for the `keys` that one block asked about."""
-    totals = _joined(answers.sort_by("shard")["totals"], np.int64).reshape(-1, n_columns)
+    totals = _joined(answers.sort_by("shard")["totals"], np.int64, n_columns)
     return totals[np.unique(keys, return_inverse=True)[1]].T
 
 
@@ -137,9 +137,20 @@ def _reduced(
     return distinct, places, totals.T
 
 
-def _packets(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
-    return [part.tobytes() for part in np.split(values, starts)[1:]]
+def _packed(rows: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, so that unused high bytes compress away."""
+    return np.ascontiguousarray(np.column_stack([rows])).view(np.uint8).T.tobytes()
 
 
-def _joined(packets: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packets.to_pylist()), dtype)
+def _unpacked(packet: bytes, dtype: type, n_columns: int = 1) -> np.ndarray:
+    planes = np.frombuffer(packet, np.uint8).reshape(np.dtype(dtype).itemsize * n_columns, -1)
+    return np.ascontiguousarray(planes.T).view(dtype)
+
+
+def _packets(rows: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    return [_packed(part) for part in np.split(rows, starts)[1:]]
+
+
+def _joined(packets: pa.ChunkedArray, dtype: type, n_columns: int = 1) -> np.ndarray:
+    rows = (_unpacked(packet, dtype, n_columns) for packet in packets.to_pylist())
+    return np.concatenate([np.empty((0, n_columns), dtype), *rows])
