@@ -62,6 +62,17 @@ def decode_tokens(encoded: DataFrame, vocabulary: str = BYTE_BPE) -> DataFrame:
     return map_batches(rows, decode, f"{rows.schema.toNullable().toDDL()}, text STRING")
 
 
+def round_trip(docs: DataFrame, vocabulary: str = BYTE_BPE) -> DataFrame:
+    """`decode_tokens` of `encode_texts`, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(ByteLevelBpe.load(vocabulary))
+
+    def there_and_back(texts: pa.StringArray) -> list:
+        token_ids = shared.value.encode(texts)
+        return [token_ids, shared.value.decode(token_ids)]
+
+    return map_texts(docs, there_and_back, "token_ids ARRAY<INT>, text STRING")
+
+
 @dataclass(frozen=True)
 class ByteLevelBpe:
     """A tokenizer over Arrow columns."""

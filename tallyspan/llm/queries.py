@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspan.llm.bpe import decode_tokens, encode_texts
+from tallyspan.llm.bpe import round_trip
 from tallyspan.llm.decontamination import find_contamination
 from tallyspan.llm.jaccard_join import near_duplicate_groups
 from tallyspan.llm.language_id import identify_languages, learn_languages
@@ -66,7 +66,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the decoded text."""
-    return decode_tokens(encode_texts(_documents(spark, tables_dir))).select(
+    return round_trip(_documents(spark, tables_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),

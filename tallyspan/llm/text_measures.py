@@ -96,7 +96,7 @@ class FertilityMeter:
             columns = (pa.array(values, pa.int32()) for values in counts.values())
             return pa.StructArray.from_arrays([pieces, *columns], ["pieces", *counts])
 
-        return WordCache(cut, max_bytes=32 << 20)
+        return WordCache(cut)
 
 
 def _word_chars(words: Words) -> np.ndarray:

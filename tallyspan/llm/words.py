@@ -8,8 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tallyspan.llm.ragged import offsets_of
-
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -70,9 +68,12 @@ class Words:
 
 
 class WordCache:
-    """A function of distinct words that remembers up to `max_bytes` of words and results."""
+    """A function of distinct words that remembers up to `max_bytes` of words and results.
+
+    When full, it keeps the half that it met first, which is where the frequent words are.
+    """
 
-    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], max_bytes: int = 16 << 20):
+    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], max_bytes: int = 32 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
@@ -85,8 +86,9 @@ class WordCache:
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._results = pa.concat_arrays([self._results, self._compute(words.take(new))])
         results = self._results.take(places)
-        if self._words.nbytes + self._results.nbytes > self._max_bytes:
-            self._words, self._results = words, results
+        while self._words.nbytes + self._results.nbytes > self._max_bytes:
+            older = np.arange(len(self._words) // 2)
+            self._words, self._results = self._words.take(older), self._results.take(older)
         return results
 
 
