@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.joins import join_null_safe
-from tallyspan.llm.bpe import encode_texts
+from tallyspan.llm.bpe import round_trip
 from tallyspan.llm.decontamination import find_contamination
 from tallyspan.llm.jaccard_join import near_duplicate_groups
 from tallyspan.llm.line_dedup import drop_shared_lines
@@ -57,8 +57,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `token_ids` and `n_tokens`."""
-    return encode_texts(docs).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Each document's `token_ids`, their number, and a digest of the text that they decode to."""
+    return round_trip(docs).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
