@@ -6,7 +6,8 @@
    neighbourhoods, learn the length of each list, and choose the cheapest lists to probe.
 3. Classes whose lists have the same first entry, their *anchor*, probe together as a group. So a
    list with n near copies yields about n candidates, not n squared.
-4. A group and its candidates are compared exactly, in tiles of bounded size.
+4. A group and its candidates are compared exactly, in tiles of bounded size. Where only components
+   are wanted, classes already known to be connected are not compared again.
 
 Shingles are compared as 64-bit hashes. No list, group or candidate set is ever cut short.
 """
@@ -20,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -72,7 +73,7 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     with _indexed(docs, width, ratio) as (members, plans):
         grouped = plans.withColumns({"anchor_id": F.col("anchor"), "is_tied": F.lit(False)})
         with staged(_candidates(grouped)) as candidates:
-            pairs = _tiles(grouped, candidates).applyInArrow(
+            pairs = _tiles(grouped, candidates, _grids(grouped, candidates)).applyInArrow(
                 partial(_similar_pairs, ratio), "low BIGINT, high BIGINT, jaccard DOUBLE"
             )
             return SimilarDocuments(saved(members), saved(pairs.distinct()))
@@ -91,18 +92,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     with the links of all. Other columns are ignored, and no rows give no rows.
     """
     ratio = _as_ratio(threshold)
-    with (
-        _indexed(docs, width, ratio) as (members, plans),
-        staged(_tied_to_anchors(plans, ratio)) as grouped,
-        staged(_candidates(grouped)) as candidates,
-    ):
-        forests = _tiles(grouped, candidates).applyInArrow(
-            partial(_spanning_forest, ratio), "low BIGINT, high BIGINT"
-        )
-        known = grouped.where("is_tied").select("doc_id", F.col("anchor_id").alias("other"))
-        known = known.union(members.select("doc_id", "class_id")).where("doc_id != other")
-        ends = (F.least("doc_id", "other"), F.greatest("doc_id", "other"))
-        roots = least_reachable(forests.union(known.select(*ends)))
+    with _indexed(docs, width, ratio) as (members, plans), ExitStack() as tables:
+        grouped = tables.enter_context(staged(_tied_to_anchors(plans, ratio)))
+        candidates = tables.enter_context(staged(_candidates(grouped)))
+        large_grids = _grids(grouped, candidates).where("n_row > 1 AND n_column > 1")
+        if large_grids.count():
+            # One tile per part connects most of a dense family, and spares it all the other tiles.
+            diagonal = _tiles(grouped, candidates, large_grids, only_diagonal=True)
+            first_links = _links(grouped, diagonal, ratio)
+            grouped = tables.enter_context(staged(_regrouped(grouped, first_links)))
+            candidates = tables.enter_context(staged(_candidates(grouped)))
+        links = _links(grouped, _tiles(grouped, candidates, _grids(grouped, candidates)), ratio)
+        copies = members.where("class_id < doc_id").select("class_id", "doc_id")
+        roots = least_reachable(links.union(copies))
         rooted = members.join(roots, F.col("doc_id") == F.col("high"), "left")
         component_id = F.coalesce("low", "doc_id").alias("component_id")
         return saved(rooted.select(*members.columns, component_id))
@@ -114,8 +116,8 @@ def _as_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _reaches[T: (Column, np.ndarray)](ratio: Fraction, n_shared: T, n_in_both: T) -> T:
-    return n_shared * ratio.denominator >= (n_in_both - n_shared) * ratio.numerator
+def _reaches[T: (Column, np.ndarray)](ratio: Fraction, n_shared: T, size_sum: T) -> T:
+    return n_shared * ratio.denominator >= (size_sum - n_shared) * ratio.numerator
 
 
 @contextmanager
@@ -278,44 +280,82 @@ def _candidates(grouped: DataFrame) -> DataFrame:
     postings = grouped.select(
         "doc_id", "n_shingles", group.alias("own_group"), F.explode("postings").alias("list")
     )
-    found = probes.join(postings, "list").where(~F.col("is_tied") | (group != F.col("own_group")))
-    return found.select(*_GROUP, "doc_id", "n_shingles").distinct()
+    return (
+        join_salted(postings, probes, ["list"], "doc_id")
+        .where(~F.col("is_tied") | (group != F.col("own_group")))
+        .select(*_GROUP, "doc_id", "n_shingles")
+        .distinct()
+    )
 
 
-def _tiles(grouped: DataFrame, candidates: DataFrame):
-    """Members by candidates for each group, both sides split by hash into parts of bounded size."""
+def _grids(grouped: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Into how many parts of bounded size each group's members and its candidates are split."""
     n_parts = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_SHINGLES))
-    grids = (
+    return (
         grouped.groupBy(*_GROUP)
         .agg(n_parts.alias("n_row"))
         .join(candidates.groupBy(*_GROUP).agg(n_parts.alias("n_column")), list(_GROUP))
     )
 
-    def side(classes: DataFrame, own: str, other: str):
+
+def _tiles(
+    grouped: DataFrame, candidates: DataFrame, grids: DataFrame, only_diagonal: bool = False
+) -> PandasCogroupedOps:
+    """The tiles of `grids`, each a part of a group's members and a part of its candidates."""
+
+    def side(classes: DataFrame, own: str, other: str) -> GroupedData:
+        n_own, n_other = F.col(f"n_{own}"), F.col(f"n_{other}")
+        part = F.pmod(F.xxhash64("doc_id", F.lit(own)), n_own)
+        if only_diagonal:
+            along = F.sequence(part, F.greatest(n_own, n_other) - 1, n_own)
+            places = {"row": F.explode(along), "column": F.lit(0)}
+        else:
+            places = {own: part, other: F.explode(F.sequence(F.lit(0), n_other - 1))}
         placed = join_salted(classes.select(*_GROUP, "doc_id"), grids, _GROUP, "doc_id")
-        copies = placed.join(grouped.select("doc_id", "shingles"), "doc_id").withColumns(
-            {
-                own: F.pmod(F.xxhash64("doc_id"), F.col(f"n_{own}")),
-                other: F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)),
-            }
-        )
+        copies = placed.join(grouped.select("doc_id", "shingles"), "doc_id").withColumns(places)
         tile = F.struct(*_GROUP, "row", "column").alias("tile")
+        # Aliases tell Spark that these are not the other side's columns of the same table.
         columns = (F.col(name).alias(name) for name in ("doc_id", "shingles"))
         return copies.select(tile, *columns).groupBy("tile")
 
     return side(grouped, "row", "column").cogroup(side(candidates, "column", "row"))
 
 
+def _links(grouped: DataFrame, tiles: PandasCogroupedOps, ratio: Fraction) -> DataFrame:
+    """Enough links to connect the tied members of each group and the similar pairs of each tile."""
+    ties = grouped.where("is_tied AND doc_id != anchor_id").select(
+        F.least("doc_id", "anchor_id"), F.greatest("doc_id", "anchor_id")
+    )
+    forests = tiles.applyInArrow(partial(_spanning_forest, ratio), "low BIGINT, high BIGINT")
+    return forests.union(ties)
+
+
+def _regrouped(grouped: DataFrame, links: DataFrame) -> DataFrame:
+    """Make one tied group of each component of `links` that would not fit into a tile."""
+    rooted = grouped.join(least_reachable(links), F.col("doc_id") == F.col("high"), "left")
+    sized = with_group_totals(
+        rooted.withColumn("root", F.coalesce("low", "doc_id")),
+        ["root"],
+        "doc_id",
+        n_sets=(F.sum, F.lit(1)),
+        volume=(F.sum, "n_shingles"),
+    )
+    is_large = (F.col("n_sets") > TILE_SETS) | (F.col("volume") > TILE_SHINGLES)
+    anchor_id = F.when(is_large, F.col("root")).otherwise(F.col("anchor_id"))
+    tied = sized.withColumns({"anchor_id": anchor_id, "is_tied": is_large | F.col("is_tied")})
+    return tied.select(*grouped.columns)
+
+
 def _similar_pairs(ratio: Fraction, left: pa.Table, right: pa.Table) -> pa.Table:
     """The similar pairs of one tile."""
     left_sets, right_sets = (
         ragged.from_lists(side["shingles"].combine_chunks()) for side in (left, right)
     )
     n_shared = _intersection_sizes(left_sets, right_sets)
-    n_in_both = np.add.outer(np.diff(left_sets[1]), np.diff(right_sets[1]))
-    found = np.nonzero(_reaches(ratio, n_shared, n_in_both))
+    size_sum = np.add.outer(np.diff(left_sets[1]), np.diff(right_sets[1]))
+    found = np.nonzero(_reaches(ratio, n_shared, size_sum))
     ends = left["doc_id"].to_numpy()[found[0]], right["doc_id"].to_numpy()[found[1]]
-    jaccard = n_shared[found] / (n_in_both[found] - n_shared[found])
+    jaccard = n_shared[found] / (size_sum[found] - n_shared[found])
     pairs = pa.table({"low": np.minimum(*ends), "high": np.maximum(*ends), "jaccard": jaccard})
     return pairs.filter(ends[0] != ends[1])
 
