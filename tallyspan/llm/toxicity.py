@@ -3,7 +3,7 @@
 1. Given lexicons and patterns are joined by lexicons mined from whatever labels there are.
 2. All of them vote on every document, and `label_model` learns from the ballots how far to trust
    each voter and which voters echo each other.
-3. A logistic regression on words, stems and votes is trained on the posterior labels. It also
+3. A logistic regression on words, stems and patterns is trained on the posterior labels. It also
    picks up cues that no voter knows, and it alone gives the scores.
 
 Near copies share the weight of one document, or a much-copied insult would taint all its words.
@@ -36,13 +36,17 @@ MAX_CUES = 5000
 _MINED_LEXICONS = {"sure": (20.0, 0.8), "likely": (10.0, 0.7)}
 _FEATURES = (8.0, 0.4)
 _WEIGHT_VARIANCE = 25.0
+_VOTE_DROPOUT = 0.2
+# How many labelled documents the label model's posterior is worth.
+_MODEL_WORTH = 3.0
 _N_MIN_HASHES = 5
 _ANY_WORD = ""
+_VOTE = "vote:"
 
 
 @dataclass(frozen=True)
 class Features:
-    """What the classifier sees of a text: its `cues`, and the votes that it gets."""
+    """What the classifier sees of a text: its `cues`, and the votes of all but the lexicons."""
 
     cues: list[str]
     voters: Voters
@@ -50,13 +54,15 @@ class Features:
     @property
     def names(self) -> list[str]:
         """The features in the order of their indices."""
-        return [*self.cues, *(f"vote:{name}" for name in self.voters.names)]
+        voters = self.voters.names[len(self.voters.lexicons) :]
+        return [*self.cues, *(_VOTE + name for name in voters)]
 
     def found(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a text and the index of a feature that it has."""
         words = Words.terms(texts)
         rows, cues, _ = find_cues(words, self.cues)
-        voted_rows, voters = np.nonzero(self.voters.votes(texts, words))
+        votes = self.voters.votes(texts, words)
+        voted_rows, voters = np.nonzero(votes[:, len(self.voters.lexicons) :])
         return np.append(rows, voted_rows), np.append(cues, len(self.cues) + voters)
 
 
@@ -223,7 +229,9 @@ def _posterior_targets(voted: DataFrame, n_voters: int) -> tuple[LabelModel, Dat
     ballots, *n_known, n_unknown = map(np.asarray, tallies.fillna(0).toArrow().sort_by("ballot"))
     votes = ballots[:, None] >> np.arange(n_voters) & 1
     model = LabelModel.fit(votes, np.column_stack(n_known), n_unknown)
-    posteriors = pa.table({"ballot": ballots, "posterior": model.posterior(votes)})
+    # Where many documents with one ballot have labels, these outweigh the model's assumptions.
+    corrected = (n_known[1] + _MODEL_WORTH * model.posterior(votes)) / (sum(n_known) + _MODEL_WORTH)
+    posteriors = pa.table({"ballot": ballots, "posterior": corrected})
     return model, (
         voted.join(F.broadcast(voted.sparkSession.createDataFrame(posteriors)), "ballot")
         .groupBy("doc_id", "weight")
@@ -232,17 +240,28 @@ def _posterior_targets(voted: DataFrame, n_voters: int) -> tuple[LabelModel, Dat
 
 
 def _fit_classifier(training: DataFrame, features: Features) -> tuple[np.ndarray, float]:
-    """A text with target p counts as p toxic and 1 - p clean ones; equal rows are merged."""
+    """A text with target p counts as p toxic and 1 - p clean ones; equal rows are merged.
+
+    A share of each text is shown without its votes, so that cues are learned in their own right.
+    """
 
     def named_features(texts: pa.StringArray) -> list:
         rows, found = features.found(texts)
         return [ragged.grouped_lists(np.array(features.names)[found], rows, len(texts))]
 
     # One text without features, thought mostly clean, keeps both classes present in any corpus.
-    prior = training.sparkSession.range(1, numPartitions=1).selectExpr("1D", "0.05D", "array()")
+    prior = training.sparkSession.range(1, numPartitions=1).selectExpr(
+        "1D AS weight", "0.05D AS target", "array() AS names"
+    )
     rows = map_texts(training, named_features, "names ARRAY<STRING>", ["weight", "target"])
+    cues_only = F.filter("names", lambda name: ~name.startswith(_VOTE))
+    rows = rows.withColumn("is_blind", F.explode(F.lit([False, True]))).select(
+        F.col("weight") * F.when(F.col("is_blind"), _VOTE_DROPOUT).otherwise(1 - _VOTE_DROPOUT),
+        "target",
+        F.when(F.col("is_blind"), cues_only).otherwise(F.col("names")),
+    )
     by_label = F.expr("array(sum(weight * (1 - target)), sum(weight * target))")
-    merged = rows.union(prior).groupBy("names").agg(F.posexplode(by_label).alias("label", "mass"))
+    merged = prior.union(rows).groupBy("names").agg(F.posexplode(by_label).alias("label", "mass"))
     with staged(merged.where(F.col("mass") > 0)) as examples:
         n_examples, mass = examples.agg(F.count("*"), F.sum("mass")).first()
         encoder = CountVectorizerModel.from_vocabulary(features.names, "names", "features")
