@@ -28,7 +28,7 @@ Block = dict[str, Any]
 
 _WORD_BLOCK = (
     "doc_ids ARRAY<BIGINT>, marks ARRAY<BOOLEAN>, sizes ARRAY<BIGINT>, "
-    "codes BINARY, hashes BINARY, n_items BIGINT"
+    "codes BINARY, hashes BINARY, max_keys BIGINT"
 )
 _ANSWER = "block BIGINT, shard BIGINT, totals BINARY, n_present BIGINT"
 
@@ -70,11 +70,11 @@ def corpus_totals(
 ) -> DataFrame:
     """The shards' answers to what each block asks, to be read with `totals_of`.
 
-    `ask` gives a block's evenly spread 64-bit keys, a few per unit of its `n_items` at most, and a
-    column of integers for each function of `combine`. The sum of `n_present` over all answers is
-    the number of distinct keys whose first total is not zero.
+    `ask` gives a block's evenly spread 64-bit keys, about its `max_keys` at most, and a column of
+    integers for each function of `combine`. The sum of `n_present` over all answers is the number
+    of distinct keys whose first total is not zero.
     """
-    n_shards = (blocks.agg(F.sum("n_items")).first()[0] or 0) // KEYS_PER_SHARD + 1
+    n_shards = (blocks.agg(F.sum("max_keys")).first()[0] or 0) // KEYS_PER_SHARD + 1
     answer_fields = arrow_schema(_ANSWER)
 
     def send(batches: Batches) -> Iterator[list]:

@@ -45,11 +45,11 @@ from tallyspan.storage.scratch import saved, staged
 TILE_SETS = 512
 TILE_SHINGLES = 500_000
 
-_BLOCK_SHINGLES = 250_000
+_BLOCK_SHINGLES = 100_000
 _MATRIX_COLUMNS = 4096
 _GROUP = ("anchor_id", "is_tied")
 _PROFILE = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, shingles BINARY"
-_CLASS_BLOCK = "doc_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, shingles BINARY, n_items BIGINT"
+_CLASS_BLOCK = "doc_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, shingles BINARY, max_keys BIGINT"
 _PLAN = (
     "doc_id BIGINT, n_shingles BIGINT, shingles ARRAY<BIGINT>, ticket BIGINT, anchor BIGINT, "
     "probes ARRAY<BIGINT>, postings ARRAY<BIGINT>"
@@ -189,7 +189,7 @@ def _class_blocks(profiles: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in ragged.slices(batch["n_shingles"].to_numpy(), _BLOCK_SHINGLES):
                 ids, sizes, sets = (column.to_pylist() for column in batch[rows].columns)
-                yield [[ids], [sizes], [b"".join(sets)], [sum(sizes)]]
+                yield [[ids], [sizes], [b"".join(sets)], [3 * sum(sizes)]]
 
     classes = (
         profiles.where(F.col("digest").isNotNull())

@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over texts inside Spark tasks, in pieces of bounded size."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,7 +20,7 @@ from tallyspan.llm.ragged import slices
 from tallyspan.storage.files import Folder
 from tallyspan.storage.scratch import new_folder
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -57,6 +58,7 @@ def map_batches(
     fields = arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        _release_memory()
         for columns in compute(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
 
@@ -80,6 +82,13 @@ def map_texts(
     return map_batches(docs.select(*keep, whole_text()), run, f"{kept}, {schema}")
 
 
+def _release_memory() -> None:
+    """Give back what a reused Python worker's allocators still hold from earlier tasks."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on every executor, including those that join later."""
     if spark.sparkContext in _contexts_with_library:
