@@ -3,12 +3,13 @@
 A *block* is one row that packs a few megabytes of documents. It sends each of its distinct keys,
 with its own subtotals, to the shard that owns the key's hash range. Shards add up and answer, and
 the answers are grouped with the block again. This is an aggregation and a join on the key, but
-with one row per block and shard instead of one per key, and the most frequent key weighs no more
-than one entry per block. The number of shards grows with the input; their size does not.
+with one row per block and shard instead of one per key. The number of shards grows with the input.
+A frequent key comes from every block, so very many blocks are first added up in *regions*.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -23,6 +24,7 @@ from tallyspan.llm.words import Words
 from tallyspan.storage.scratch import staged
 
 KEYS_PER_SHARD = 500_000
+BLOCKS_PER_REGION = 10_000
 
 Block = dict[str, Any]
 
@@ -30,6 +32,7 @@ _WORD_BLOCK = (
     "doc_ids ARRAY<BIGINT>, marks ARRAY<BOOLEAN>, sizes ARRAY<BIGINT>, "
     "codes BINARY, hashes BINARY, max_keys BIGINT"
 )
+_QUESTION = "block BIGINT, shard BIGINT, keys BINARY, subtotals BINARY"
 _ANSWER = "block BIGINT, shard BIGINT, totals BINARY, n_present BIGINT"
 
 
@@ -74,8 +77,8 @@ def corpus_totals(
     integers for each function of `combine`. The sum of `n_present` over all answers is the number
     of distinct keys whose first total is not zero.
     """
-    n_shards = (blocks.agg(F.sum("max_keys")).first()[0] or 0) // KEYS_PER_SHARD + 1
-    answer_fields = arrow_schema(_ANSWER)
+    n_blocks, max_keys = blocks.agg(F.count("*"), F.sum("max_keys")).first()
+    n_shards, n_regions = (max_keys or 0) // KEYS_PER_SHARD + 1, n_blocks // BLOCKS_PER_REGION + 1
 
     def send(batches: Batches) -> Iterator[list]:
         for block in _blocks_in(batches):
@@ -85,17 +88,23 @@ def corpus_totals(
             yield [np.full(len(shards), block["block"]), shards.astype(np.int64), *packets]
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = _joined(asked["keys"], np.uint64).ravel()
-        subtotals = _joined(asked["subtotals"], np.int64, len(combine))
-        _, places, totals = _reduced(keys, subtotals.T, combine)
-        starts = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize)[:-1]
-        n_present = np.zeros(len(asked), np.int64)
-        n_present[0] = np.count_nonzero(totals[:, 0])
-        columns = [asked["block"], asked["shard"], _packets(totals[places], starts), n_present]
-        return pa.table(columns, schema=answer_fields)
+        _, places, totals = _added_up(combine, asked)
+        return _addressed(asked, totals[places], np.count_nonzero(totals[:, 0]))
 
-    asked = map_batches(blocks, send, "block BIGINT, shard BIGINT, keys BINARY, subtotals BINARY")
-    return asked.groupBy("shard").applyInArrow(answer, _ANSWER)
+    def as_one_block(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
+        (shard, region), (keys, _, subtotals) = key, _added_up(combine, asked)
+        packets = {"keys": [_packed(keys)], "subtotals": [_packed(subtotals)]}
+        return pa.table({"block": [region.as_py()], "shard": [shard.as_py()], **packets})
+
+    asked = map_batches(blocks, send, _QUESTION)
+    if n_regions == 1:
+        return asked.groupBy("shard").applyInArrow(answer, _ANSWER)
+    regions = asked.groupBy("shard", F.pmod(F.xxhash64("block"), F.lit(n_regions)))
+    merged = regions.applyInArrow(as_one_block, _QUESTION)
+    answered = merged.groupBy("shard").applyInArrow(answer, _ANSWER)
+    return regions.cogroup(answered.groupBy("shard", "block")).applyInArrow(
+        partial(_pass_on, len(combine)), _ANSWER
+    )
 
 
 def map_answered(
@@ -125,6 +134,26 @@ def _blocks_in(batches: Batches) -> Iterator[Block]:
             yield from batch.slice(row, 1).to_pylist()
 
 
+def _added_up(combine: Sequence[np.ufunc], asked: pa.Table) -> tuple[np.ndarray, ...]:
+    subtotals = _joined(asked["subtotals"], np.int64, len(combine))
+    return _reduced(_joined(asked["keys"], np.uint64).ravel(), subtotals.T, combine)
+
+
+def _pass_on(n_columns: int, asked: pa.Table, answered: pa.Table) -> pa.Table:
+    """The answer to a region as answers to each of its blocks."""
+    totals = totals_of(_joined(asked["keys"], np.uint64).ravel(), answered, n_columns)
+    return _addressed(asked, totals.T, answered["n_present"][0].as_py())
+
+
+def _addressed(asked: pa.Table, totals: np.ndarray, n_present: int) -> pa.Table:
+    starts = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // 8)[:-1]
+    return (
+        asked.select(["block", "shard"])
+        .append_column("totals", [_packets(totals, starts)])
+        .append_column("n_present", [[n_present] + [0] * (len(asked) - 1)])
+    )
+
+
 def _reduced(
     keys: np.ndarray, columns: Sequence[np.ndarray], combine: Sequence[np.ufunc]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
