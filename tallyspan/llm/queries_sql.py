@@ -9,6 +9,10 @@ _LINES = f"""
     FROM (SELECT doc_id, string_split({_TEXT}, chr(10)) AS lines FROM documents)
 """
 _STRIPPED = r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')"
+# The CRC-32 of `doc_id` as text, bit by bit; DuckDB has no such function.
+_ID_CHECKSUM = """xor(4294967295, list_reduce(
+    flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR digit IN split(doc_id::VARCHAR, '')]),
+    lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295))"""
 
 SHARED_LINE_REMOVAL = f"""
 WITH lines AS (SELECT *, {_ASCII_LOWER.format(_STRIPPED)} AS key FROM ({_LINES})),
@@ -26,7 +30,7 @@ FROM judged GROUP BY doc_id
 
 UNIGRAM_LIKELIHOODS = f"""
 WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out,
+    SELECT doc_id, {_ID_CHECKSUM} % 5 = 1 AS held_out,
         unnest(list_append({_LOWER_WORDS}, '')) AS token
     FROM documents
 ), counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
@@ -60,3 +64,25 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split LEFT JOIN repeats USING (doc_id) LEFT JOIN lines USING (doc_id)
 """
+
+NEAR_DUPLICATES = f"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position
+    FROM (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents)
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 3 OR position = 1
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 90 * (a.n + b.n - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS relative FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON one = relative
+)
+SELECT doc_id, n AS n_shingles, min(relative) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
