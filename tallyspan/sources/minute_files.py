@@ -37,7 +37,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
         return _read_packed(spark, root).select("path", "arrived_at", n_bytes)
     tree = FileTree(spark, root)
-    loose_files = [name for name in tree.glob("*") if not tree.is_folder(name)]
+    loose_files = [name for name in tree.entries("*") if not name.endswith("/")]
     return tree.read(loose_files + tree.glob("*/*"), ["path", "arrived_at", "n_bytes"])
 
 
@@ -46,9 +46,8 @@ def list_folders(spark: SparkSession, root: str) -> DataFrame:
     if is_packed(root):
         paths = _read_packed(spark, root)
     else:
-        tree = FileTree(spark, root)
-        names = [(name + "/" * tree.is_folder(name),) for name in tree.glob("*/*")]
-        paths = spark.createDataFrame(names, "path STRING")
+        entries = [(entry,) for entry in FileTree(spark, root).entries("*/*")]
+        paths = spark.createDataFrame(entries, "path STRING")
     folder = F.regexp_extract("path", "^[^/]+/([^/]*)/", 1).alias("folder")
     of_clients = paths.where(F.col("path").rlike("^[^/]+/"))
     folders = of_clients.select(path_piece(1).alias("client"), folder).distinct()

@@ -31,17 +31,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match `pattern`, sorted."""
-        found = self._fs.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}"))
-        if not found:
-            return []
-        # Fetched as one string, since every call into the JVM is a round trip.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted(path[len(self.path) + 1 :] for path in joined.split("\0"))
+        return sorted(self._names(self._matches(pattern)))
 
-    def is_folder(self, name: str) -> bool:
-        """Whether `name`, which must exist, is a folder."""
-        return self._fs.getFileStatus(self._resolve(name)).isDirectory()
+    def entries(self, pattern: str) -> list[str]:
+        """Like `glob`, with a slash after each folder."""
+        found = self._matches(pattern)
+        return sorted(name + "/" * it.isDirectory() for name, it in zip(self._names(found), found))
 
     def walk(self, name: str) -> Iterator[tuple[str, datetime, int]]:
         """The relative path, UTC time of modification and size of a file, or of all below it."""
@@ -87,5 +82,16 @@ class Folder:
         with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
             list(pool.map(self.move, targets, targets.values()))
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}")) or ()
+
+    def _names(self, statuses) -> list[str]:
+        """Fetched as one string, since every call into the JVM is slow."""
+        if not statuses:
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path[len(self.path) + 1 :] for path in joined.split("\0")]
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
