@@ -258,33 +258,45 @@ def _plan_probes(ratio: Fraction, block: Block, lists: pa.Table) -> list:
 
 
 def _tied_to_anchors(plans: DataFrame, ratio: Fraction) -> DataFrame:
-    """Mark the classes that link to their anchor, and so need no comparing with each other."""
+    """Mark the classes that link to their anchor, and so need no comparing with each other.
+
+    The others are grouped by their anchor's own anchor, which leaves a family fewer groups.
+    """
     anchors = plans.select(
-        F.col("ticket").alias("anchor"),
-        F.col("doc_id").alias("anchor_id"),
-        F.col("shingles").alias("anchor_shingles"),
+        F.col("ticket").alias("anchor"), F.struct("doc_id", "anchor", "shingles").alias("first")
+    )
+    n_shared = F.size(F.array_intersect("shingles", "first.shingles")).cast("long")
+    is_tied = _reaches(ratio, n_shared, F.col("n_shingles") + F.size("first.shingles"))
+    followers = (
+        join_salted(plans.where("ticket != anchor"), anchors, ["anchor"], "doc_id")
+        .withColumn("is_tied", is_tied)
+        .withColumn("anchor_id", F.expr("if(is_tied, first.doc_id, first.anchor)"))
     )
-    n_shared = F.size(F.array_intersect("shingles", "anchor_shingles")).cast("long")
-    is_tied = _reaches(ratio, n_shared, F.col("n_shingles") + F.size("anchor_shingles"))
-    followers = join_salted(plans.where("ticket != anchor"), anchors, ["anchor"], "doc_id")
     leaders = plans.where("ticket = anchor").withColumns(
         {"anchor_id": F.col("doc_id"), "is_tied": F.lit(True)}
     )
-    return leaders.unionByName(followers.withColumn("is_tied", is_tied).drop("anchor_shingles"))
+    return leaders.unionByName(followers.drop("first"))
 
 
 def _candidates(grouped: DataFrame) -> DataFrame:
-    """Each group with the classes in the lists that its members probe, but for tied members."""
+    """Each group with the classes in the lists that its members probe, but for tied members.
+
+    A list's readers are looked up as one row. They are few, since no anchor of theirs can come
+    after the list's first ticket, and the longer the list, the earlier that is.
+    """
     group = F.struct(*_GROUP)
-    probes = grouped.select(*_GROUP, F.explode("probes").alias("list")).distinct()
-    postings = grouped.select(
-        "doc_id", "n_shingles", group.alias("own_group"), F.explode("postings").alias("list")
+    readers = (
+        grouped.withColumn("list", F.explode("probes"))
+        .groupBy("list")
+        .agg(F.collect_set(group).alias("readers"))
     )
+    postings = grouped.select("doc_id", "n_shingles", *_GROUP, F.explode("postings").alias("list"))
+    all_readers = F.flatten(F.collect_set("readers"))
     return (
-        join_salted(postings, probes, ["list"], "doc_id")
-        .where(~F.col("is_tied") | (group != F.col("own_group")))
-        .select(*_GROUP, "doc_id", "n_shingles")
-        .distinct()
+        join_salted(postings, readers, ["list"], "doc_id")
+        .groupBy("doc_id", "n_shingles", F.when(F.col("is_tied"), group).alias("tied_to"))
+        .agg(all_readers.alias("readers"))
+        .select(F.inline(F.array_except("readers", F.array("tied_to"))), "doc_id", "n_shingles")
     )
 
 
