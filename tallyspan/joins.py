@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyspan.storage.scratch import checkpointed
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 500_000
 N_SALTS = 4096
 
@@ -24,10 +25,10 @@ def join_lookup(
 ) -> DataFrame:
     """Join many `rows` to a narrow `lookup` on keys that may be few or hot; null keys match.
 
-    The lookup is counted first, so it should be cheap to read. A small one is broadcast.
+    The lookup is measured first, so it should be cheap to read. A small one is broadcast.
     Otherwise the rows of each hot key are split over salts, and only its lookup rows are copied.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if _fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
@@ -79,11 +80,17 @@ def with_group_totals(
 def pruned_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those `rows` whose key is in `wanted`; all of them if pruning needs a shuffle."""
     wanted_keys = wanted.select(*keys).distinct()
-    if wanted_keys.count() > MAX_BROADCAST_ROWS:
+    if not _fits_broadcast(wanted_keys):
         return rows
     return join_null_safe(rows, F.broadcast(wanted_keys), keys, "left_semi")
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    as_text = F.struct(*rows.columns).cast("string")
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(as_text))).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(N_SALTS)))
 

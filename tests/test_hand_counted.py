@@ -186,6 +186,13 @@ def test_requests_have_half_open_windows_and_may_ask_for_the_null_account(ask):
     )
 
 
+def test_an_account_meets_its_run_dates_split_by_day(ask, capsys):
+    requests = [(1, "acme", 1, AS_OF, 9)]
+    ask(measures.answer_stat_requests, [event()], stat_requests=requests).explain()
+    (join,) = (line for line in capsys.readouterr().out.splitlines() if "isnull(next_date" in line)
+    assert "salt" in join
+
+
 def test_account_report_averages_over_known_users_of_thirty_days(ask):
     given = [event(30), event(30, module=None), event(3, user_id=2), event(user_id=None)]
     report = ask(measures.account_window_report, [*given, event(31, account_id=None)])

@@ -107,6 +107,14 @@ def test_salted_lookup_equals_broadcast_one(spark, monkeypatch, how):
     assert rows(join_salted(many, lookup, ["key"], "n", how)) == broadcast
 
 
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (1000, False)])
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch, capsys, width, is_broadcast):
+    monkeypatch.setattr("tallyspan.joins.MAX_BROADCAST_BYTES", 500)
+    lookup = spark.range(2).withColumn("name", F.lit("x" * width))
+    join_lookup(spark.range(5), lookup, ["id"]).explain()
+    assert ("salt" not in capsys.readouterr().out) == is_broadcast
+
+
 def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(spark):
     many = spark.range(1000).withColumn("key", F.when(F.col("id") < 10, "cold"))
     unmerged = {
