@@ -1,8 +1,8 @@
 """PageRank of each client's activities over the moves that its users make between them.
 
 Random jumps reach all of a client's activities alike, so the scores are proportional to the
-solution of `visits = 1 + what the edges bring in`. That needs no sum over a client until the very
-end, and is iterated for all clients at once: one join and one aggregation per step.
+solution of `visits = 1 + what the edges bring in`. That is iterated for all clients at once, with
+one join and one aggregation per step. Sums over a client are needed only every six steps.
 """
 
 from contextlib import ExitStack
@@ -17,14 +17,14 @@ from tallyspan.storage.scratch import saved, staged
 DAMPING = 0.85
 EDGES_PER_PART = 1_000_000
 
-_STEPS_PER_JOB = 12
+_STEPS_PER_JOB = 6
 _NODE = ("client", "activity")
 
 
 def activity_rank(events: DataFrame, tolerance: float = 1e-11) -> DataFrame:
     """Each activity's stationary probability; a client's scores sum to 1.
 
-    The iteration ends once a dozen steps change no score by more than the share `tolerance`.
+    The iteration ends once six steps change no score by more than the share `tolerance`.
     """
     moves = steps(events, "activity").groupBy("client", "source", "target").count()
     with staged(moves) as moves, staged(_edges(moves)) as edges:
@@ -54,7 +54,7 @@ def _edges(moves: DataFrame) -> DataFrame:
     )
     loops = (
         counted.select(*_NODE, "n_parts")
-        .union(moves.select("client", "target", F.lit(1)))
+        .union(moves.select("client", "target", F.lit(0)))
         .groupBy(*_NODE)
         .agg(F.max("n_parts").alias("n_parts"))
         .withColumns({"target": F.col("activity"), "part": F.lit(0), "chance": F.lit(0.0)})
@@ -65,10 +65,11 @@ def _edges(moves: DataFrame) -> DataFrame:
 def _settled_visits(edges: DataFrame, tolerance: float) -> DataFrame:
     visits = edges.dropna(subset="n_parts").select(*_NODE, "n_parts", F.lit(1.0).alias("visits"))
     has_parts = not edges.where(F.col("n_parts") > 1).isEmpty()
-    change = F.max(1 - F.col("before") / F.col("visits"))
+    change = F.max(F.abs(1 - F.col("before") / F.col("visits")))
     with ExitStack() as latest:
         while True:
             before = visits.select(*_NODE, F.col("visits").alias("before"))
+            visits = _balanced(visits)
             for _ in range(_STEPS_PER_JOB):
                 visits = _step(visits, edges, has_parts)
             with latest.pop_all():
@@ -77,12 +78,24 @@ def _settled_visits(edges: DataFrame, tolerance: float) -> DataFrame:
                     return saved(visits)
 
 
+def _balanced(visits: DataFrame) -> DataFrame:
+    """`visits` scaled so that a client's jumps equal its activities, as they do in the solution.
+
+    The total is what settles most slowly, so this saves most of the steps.
+    """
+    jumping = F.col("visits") * F.when(F.col("n_parts") > 0, 1 - DAMPING).otherwise(1.0)
+    totals = with_group_totals(
+        visits, ["client"], "activity", n_jumps=(F.sum, jumping), n_nodes=(F.sum, F.lit(1))
+    )
+    return totals.withColumn("visits", F.col("visits") * F.col("n_nodes") / F.col("n_jumps"))
+
+
 def _step(visits: DataFrame, edges: DataFrame, has_parts: bool) -> DataFrame:
     """Without parts, a step's sums already lie where the next step joins them."""
     sent, keys = visits.select(*_NODE, "visits"), list(_NODE)
     if has_parts:
-        part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
-        sent, keys = visits.select(*_NODE, "visits", part), [*_NODE, "part"]
+        part = F.explode(F.sequence(F.lit(0), F.greatest(F.col("n_parts") - 1, F.lit(0))))
+        sent, keys = visits.select(*_NODE, "visits", part.alias("part")), [*_NODE, "part"]
     arriving = F.sum(F.col("visits") * F.col("chance"))
     return (
         edges.join(sent.hint("shuffle_hash"), keys)
