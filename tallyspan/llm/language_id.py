@@ -3,7 +3,8 @@
 Each language has its own piece probabilities. The likelihood of a text sums all the ways to cut it
 into pieces, by the forward algorithm, and the probabilities are fitted to that same sum by
 expectation maximisation (Kudo, 2018). Pieces do not span words, so both run over distinct words
-only. What is collected and broadcast is one number per language and piece.
+only. An unbroken run of letters counts as one word per `WORD_BYTES`, all of which are scored. What
+is collected and broadcast is one number per language and piece.
 """
 
 from collections.abc import Iterator
@@ -24,9 +25,12 @@ from tallyspan.storage.scratch import staged
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
+WORD_BYTES = 512
 
 _PSEUDO_COUNT = 0.01
 _TEXT_BYTES = 12 << 20
+# Scoring takes about a byte of memory per language and byte of text.
+_SCORE_BYTES = 128 << 20
 _LATTICE_BYTES = 128 << 10
 
 
@@ -40,7 +44,7 @@ class LanguageModels:
 
     def log_likelihoods(self, texts: pa.StringArray) -> np.ndarray:
         """A row per language with the log-likelihood of each text."""
-        words = Words.terms(texts)
+        words = Words.terms(texts).cut_every(WORD_BYTES)
         of_words = np.empty((len(self.languages), len(words.vocabulary)), np.float32)
         for part, lattice in _lattices(words.vocabulary, self.trie):
             of_words[:, part] = [lattice.log_likelihoods(row) for row in self.log_probabilities]
@@ -86,7 +90,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         has_letter = pc.match_substring_regex(texts, r"\pL")
         return [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
 
-    return map_texts(docs, identify, "lang_pred STRING, score DOUBLE", max_bytes=_TEXT_BYTES)
+    max_bytes = min(_TEXT_BYTES, _SCORE_BYTES // max(len(models.languages), 1))
+    return map_texts(docs, identify, "lang_pred STRING, score DOUBLE", max_bytes=max_bytes)
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for language in batch["lang"].unique():
                 for piece in pieces([batch.filter(pc.equal(batch["lang"], language))], _TEXT_BYTES):
-                    words = Words.terms(piece["text"])
+                    words = Words.terms(piece["text"]).cut_every(WORD_BYTES)
                     n_uses = np.bincount(words.codes)
                     yield [pa.repeat(language, len(n_uses)), words.vocabulary, n_uses]
 

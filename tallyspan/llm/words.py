@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from tallyspan.llm import ragged
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -61,6 +63,21 @@ class Words:
         offsets = np.searchsorted(np.flatnonzero(is_start), bounds)
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
+    def cut_every(self, n_bytes: int) -> "Words":
+        """The same texts, with a new word at the character that holds each `n_bytes`-th byte."""
+        data, bounds = bytes_of(self.vocabulary)
+        n_parts = -(-np.diff(bounds) // n_bytes)
+        if n_parts.sum() == len(self.vocabulary):
+            return self
+        first_parts = ragged.offsets_of(n_parts)
+        starts = np.repeat(bounds[:-1], n_parts) + ragged.ranks(first_parts) * n_bytes
+        while (is_mid_character := data[starts] >> 6 == 0b10).any():
+            starts -= is_mid_character
+        parts = strings_of(data, np.append(starts, len(data))).dictionary_encode()
+        used = ragged.ranges(first_parts[self.codes], n_parts[self.codes])
+        offsets = ragged.offsets_of(n_parts[self.codes])[self.offsets]
+        return Words(parts.dictionary, parts.indices.to_numpy()[used], offsets)
+
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every batch."""
         spelled = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)

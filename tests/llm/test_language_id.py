@@ -76,6 +76,13 @@ def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, m
     )
 
 
+def test_megabytes_without_a_space_are_learned_from_and_scored_to_their_end(spark):
+    first, second = "kalominu" * 100_000, "kolamuni" * 100_000
+    unbroken = learn_languages(documents(spark, [(1, first, "aa"), (2, second, "bb")]))
+    found = identify_languages(documents(spark, [first + second * 2, second + first * 2]), unbroken)
+    assert rows(found) == bag((0, "bb", 1.0), (1, "aa", 1.0))
+
+
 def test_ties_go_to_the_first_language_and_no_language_to_none(spark):
     docs = documents(spark, [(1, "same", "zz"), (2, "same", "yy")])
     tied = identify_languages(docs, learn_languages(docs))

@@ -1,5 +1,7 @@
 """The vectorised helpers agree with plain Python."""
 
+from itertools import accumulate, chain, groupby
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +28,19 @@ def test_terms_drop_case_and_punctuation():
     assert spelled(Words.terms(texts)) == [["ça", "dit", "il", "ok"], [], ["帳", "票", "x2"], []]
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.text(" aé帳🙂")), st.integers(4, 9))
+def test_long_words_are_cut_between_characters_and_lose_none(texts, n_bytes):
+    def parts(word):
+        ends = accumulate(len(character.encode()) for character in word)
+        runs = groupby(zip(word, ends), lambda placed: (placed[1] - 1) // n_bytes)
+        return ["".join(character for character, _ in run) for _, run in runs]
+
+    words = Words.between_spaces(pa.array(texts, pa.string())).cut_every(n_bytes)
+    assert spelled(words) == [[*chain(*map(parts, text.split()))] for text in texts]
+    assert words.vocabulary.unique() == words.vocabulary
+
+
 def test_slices_cover_all_rows_and_keep_a_large_one_whole():
     assert list(ragged.slices(np.array([4, 4, 4, 50, 0, 1]), 10)) == [
         slice(0, 3),
