@@ -14,7 +14,6 @@ from tallyspan.schemas import EVENT_COLUMNS
 from tallyspan.sources import csv_snapshots, minute_files
 from tallyspan.sources.file_tree import FileTree
 from tallyspan.sources.minute_files import event_files, events_among, parse_documents
-from tallyspan.spans import Span
 from tallyspan.storage.files import Folder
 from tallyspan.storage.scratch import saved, staged
 from tallyspan.storage.updates import insert_missing, replace_client_days
@@ -70,9 +69,9 @@ def pack_files(warehouse: Warehouse, input_root: str, first: date = date.min) ->
 
 
 @contextmanager
-def parsed_snapshots(lines: DataFrame, spans: list[Span]) -> Iterator[Parsed]:
+def parsed_snapshots(lines: DataFrame) -> Iterator[Parsed]:
     """The rows of CSV snapshots, readable within the block; malformed lines are dropped."""
-    with staged(csv_snapshots.parse_lines(lines, spans)) as parsed:
+    with staged(csv_snapshots.parse_lines(lines)) as parsed:
         n_malformed = parsed.where("is_malformed").count()
         if n_malformed:
             log.warning("dropped %d malformed snapshot lines", n_malformed)
@@ -110,9 +109,8 @@ def compaction_report(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 def import_snapshots(warehouse: Warehouse, csv_root: str) -> int:
     """Import the finished CSV snapshots, and return the number of malformed lines dropped."""
-    lines = csv_snapshots.read_lines(warehouse.spark, csv_root)
-    spans = csv_snapshots.finished_spans(lines)
-    with parsed_snapshots(lines, spans) as parsed:
+    spans = csv_snapshots.finished_spans(warehouse.spark, csv_root)
+    with parsed_snapshots(csv_snapshots.read_lines(warehouse.spark, csv_root, spans)) as parsed:
         warehouse.imported_snapshots.replace(parsed.rows, [span.name for span in spans])
         return parsed.n_rejected
 

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.lookback import dated
@@ -58,8 +58,8 @@ def roll_forward(
     below `csv_root`; it is never changed. Without one, the year is rebuilt.
     """
     own = warehouse.finished_snapshots()
-    lines = csv_snapshots.read_lines(warehouse.spark, csv_root) if csv_root else None
-    source = best_start(own + (csv_snapshots.finished_spans(lines) if csv_root else []), as_of)
+    in_csv = csv_snapshots.finished_spans(warehouse.spark, csv_root) if csv_root else []
+    source = best_start(own + in_csv, as_of)
     if source is None:
         return rebuild_year(warehouse, input_root, as_of)
 
@@ -71,7 +71,7 @@ def roll_forward(
         days = [day for day in warehouse.snapshot(source).partitions() if day >= str(span.first)]
         return _write_snapshot(warehouse, span, parse_documents(files), source, days)
     imported = (
-        csv_snapshots.parse_lines(lines, [source])
+        csv_snapshots.parse_lines(csv_snapshots.read_lines(warehouse.spark, csv_root, [source]))
         .where(F.col("is_malformed") | dated(span.first, source.end))
         .withColumnRenamed("is_malformed", "is_corrupt")
     )
@@ -95,12 +95,14 @@ def last_seen_of(warehouse: Warehouse, year: Year) -> DataFrame:
     return state.read()
 
 
-def reconcile_csv_snapshot(lines: DataFrame, input_root: str, as_of: date) -> DataFrame:
+def reconcile_csv_snapshot(
+    spark: SparkSession, csv_root: str, input_root: str, as_of: date
+) -> DataFrame:
     """The client days on which the CSV snapshot that a run would use differs from the files."""
-    chosen = best_start(csv_snapshots.finished_spans(lines), as_of)
-    span = chosen or Span(as_of, as_of)
-    rows = csv_snapshots.rows_among(csv_snapshots.parse_lines(lines, [span]))
-    files = files_of_days(lines.sparkSession, input_root, span.first, span.last)
+    span = best_start(csv_snapshots.finished_spans(spark, csv_root), as_of) or Span(as_of, as_of)
+    lines = csv_snapshots.read_lines(spark, csv_root, [span])
+    rows = csv_snapshots.rows_among(csv_snapshots.parse_lines(lines))
+    files = files_of_days(spark, input_root, span.first, span.last)
     return reconcile(rows.where(dated(span.first, span.end)), parse_events(files))
 
 

@@ -66,14 +66,15 @@ def import_csv_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_catalog(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The CSV snapshots, their state, and the one from which a run would continue."""
-    lines = _snapshot_lines(spark, tables_dir)
-    return snapshots.catalog(lines, best_start(csv_snapshots.finished_spans(lines), as_of))
+    root = table_path(tables_dir, "snapshot_lines")
+    chosen = best_start(csv_snapshots.finished_spans(spark, root), as_of)
+    return snapshots.catalog(csv_snapshots.read_lines(spark, root), chosen)
 
 
 def reconcile_snapshot(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The client days on which that snapshot and the raw files disagree."""
-    lines = _snapshot_lines(spark, tables_dir)
-    return year.reconcile_csv_snapshot(lines, table_path(tables_dir, "minute_files"), as_of)
+    root = table_path(tables_dir, "snapshot_lines")
+    return year.reconcile_csv_snapshot(spark, root, table_path(tables_dir, "minute_files"), as_of)
 
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +83,3 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minute_files.files_of_days(spark, table_path(tables_dir, "minute_files"))
-
-
-def _snapshot_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_snapshots.read_lines(spark, table_path(tables_dir, "snapshot_lines"))

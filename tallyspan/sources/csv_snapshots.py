@@ -5,6 +5,7 @@ A snapshot is a top folder named `<from>-<to>`, and is finished once it holds `_
 fields, a client and a real `to_date`; any other is malformed.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -26,45 +27,33 @@ _LINE_SCHEMA = ", ".join(f"{name} STRING" for name in (*CSV_FIELDS, "unparsed"))
 _DIALECT = {"columnNameOfCorruptRecord": "unparsed", "charToEscapeQuoteEscaping": "\uffff"}
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the files in snapshot folders; every file has at least one row.
+def read_lines(spark: SparkSession, root: str, spans: Sequence[Span] | None = None) -> DataFrame:
+    """The lines of the files of all or some snapshots; every file has at least one row.
 
-    `root` is a folder tree or a Parquet table of its lines. The columns are `path`, `snapshot`,
-    `file`, `is_csv`, `after_header` and `line`.
+    `root` is a folder tree, of which only those snapshots are listed, or a Parquet table of its
+    lines. The columns are `path`, `snapshot`, `file`, `is_csv`, `after_header` and `line`.
     """
-    if is_packed(root):
-        packed = spark.read.schema(TABLE_SCHEMAS["snapshot_lines"]).parquet(root)
-        lines = packed.withColumn("after_header", F.col("line_no") > 1)
-    else:
-        lines = _read_tree(spark, Folder(spark, root))
-    path = F.col("path")
-    return lines.where(
-        path.rlike(r"^[^/]{10}-[^/]{10}/")
-        & parse_day(F.substring(path, 1, 10)).isNotNull()
-        & parse_day(F.substring(path, 12, 10)).isNotNull()
-    ).select(
-        path,
-        F.substring(path, 1, 21).alias("snapshot"),
-        F.substr(path, F.lit(23)).alias("file"),
-        path.rlike(r"^[^/]+/[^/]*\.csv\z").alias("is_csv"),
-        "after_header",
-        "line",
-    )
+    if spans is None:
+        return _lines(spark, root, [f"{NAME_GLOB}/*"])
+    lines = _lines(spark, root, [f"{span.name}/*" for span in spans])
+    in_folders = (F.col("path").startswith(f"{span.name}/") for span in spans)
+    return lines.where(reduce(or_, in_folders, F.lit(False)))
 
 
-def finished_spans(lines: DataFrame) -> list[Span]:
-    """The snapshots that were written to the end; daily runs leave at most one a day."""
+def finished_spans(spark: SparkSession, root: str) -> list[Span]:
+    """The snapshots that were written to the end, found without listing their CSV files.
+
+    Daily runs leave at most one a day.
+    """
+    lines = _lines(spark, root, [f"{NAME_GLOB}/_SUCCESS"])
     markers = lines.where(F.col("path").endswith("/_SUCCESS") & ~F.col("file").contains("/"))
     finished = markers.select("snapshot").distinct()
     return [Span.from_name(name) for (name,) in finished.collect()]
 
 
-def parse_lines(lines: DataFrame, spans: list[Span] | None = None) -> DataFrame:
-    """One row per data line of all or some snapshots: its typed fields and `is_malformed`."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """One row per data line: its typed fields and `is_malformed`."""
     data = lines.where(F.col("is_csv") & F.col("after_header"))
-    if spans is not None:
-        in_folders = (F.col("path").startswith(f"{span.name}/") for span in spans)
-        data = data.where(reduce(or_, in_folders, F.lit(False)))
     split = spread_over_cores(data.select("snapshot", "line")).select(
         "snapshot", once(F.from_csv("line", F.lit(_LINE_SCHEMA), _DIALECT)).alias("fields")
     )
@@ -89,9 +78,31 @@ def rows_among(parsed_lines: DataFrame) -> DataFrame:
     return parsed_lines.where(~F.col("is_malformed")).drop("is_malformed")
 
 
-def _read_tree(spark: SparkSession, tree: Folder) -> DataFrame:
+def _lines(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
+    """The lines of at least those files in snapshot folders that match one of the `patterns`."""
+    if is_packed(root):
+        packed = spark.read.schema(TABLE_SCHEMAS["snapshot_lines"]).parquet(root)
+        lines = packed.withColumn("after_header", F.col("line_no") > 1)
+    else:
+        lines = _read_tree(spark, Folder(spark, root), patterns)
+    path = F.col("path")
+    return lines.where(
+        path.rlike(r"^[^/]{10}-[^/]{10}/")
+        & parse_day(F.substring(path, 1, 10)).isNotNull()
+        & parse_day(F.substring(path, 12, 10)).isNotNull()
+    ).select(
+        path,
+        F.substring(path, 1, 21).alias("snapshot"),
+        F.substr(path, F.lit(23)).alias("file"),
+        path.rlike(r"^[^/]+/[^/]*\.csv\z").alias("is_csv"),
+        "after_header",
+        "line",
+    )
+
+
+def _read_tree(spark: SparkSession, tree: Folder, patterns: Sequence[str]) -> DataFrame:
     """Scan the CSV files, and add the listing: a scan skips empty files such as `_SUCCESS`."""
-    paths = tree.glob(f"{NAME_GLOB}/*")
+    paths = [path for pattern in patterns for path in tree.glob(pattern)]
     listing = spark.createDataFrame(
         [(path, "", False) for path in paths], "path STRING, line STRING, after_header BOOLEAN"
     )

@@ -13,6 +13,7 @@ from tallyspan.sources.csv_snapshots import CSV_FIELDS
 from tallyspan.sources.tables import TABLE_SCHEMAS
 from tallyspan.spans import Span
 from tallyspan.storage.csv_export import read_exported
+from tallyspan.storage.files import Folder
 from tallyspan.storage.housekeeping import obsolete_folders
 from tests.helpers import AS_OF, Stopped, ago, bag, frame, json_lines, rows, stopping_at, write_tree
 
@@ -121,6 +122,19 @@ def test_run_continues_from_the_finished_csv_snapshot(warehouse, input_root, csv
     assert rolled.n_malformed == 2
 
 
+def test_only_the_csv_snapshot_in_use_is_listed(warehouse, input_root, csv_root, monkeypatch):
+    def recording(folder, pattern):
+        paths = glob(folder, pattern)
+        listed.extend(path for path in paths if path.endswith(".csv"))
+        return paths
+
+    glob, listed = Folder.glob, []
+    monkeypatch.setattr(Folder, "glob", recording)
+    for as_of in (ago(1), AS_OF):
+        year.roll_forward(warehouse, input_root, as_of, csv_root)
+    assert listed == [f"{Span.year_before(ago(2)).name}/a.csv"]
+
+
 def test_an_empty_run_does_not_stand_in_for_a_csv_snapshot(warehouse, tmp_path, csv_root):
     no_events = write_tree(tmp_path / "bare", {"notes.txt": "nothing yet"})
     daily.run_daily(warehouse, no_events, ago(2), 30)
