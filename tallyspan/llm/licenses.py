@@ -2,8 +2,8 @@
 
 A file's *notices* are compared with templates by the cosine of sparse TF-IDF vectors of words and
 word pairs. A file without a notice of its own inherits from the nearest folder above it that holds
-a licence file. Texts are read once and never shuffled, ancestors are listed per folder rather than
-per file, and only the templates are broadcast.
+a licence file. Texts are read once, and neither they nor the notices' terms are shuffled. Ancestors
+are listed per folder rather than per file, and only the templates are broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -161,10 +161,11 @@ def _with_own_match(
     noticed: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float
 ) -> DataFrame:
     """Add `own`, the match of a file's notices. Files that are worded alike are scored once."""
-    worded = noticed.withColumns(
-        {"wording": F.sha2(F.to_json("notices"), 256), "row_hash": F.xxhash64("doc_id", "path")}
-    )
-    notices = worded.select("wording", F.posexplode("notices").alias("notice", "text")).distinct()
+    wording = F.unhex(F.sha2(F.to_json("notices"), 256))
+    worded = noticed.withColumns({"wording": wording, "row_hash": F.xxhash64("doc_id", "path")})
+    numbered = worded.select("wording", F.posexplode("notices").alias("notice", "text"))
+    # This leaves each notice in one task, so its terms are counted and weighed without a shuffle.
+    notices = numbered.dropDuplicates(["wording", "notice"])
     best = _best_templates(notices, _template_index(noticed.sparkSession, templates), min_cosine)
     unrecognised = _match(F.lit(UNRECOGNISED), F.lit(0.0))
     own = F.coalesce("own", F.when(F.col("is_license_file"), unrecognised))

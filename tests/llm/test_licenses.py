@@ -1,6 +1,7 @@
 """Notices, licence files and inheritance. The files and copyright holders are made up."""
 
 import math
+import re
 import textwrap
 
 import pytest
@@ -84,7 +85,7 @@ def test_odd_rows_and_tied_licence_files(spark):
     assert scan_licenses(frame(spark, [], FILE)).isEmpty()
 
 
-def test_no_step_runs_python(spark, monkeypatch, capsys):
+def test_no_step_runs_python_or_shuffles_the_terms_of_notices(spark, monkeypatch, capsys):
     def explaining(write):
         return lambda step: step.explain() or write(step)
 
@@ -93,3 +94,5 @@ def test_no_step_runs_python(spark, monkeypatch, capsys):
     scan_licenses(tree(spark, {"LICENSE": MIT})).explain()
     plans = capsys.readouterr().out
     assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "Loop"))
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*notice#.*)", plans)
+    assert len(shuffle_keys) == 1 and "term#" not in shuffle_keys[0]
