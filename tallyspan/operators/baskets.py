@@ -17,7 +17,7 @@ from tallyspan.functions.lookback import in_window
 from tallyspan.joins import join_lookup
 from tallyspan.storage.scratch import checkpointed
 
-# A basket of more modules than this has its pairs formed by many tasks instead of one.
+# A basket of more modules than this has its combinations formed by many tasks instead of one.
 WIDE_BASKET = 200
 
 
@@ -28,11 +28,9 @@ def module_uses(events: DataFrame) -> DataFrame:
 
 def shared_users(uses: DataFrame) -> DataFrame:
     """`n_both`, the number of common users, for each `module_a < module_b` that has any."""
-    singles, pair = _extended(_weighted_baskets(uses)), F.col("modules")
-    is_wide = F.array_size("later") > WIDE_BASKET
-    balanced = singles.where(~is_wide).union(singles.where(is_wide).repartition("modules"))
+    pair = F.col("modules")
     return (
-        _extended(balanced)
+        _extended(_first_modules(_weighted_baskets(uses)))
         .groupBy("client", pair[0].alias("module_a"), pair[1].alias("module_b"))
         .agg(F.sum("weight").alias("n_both"))
     )
@@ -87,7 +85,7 @@ def frequent_module_sets(
         )
 
     singles = frequent(uses.groupBy("client", "module").agg(F.count("*").alias("n_users")))
-    growing = _extended(checkpointed(_weighted_baskets(_restricted(uses, singles, "module"))))
+    growing = _first_modules(checkpointed(_weighted_baskets(_restricted(uses, singles, "module"))))
     levels = []
     for _ in range(2, max_size + 1):
         if levels:
@@ -114,6 +112,17 @@ def _weighted_baskets(uses: DataFrame) -> DataFrame:
     )
 
 
+def _first_modules(baskets: DataFrame) -> DataFrame:
+    """The sets of one module, with those of wide baskets dealt out to all cores.
+
+    The number of tasks is given, or Spark would merge these few rows again before they multiply.
+    """
+    singles, is_wide = _extended(baskets), F.array_size("later") > WIDE_BASKET
+    n_cores = baskets.sparkSession.sparkContext.defaultParallelism
+    dealt_out = singles.where(is_wide).repartition(n_cores, "modules", "later")
+    return singles.where(~is_wide).union(dealt_out)
+
+
 def _extended(sets: DataFrame) -> DataFrame:
     """Each set with one more of its basket's later modules."""
     return sets.select("*", F.posexplode("later").alias("index", "module")).select(

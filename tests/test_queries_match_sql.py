@@ -78,7 +78,7 @@ def test_cutting_busy_users_into_pieces_changes_nothing(
         assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)
 
 
-@pytest.mark.parametrize(("query", "sql"), _cases("module_affinity"))
+@pytest.mark.parametrize(("query", "sql"), _cases("module_affinity", "frequent_module_sets"))
 def test_spreading_wide_baskets_changes_nothing(spark, awkward_tables, monkeypatch, query, sql):
     monkeypatch.setattr("tallyspan.operators.baskets.WIDE_BASKET", 3)
     assert_matches_sql(query(spark, awkward_tables), awkward_tables, sql)
