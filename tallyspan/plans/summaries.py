@@ -11,7 +11,7 @@ from tallyspan.storage.warehouse import Warehouse
 def summarise_account_days(warehouse: Warehouse, events: DataFrame) -> Table:
     """Save a sketch per account and day, replacing the client days that occur in `events`."""
     schema = "client STRING, account_id BIGINT, event_date DATE, sketch BINARY"
-    table = warehouse.table("account_day_sketches", schema, ["event_date"], ["client"])
+    table = warehouse.table("account_day_sketches", schema, ["event_date", "client"])
     replace_client_days(table, daily_user_sketches(events, "account_id"), events)
     return table
 
@@ -19,7 +19,7 @@ def summarise_account_days(warehouse: Warehouse, events: DataFrame) -> Table:
 def summarise_module_months(warehouse: Warehouse, events: DataFrame) -> Table:
     """Save a sketch per module and month; `events` must hold each of its months from the start."""
     schema = "client STRING, module STRING, month_start DATE, sketch BINARY"
-    table = warehouse.table("module_month_sketches", schema, ["month_start"], ["client"])
+    table = warehouse.table("module_month_sketches", schema, ["month_start", "client"])
     sketches = monthly_user_sketches(events)
     replace_client_days(table, sketches, sketches)
     return table

@@ -119,12 +119,15 @@ class Table:
         return rows.select(*self.columns)
 
     def missing(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-        """Those of `rows` whose `key`, by default all columns, is not in their own partitions."""
+        """Those of `rows` whose `key`, by default all columns, is not in their own folders."""
         if not self.partitions():
             return rows
         key = key or self.columns
-        stored = self.read(self.partitions_of(rows)).select(*key)
-        return join_null_safe(rows, stored, key, "left_anti")
+        if self.partition_by[1:] == ("client",):
+            stored = self.read_folders(rows.select(*self.partition_by).distinct().collect())
+        else:
+            stored = self.read(self.partitions_of(rows))
+        return join_null_safe(rows, stored.select(*key), key, "left_anti")
 
     def append(
         self,

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tallyspan.joins import join_lookup
-from tallyspan.storage.scratch import staged
 from tallyspan.storage.tables import Table
 
 
@@ -13,19 +11,8 @@ def insert_missing(table: Table, rows: DataFrame) -> None:
 
 
 def replace_client_days(table: Table, rows: DataFrame, client_days: DataFrame) -> None:
-    """Let `rows` be all that is stored for `client_days`; other clients keep theirs.
-
-    In a table with a folder per client and day, no other folder is read or written. A table of
-    summaries too small for that has the touched days rewritten.
-    """
-    if not table.partitions():
-        table.replace(rows)
-        return
-    keys = (table.partition_by[0], "client")
-    if table.partition_by == keys:
-        table.replace_folders(rows, client_days.select(*keys).distinct().collect())
-        return
-    with staged(client_days.select(*keys).distinct()) as touched:
-        days = table.partitions_of(touched)
-        others = join_lookup(table.read(days), touched, keys, "left_anti")
-        table.replace(others.unionByName(rows.select(*table.columns)), days)
+    """Let `rows` be all that is stored for `client_days`; no other folder is read or written."""
+    if table.partition_by[1:] != ("client",):
+        raise ValueError(f"{table.root} has no folder per day and client")
+    replaced = client_days.select(*table.partition_by).distinct()
+    table.replace_folders(rows, replaced.collect() if table.partitions() else ())

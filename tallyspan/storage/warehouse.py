@@ -1,7 +1,7 @@
 """The tables that the jobs keep, all below one root folder.
 
-Tables in which single clients' days get replaced have a folder per day and client. Those that only
-gain rows or lose whole days have a folder per day, sorted by client, and so fewer and larger files.
+Tables in which single clients' days get updated have a folder per day and client. Those that gain
+or lose whole days have a folder per day, sorted by client, and so fewer and larger files.
 """
 
 from collections.abc import Sequence
@@ -80,7 +80,7 @@ class Warehouse:
     def local_daily_usage(self) -> Table:
         """Daily usage by each client's own calendar."""
         schema = f"client STRING, local_date DATE, {schemas.USAGE_FIELDS}"
-        return self.table("local_daily_usage", schema, ["local_date"], _BY_USER)
+        return self.table("local_daily_usage", schema, ["local_date", "client"], _BY_USER)
 
     @property
     def counted_usage(self) -> KeyedTable:

@@ -75,6 +75,15 @@ def test_reprocessed_raw_day_keeps_what_other_days_gave(spark, warehouse):
     assert store.folders([ago(9)]) == untouched
 
 
+def test_new_local_usage_is_held_against_its_own_client_only(spark, warehouse):
+    tenants, store = frame(spark, [], TABLE_SCHEMAS["tenants"]), warehouse.local_daily_usage
+    stores.merge_local_usage(warehouse, frame(spark, [event(1), event(1, client="other")]), tenants)
+    given = [event(user_id=user_id, local_date=ago(1)) for user_id in (1, 2)]
+    new = store.missing(frame(spark, given, store.schema))
+    assert rows(new, "client", "user_id") == bag(("acme", 2))
+    assert new.inputFiles() == files_of(store, "acme") != []
+
+
 def test_repeated_merge_of_late_events_inserts_nothing(spark, warehouse):
     stores.build_daily_usage(warehouse, frame(spark, [event(1), event(2, module=None)]))
     untouched = warehouse.daily_usage.folders([ago(1)])
@@ -135,6 +144,8 @@ def test_erasure_cleans_store_and_state_even_after_a_stop(spark, warehouse, step
 
 def test_summaries_are_replaced_per_client_and_period(spark, warehouse):
     for summarise in (summaries.summarise_account_days, summaries.summarise_module_months):
-        summarise(warehouse, frame(spark, [event(1), event(60), event(1, client="other")]))
+        given = frame(spark, [event(1), event(60), event(1, client="other")])
+        untouched = files_of(summarise(warehouse, given), "other")
         table = summarise(warehouse, frame(spark, [event(1, user_id=2)]))
         assert rows(table.read(), "client") == bag(("acme",), ("acme",), ("other",))
+        assert files_of(table, "other") == untouched != []
