@@ -34,7 +34,7 @@ def stream_usage_measures(spark: SparkSession, tables_dir: str, as_of: date = AS
 def stream_drop_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event once, however often it was delivered."""
     warehouse = _replayed(spark, tables_dir, "usage_events", redeliveries.drop_redelivered)
-    return redeliveries.unique_events(warehouse).read().drop("fingerprint")
+    return redeliveries.unique_events(warehouse).read()
 
 
 def stream_hourly_module_users(spark: SparkSession, tables_dir: str) -> DataFrame:

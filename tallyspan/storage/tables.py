@@ -134,12 +134,16 @@ class Table:
         rows: DataFrame,
         notes: Notes | None = None,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        is_clustered: bool = False,
     ) -> None:
-        """Add `rows`. A partition left in too many pieces is then rewritten through `merge`."""
+        """Add `rows`. A partition left in too many pieces is then rewritten through `merge`.
+
+        `is_clustered` says that each partition's rows lie in few tasks and need no further shuffle.
+        """
         current = self.manifest()
         grown = {
             value: current.partitions.get(value, []) + names
-            for value, names in self._write(rows).items()
+            for value, names in self._write(rows, is_clustered).items()
         }
         self._publish(current, current.partitions | grown, notes)
         if scattered := [value for value, names in grown.items() if _n_writes(names) > MAX_PIECES]:
@@ -159,7 +163,7 @@ class Table:
     def put(self, partition: date | str, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace one partition, which counts as published even if `rows` is empty."""
         current = self.manifest()
-        written = self._write(rows, is_one_folder=len(self.partition_by) == 1)
+        written = self._write(rows, is_clustered=len(self.partition_by) == 1)
         self._publish(current, current.partitions | {str(partition): []} | written, notes)
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -190,12 +194,12 @@ class Table:
         self._publish(current, _without(current, partitions))
 
     def _write(
-        self, rows: DataFrame, is_one_folder: bool = False, further_columns: Sequence[str] = ()
+        self, rows: DataFrame, is_clustered: bool = False, further_columns: Sequence[str] = ()
     ) -> dict[str, list[str]]:
         """Write unpublished files, and return the folders of each partition."""
         write, settings = f"write={uuid4().hex}", {}
         arranged = rows.select(*self.columns, *further_columns)
-        if self.partition_by and not is_one_folder:
+        if self.partition_by and not is_clustered:
             arranged, settings = _clustered(arranged, self.partition_by), SMALL_TASKS
         if self.sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)

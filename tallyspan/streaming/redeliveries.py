@@ -1,39 +1,77 @@
 """Passing each event on once, however often and however late it is delivered again.
 
 Remembering every event in Spark's state store would grow without end. The output table is the
-memory instead: a redelivery has its event's date, so only the fingerprints of the batch's own
-days are read.
+memory instead: a redelivery has its event's date, so only the batch's own days are read. One
+shuffle brings an event's deliveries and its stored row together, and arranges them for writing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyspan.functions.evaluation import once
+from tallyspan.joins import pruned_to
 from tallyspan.schemas import DELIVERY, EVENT_IDENTITY
 from tallyspan.storage.tables import Table
 from tallyspan.storage.warehouse import Warehouse
 from tallyspan.streaming.runner import Batch, batch_writer
 
+BYTES_PER_TASK = 128 << 20
+
+_BYTES_WITHOUT_TEXT = 100
+_N_SLOTS = 1024
+
 
 def unique_events(warehouse: Warehouse) -> Table:
-    """One delivery of each event, with a SHA-256 `fingerprint` of all but its arrival."""
-    schema = f"{DELIVERY}, fingerprint BINARY"
-    return warehouse.table("unique_events", schema, ["event_date"], ["client"])
+    """One delivery of each event."""
+    return warehouse.table("unique_events", DELIVERY, ["event_date"], ["client"])
 
 
 def drop_redelivered(warehouse: Warehouse, deliveries: DataFrame) -> DataStreamWriter:
     """Append each event to `unique_events` when it is first delivered."""
     output = unique_events(warehouse)
-    identity = F.to_json(F.array(*(F.col(name).cast("string") for name in EVENT_IDENTITY)))
 
     def append_new(batch: Batch) -> None:
         if batch.is_new_to(output):
-            events = (
-                batch.rows.withColumn("fingerprint", once(F.unhex(F.sha2(identity, 256))))
-                .groupBy("fingerprint", *EVENT_IDENTITY)
-                .agg(F.min("arrived_at").alias("arrived_at"))
-            )
-            output.append(output.missing(events, ["fingerprint"]), batch.receipt)
+            events = _events_by_day(_with_stored(batch.rows, output))
+            output.append(events.where(~F.col("is_stored")), batch.receipt, is_clustered=True)
 
     return batch_writer(warehouse, "drop_redelivered", deliveries, append_new)
+
+
+def _with_stored(deliveries: DataFrame, output: Table) -> DataFrame:
+    """`deliveries` and the stored events that they may repeat, told apart by `is_stored`."""
+    rows = deliveries.withColumn("is_stored", F.lit(False))
+    days = set(output.partitions())
+    if days:
+        days &= set(output.partitions_of(deliveries))
+    if not days:
+        return rows
+    on_stored_days = deliveries.where(F.col("event_date").cast("string").isin(days))
+    stored = pruned_to(output.read(days), on_stored_days, ["event_date", "user_id", "ts"])
+    marked = stored.select(*EVENT_IDENTITY, F.lit(True).alias("is_stored"))
+    return rows.unionByName(marked, allowMissingColumns=True)
+
+
+def _events_by_day(rows: DataFrame) -> DataFrame:
+    """One row per event, in tasks of bounded size that hold a few days or a part of one.
+
+    If the copies of a single event would overfill a task, they are first combined where they lie.
+    """
+    spread = F.xxhash64(*EVENT_IDENTITY)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    size = F.octet_length(F.concat_ws("", *texts)) + _BYTES_WITHOUT_TEXT
+    slots = rows.groupBy(F.pmod(spread, F.lit(_N_SLOTS))).agg(F.sum(size))
+    sizes = [n_bytes for _, n_bytes in slots.collect()]
+    if max(sizes, default=0) > sum(sizes) / _N_SLOTS + BYTES_PER_TASK:
+        rows = _combined(rows)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, sum(sizes) // BYTES_PER_TASK + 1)
+    # Grouping by `spread` too lets Spark see that the ranges already keep each event together.
+    return _combined(rows.repartitionByRange(n_tasks, "event_date", "client", spread), spread)
+
+
+def _combined(rows: DataFrame, *further_keys: Column) -> DataFrame:
+    events = rows.groupBy(*EVENT_IDENTITY, *further_keys).agg(
+        F.min("arrived_at").alias("arrived_at"), F.max("is_stored").alias("is_stored")
+    )
+    return events.select(*EVENT_IDENTITY, "arrived_at", "is_stored")

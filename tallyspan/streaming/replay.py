@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyspan.functions.times import utc_literal
 from tallyspan.streaming.runner import read_landing, run_available
 
+# Small row groups let many tasks share a landed file, so no shuffle has to spread its rows.
+_LANDED_FILES = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
+
 
 def replay(
     spark: SparkSession,
@@ -30,7 +33,7 @@ def replay(
         run_available(spark, job(read_landing(spark, path, schema, files_per_batch)))
         return
     for arrivals in _periods_of_arrival(spark.read.schema(schema).parquet(path), n_periods):
-        arrivals.repartition(spark.sparkContext.defaultParallelism).write.parquet(landing, "append")
+        arrivals.write.options(**_LANDED_FILES).parquet(landing, "append")
         run_available(spark, job(read_landing(spark, landing, schema)))
 
 
